@@ -1,0 +1,161 @@
+"""Per-user tables kept current from streams: profiles, sessions and funnel stages.
+
+A late event can change these however late it is, which Spark's session windows and timeouts
+cannot express. So each batch is merged into stored rows with ordinary joins and aggregations.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
+
+from footfall.analytics.funnels import steps_reached
+from footfall.analytics.sessions import SESSION_COUNTS, SESSION_GAP, single_event_sessions
+from footfall.functions.time import DAY, shifted, time_slot, utc_day_sql
+from footfall.maintenance.merge import upsert
+from footfall.maintenance.users import apply_changes, track_changes
+from footfall.operators.events import parse_messages
+from footfall.operators.intervals import merge_periods
+from footfall.operators.joins import lookup
+from footfall.schemas import FUNNEL_STEPS
+from footfall.sources.stores import USER_BUCKETS
+from footfall.sources.table import Mark, Part, PartitionColumn, Table, by_hash
+from footfall.streaming.runner import StreamRun, cached, trim_history
+
+_ACTIVITY = ("user_id", "event_type", "event_time")
+_STEP_TIMES = ("viewed_at", "carted_at", "bought_at")
+
+
+def _activity(messages: DataFrame) -> DataFrame:
+    events = parse_messages(messages, _ACTIVITY).select(*_ACTIVITY)
+    return events.dropna(subset=["user_id", "event_time"])
+
+
+def start_change_feed(changes: DataFrame, users: Table, run: StreamRun) -> StreamingQuery:
+    """Keep the user table current by applying each batch of its change feed."""
+    track_changes(users)
+
+    def apply(batch: DataFrame, mark: Mark) -> None:
+        apply_changes(users, batch, mark)
+        trim_history(users)
+
+    return run.start(changes, apply)
+
+
+def session_table(spark: SparkSession, path: str) -> Table:
+    """The table that `start_sessions` keeps. Created if absent.
+
+    It is partitioned by the days, counted from 1970, on which sessions start and end. The folder
+    names alone then tell which sessions a batch might touch.
+    """
+    schema = DataType.fromDDL(
+        "user_id string, started_at timestamp, ended_at timestamp,"
+        " events bigint, page_views bigint, checkouts bigint"
+    )
+    days = [
+        PartitionColumn("first_day", "int", f"unix_date({utc_day_sql('started_at')})"),
+        PartitionColumn("last_day", "int", f"unix_date({utc_day_sql('ended_at')})"),
+    ]
+    return Table.create(spark, path, schema, days, ["user_id", "started_at"])
+
+
+def _parts_near(sessions: Table, pieces: DataFrame, gap: timedelta) -> list[Part]:
+    """The parts whose days overlap those of some new piece of a session, widened by `gap`."""
+    parts = sessions.current().parts
+    if not parts:
+        return []
+    reach = time_slot(shifted("started_at", -gap), DAY), time_slot(shifted("ended_at", gap), DAY)
+    spans = pieces.select(*reach).distinct().collect()
+
+    def is_near(part: Part) -> bool:
+        first_day, last_day = map(int, part.partition)
+        return any(start <= last_day and first_day <= end for start, end in spans)
+
+    return [part for part in parts if is_near(part)]
+
+
+def start_sessions(
+    messages: DataFrame, sessions: Table, run: StreamRun, gap: timedelta = SESSION_GAP
+) -> StreamingQuery:
+    """Keep each user's sessions, extending and fusing them as events arrive in any order."""
+
+    def fused(periods: DataFrame) -> DataFrame:
+        return merge_periods(periods, ["user_id"], gap, SESSION_COUNTS).drop("period_number")
+
+    def absorb(batch: DataFrame, mark: Mark) -> None:
+        with cached(fused(single_event_sessions(batch))) as pieces:
+            parts = _parts_near(sessions, pieces, gap)
+            merged = fused(sessions.read(parts).unionByName(pieces)) if parts else pieces
+            sessions.replace(parts, merged, "merge", mark)
+        trim_history(sessions)
+
+    return run.start(_activity(messages), absorb)
+
+
+def funnel_table(spark: SparkSession, path: str, buckets: int = USER_BUCKETS) -> Table:
+    """The table of stages that `start_funnel_stages` keeps. Created if absent."""
+    schema = DataType.fromDDL(
+        "user_id string, stage int, viewed_at timestamp, carted_at timestamp,"
+        " bought_at timestamp, last_seen timestamp"
+    )
+    return Table.create(spark, path, schema, [by_hash("user_id", buckets)], ["user_id"])
+
+
+def funnel_evidence_table(spark: SparkSession, path: str, buckets: int = USER_BUCKETS) -> Table:
+    """The events that may still decide a user's funnel stage. Created if absent."""
+    schema = DataType.fromDDL("user_id string, event_type string, event_time timestamp")
+    return Table.create(spark, path, schema, [by_hash("user_id", buckets)], ["user_id"])
+
+
+def funnel_stages(events: DataFrame) -> DataFrame:
+    """Each user's funnel `stage`, the times at which they reached its steps, and `last_seen`."""
+    seen = events.select("user_id", F.col("event_time").alias("reached_at"), F.lit(0).alias("step"))
+    times = [
+        F.max(F.when(F.col("step") == step, F.col("reached_at"))).alias(name)
+        for step, name in enumerate(_STEP_TIMES, start=1)
+    ]
+    return (
+        seen.unionByName(steps_reached(events))
+        .groupBy("user_id")
+        .agg(F.max("step").alias("stage"), *times, F.max("reached_at").alias("last_seen"))
+    )
+
+
+def _still_relevant(events: DataFrame, stages: DataFrame) -> DataFrame:
+    """The events from which `stages` follow, now and after any late arrivals.
+
+    More events can only move a step earlier, so an event after the one that reached its step will
+    never count.
+    """
+    relevant = F.col("event_time") == F.col("last_seen")
+    for event_type, reached in zip(FUNNEL_STEPS, _STEP_TIMES):
+        early_enough = F.col(reached).isNull() | (F.col("event_time") <= F.col(reached))
+        relevant |= (F.col("event_type") == event_type) & early_enough
+    return lookup(events, stages, ["user_id"]).where(relevant).select(*_ACTIVITY).distinct()
+
+
+def start_funnel_stages(
+    messages: DataFrame, stages: Table, evidence: Table, run: StreamRun
+) -> StreamingQuery:
+    """Upsert the `funnel_stages` of the users in each batch.
+
+    A late page view can make an earlier cart count, so the events that could still matter are
+    kept as rows of `evidence`; no user's state ever has to fit in one value.
+    """
+
+    def advance(batch: DataFrame, mark: Mark) -> None:
+        with cached(batch):
+            active = batch.select("user_id").distinct()
+            parts = evidence.parts_touched_by(batch)
+            stored = evidence.read(parts)
+            idle = lookup(stored, active, ["user_id"], "left_anti")
+            events = lookup(stored, active, ["user_id"], "left_semi").unionByName(batch)
+            with cached(funnel_stages(events)) as changed:
+                upsert(stages, changed, ["user_id"], mark)
+                kept = idle.unionByName(_still_relevant(events, changed))
+                evidence.replace(parts, kept, "merge", mark)
+        trim_history(stages, evidence)
+
+    return run.start(_activity(messages), advance)
