@@ -72,13 +72,13 @@ def _blend(weights: Column) -> Column:
 def _best_weights(trial_week: DataFrame) -> DataFrame:
     """Per size class, the blend with the least absolute error.
 
-    Weights may add up to less than 1, since the typical hour of bursty traffic is below its mean.
+    Weights add up to 1, so that a country's hours add up to a fair estimate of its week.
     """
     steps = range(_WEIGHT_STEPS + 1)
     grid = [
         f"array({', '.join(f'{step / _WEIGHT_STEPS}D' for step in weights)})"
         for weights in product(steps, repeat=len(_ESTIMATES))
-        if 0 < sum(weights) <= _WEIGHT_STEPS
+        if sum(weights) == _WEIGHT_STEPS
     ]
     return (
         trial_week.withColumn("weights", F.explode(F.expr(f"array({', '.join(grid)})")))

@@ -46,13 +46,21 @@ def _closure(states: DataFrame, moves: DataFrame) -> DataFrame:
     return total
 
 
-def _inverse(moves: DataFrame, size: int) -> np.ndarray:
-    """The expected visits of a chain whose states are numbered below `size`."""
+def _dense_closure(moves: DataFrame, size: int) -> np.ndarray:
+    """`_closure` in memory, for states that are numbered below `size`.
+
+    `numpy.linalg.inv` would give the same, but some OpenBLAS builds deadlock in it once the
+    process has forked, as PySpark does to start the JVM.
+    """
     entries = moves.select("source", "target", "chance").toArrow()
     source, target, chance = (column.to_numpy() for column in entries.columns)
-    system = np.eye(size)
-    system[source, target] -= chance
-    return np.linalg.inv(system)
+    total, power = np.eye(size), np.zeros((size, size))
+    power[source, target] = chance
+    while power.any():
+        total += total @ power
+        power = power @ power
+        power[power <= _NEGLIGIBLE] = 0
+    return total
 
 
 def _quiet_outcomes(
@@ -127,12 +135,12 @@ def solve_chain(moves: DataFrame, busy_states: int = BUSY_STATES) -> DataFrame:
         return spark.createDataFrame(solved, "state string, win_chance double, own_visits double")
 
     if len(busiest) <= busy_states:
-        return states.join(busy_outcomes(_inverse(block(True, True), len(names) + 1)), "state")
+        return states.join(busy_outcomes(_dense_closure(block(True, True), len(names) + 1)), "state")
 
     chances = materialize(chances)
     among_quiet = _closure(states.join(busy, "state", "left_anti"), block(False, False))
     exits = materialize(_product(among_quiet, block(False, True)))
     entries = _product(block(True, False), among_quiet)
-    visits = _inverse(_sum(block(True, True), _product(block(True, False), exits)), len(names) + 1)
+    visits = _dense_closure(_sum(block(True, True), _product(block(True, False), exits)), len(names) + 1)
     outcomes = busy_outcomes(visits).union(_quiet_outcomes(among_quiet, exits, entries, visits))
     return states.join(outcomes, "state")
