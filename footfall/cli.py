@@ -1,0 +1,327 @@
+"""The command line: one subcommand for each job that an operator or a scheduler runs."""
+
+import argparse
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass
+from datetime import date, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.analytics import adhoc, funnels, reports
+from footfall.maintenance import cleanup, compaction, health, lake, loads, rollup, users
+from footfall.metrics.dashboard import graph_legends
+from footfall.metrics.series import Containers
+from footfall.operators.bounds import time_span
+from footfall.operators.events import encode_events
+from footfall.plans.catalog import PLANS
+from footfall.schemas import PROFILE_CHANGE
+from footfall.session import build_session
+from footfall.sources import database, stores
+from footfall.sources.scratch import materialize
+from footfall.sources.table import Table, TableError
+from footfall.sources.topic import FolderTopic, KafkaTopic, Topic
+from footfall.streaming import ingest, progress
+from footfall.streaming.runner import StreamRun
+from footfall.streaming.users import start_change_feed
+
+SERVING_REPORTS = {
+    "event-summary": reports.event_summary,
+    "event-counts": reports.event_counts,
+    "geo-device": reports.geo_device,
+    "premium-spend": reports.premium_spend,
+    "time-series": reports.time_series,
+    "funnel": funnels.funnel,
+}
+
+
+def _required(text: str) -> dict:
+    return {"required": True, "help": text}
+
+
+def _table_or_database(name: str, table: str) -> dict[str, dict]:
+    return {
+        f"--{name}": _required(f"path of the {name} table, or a JDBC URL"),
+        f"--{name}-table": {"default": table, "help": "table name, with a JDBC URL"},
+        f"--{name}-properties": {"help": "JSON file with the user and password for that URL"},
+    }
+
+
+# The options that commands can take, in groups.
+_OPTIONS: dict[str, dict[str, dict]] = {
+    "topic": {
+        "--topic": _required("topic name, or a folder of messages if no servers are given"),
+        "--servers": {"help": "Kafka bootstrap servers"},
+        "--topic-option": {"action": "append", "default": [], "metavar": "KEY=VALUE"},
+    },
+    "run": {
+        "--checkpoint": _required("shared folder in which progress is recorded"),
+        "--interval": {"type": float, "default": 0, "help": "seconds between batches"},
+        "--once": {"action": "store_true", "help": "stop when nothing is left to read"},
+    },
+    "consumer": {
+        "--start": {"choices": ["latest", "earliest"], "default": "latest"},
+        "--progress-log": {"help": "path of a table in which to log every batch"},
+    },
+    "users": _table_or_database("users", "users"),
+    "serving": _table_or_database("serving", "serving_events"),
+    "lake": {"--lake": _required("path of the lake table")},
+    "table": {"--table": _required("path of the table")},
+    "tables": {"--tables": {"nargs": "+", **_required("paths of the tables")}},
+    "input": {"--input": _required("Parquet files with the rows to read")},
+    "output": {"--output": {"help": "write the result as Parquet to this new folder"}},
+    "invalid": {"--invalid": _required("path of the table for invalid signups")},
+    "buckets": {"--buckets": {"type": int, "default": stores.USER_BUCKETS}},
+    "size": {"--target-mb": {"type": int, "default": compaction.TARGET_FILE_BYTES >> 20}},
+    "days": {
+        "--first-day": {"type": date.fromisoformat},
+        "--last-day": {"type": date.fromisoformat},
+    },
+    "retention": {"--days": {"type": int, "default": cleanup.RETENTION.days}},
+    "keep": {"--keep": {"type": int, "default": 2, "help": "number of versions to keep"}},
+    "graphs": {
+        "--host": {"default": ".*"},
+        "--container": {"default": ".*"},
+        "--hours": {"type": float, "default": 6},
+    },
+    "report": {"name": {"choices": SERVING_REPORTS}},
+    "statement": {"statement": {}},
+    "plan": {"name": {"choices": PLANS, "metavar": "name"}, "data_dir": {}},
+}
+
+
+class Settings(argparse.Namespace):
+    """The parsed options, and the sources that they describe."""
+
+    spark: SparkSession
+
+    def open_topic(self) -> Topic:
+        """The topic, on a broker or in a folder."""
+        options = dict(option.split("=", 1) for option in self.topic_option)
+        if self.servers:
+            return KafkaTopic(self.spark, self.servers, self.topic, options)
+        return FolderTopic(self.spark, self.topic, options=options)
+
+    def stream_run(self) -> StreamRun:
+        """How a stream is to run."""
+        return StreamRun(self.checkpoint, None if self.once else timedelta(seconds=self.interval))
+
+    def database_of(self, name: str) -> database.DatabaseTable | None:
+        """The database table behind `--users` or `--serving`, or None if that is a path."""
+        if not getattr(self, name).startswith("jdbc:"):
+            return None
+        file = getattr(self, f"{name}_properties")
+        properties = json.loads(Path(file).read_text()) if file else {}
+        table_name = getattr(self, f"{name}_table")
+        return database.DatabaseTable(self.spark, getattr(self, name), table_name, properties)
+
+    def count_of(self, name: str) -> int:
+        """The number of rows behind `--users` or `--serving`."""
+        if table := self.database_of(name):
+            return table.count()
+        return (self.read_users() if name == "users" else self.read_serving()).count()
+
+    def read_users(self) -> DataFrame:
+        """The users as they are now."""
+        table = self.database_of("users")
+        return database.read_users(table) if table else users.live_users(self.open(self.users))
+
+    def read_serving(self) -> DataFrame:
+        """The serving table's rows as they are now."""
+        table = self.database_of("serving")
+        return database.read_serving_events(table) if table else self.open(self.serving).read()
+
+    def read_input(self) -> DataFrame:
+        """The rows at `--input`."""
+        return self.spark.read.parquet(self.input)
+
+    def open(self, path: str) -> Table:
+        """An existing table."""
+        return Table(self.spark, path)
+
+
+Command = Callable[[Settings], object]
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def _command(name: str, *option_groups: str) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[name] = command, option_groups
+        return command
+
+    return register
+
+
+@_command("publish", "input", "topic")
+def _publish(given: Settings) -> None:
+    """Publish client events as JSON messages keyed by user."""
+    given.open_topic().publish(encode_events(given.read_input()))
+
+
+@_command("ingest", "topic", "users", "lake", "serving", "run", "consumer")
+def _ingest(given: Settings) -> None:
+    """Stream the topic, enriched with user profiles, into the lake and the serving table."""
+    topic, run = given.open_topic(), given.stream_run()
+    if table := given.database_of("serving"):
+        serving = ingest.database_sink(table, f"{run.checkpoint}/receipts")
+    else:
+        serving = ingest.serving_sink(stores.serving_table(given.spark, given.serving))
+    sinks = {"lake": ingest.lake_sink(stores.lake_table(given.spark, given.lake)), "serving": serving}
+    monitor = None
+    if given.progress_log:
+        log = progress.progress_table(given.spark, given.progress_log)
+        monitor = progress.progress_monitor(log, topic.end_offsets)
+    messages = topic.subscribe(run.checkpoint, given.start)
+    ingest.start_ingest(messages, given.read_users, sinks, run, monitor).awaitTermination()
+
+
+@_command("load-users", "input", "table", "invalid", "buckets")
+def _load_users(given: Settings) -> dict:
+    """Insert signups into the user table; a stored user always wins."""
+    table = stores.user_table(given.spark, given.table, given.buckets)
+    invalid = users.invalid_signup_table(given.spark, given.invalid)
+    return {"inserted": users.insert_new_users(table, given.read_input(), invalid).count()}
+
+
+@_command("follow-users", "input", "table", "run", "buckets")
+def _follow_users(given: Settings) -> None:
+    """Keep the user table current from a folder with its change feed."""
+    changes = given.spark.readStream.schema(PROFILE_CHANGE).parquet(given.input)
+    table = stores.user_table(given.spark, given.table, given.buckets)
+    start_change_feed(changes, table, given.stream_run()).awaitTermination()
+
+
+@_command("compact-serving", "table", "size")
+def _compact_serving(given: Settings) -> compaction.Compaction:
+    """Merge the serving table's small files into few sorted ones."""
+    return compaction.compact_serving(given.open(given.table), given.target_mb << 20)
+
+
+@_command("compact-lake", "lake", "days", "size")
+def _compact_lake(given: Settings) -> compaction.Compaction:
+    """Merge the lake's small files, partition by partition."""
+    table = given.open(given.lake)
+    return compaction.compact_lake(table, given.first_day, given.last_day, given.target_mb << 20)
+
+
+@_command("retention", "table", "retention")
+def _retention(given: Settings) -> cleanup.Cleanup:
+    """Drop an event table's days that are past retention."""
+    table = given.open(given.table)
+    return cleanup.drop_days_before(table, cleanup.retention_cutoff(table, timedelta(given.days)))
+
+
+@_command("expire", "table", "keep")
+def _expire(given: Settings) -> dict:
+    """Expire old versions and list the folders that no version needs."""
+    table = given.open(given.table)
+    cleanup.expire_versions(table, given.keep)
+    return {"unneeded": cleanup.unneeded_folders(table)}
+
+
+@_command("erase", "input", "tables")
+def _erase(given: Settings) -> dict:
+    """Erase from some tables the users whom a change feed has deleted."""
+    deleted = materialize(users.deleted_users(given.read_input()))
+    return {path: asdict(users.erase_users(given.open(path), deleted)) for path in given.tables}
+
+
+@_command("backfill", "topic", "users", "lake")
+def _backfill(given: Settings) -> dict:
+    """Replay the whole topic into the lake, inserting only the events it lacks."""
+    new = loads.backfill_lake(given.open(given.lake), given.open_topic().read(), given.read_users())
+    return {"inserted": new.count()}
+
+
+@_command("repair-serving", "table", "lake")
+def _repair_serving(given: Settings) -> dict:
+    """Refill the serving table with the events that only the lake has."""
+    new = loads.repair_serving(given.open(given.table), given.open(given.lake).read())
+    return {"appended": new.count()}
+
+
+@_command("fill-profiles", "lake", "users")
+def _fill_profiles(given: Settings) -> dict:
+    """Add profiles to the lake's events of users who were unknown at the time."""
+    return {"folders": lake.fill_missing_profiles(given.open(given.lake), given.read_users())}
+
+
+@_command("rollup", "lake", "table")
+def _rollup(given: Settings) -> dict:
+    """Bring a daily summary table up to date with the lake."""
+    rows, summary = given.open(given.lake).scan(), rollup.summary_table(given.spark, given.table)
+    return {"days": rollup.refresh_summary(summary, rows, time_span(rows, "processed_at").newest)}
+
+
+@_command("health", "users", "serving")
+def _health(given: Settings) -> dict:
+    """Count the rows of the user and serving tables; fail if one cannot be read."""
+    return health.check_tables(["users", "serving"], given.count_of)
+
+
+@_command("report", "report", "serving", "output")
+def _report(given: Settings) -> DataFrame:
+    """Run a dashboard report on the serving table."""
+    return SERVING_REPORTS[given.name](given.read_serving())
+
+
+@_command("lake-summary", "lake", "output")
+def _lake_summary(given: Settings) -> DataFrame:
+    """Sum up the lake's current contents by event type."""
+    return reports.lake_summary(given.open(given.lake).read())
+
+
+@_command("sql", "statement", "lake", "users", "output")
+def _sql(given: Settings) -> DataFrame:
+    """Run a read-only statement over lake_events and user_profiles."""
+    table = given.open(given.lake)
+    events = table.scan().select(*table.current().schema.names, "event_date")
+    tables = {"lake_events": events, "user_profiles": given.read_users()}
+    return adhoc.run_query(given.spark, given.statement, tables)
+
+
+@_command("dashboard", "input", "graphs", "output")
+def _dashboard(given: Settings) -> DataFrame:
+    """Compute the container dashboard's legends from metric samples."""
+    containers = Containers(given.host, given.container)
+    return graph_legends(given.read_input(), containers, timedelta(hours=given.hours))
+
+
+@_command("plan", "plan", "output")
+def _plan(given: Settings) -> DataFrame:
+    """Run a ready-made plan on a folder of exported tables."""
+    return PLANS[given.name](given.spark, given.data_dir)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (command, groups) in _COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for group in groups:
+            for flag, details in _OPTIONS[group].items():
+                subparser.add_argument(flag, **details)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. Tables are shown or written, and other results are printed as JSON."""
+    given = _parser().parse_args(arguments, Settings())
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
+    given.spark = SparkSession.getActiveSession() or build_session(f"footfall-{given.command}")
+    try:
+        result = _COMMANDS[given.command][0](given)
+    except (TableError, ValueError) as error:
+        print(f"footfall {given.command}: {error}", file=sys.stderr)
+        return 1
+    if isinstance(result, DataFrame) and given.output:
+        result.write.parquet(given.output)
+    elif isinstance(result, DataFrame):
+        result.show(100, truncate=False)
+    elif result is not None:
+        print(json.dumps(asdict(result) if is_dataclass(result) else result))
+    return 0

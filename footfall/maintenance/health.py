@@ -1,6 +1,6 @@
 """The periodic check that the platform's tables can be read."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -8,15 +8,15 @@ from pyspark.errors import PySparkException
 from footfall.sources.table import TableError
 
 
-def check_tables(counters: Mapping[str, Callable[[], int]]) -> dict[str, int]:
+def check_tables(names: Sequence[str], count_rows: Callable[[str], int]) -> dict[str, int]:
     """Count the rows of each named table. An empty table is healthy; an unreadable one is not.
 
     All tables are tried, and the error names every one that failed.
     """
     counts, failures = {}, {}
-    for name, count in counters.items():
+    for name in names:
         try:
-            counts[name] = count()
+            counts[name] = count_rows(name)
         except (TableError, PySparkException, Py4JError) as error:
             failures[name] = error
     if failures:

@@ -39,7 +39,7 @@ def user_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     point = _standardised_point(users)
     # Most users share their counts with many others, so the model is fitted on weighted points.
     points = users.groupBy(*ACTIVITY_COUNTS).count().withColumn("features", point)
-    learner = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.005)
+    learner = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.005, solver="row")
     model = learner.fit(points.sortWithinPartitions(*ACTIVITY_COUNTS))
     activity = [center.sum() for center in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)

@@ -8,6 +8,11 @@ import re
 from importlib.resources import files
 
 
+def is_defined(name: str) -> bool:
+    """Whether there is a statement of this name; estimates and models have none."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def definition(name: str) -> str:
     """The complete statement in `name.sql`."""
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -25,6 +25,7 @@ from footfall.session import preferring
 from footfall.sources.files import Location
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_WRITE_LEVEL = StructField("write", StringType())
 
 
 class TableError(RuntimeError):
@@ -166,8 +167,8 @@ class Table:
 
     def files(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """The `path`, `length` and partition columns of the data files. None is opened."""
-        reader = self.spark.read.format("binaryFile")
-        return self._open(reader, reader.load([]).schema, self.current(), parts).drop("content")
+        columns = self.spark.read.load([], "binaryFile").schema
+        return self._open("binaryFile", columns, self.current(), parts).drop("content")
 
     def partitions_of(self, rows: DataFrame) -> set[tuple[str | None, ...]]:
         """The partitions in which `rows` would be stored."""
@@ -311,29 +312,25 @@ class Table:
         return self._load(number)
 
     def _scan(self, state: Version, parts: Iterable[Part] | None) -> DataFrame:
-        return self._open(self.spark.read.format("parquet"), state.schema, state, parts).select(
+        return self._open("parquet", state.schema, state, parts).select(
             "*",
             F.col("_metadata.file_path").alias("data_file"),
             F.col("_metadata.row_index").alias("row_in_file"),
         )
 
     def _open(
-        self,
-        reader: DataFrameReader,
-        columns: StructType,
-        state: Version,
-        parts: Iterable[Part] | None,
+        self, file_format: str, columns: StructType, state: Version, parts: Iterable[Part] | None
     ) -> DataFrame:
         levels = [StructField(c.name, DataType.fromDDL(c.type)) for c in state.partition_by]
-        reader = reader.schema(StructType([*columns, StructField("write", StringType()), *levels]))
+        reader = self.spark.read.schema(StructType([*columns, _WRITE_LEVEL, *levels]))
         paths = [folder.path for folder in self.folders_of(state.parts if parts is None else parts)]
-        if paths:
-            reader = reader.option("basePath", self._data.path)
+        if not paths:
+            return reader.parquet()
         # Spark would otherwise start one listing task for every folder.
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with preferring(self.spark, listing):
-            return reader.load(paths)
+            return reader.load(paths, file_format, basePath=self._data.path)
 
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:08d}.json"

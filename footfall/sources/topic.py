@@ -26,13 +26,16 @@ class Topic(Protocol):
     def subscribe(self, checkpoint: str, start: Start = "latest") -> DataFrame:
         """The stream of a consumer. `start` counts only until `checkpoint` has any progress."""
 
+    def end_offsets(self) -> dict[int, int]:
+        """The highest known offset of each partition."""
+
 
 def _check_start(start: str) -> None:
     if start not in ("latest", "earliest"):
         raise ValueError(f"start must be 'latest' or 'earliest', got {start!r}")
 
 
-def end_offsets(messages: DataFrame) -> dict[int, int]:
+def highest_offsets(messages: DataFrame) -> dict[int, int]:
     """The highest offset of each topic partition among some messages."""
     return dict(messages.groupBy("topic_partition").agg(F.max("msg_offset")).collect())
 
@@ -93,6 +96,17 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.consumer_options(start))
         return from_kafka_records(reader.load())
 
+    def end_offsets(self) -> dict[int, int]:
+        """As a running stream of this topic last saw them, which spares the broker a question."""
+        reports = (query.lastProgress for query in self.spark.streams.active)
+        sources = (s for report in reports if report for s in json.loads(report.json)["sources"])
+        return {
+            int(partition): next_offset - 1
+            for source in sources
+            if isinstance(source.get("latestOffset"), dict)
+            for partition, next_offset in source["latestOffset"].get(self.name, {}).items()
+        }
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -110,7 +124,7 @@ class FolderTopic:
         Location(self.spark, self.path).ensure_folder()
 
     def publish(self, messages: DataFrame) -> None:
-        first_offset = max(end_offsets(self.read()).values(), default=-1) + 1
+        first_offset = max(self.end_offsets().values(), default=-1) + 1
         placed = messages.withColumn("msg_offset", F.monotonically_increasing_id() + first_offset)
         spread = F.when(F.col("msg_key").isNull(), F.col("msg_offset"))
         partition = F.pmod(spread.otherwise(F.xxhash64("msg_key")), F.lit(self.partitions))
@@ -129,8 +143,11 @@ class FolderTopic:
         _check_start(start)
         record = Location(self.spark, checkpoint) / "skipped_offsets.json"
         if not record.exists():
-            record.publish_text(json.dumps(end_offsets(self.read()) if start == "latest" else {}))
+            record.publish_text(json.dumps(self.end_offsets() if start == "latest" else {}))
         stream = self.spark.readStream.schema(MESSAGE).options(**self.options).parquet(self.path)
         skipped = F.from_json(F.lit(record.read_text()), "map<string,bigint>")
         last_skipped = F.try_element_at(skipped, F.col("topic_partition").cast("string"))
         return stream.where(last_skipped.isNull() | (F.col("msg_offset") > last_skipped))
+
+    def end_offsets(self) -> dict[int, int]:
+        return highest_offsets(self.read())
