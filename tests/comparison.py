@@ -4,7 +4,6 @@ import math
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from footfall.sources.dataset import TABLES
 
@@ -22,7 +21,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     def plain(column: pa.ChunkedArray) -> list:
         if pa.types.is_timestamp(column.type):
             return column.cast(pa.int64()).to_pylist()
-        return column.cast(pa.int32()).to_pylist() if pa.types.is_date(column.type) else column.to_pylist()
+        return (column.cast(pa.int32()) if pa.types.is_date(column.type) else column).to_pylist()
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -37,9 +36,8 @@ def _same(ours: object, theirs: object) -> bool:
     return ours == theirs
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows, in any row order."""
-    found = actual.toArrow()
     assert found.column_names == expected.column_names
     assert [field.type.id for field in found.schema] == [field.type.id for field in expected.schema]
     for ours, theirs in zip(_sorted_rows(found), _sorted_rows(expected)):
