@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.analytics.audience import distinct_purchases
 from footfall.functions.money import sum_or_zero
 from footfall.functions.text import host_of
 from footfall.functions.time import WEEK, shifted
 from footfall.operators.joins import lookup
 from footfall.operators.markov import BUSY_STATES, solve_chain
-from footfall.operators.ordered import as_of_join, with_neighbour
+from footfall.operators.ordered import Running, with_neighbour, with_running
 from footfall.schemas import CHECKOUT
 from footfall.sources.scratch import materialize
 
@@ -21,28 +22,27 @@ def touch_attribution(events: DataFrame, look_back: timedelta = WEEK) -> DataFra
     """Purchases and revenue per referring host, by first and by last touch within `look_back`.
 
     Touches at one instant are settled for the smallest host. A purchase without any is direct.
+    Each purchase is placed among its user's touches twice: at the start of its look-back, where
+    it takes the next touch, and at its own time, where it takes the previous one.
     """
-    touches = materialize(
+    time, earliest = F.col("event_time"), shifted("event_time", -look_back)
+    # At equal times, the places sort so that a touch counts for both ends of the look-back.
+    is_first, is_touch, is_last = (F.col("place") == place for place in (-1, 0, 1))
+    touches = (
         events.where(F.col("referrer").contains("://"))
-        .groupBy("user_id", "event_time")
-        .agg(F.min(host_of()).alias("host"))
-        .dropna()
+        .select("user_id", time.alias("moment"), F.lit(0).alias("place"), host_of().alias("host"))
+        .distinct()
     )
     purchases = (
-        events.where(F.col("event_type") == CHECKOUT)
-        .select("event_id", "user_id", "event_time", "price")
-        .distinct()
-        .drop("event_id")
+        distinct_purchases(events)
+        .select("user_id", "event_time", "price", F.explode(F.lit([-1, 1])).alias("place"))
+        .withColumn("moment", F.when(is_first, earliest).otherwise(time))
     )
-    time, earliest = F.col("event_time"), shifted("event_time", -look_back)
-    touch = F.struct("event_time", "host")
 
-    def credited(first: bool) -> DataFrame:
-        start = earliest if first else time
-        nearest = as_of_join(purchases, touches, ["user_id"], start, time, touch, ahead=first)
-        in_reach = F.col("matched.event_time").between(earliest, time)
-        host = F.when(in_reach, F.col("matched.host")).otherwise(DIRECT)
-        return nearest.select(host.alias("host"), F.lit(first).alias("first"), "price")
+    def nearest(ahead: bool) -> Running:
+        distance = F.unix_micros("moment") * (1 if ahead else -1)
+        touch = F.struct(distance.alias("distance"), "host", "moment")
+        return Running(F.min, F.when(F.col("host").isNotNull(), touch), ahead)
 
     def totals(rule: str, applies: Column) -> list[Column]:
         return [
@@ -50,11 +50,18 @@ def touch_attribution(events: DataFrame, look_back: timedelta = WEEK) -> DataFra
             sum_or_zero(F.when(applies, F.col("price"))).alias(f"{rule}_revenue"),
         ]
 
+    timeline = with_running(
+        touches.unionByName(purchases, allowMissingColumns=True),
+        ["user_id"],
+        ["moment", "place"],
+        {"next": nearest(ahead=True), "previous": nearest(ahead=False)},
+    )
+    credited = F.when(is_first, F.col("next")).otherwise(F.col("previous"))
+    host = F.when(credited["moment"].between(earliest, time), credited["host"]).otherwise(DIRECT)
     return (
-        credited(first=True)
-        .union(credited(first=False))
-        .groupBy("host")
-        .agg(*totals("first_touch", F.col("first")), *totals("last_touch", ~F.col("first")))
+        timeline.where(~is_touch)
+        .groupBy(host.alias("host"))
+        .agg(*totals("first_touch", is_first), *totals("last_touch", is_last))
     )
 
 

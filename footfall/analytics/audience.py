@@ -69,6 +69,12 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     )
 
 
+def distinct_purchases(events: DataFrame) -> DataFrame:
+    """The checkouts without the repeats that retries and replays leave."""
+    checkouts = events.where(F.col("event_type") == CHECKOUT)
+    return checkouts.select("event_id", "user_id", "event_time", "price").distinct()
+
+
 def value_scores(events: DataFrame) -> DataFrame:
     """Score every buyer from 1 to 5 by the fifth they fall in for recency, frequency and spend.
 
@@ -76,9 +82,7 @@ def value_scores(events: DataFrame) -> DataFrame:
     are never put in one global order.
     """
     buyers = materialize(
-        events.where(F.col("event_type") == CHECKOUT)
-        .select("event_id", "user_id", "event_time", "price")
-        .distinct()
+        distinct_purchases(events)
         .groupBy("user_id")
         .agg(
             F.max("event_time").alias("last_purchase"),

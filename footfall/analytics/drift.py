@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType
 
 from footfall.functions.json import attempt_object, object_if_clean, utf8_text
 from footfall.schemas import ATTRIBUTES, PAYLOAD
@@ -13,7 +13,7 @@ KNOWN_FIELDS = (*PAYLOAD.names, *(f"attributes.{name}" for name in ATTRIBUTES.na
 # gets an "s" put before its contents, after which a value's first character tells its type.
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 _TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
-_MEMBERS = "map<string,string>"
+_MEMBERS = MapType(StringType(), StringType())
 
 
 def _shape(members: str) -> Column:
@@ -51,14 +51,13 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     Producers send few different shapes, so messages are counted by shape before the shapes are
     taken apart into fields.
     """
-    text = utf8_text("msg_value")
+    tagged = F.regexp_replace(utf8_text("msg_value"), _JSON_STRING, '"s$1')
     is_attributes = F.filter(F.map_entries("top"), lambda member: member.key == "sattributes")
     attributes = F.try_element_at(is_attributes, F.lit(-1))["value"]
     fields = F.array_union(_fields(F.col("top"), ""), _fields(F.col("nested"), "attributes."))
     return (
-        messages.withColumn("attempt", F.explode(F.array(attempt_object(text, StructType()))))
-        .where(object_if_clean(F.col("attempt")).isNotNull())
-        .withColumn("top", F.from_json(F.regexp_replace(text, _JSON_STRING, '"s$1'), _MEMBERS))
+        messages.withColumn("attempt", attempt_object(tagged, _MEMBERS))
+        .withColumn("top", object_if_clean(F.col("attempt")))
         .withColumn("nested", F.from_json(attributes, _MEMBERS))
         .groupBy(_shape("top").alias("top"), _shape("nested").alias("nested"))
         .agg(

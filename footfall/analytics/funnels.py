@@ -70,7 +70,7 @@ def funnel_by_segment(events: DataFrame, within: timedelta = HOUR) -> DataFrame:
     )
     is_checkout, is_cart, is_view = (F.col("tie") == number for number in range(3))
     journeys = with_running(
-        steps,
+        steps.distinct(),
         [*segment, "user_id"],
         ["event_time", "tie"],
         {

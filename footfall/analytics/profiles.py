@@ -62,7 +62,7 @@ def enrich_as_of(events: DataFrame, users: DataFrame, changes: DataFrame) -> Dat
     """
     change = F.struct("change_id", F.when(~F.col("is_deleted"), F.struct(*PROFILE_COLUMNS)).alias("to"))
     changed = as_of_join(
-        events, changes.distinct(), ["user_id"], F.col("event_time"), F.col("changed_at"), change
+        events, changes, ["user_id"], F.col("event_time"), F.col("changed_at"), change
     )
     unchanged = F.col("matched").isNull()
     profile = [

@@ -6,7 +6,7 @@ the first of two array items makes the parser reject whatever follows it, in the
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from footfall.schemas import struct_of
 
@@ -18,7 +18,7 @@ def utf8_text(raw: str) -> Column:
     return F.try_validate_utf8(F.col(raw).cast("string"))
 
 
-def attempt_object(text: Column, schema: StructType) -> Column:
+def attempt_object(text: Column, schema: StructType | MapType) -> Column:
     """Try to read `text` as one object. Select the result, then pass it to `object_if_clean`."""
     frame = struct_of(items=ArrayType(schema), fault=StringType())
     framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))

@@ -100,7 +100,8 @@ def sample_cells(samples: DataFrame, cell: Column) -> DataFrame:
     """Per series and `cell` of time, its distinct non-null `samples` (`ts`, `value`) in order."""
     return (
         samples.where(F.col("value").isNotNull())
-        .groupBy(*SERIES, cell.alias("cell"))
+        # This aggregation sorts by its keys, and cells compare much faster than label texts.
+        .groupBy(cell.alias("cell"), *SERIES)
         .agg(F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("samples"))
     )
 

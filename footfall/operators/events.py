@@ -96,6 +96,18 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
     )
 
 
+def parse_type(messages: DataFrame, event_type: str, fields: Sequence[str]) -> DataFrame:
+    """`parse_messages` for just the events of one type, whose name must be a plain word.
+
+    A payload can only be of that type if it spells the name out or uses a Unicode escape. The
+    others, which are most, are not parsed at all.
+    """
+    text = F.col("msg_value").cast("string")
+    candidates = messages.where(text.contains(event_type) | text.contains("\\u"))
+    parsed = parse_messages(candidates, ["event_type", *fields])
+    return parsed.where(F.col("event_type") == event_type)
+
+
 def enrich(
     events: DataFrame,
     users: DataFrame,

@@ -146,7 +146,7 @@ def as_of_join(
         value.alias("_value"),
     ).dropna(subset=[*keys, "_time"])
     merged = with_running(
-        probes.unionByName(candidates, allowMissingColumns=True),
+        probes.unionByName(candidates.distinct(), allowMissingColumns=True),
         keys,
         ["_time", "_tie"],
         {"matched": Running(F.min if ahead else F.max, F.col("_value"), ahead)},

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analytics import audits, drift
-from footfall.sources.dataset import read_table
+from footfall.sources.dataset import messages_to_parse, read_table
 
 
 def sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def ingest_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that producers send."""
-    return drift.payload_fields(read_table(spark, data_dir, "topic_messages"))
+    return drift.payload_fields(messages_to_parse(spark, data_dir))
 
 
 def lake_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,8 +149,7 @@ def lake_merge_backfill(
 ) -> DataFrame:
     """Replay the topic into the lake, inserting only events it lacks; return those."""
     work = Workspace(spark, data_dir)
-    messages = work.read("topic_messages")
-    return loads.backfill_lake(work.copy("lake_events"), messages, work.users(), processed_at)
+    return loads.backfill_lake(work.copy("lake_events"), work.messages(), work.users(), processed_at)
 
 
 def lake_dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def stream_sliding_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per country and type in ten-minute windows that advance every five."""
     work = Workspace(spark, data_dir)
     traffic = totals.traffic_table(spark, work.path("traffic"))
-    messages = work.stream("topic_messages")
+    messages = work.messages(stream=True)
     totals.start_sliding_traffic(messages, work.users, traffic, work.run()).awaitTermination()
     return traffic.read()
 
@@ -34,7 +34,7 @@ def stream_late_routing(
     work = Workspace(spark, data_dir)
     revenue = totals.revenue_table(spark, work.path("revenue"))
     corrections = totals.corrections_table(spark, work.path("corrections"))
-    messages = work.stream("topic_messages")
+    messages = work.messages(stream=True)
     totals.start_hourly_revenue(messages, revenue, corrections, work.run(), grace).awaitTermination()
     return revenue.read()
 
@@ -44,7 +44,7 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     unique = matching.message_table(spark, work.path("unique"))
     without_id = matching.message_table(spark, work.path("without_id"))
-    messages = work.stream("topic_messages")
+    messages = work.messages(stream=True)
     matching.start_deduplication(messages, unique, without_id, work.run()).awaitTermination()
     return unique.read().select(*matching.EVENT_IDENTITY)
 
@@ -53,7 +53,7 @@ def stream_cart_checkout_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart additions matched to the checkouts that follow them in the same visit."""
     work = Workspace(spark, data_dir)
     matches = matching.match_table(spark, work.path("matches"))
-    matching.start_cart_matching(work.stream("topic_messages"), matches, work.run()).awaitTermination()
+    matching.start_cart_matching(work.messages(stream=True), matches, work.run()).awaitTermination()
     return matches.read()
 
 
@@ -69,7 +69,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits in the topic, open ones included."""
     work = Workspace(spark, data_dir)
     sessions = users.session_table(spark, work.path("sessions"))
-    users.start_sessions(work.stream("topic_messages"), sessions, work.run()).awaitTermination()
+    users.start_sessions(work.messages(stream=True), sessions, work.run()).awaitTermination()
     return sessions.read().drop("page_views")
 
 
@@ -78,7 +78,7 @@ def stream_funnel_state(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     stages = users.funnel_table(spark, work.path("stages"))
     evidence = users.funnel_evidence_table(spark, work.path("evidence"))
-    messages = work.stream("topic_messages")
+    messages = work.messages(stream=True)
     users.start_funnel_stages(messages, stages, evidence, work.run()).awaitTermination()
     return stages.read()
 
@@ -95,5 +95,5 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01
     """The users, addresses, pages and search queries that dominate the topic."""
     work = Workspace(spark, data_dir)
     counters = heavy_hitters.counter_table(spark, work.path("counters"))
-    heavy_hitters.start_counters(work.stream("topic_messages"), counters, work.run()).awaitTermination()
+    heavy_hitters.start_counters(work.messages(stream=True), counters, work.run()).awaitTermination()
     return heavy_hitters.heavy_hitters(counters.read(), share)

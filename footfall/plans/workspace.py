@@ -5,10 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.database import DatabaseTable, embedded_database_url
-from footfall.sources.dataset import read_table, stream_table
+from footfall.sources.dataset import messages_to_parse, read_table, stream_table
 from footfall.sources.scratch import scratch_folder
 from footfall.sources.stores import lake_table, serving_table, user_table
 from footfall.sources.table import Table
+from footfall.streaming.ingest import Sink, lake_sink, serving_sink
 from footfall.streaming.runner import StreamRun
 
 # Plans that stamp rows with their load time use this one by default, so that they are repeatable.
@@ -41,6 +42,10 @@ class Workspace:
         """A table of the dataset as a stream."""
         return stream_table(self.spark, self.data_dir, name)
 
+    def messages(self, stream: bool = False) -> DataFrame:
+        """The dataset's topic, ready to be parsed."""
+        return messages_to_parse(self.spark, self.data_dir, stream)
+
     def run(self) -> StreamRun:
         """A stream run that works through what is available. All share one checkpoint."""
         return StreamRun(self.path("checkpoint"))
@@ -55,6 +60,13 @@ class Workspace:
         table.append(self.read(name))
         return table
 
+    def sinks(self) -> dict[str, Sink]:
+        """The workspace's two event stores as sinks of the ingest."""
+        return {
+            "lake": lake_sink(self.store("lake_events")),
+            "serving": serving_sink(self.store("serving_events")),
+        }
+
     def database_table(self, name: str) -> DatabaseTable:
         """A table in the database that the settings `spark.footfall.database.*` describe.
 

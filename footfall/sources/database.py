@@ -105,12 +105,13 @@ class DatabaseTable:
             self.url, self.name, predicates=self.key_ranges(key), properties=dict(self.properties)
         )
 
-    def append(self, rows: DataFrame) -> None:
-        """Insert rows in batches without a transaction, creating the table if it is absent.
+    def append(self, rows: DataFrame, isolation: str = "NONE") -> None:
+        """Insert rows in batches, creating the table if it is absent.
 
-        Without a transaction a retried task inserts its rows again: delivery is at least once.
+        Column stores have no transactions, so by default none is used, and a retried task inserts
+        its rows again. With an `isolation` level, each task's rows go in together or not at all.
         """
-        options = {"batchsize": WRITE_BATCH_ROWS, "isolationLevel": "NONE"}
+        options = {"batchsize": WRITE_BATCH_ROWS, "isolationLevel": isolation}
         # A shuffle, not a coalesce, so that the work before the write keeps all its tasks.
         writer = rows.repartition(self.connections).write.options(**options)
         writer.jdbc(self.url, self.name, "append", dict(self.properties))
@@ -132,7 +133,7 @@ def seed_users(table: DatabaseTable, users: DataFrame) -> None:
         columns.append('id_length INT NOT NULL GENERATED ALWAYS AS (LENGTH("user_id"))')
         key += ", id_length"
     table.execute(f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))")
-    table.append(users.select(*USER.names))
+    table.append(users.select(*USER.names), "READ_COMMITTED")
 
 
 def read_users(table: DatabaseTable) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
+from footfall.sources.files import Location
 from footfall.sources.table import TableError
 
 TABLES = {
@@ -17,6 +18,9 @@ TABLES = {
     "metric_samples": schemas.METRIC_SAMPLE,
 }
 
+# Parquet up to this size is usually one row group, which only one task can read.
+_UNSPLITTABLE_BYTES = 64 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset. The known schema is applied, so no file is opened yet."""
@@ -32,3 +36,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern; the braces also let the table be a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def messages_to_parse(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
+    """The topic's messages, dealt out to all cores if their file is too small to be split.
+
+    Parsing a message costs several times as much as moving it.
+    """
+    messages = (stream_table if stream else read_table)(spark, data_dir, "topic_messages")
+    if Location(spark, f"{data_dir}/topic_messages.parquet").size() > _UNSPLITTABLE_BYTES:
+        return messages
+    return messages.repartition(spark.sparkContext.defaultParallelism, "msg_offset")

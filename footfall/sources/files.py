@@ -32,6 +32,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._handle)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def ensure_folder(self) -> None:
         """Create this folder unless it exists."""
         self._system.mkdirs(self._handle)

@@ -11,7 +11,7 @@ each writer has come, which lets a replayed batch be recognised.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -26,6 +26,7 @@ from footfall.sources.files import Location
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_LEVEL = StructField("write", StringType())
+_FULL_LIST_EVERY = 100
 
 
 class TableError(RuntimeError):
@@ -89,22 +90,30 @@ class Version:
             return False
         return self.marks[mark.writer] >= mark.position
 
-    def to_json(self) -> str:
-        """The text of the version file."""
-        plain = {"schema": self.schema.jsonValue(), "committed_at": self.committed_at.isoformat()}
+    def to_json(self, previous: "Version | None") -> str:
+        """The text of the version file. Mostly, an append lists only the parts that it added."""
+        count = len(previous.parts) if previous and self.number % _FULL_LIST_EVERY else 0
+        extends = count > 0 and self.parts[:count] == previous.parts
+        plain = {
+            "schema": self.schema.jsonValue(),
+            "committed_at": self.committed_at.isoformat(),
+            "extends_previous": extends,
+            "parts": self.parts[count:] if extends else self.parts,
+        }
         return json.dumps(vars(self) | plain)
 
     @classmethod
-    def from_json(cls, text: str) -> "Version":
+    def from_json(cls, text: str, load_previous: Callable[[], "Version"]) -> "Version":
         """Read the text of a version file."""
         stored = json.loads(text)
+        inherited = load_previous().parts if stored.pop("extends_previous") else ()
         typed = {
             "schema": StructType.fromJson(stored["schema"]),
             "partition_by": tuple(PartitionColumn(*column) for column in stored["partition_by"]),
             "order_by": tuple(stored["order_by"]),
             "added_columns": tuple(stored["added_columns"]),
             "committed_at": datetime.fromisoformat(stored["committed_at"]),
-            "parts": tuple(Part(write, tuple(values)) for write, values in stored["parts"]),
+            "parts": (*inherited, *(Part(name, tuple(values)) for name, values in stored["parts"])),
         }
         return cls(**stored | typed)
 
@@ -130,24 +139,32 @@ class Table:
     ) -> "Table":
         """Open the table at `path`, first creating it and its parent folders if it is absent."""
         table = cls(spark, path)
-        if not table._versions.find("*.json"):
+        if not table._version_file(0).exists():
             table._publish(Version(schema.toNullable(), tuple(partition_by), tuple(order_by)))
         return table
 
     def current(self) -> Version:
         """The newest version, whoever wrote it."""
-        if self._last_seen is None:
-            names = self._versions.find("*.json")
-            if not names:
-                raise TableError(f"there is no table at {self.path}")
-            self._last_seen = self._load(int(names[-1].removesuffix(".json")))
-        while self._version_file(self._last_seen.number + 1).exists():
-            self._last_seen = self._load(self._last_seen.number + 1)
-        return self._last_seen
-
-    def history(self, first: int = 0) -> list[Version]:
+        seen = self._last_seen
+        number, stride = seen.number if seen else -1, 1
+        # Versions are numbered without gaps, so the last is found without listing them all.
+        while stride:
+            if self._version_file(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number < 0:
+            raise TableError(f"there is no table at {self.path}")
+        if not seen or seen.number != number:
+            seen = self._last_seen = self._load(number, seen)
+        return seen
+
+    def history(self, first: int = 0) -> Iterator[Version]:
         """All versions from number `first` on, expired ones included."""
-        return [self._load(number) for number in range(first, self.current().number + 1)]
+        version = None
+        for number in range(first, self.current().number + 1):
+            version = self._load(number, version)
+            yield version
 
     def has(self, mark: Mark | None) -> bool:
         """Whether the change that carries `mark` was committed."""
@@ -338,15 +355,16 @@ class Table:
     def _oldest_note(self, number: int) -> Location:
         return self._versions / f"{number:08d}.oldest"
 
-    def _load(self, number: int) -> Version:
-        return Version.from_json(self._version_file(number).read_text())
+    def _load(self, number: int, known: Version | None = None) -> Version:
+        if known and known.number == number:
+            return known
+        text = self._version_file(number).read_text()
+        return Version.from_json(text, lambda: self._load(number - 1, known))
 
-    def _publish(self, version: Version) -> None:
-        self._version_file(version.number).publish_text(version.to_json())
+    def _publish(self, version: Version, previous: Version | None = None) -> None:
+        self._version_file(version.number).publish_text(version.to_json(previous))
         self._last_seen = version
 
     def _publish_after(self, state: Version, operation: str, **changes) -> None:
-        now = datetime.now(UTC)
-        self._publish(
-            replace(state, number=state.number + 1, operation=operation, committed_at=now, **changes)
-        )
+        changes.update(number=state.number + 1, operation=operation, committed_at=datetime.now(UTC))
+        self._publish(replace(state, **changes), state)

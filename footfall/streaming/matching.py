@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
 from footfall.functions.text import non_empty
-from footfall.functions.time import MINUTE, micros, micros_between, shifted, time_slot
-from footfall.operators.events import parse_messages
+from footfall.functions.time import MINUTE, micros, micros_between, time_slot
+from footfall.operators.events import parse_messages, parse_type
 from footfall.schemas import ADD_TO_CART, CHECKOUT, LAKE_EVENT, MESSAGE, MESSAGE_POSITION
 from footfall.sources.table import Mark, Table, by_day
 from footfall.streaming.runner import StreamRun, cached
@@ -57,25 +57,27 @@ def match_table(spark: SparkSession, path: str) -> Table:
     return Table.create(spark, path, schema, [by_day("day", "checkout_time")], ["checkout_time"])
 
 
-def cart_checkout_pairs(events: DataFrame, within: timedelta) -> DataFrame:
+def cart_checkout_pairs(messages: DataFrame, within: timedelta) -> DataFrame:
     """Each cart addition with every checkout that follows it `within` a time in the same visit.
 
     Time is part of the join key. A busy visit is thus spread over many tasks and state rows, and
     a cart is only compared with the checkouts of its own and the next slot.
     """
     visit = ["user_id", "session_id"]
+    fields = [*visit, "event_id", "event_time"]
 
     def side(event_type: str, name: str) -> DataFrame:
         return (
-            events.where((F.col("event_type") == event_type) & non_empty("session_id"))
-            .select(*visit, "event_id", "event_time")
+            parse_type(messages, event_type, fields)
+            .select(fields)
+            .where(non_empty("session_id"))
             .dropna()
             .dropDuplicates()
             .toDF(*visit, f"{name}_id", f"{name}_time")
         )
 
-    slots = F.sequence(time_slot("cart_time", within), time_slot(shifted("cart_time", within), within))
-    carts = side(ADD_TO_CART, "cart").withColumn("slot", F.explode(slots))
+    slot = time_slot("cart_time", within)
+    carts = side(ADD_TO_CART, "cart").withColumn("slot", F.explode(F.array(slot, slot + 1)))
     checkouts = side(CHECKOUT, "checkout").withColumn("slot", time_slot("checkout_time", within))
     follows = micros_between("cart_time", "checkout_time").between(1, micros(within))
     return carts.join(checkouts, [*visit, "slot"]).where(follows).drop("slot")
@@ -92,5 +94,4 @@ def start_cart_matching(
             batch.count()
         matches.append(batch, mark)
 
-    events = parse_messages(messages, [*EVENT_IDENTITY, "session_id"])
-    return run.start(cart_checkout_pairs(events, within), store)
+    return run.start(cart_checkout_pairs(messages, within), store)

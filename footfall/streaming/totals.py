@@ -17,7 +17,7 @@ from footfall.analytics.reports import event_counts
 from footfall.functions.money import sum_or_zero
 from footfall.functions.time import HOUR, MINUTE, floor_time, shifted, whole_seconds
 from footfall.maintenance.merge import add_to_totals
-from footfall.operators.events import parse_messages
+from footfall.operators.events import parse_messages, parse_type
 from footfall.operators.joins import lookup
 from footfall.schemas import CHECKOUT
 from footfall.sources.table import Mark, Table, by_day
@@ -120,8 +120,8 @@ def start_hourly_revenue(
         trim_history(revenue)
 
     checkouts = (
-        parse_messages(messages, ["event_id", "user_id", "event_type", "event_time", "price"])
-        .where((F.col("event_type") == CHECKOUT) & F.col("event_time").isNotNull())
+        parse_type(messages, CHECKOUT, ["event_id", "user_id", "event_time", "price"])
+        .where(F.col("event_time").isNotNull())
         .withColumn("hour_start", floor_time("event_time", HOUR))
         .select(corrections.current().schema.names)
     )

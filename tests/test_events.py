@@ -80,6 +80,17 @@ def test_event_times_are_iso_instants(spark):
     assert found == [(time,) for time in [*cases.values(), *[None] * len(invalid)]]
 
 
+def test_one_type_is_found_even_if_its_name_is_escaped(spark):
+    sent = messages(
+        payload("plain", event_type="checkout"),
+        b'{"event_id": "escaped", "event_type": "check\\u006fut"}',
+        payload("mention", page_url="/checkout"),
+        None,
+    )
+    found = events.parse_type(sent, "checkout", ["event_id"])
+    assert rows_of(found, "event_id") == [("escaped",), ("plain",)]
+
+
 def test_filters_do_not_repeat_the_parse(spark, tiny_dir):
     def parses(rows):
         return rows._jdf.queryExecution().optimizedPlan().toString().count("from_json")

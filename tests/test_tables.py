@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType
 from footfall.sources.files import Location
 from footfall.sources.scratch import materialize, materialized
 from footfall.sources.stores import lake_table
-from footfall.sources.table import Mark, Table, TableError
+from footfall.sources.table import Mark, Part, Table, TableError
 from tests.builders import at, lake_rows, rows_of
 
 
@@ -62,6 +62,17 @@ def test_a_mark_makes_an_append_happen_once_per_writer(spark, lake):
     assert lake.read().count() == 3
 
 
+def test_a_long_history_stays_small_and_every_version_can_be_opened(spark, lake):
+    parts = [Part(f"append-{number}", (None, None)) for number in range(130)]
+    for part in parts:
+        lake.commit("append", [part])
+    reopened = Table(spark, lake.path)
+    assert reopened.current() == lake.current()
+    assert [list(v.parts) for v in reopened.history(98)] == [parts[:n] for n in range(98, 131)]
+    sizes = [file.stat().st_size for file in sorted(Path(lake.path).rglob("*.json"))]
+    assert sizes[-1] < sizes[1] + 20
+
+
 def test_a_rewrite_keeps_appends_made_meanwhile_but_not_another_rewrite(spark, lake):
     old = lake.append(lake_rows({"event_id": "old"}))
     rewritten = lake.stage(lake_rows({"event_id": "rewritten"}), "merge")
