@@ -12,7 +12,7 @@ from footfall.functions.text import non_empty, search_term
 from footfall.functions.time import DAY, HOUR, MINUTE, micros, micros_between, utc_day
 from footfall.operators.joins import lookup
 from footfall.operators.ordered import Running, as_of_join, with_running
-from footfall.schemas import ADD_TO_CART, CHECKOUT, FUNNEL_STEPS, PAGE_VIEW, SEARCH
+from footfall.schemas import ADD_TO_CART, CHECKOUT, FUNNEL_STEPS, SEARCH
 
 
 def _is(event_type: str) -> Column:

@@ -58,12 +58,17 @@ def enrich_as_of(events: DataFrame, users: DataFrame, changes: DataFrame) -> Dat
     """Add the profile that was valid at each event's time, so that a backfill is repeatable.
 
     Of the user's changes up to that time the one with the highest id applies, and is added as
-    `change_id`. Without one, the profile is the snapshot's. `events` is read twice.
+    `change_id`. Without one, the profile is the snapshot's. `events` is read several times.
     """
-    change = F.struct("change_id", F.when(~F.col("is_deleted"), F.struct(*PROFILE_COLUMNS)).alias("to"))
-    changed = as_of_join(
-        events, changes, ["user_id"], F.col("event_time"), F.col("changed_at"), change
+    profile_after = F.when(~F.col("is_deleted"), F.struct(*PROFILE_COLUMNS))
+    change = F.struct("change_id", profile_after.alias("to"))
+    moment = ["user_id", "event_time"]
+    changed_users = changes.select("user_id").distinct()
+    moments = lookup(events.select(moment).dropna(), changed_users, ["user_id"], "left_semi")
+    applied = as_of_join(
+        moments.distinct(), changes, ["user_id"], F.col("event_time"), F.col("changed_at"), change
     )
+    changed = lookup(events, applied.dropna(), moment, "left")
     unchanged = F.col("matched").isNull()
     profile = [
         F.when(unchanged, F.col(name)).otherwise(F.col(f"matched.to.{name}")).alias(name)

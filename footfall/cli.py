@@ -13,20 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analytics import adhoc, funnels, reports
 from footfall.maintenance import cleanup, compaction, health, lake, loads, rollup, users
-from footfall.metrics.dashboard import graph_legends
+from footfall.metrics import archive, dashboard
 from footfall.metrics.series import Containers
 from footfall.operators.bounds import time_span
 from footfall.operators.events import encode_events
 from footfall.plans.catalog import PLANS
-from footfall.schemas import PROFILE_CHANGE
+from footfall.schemas import METRIC_SAMPLE, PROFILE_CHANGE
 from footfall.session import build_session
 from footfall.sources import database, stores
 from footfall.sources.scratch import materialize
 from footfall.sources.table import Table, TableError
 from footfall.sources.topic import FolderTopic, KafkaTopic, Topic
-from footfall.streaming import ingest, progress
+from footfall.streaming import alerts, heavy_hitters, ingest, matching, per_user, progress, totals
 from footfall.streaming.runner import StreamRun
-from footfall.streaming.users import start_change_feed
 
 SERVING_REPORTS = {
     "event-summary": reports.event_summary,
@@ -37,14 +36,25 @@ SERVING_REPORTS = {
     "funnel": funnels.funnel,
 }
 
+# Each stream with the table that it keeps and, for some, a second one that lies beside it.
+FOLLOWERS = {
+    "sessions": (per_user.start_sessions, per_user.session_table),
+    "funnel": (per_user.start_funnel_stages, per_user.funnel_table, per_user.funnel_evidence_table),
+    "traffic": (totals.start_sliding_traffic, totals.traffic_table),
+    "revenue": (totals.start_hourly_revenue, totals.revenue_table, totals.corrections_table),
+    "unique-events": (matching.start_deduplication, matching.message_table, matching.message_table),
+    "cart-matches": (matching.start_cart_matching, matching.match_table),
+    "heavy-hitters": (heavy_hitters.start_counters, heavy_hitters.counter_table),
+}
+
 
 def _required(text: str) -> dict:
     return {"required": True, "help": text}
 
 
-def _table_or_database(name: str, table: str) -> dict[str, dict]:
+def _table_or_database(name: str, table: str, required: bool = True) -> dict[str, dict]:
     return {
-        f"--{name}": _required(f"path of the {name} table, or a JDBC URL"),
+        f"--{name}": {"required": required, "help": f"path of the {name} table, or a JDBC URL"},
         f"--{name}-table": {"default": table, "help": "table name, with a JDBC URL"},
         f"--{name}-properties": {"help": "JSON file with the user and password for that URL"},
     }
@@ -62,11 +72,10 @@ _OPTIONS: dict[str, dict[str, dict]] = {
         "--interval": {"type": float, "default": 0, "help": "seconds between batches"},
         "--once": {"action": "store_true", "help": "stop when nothing is left to read"},
     },
-    "consumer": {
-        "--start": {"choices": ["latest", "earliest"], "default": "latest"},
-        "--progress-log": {"help": "path of a table in which to log every batch"},
-    },
+    "start": {"--start": {"choices": ["latest", "earliest"], "default": "latest"}},
+    "log": {"--progress-log": {"help": "path of a table in which to log every batch"}},
     "users": _table_or_database("users", "users"),
+    "profiles": _table_or_database("users", "users", required=False),
     "serving": _table_or_database("serving", "serving_events"),
     "lake": {"--lake": _required("path of the lake table")},
     "table": {"--table": _required("path of the table")},
@@ -87,6 +96,7 @@ _OPTIONS: dict[str, dict[str, dict]] = {
         "--container": {"default": ".*"},
         "--hours": {"type": float, "default": 6},
     },
+    "follow": {"name": {"choices": FOLLOWERS}},
     "report": {"name": {"choices": SERVING_REPORTS}},
     "statement": {"statement": {}},
     "plan": {"name": {"choices": PLANS, "metavar": "name"}, "data_dir": {}},
@@ -161,7 +171,7 @@ def _publish(given: Settings) -> None:
     given.open_topic().publish(encode_events(given.read_input()))
 
 
-@_command("ingest", "topic", "users", "lake", "serving", "run", "consumer")
+@_command("ingest", "topic", "users", "lake", "serving", "run", "start", "log")
 def _ingest(given: Settings) -> None:
     """Stream the topic, enriched with user profiles, into the lake and the serving table."""
     topic, run = given.open_topic(), given.stream_run()
@@ -178,6 +188,42 @@ def _ingest(given: Settings) -> None:
     ingest.start_ingest(messages, given.read_users, sinks, run, monitor).awaitTermination()
 
 
+@_command("follow", "follow", "topic", "table", "run", "start", "profiles")
+def _follow(given: Settings) -> None:
+    """Keep a table of sessions, funnel stages, traffic or the like current from the topic."""
+    messages = given.open_topic().subscribe(given.checkpoint, given.start)
+    start, *tables = FOLLOWERS[given.name]
+    paths = given.table, f"{given.table}_side"
+    inputs = [create(given.spark, path) for create, path in zip(tables, paths)]
+    if start is totals.start_sliding_traffic:
+        if not given.users:
+            raise ValueError("traffic per country needs --users")
+        inputs.insert(0, given.read_users)
+    start(messages, *inputs, given.stream_run()).awaitTermination()
+
+
+@_command("follow-alerts", "input", "table", "run")
+def _follow_alerts(given: Settings) -> None:
+    """Keep a table of memory alerts current from a folder of metric samples."""
+    samples = given.spark.readStream.schema(METRIC_SAMPLE).parquet(given.input)
+    table = alerts.alert_table(given.spark, given.table)
+    alerts.start_memory_alerts(samples, table, given.stream_run()).awaitTermination()
+
+
+@_command("load-serving", "topic", "users", "table")
+def _load_serving(given: Settings) -> loads.Load:
+    """Bulk-load the whole topic into a serving table."""
+    table = stores.serving_table(given.spark, given.table)
+    return loads.load_serving(table, given.open_topic().read(), given.read_users())
+
+
+@_command("quarantine", "topic", "table")
+def _quarantine(given: Settings) -> None:
+    """Copy the messages that the serving table refuses into a quarantine table."""
+    table = loads.quarantine_table(given.spark, given.table)
+    loads.quarantine_refused(table, given.open_topic().read())
+
+
 @_command("load-users", "input", "table", "invalid", "buckets")
 def _load_users(given: Settings) -> dict:
     """Insert signups into the user table; a stored user always wins."""
@@ -191,7 +237,7 @@ def _follow_users(given: Settings) -> None:
     """Keep the user table current from a folder with its change feed."""
     changes = given.spark.readStream.schema(PROFILE_CHANGE).parquet(given.input)
     table = stores.user_table(given.spark, given.table, given.buckets)
-    start_change_feed(changes, table, given.stream_run()).awaitTermination()
+    per_user.start_change_feed(changes, table, given.stream_run()).awaitTermination()
 
 
 @_command("compact-serving", "table", "size")
@@ -249,6 +295,18 @@ def _fill_profiles(given: Settings) -> dict:
     return {"folders": lake.fill_missing_profiles(given.open(given.lake), given.read_users())}
 
 
+@_command("clean-copy", "lake", "table")
+def _clean_copy(given: Settings) -> None:
+    """Write a copy of the lake without the repeats of retries and replays."""
+    lake.write_clean_copy(given.spark, given.open(given.lake).read(), given.table)
+
+
+@_command("archive-metrics", "input", "table")
+def _archive_metrics(given: Settings) -> None:
+    """Store five-minute summaries of metric samples."""
+    archive.archive_samples(archive.archive_table(given.spark, given.table), given.read_input())
+
+
 @_command("rollup", "lake", "table")
 def _rollup(given: Settings) -> dict:
     """Bring a daily summary table up to date with the lake."""
@@ -287,7 +345,7 @@ def _sql(given: Settings) -> DataFrame:
 def _dashboard(given: Settings) -> DataFrame:
     """Compute the container dashboard's legends from metric samples."""
     containers = Containers(given.host, given.container)
-    return graph_legends(given.read_input(), containers, timedelta(hours=given.hours))
+    return dashboard.graph_legends(given.read_input(), containers, timedelta(hours=given.hours))
 
 
 @_command("plan", "plan", "output")

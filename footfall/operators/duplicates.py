@@ -1,0 +1,25 @@
+"""Deduplicating a stream in which one event may be repeated without end."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_of_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each combination of `keys`, remembered across batches and restarts.
+
+    Unlike an aggregation, Spark's streaming deduplication combines nothing before its shuffle, so
+    a client stuck in a retry loop would flood one task. Repeats within each Arrow batch are
+    therefore dropped first.
+    """
+    names = list(keys)
+
+    def without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(without_local_repeats, stream.schema).dropDuplicates(names)

@@ -95,8 +95,8 @@ def page_rank(
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
     count = nodes.count()
-    if count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
+    if edges.isEmpty():
+        return nodes.withColumn("score", F.lit(1 / max(count, 1)))
     moves = materialize(_surfer_moves(nodes, edges, count, damping))
     values = moves.where(F.col("source").isNull()).select(
         F.col("target").alias("node"), F.col("weight").alias("value")

@@ -133,12 +133,11 @@ def as_of_join(
     With `ahead` it is the least value among the facts from the row's time on. A `value` that
     starts with the fact's time therefore finds the nearest fact. `strict` leaves out facts at
     exactly the row's time. Rows without a match, a key or a time get null. Rows and facts are
-    merged in one sort, so the cost does not grow with the number of candidate pairs.
+    merged in one sort, so the cost does not grow with the number of candidate pairs. Rows with
+    the same key and time stay in one task, so remove or combine their copies first.
     """
     facts_sort_first = ahead == strict
-    # Rows without a time take an arbitrary one, so that they do not pile up in one slice.
-    anywhere = F.timestamp_seconds(F.hash(*rows.columns) % 10_000_000)
-    probes = rows.withColumns({"_time": F.coalesce(row_time, anywhere), "_tie": F.lit(0)})
+    probes = rows.withColumns({"_time": row_time, "_tie": F.lit(0)})
     candidates = facts.select(
         *keys,
         fact_time.alias("_time"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.time import MINUTE
 from footfall.maintenance.users import live_users
 from footfall.plans.workspace import Workspace
-from footfall.streaming import alerts, heavy_hitters, matching, totals, users
+from footfall.streaming import alerts, heavy_hitters, matching, per_user, totals
 
 
 def live_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,25 +61,25 @@ def users_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after its whole change feed."""
     work = Workspace(spark, data_dir)
     table = work.copy("user_profiles")
-    users.start_change_feed(work.stream("profile_changes"), table, work.run()).awaitTermination()
+    per_user.start_change_feed(work.stream("profile_changes"), table, work.run()).awaitTermination()
     return live_users(table)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits in the topic, open ones included."""
     work = Workspace(spark, data_dir)
-    sessions = users.session_table(spark, work.path("sessions"))
-    users.start_sessions(work.messages(stream=True), sessions, work.run()).awaitTermination()
+    sessions = per_user.session_table(spark, work.path("sessions"))
+    per_user.start_sessions(work.messages(stream=True), sessions, work.run()).awaitTermination()
     return sessions.read().drop("page_views")
 
 
 def stream_funnel_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's funnel stage and last activity."""
     work = Workspace(spark, data_dir)
-    stages = users.funnel_table(spark, work.path("stages"))
-    evidence = users.funnel_evidence_table(spark, work.path("evidence"))
+    stages = per_user.funnel_table(spark, work.path("stages"))
+    evidence = per_user.funnel_evidence_table(spark, work.path("evidence"))
     messages = work.messages(stream=True)
-    users.start_funnel_stages(messages, stages, evidence, work.run()).awaitTermination()
+    per_user.start_funnel_stages(messages, stages, evidence, work.run()).awaitTermination()
     return stages.read()
 
 

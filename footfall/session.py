@@ -1,8 +1,10 @@
 """Spark session settings. They tune speed only: every job is correct on a default session."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,10 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# How many `preferring` blocks hold each setting of each session.
+_preferences: Counter[tuple[int, str]] = Counter()
+_preferences_lock = Lock()
+
 
 def build_session(
     name: str = "footfall", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,15 +44,25 @@ def build_session(
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for one block, except those that the session's owner has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings for one block, except those that the session's owner has chosen.
+
+    Blocks in several threads may overlap; a setting is withdrawn when the last of them ends.
+    """
+    session = id(spark)
+    with _preferences_lock:
+        keys = [k for k in settings if _preferences[session, k] or spark.conf.get(k, None) is None]
+        for key in keys:
+            spark.conf.set(key, settings[key])
+            _preferences[session, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _preferences_lock:
+            for key in keys:
+                _preferences[session, key] -= 1
+                if not _preferences[session, key]:
+                    del _preferences[session, key]
+                    spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -93,7 +93,8 @@ class DatabaseTable:
             f'SELECT place, CAST("{key}" AS VARCHAR(255)) AS bound FROM ({numbered}) numbered'
             f" WHERE place > 1 AND MOD(place - 1, {stride}) = 0"
         ).collect()
-        bounds = [_text_literal(value) for _, value in sorted(found)]
+        # Databases disagree on backslashes in literals, and any boundary can be done without.
+        bounds = [_text_literal(value) for _, value in sorted(found) if "\\" not in value]
         if not bounds:
             return ["1 = 1"]
         between = [f'"{key}" >= {low} AND "{key}" < {high}' for low, high in pairwise(bounds)]

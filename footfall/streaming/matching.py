@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, StructType
 
 from footfall.functions.text import non_empty
 from footfall.functions.time import MINUTE, micros, micros_between, time_slot
+from footfall.operators.duplicates import first_of_each
 from footfall.operators.events import parse_messages, parse_type
 from footfall.schemas import ADD_TO_CART, CHECKOUT, LAKE_EVENT, MESSAGE, MESSAGE_POSITION
 from footfall.sources.table import Mark, Table, by_day
@@ -40,12 +41,10 @@ def start_deduplication(
             unique.append(batch.where(has_id), mark)
             without_id.append(batch.where(~has_id), mark)
 
-    first_seen = (
-        parse_messages(messages, EVENT_IDENTITY)
-        .withColumn("stands_alone", F.when(~has_id, F.struct(*MESSAGE_POSITION)))
-        .dropDuplicates([*EVENT_IDENTITY, "stands_alone"])
-    )
-    return run.start(first_seen, store)
+    # A message without an id is told from all others by its position.
+    positions = {f"own_{name}": F.when(~has_id, F.col(name)) for name in MESSAGE_POSITION}
+    events = parse_messages(messages, EVENT_IDENTITY).withColumns(positions)
+    return run.start(first_of_each(events, [*EVENT_IDENTITY, *positions]), store)
 
 
 def match_table(spark: SparkSession, path: str) -> Table:
@@ -67,14 +66,9 @@ def cart_checkout_pairs(messages: DataFrame, within: timedelta) -> DataFrame:
     fields = [*visit, "event_id", "event_time"]
 
     def side(event_type: str, name: str) -> DataFrame:
-        return (
-            parse_type(messages, event_type, fields)
-            .select(fields)
-            .where(non_empty("session_id"))
-            .dropna()
-            .dropDuplicates()
-            .toDF(*visit, f"{name}_id", f"{name}_time")
-        )
+        events = parse_type(messages, event_type, fields).select(fields)
+        complete = events.where(non_empty("session_id")).dropna()
+        return first_of_each(complete, fields).toDF(*visit, f"{name}_id", f"{name}_time")
 
     slot = time_slot("cart_time", within)
     carts = side(ADD_TO_CART, "cart").withColumn("slot", F.explode(F.array(slot, slot + 1)))

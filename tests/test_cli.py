@@ -1,11 +1,14 @@
 """The platform run from the command line, from publishing events to maintenance."""
 
 import json
+import shutil
 
 import pytest
 
 from footfall.cli import main
 from footfall.sources.dataset import read_table
+from footfall.sources.stores import user_table
+from footfall.sources.table import Table
 
 
 @pytest.fixture
@@ -47,6 +50,28 @@ def test_a_day_in_the_life_of_the_platform(spark, run, odd_dir):
     assert len(json.loads(run("erase --input %profile_changes --tables @users @serving"))) == 2
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "follow traffic --users @users --topic @topic --checkpoint @ck --start earliest --once",
+        "follow unique-events --topic @topic --checkpoint @ck --start earliest --once",
+        "follow-users --input @profile_changes --checkpoint @ck --once",
+        "follow-alerts --input @metric_samples --checkpoint @ck --once",
+        "archive-metrics --input @metric_samples",
+        "load-serving --users @users --topic @topic",
+        "quarantine --topic @topic",
+    ],
+)
+def test_a_job_fills_its_table(spark, run, odd_dir, tmp_path, command):
+    for name in ("topic_messages", "profile_changes", "metric_samples"):
+        folder = tmp_path / name.removesuffix("_messages")
+        folder.mkdir()
+        shutil.copy(f"{odd_dir}/{name}.parquet", folder)
+    user_table(spark, str(tmp_path / "users"))
+    run(f"{command} --table @result")
+    assert Table(spark, str(tmp_path / "result")).read().count() > 0
+
+
 def test_results_can_be_written_as_parquet(spark, run, odd_dir, tmp_path):
     run(f"plan report_funnel {odd_dir} --output @funnel")
     run("dashboard --input %metric_samples --container cache --output @legends")

@@ -127,15 +127,15 @@ def test_a_database_is_not_written_twice_when_another_sink_needs_a_replay(spark,
     assert rows_of(served, "page_url", "event_time", "is_premium") == [(long_url, at(), 0)]
 
 
-@pytest.mark.parametrize("connections", [1, 3, 50])
-def test_every_user_is_read_once_however_the_read_is_divided(spark, database_url, connections):
+@pytest.mark.parametrize("connections, ranges", [(1, 1), (3, 3), (50, 8)])
+def test_every_user_is_read_exactly_once(spark, database_url, connections, ranges):
     ids = ["", "a", "a ", "A", "o'neil", "back\\slash", "é", "😀", "z"]
     stored = users(*(user(name, signup_timestamp=at(0.000001), is_premium=None) for name in ids))
     table = database.DatabaseTable(spark, database_url, "users", connections=connections)
     for _ in range(2):
         database.seed_users(table, stored)
     assert rows_of(database.read_users(table)) == rows_of(stored)
-    assert len(table.key_ranges("user_id")) == min(connections, len(ids))
+    assert len(table.key_ranges("user_id")) == ranges
 
 
 def test_an_unreadable_database_fails_visibly_without_showing_credentials(spark):

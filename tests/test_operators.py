@@ -142,6 +142,15 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, settings):
     assert "skew=true" in physical_plan(with_group_totals(rows, ["key"], F.max("value")))
 
 
+def test_the_rows_of_one_key_are_ordered_in_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(20_000).selectExpr("'hot' AS key", "timestamp_seconds(60 * id) AS time")
+    numbered = with_running(rows, ["key"], ["time"], {"number": Running(F.sum, F.lit(1))})
+    by_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")).collect()
+    assert max(count for _, count, _ in by_task) < 7_000
+    assert max(number for _, _, number in by_task) == 20_000
+
+
 def test_top_rows_are_limited_before_the_shuffle(numbered):
     plan = physical_plan(top_per_group(numbered, ["key"], ["place"], 2, "rank"))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

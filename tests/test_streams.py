@@ -1,6 +1,7 @@
 """Streams give the whole-table answer when rows arrive out of order and batches are replayed."""
 
 from collections import Counter
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from footfall.maintenance.users import live_users
 from footfall.plans.sql import definition
 from footfall.sources.dataset import read_table
 from footfall.sources.stores import user_table
-from footfall.streaming import alerts, heavy_hitters, matching, runner, totals, users
+from footfall.streaming import alerts, heavy_hitters, matching, per_user, runner, totals
 from footfall.streaming.runner import StreamRun
 from tests.builders import at, messages, payload, rows_of
 from tests.comparison import assert_same_rows, run_sql
@@ -44,21 +45,21 @@ class Feed:
     def read(self, name):
         return read_table(self.spark, self.data_dir, name)
 
-    def send(self, rows, start, crash=False):
+    def send(self, rows, start, *tables, crash=False):
         inbox, checkpoint = str(self.folder / "inbox"), str(self.folder / "checkpoint")
         rows.write.mode("append").parquet(inbox)
         stream = self.spark.readStream.schema(rows.schema).parquet(inbox)
         if crash:
             with pytest.raises(StreamingQueryException, match="RuntimeError: crash"):
-                start(stream, CrashingRun(checkpoint)).awaitTermination()
-        start(stream, StreamRun(checkpoint)).awaitTermination()
+                start(stream, *tables, CrashingRun(checkpoint)).awaitTermination()
+        start(stream, *tables, StreamRun(checkpoint)).awaitTermination()
 
-    def scatter(self, name, start):
+    def scatter(self, name, start, *tables):
         """Send a table in arbitrary shares, with a crash and replay in the middle."""
         rows = self.read(name)
         for share in range(SHARES):
             chosen = F.pmod(F.hash("_metadata.row_index"), F.lit(SHARES)) == share
-            self.send(rows.where(chosen), start, crash=share == 1)
+            self.send(rows.where(chosen), start, *tables, crash=share == 1)
 
     def check(self, result, name):
         expected = run_sql(self.data_dir, definition(name))
@@ -74,31 +75,28 @@ def feed(spark, odd_dir, tmp_path):
 def test_event_counts_and_their_bounded_history(feed, monkeypatch):
     monkeypatch.setattr(runner, "VERSIONS_KEPT", 2)
     counts = feed.table(totals.event_count_table)
-    feed.scatter("serving_events", lambda rows, run: totals.start_event_counts(rows, counts, run))
+    feed.scatter("serving_events", totals.start_event_counts, counts)
     feed.check(counts.read(), "live_event_counts")
     assert len(list(Path(counts.path).rglob("*.parquet"))) == 2
 
 
 def test_sliding_traffic(feed):
     traffic = feed.table(totals.traffic_table)
-
-    def start(rows, run):
-        return totals.start_sliding_traffic(rows, lambda: feed.read("user_profiles"), traffic, run)
-
-    feed.scatter("topic_messages", start)
+    read_users = partial(feed.read, "user_profiles")
+    feed.scatter("topic_messages", totals.start_sliding_traffic, read_users, traffic)
     feed.check(traffic.read(), "stream_sliding_traffic")
 
 
 def test_hourly_revenue_and_corrections(feed):
     revenue, late = feed.table(totals.revenue_table), feed.table(totals.corrections_table)
-    feed.scatter("topic_messages", lambda rows, run: totals.start_hourly_revenue(rows, revenue, late, run))
+    feed.scatter("topic_messages", totals.start_hourly_revenue, revenue, late)
     feed.check(revenue.read(), "stream_late_routing")
     assert late.read().count() == revenue.read().agg(F.sum("late_checkouts")).first()[0] > 0
 
 
 def test_deduplication(feed):
     unique, aside = feed.table(matching.message_table), feed.table(matching.message_table)
-    feed.scatter("topic_messages", lambda rows, run: matching.start_deduplication(rows, unique, aside, run))
+    feed.scatter("topic_messages", matching.start_deduplication, unique, aside)
     feed.check(unique.read().select(*matching.EVENT_IDENTITY), "stream_dedupe_events")
     sent = feed.read("topic_messages")
     assert unique.read().select(sent.columns).exceptAll(sent).isEmpty()
@@ -108,30 +106,30 @@ def test_deduplication(feed):
 
 def test_cart_matching(feed):
     matches = feed.table(matching.match_table)
-    feed.scatter("topic_messages", lambda rows, run: matching.start_cart_matching(rows, matches, run))
+    feed.scatter("topic_messages", matching.start_cart_matching, matches)
     feed.check(matches.read(), "stream_cart_checkout_match")
 
 
 def test_change_feed(feed):
     table = feed.table(user_table)
     table.append(feed.read("user_profiles"))
-    feed.scatter("profile_changes", lambda rows, run: users.start_change_feed(rows, table, run))
+    feed.scatter("profile_changes", per_user.start_change_feed, table)
     feed.check(live_users(table), "users_apply_changes")
     assert set(rows_of(table.read().where("is_deleted"), "username", "email")) == {(None, None)}
 
 
 def test_sessions(feed):
-    sessions = feed.table(users.session_table)
-    feed.scatter("topic_messages", lambda rows, run: users.start_sessions(rows, sessions, run))
+    sessions = feed.table(per_user.session_table)
+    feed.scatter("topic_messages", per_user.start_sessions, sessions)
     feed.check(sessions.read().drop("page_views"), "stream_user_sessions")
 
 
 def test_a_late_event_fuses_sessions_across_midnight_and_leaves_other_days_alone(feed):
-    sessions = feed.table(users.session_table)
+    sessions = feed.table(per_user.session_table)
 
     def send(*minutes):
         sent = messages(*(payload(timestamp=at(minutes=minute)) for minute in minutes))
-        feed.send(sent, lambda rows, run: users.start_sessions(rows, sessions, run))
+        feed.send(sent, per_user.start_sessions, sessions)
         return set(sessions.current().parts)
 
     before, after = send(-10, 50, 5000), send(20)
@@ -143,22 +141,22 @@ def test_a_late_event_fuses_sessions_across_midnight_and_leaves_other_days_alone
 
 
 def test_funnel_stages(feed):
-    stages, evidence = feed.table(users.funnel_table), feed.table(users.funnel_evidence_table)
-    feed.scatter("topic_messages", lambda rows, run: users.start_funnel_stages(rows, stages, evidence, run))
+    stages, evidence = feed.table(per_user.funnel_table), feed.table(per_user.funnel_evidence_table)
+    feed.scatter("topic_messages", per_user.start_funnel_stages, stages, evidence)
     feed.check(stages.read(), "stream_funnel_state")
     assert evidence.read().count() < feed.read("topic_messages").count() / 3
 
 
 def test_memory_alerts(feed):
     table = feed.table(alerts.alert_table)
-    feed.scatter("metric_samples", lambda rows, run: alerts.start_memory_alerts(rows, table, run))
+    feed.scatter("metric_samples", alerts.start_memory_alerts, table)
     feed.check(table.read(), "stream_memory_alerts")
 
 
 def test_heavy_hitters_keep_their_bounds_with_few_counters(feed):
     counters, share = 9, 0.2
     table = feed.table(heavy_hitters.counter_table)
-    feed.scatter("topic_messages", lambda rows, run: heavy_hitters.start_counters(rows, table, run, counters))
+    feed.scatter("topic_messages", partial(heavy_hitters.start_counters, counters=counters), table)
     assert table.read().groupBy("dimension").count().where(F.col("count") > counters + 1).isEmpty()
 
     parsed = run_sql(feed.data_dir, definition("topic_parse_events"))
