@@ -37,8 +37,10 @@ def _first_checkouts(events: DataFrame) -> DataFrame:
 
 def _trails(views: DataFrame) -> DataFrame:
     """The views before their session's `checkout_at`, if any; a run of one page keeps its last."""
-    before = views.where(F.col("checkout_at").isNull() | (F.col("event_time") < F.col("checkout_at")))
-    return _with_next_view(before).where(~F.col("page").eqNullSafe(F.col("next_page")))
+    is_before = F.col("checkout_at").isNull() | (F.col("event_time") < F.col("checkout_at"))
+    return _with_next_view(views.where(is_before)).where(
+        ~F.col("page").eqNullSafe(F.col("next_page"))
+    )
 
 
 def page_transitions(events: DataFrame) -> DataFrame:

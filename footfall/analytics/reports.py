@@ -28,7 +28,9 @@ def event_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("event_type").agg(F.count("*").alias("events"))
 
 
-def _summary_by_type(events: DataFrame, rounding: money.Rounding, total: str, mean: str) -> DataFrame:
+def _summary_by_type(
+    events: DataFrame, rounding: money.Rounding, total: str, mean: str
+) -> DataFrame:
     return (
         events.groupBy("event_type", "user_id")
         .agg(F.count("*").alias("events"), *money.price_totals())
@@ -135,7 +137,9 @@ def top_pages_by_country(events: DataFrame, count: int = 10) -> DataFrame:
         with_known_country(events)
         .where(F.col("event_type") == PAGE_VIEW)
         .groupBy("country", page_of().alias("page"))
-        .agg(F.count_distinct("event_id").alias("views"), F.count_distinct("user_id").alias("users"))
+        .agg(
+            F.count_distinct("event_id").alias("views"), F.count_distinct("user_id").alias("users")
+        )
     )
     totals = pages.groupBy("country").agg(F.sum("views").alias("all_views"))
     best = top_per_group(pages, ["country"], [F.desc("views"), "page"], count, "page_rank")

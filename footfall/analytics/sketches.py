@@ -90,6 +90,6 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     return (
         first.join(second, ["block_a", "block_b"])
         .where(F.col("category_a") < F.col("category_b"))
-        .select("category_a", "category_b", either.alias("approx_either"), both.alias("approx_both"))
-        .withColumn("approx_both", F.least("approx_both", "approx_either"))
+        .withColumns({"approx_either": either, "approx_both": F.least(both, either)})
+        .select("category_a", "category_b", "approx_either", "approx_both")
     )

@@ -175,11 +175,11 @@ def _publish(given: Settings) -> None:
 def _ingest(given: Settings) -> None:
     """Stream the topic, enriched with user profiles, into the lake and the serving table."""
     topic, run = given.open_topic(), given.stream_run()
+    sinks = {"lake": ingest.lake_sink(stores.lake_table(given.spark, given.lake))}
     if table := given.database_of("serving"):
-        serving = ingest.database_sink(table, f"{run.checkpoint}/receipts")
+        sinks["serving"] = ingest.database_sink(table, f"{run.checkpoint}/receipts")
     else:
-        serving = ingest.serving_sink(stores.serving_table(given.spark, given.serving))
-    sinks = {"lake": ingest.lake_sink(stores.lake_table(given.spark, given.lake)), "serving": serving}
+        sinks["serving"] = ingest.serving_sink(stores.serving_table(given.spark, given.serving))
     monitor = None
     if given.progress_log:
         log = progress.progress_table(given.spark, given.progress_log)

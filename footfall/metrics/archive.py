@@ -37,9 +37,10 @@ def downsample(samples: DataFrame, bucket: timedelta = 5 * MINUTE) -> DataFrame:
 
 def archive_table(spark: SparkSession, path: str) -> Table:
     """The table of `downsample` rows. Created if absent."""
-    return Table.create(spark, path, DataType.fromDDL(_SCHEMA), [by_day("day", "bucket_start")], _KEY)
+    schema = DataType.fromDDL(_SCHEMA)
+    return Table.create(spark, path, schema, [by_day("day", "bucket_start")], _KEY)
 
 
 def archive_samples(archive: Table, samples: DataFrame, bucket: timedelta = 5 * MINUTE) -> None:
-    """Store the summaries of `samples`, which must cover whole buckets, in place of earlier ones."""
+    """Store the summaries of `samples`, which must cover whole buckets, replacing earlier ones."""
     upsert(archive, downsample(samples, bucket), _KEY)

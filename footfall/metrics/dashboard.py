@@ -95,9 +95,10 @@ def graph_lines(
     """The points of all five graphs in the range that ends at the newest sample's step."""
     last = EPOCH + slot_of(time_span(samples, "ts").newest, grid.step) * grid.step
     first = last - time_range
-    readings = series_readings(samples.where(F.col("ts").between(first - grid.look_back, last)), grid)
+    seen = samples.where(F.col("ts").between(first - grid.look_back, last))
+    readings = series_readings(seen, grid).where(F.col("step_time").between(first, last))
     return (
-        containers.choose(readings.where(F.col("step_time").between(first, last)))
+        containers.choose(readings)
         .groupBy("metric", "name", "step_time")
         .agg(F.sum("value").alias("value"))
     )

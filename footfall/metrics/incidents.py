@@ -107,7 +107,9 @@ def cpu_against_traffic(samples: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _fuse_runs(runs: DataFrame, keys: Sequence[str], in_order: WindowSpec, joins: Column) -> DataFrame:
+def _fuse_runs(
+    runs: DataFrame, keys: Sequence[str], in_order: WindowSpec, joins: Column
+) -> DataFrame:
     """Combine every run for which `joins` holds with the run before it."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -173,4 +175,5 @@ class MemoryAlertRule:
         )
 
     def _is_alert(self) -> Column:
-        return F.col("is_high") & (micros_between("started_at", "ended_at") >= micros(self.duration))
+        long_enough = micros_between("started_at", "ended_at") >= micros(self.duration)
+        return F.col("is_high") & long_enough

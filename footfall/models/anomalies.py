@@ -47,9 +47,8 @@ _NORMAL_IQR = 1.349
 
 def _strongest(deviations: dict[str, Column]) -> Column:
     """The greatest of some named values, as a struct of its `size` and `name`."""
-    return F.greatest(
-        *[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()]
-    )
+    named = (F.struct(v.alias("size"), F.lit(name).alias("name")) for name, v in deviations.items())
+    return F.greatest(*named)
 
 
 def session_features(events: DataFrame) -> DataFrame:
@@ -57,7 +56,8 @@ def session_features(events: DataFrame) -> DataFrame:
     seconds = seconds_between(F.min("event_time"), F.max("event_time"))
     return (
         events.where(non_empty("session_id"))
-        .select("session_id", "event_id", "user_id", "event_type", "event_time", page_of().alias("page"))
+        .withColumn("page", page_of())
+        .select("session_id", "event_id", "user_id", "event_type", "event_time", "page")
         .distinct()
         .groupBy("session_id")
         .agg(

@@ -89,29 +89,33 @@ def _best_weights(trial_week: DataFrame) -> DataFrame:
     )
 
 
-def forecast_traffic(events: DataFrame, week_start: datetime) -> DataFrame:
-    """The `forecast` for each country and hour of a week, from the rows processed before it.
+def _hourly_counts(events: DataFrame, week_start: datetime) -> DataFrame:
+    """All `events`, and those `known` before the week, by country and `offset` in hours from it.
 
-    `actual` and `week_before` count all rows, for judging it.
+    Only countries known before the week are kept, each with a row for every hour of the week.
     """
-    first_hour = slot_of(week_start, HOUR)
+    offset = time_slot("event_time", HOUR) - slot_of(week_start, HOUR)
     is_known = F.col("processed_at") < week_start
-    history_weeks = (first_hour - slot_of(time_span(events, "processed_at").oldest, HOUR)) // WEEK_HOURS
     counts = materialize(
-        events.groupBy("country", (time_slot("event_time", HOUR) - first_hour).alias("offset")).agg(
+        events.groupBy("country", offset.alias("offset")).agg(
             F.count_if(is_known).alias("known"), F.count("*").alias("events")
         )
     )
-    quiet_hours = (
-        counts.where(F.col("known") > 0)
-        .select("country")
-        .distinct()
-        .select("country", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))), F.lit(0), F.lit(0))
-    )
-    hourly = lookup(
-        counts, quiet_hours.select("country").distinct(), ["country"], "left_semi", null_safe=True
-    ).union(quiet_hours)
+    countries = counts.where(F.col("known") > 0).select("country").distinct()
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1)))
+    zeros = countries.select("country", every_hour, F.lit(0), F.lit(0))
+    return lookup(counts, countries, ["country"], "left_semi", null_safe=True).union(zeros)
+
 
+def forecast_traffic(events: DataFrame, week_start: datetime) -> DataFrame:
+    """The `forecast` for each country and hour of a week, from the rows processed before it.
+
+    `actual` and `week_before` count all rows, for judging it.
+    """
+    first_hour = slot_of(week_start, HOUR)
+    oldest_hour = slot_of(time_span(events, "processed_at").oldest, HOUR)
+    history_weeks = (first_hour - oldest_hour) // WEEK_HOURS
+    hourly = _hourly_counts(events, week_start)
     estimates = materialize(_estimates(hourly, history_weeks))
     trial_week = estimates.where((F.col("week") == -1) & F.lit(history_weeks > 1))
     weights = F.coalesce("weights", F.lit([0.0, 1.0, 0.0]))

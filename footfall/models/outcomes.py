@@ -28,7 +28,7 @@ def holdout_cutoff(events: DataFrame) -> datetime:
 
 
 def _snapshots(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each user's history as of `weeks_back` weeks before the cutoff, and the week that followed."""
+    """Each user's history as of `weeks_back` weeks before the cutoff, and the week after."""
     age = micros_between("processed_at", F.lit(cutoff))
     days = events.groupBy("user_id", F.floor(age / micros(DAY)).alias("days_back")).agg(
         F.count("*").alias("events"),
@@ -92,8 +92,9 @@ def _predicted(events: DataFrame, cutoff: datetime, outcome: str) -> DataFrame:
 
 def purchase_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Each user's `score` for a checkout in the week after `cutoff`, and whether they `bought`."""
+    past_checkouts = F.col("checkouts").alias("past_checkouts")
     return _predicted(events, cutoff, "bought").select(
-        "user_id", F.col("checkouts").alias("past_checkouts"), "bought", F.col("chance").alias("score")
+        "user_id", past_checkouts, "bought", F.col("chance").alias("score")
     )
 
 

@@ -60,10 +60,11 @@ def recommend_products(events: DataFrame, cutoff: datetime, count: int = 10) ->
     popular products get a small vote from everyone, which fills the lists of users with few
     related products; each user is offered enough of them to leave `count` unseen.
     """
+    weight = F.when(F.col("event_type") == ADD_TO_CART, CART_WEIGHT).otherwise(1)
     visits = materialize(
         events.where((F.col("processed_at") <= cutoff) & is_product())
         .groupBy("user_id", "session_id", page_of().alias("item"))
-        .agg(F.max(F.when(F.col("event_type") == ADD_TO_CART, CART_WEIGHT).otherwise(1)).alias("weight"))
+        .agg(F.max(weight).alias("weight"))
     )
     interests = materialize(
         visits.groupBy("user_id", "item").agg(F.log1p(F.sum("weight")).alias("interest"))

@@ -20,6 +20,10 @@ BUSY_STATES = 1024
 # Chances below this are lost to floating-point addition anyway.
 _NEGLIGIBLE = 1e-16
 
+# Busy states have places from 1 in the dense matrix, and the win has this one.
+_WIN = 0
+_OUTCOME_SCHEMA = "state string, win_chance double, own_visits double"
+
 
 def _sum(first: DataFrame, second: DataFrame) -> DataFrame:
     both = first.unionByName(second)
@@ -67,6 +71,7 @@ def _quiet_outcomes(
     among_quiet: DataFrame, exits: DataFrame, entries: DataFrame, visits: np.ndarray
 ) -> DataFrame:
     """Extend the busy states' solution to each quiet state through its exits and entries."""
+    # The matrix has a row and column per busy state: 8 MB at most by default.
     shared_visits = exits.sparkSession.sparkContext.broadcast(visits)
 
     def by_state(moves: DataFrame, own: str, busy: str, name: str) -> DataFrame:
@@ -81,7 +86,7 @@ def _quiet_outcomes(
             for at, row in enumerate(batch.itertuples()):
                 if row.exit_places is not None:
                     reached = row.exit_chances @ shared_visits.value[row.exit_places]
-                    wins[at] = reached[0]
+                    wins[at] = reached[_WIN]
                     if row.entry_places is not None:
                         returns[at] += reached[row.entry_places] @ row.entry_chances
             yield pd.DataFrame({"state": batch["state"], "win_chance": wins, "own_visits": returns})
@@ -91,56 +96,69 @@ def _quiet_outcomes(
         .select(F.col("source").alias("state"), F.col("chance").alias("stays"))
         .join(by_state(exits, "source", "target", "exit"), "state", "left")
         .join(by_state(entries, "target", "source", "entry"), "state", "left")
-        .mapInPandas(solve, "state string, win_chance double, own_visits double")
+        .mapInPandas(solve, _OUTCOME_SCHEMA)
     )
 
 
+def _chances(moves: DataFrame, states: DataFrame, places: DataFrame) -> DataFrame:
+    """The chance of each move that is no loss, with the places of its ends if they are busy."""
+    return (
+        moves.where(F.col("target").isNotNull() | F.col("won"))
+        .join(states.toDF("source", "total"), "source")
+        .join(places.toDF("source", "from_place"), "source", "left")
+        .join(places.toDF("target", "to_place"), "target", "left")
+        .withColumn("to_place", F.when(F.col("won"), _WIN).otherwise(F.col("to_place")))
+        .withColumn("chance", F.col("moves") / F.col("total"))
+    )
+
+
+def _block(chances: DataFrame, from_busy: bool, to_busy: bool) -> DataFrame:
+    """The moves between two kinds of state; busy ones go by place and quiet ones by name."""
+    return (
+        chances.where(F.col("from_place").isNotNull() == from_busy)
+        .where(F.col("to_place").isNotNull() == to_busy)
+        .select(
+            F.col("from_place" if from_busy else "source").alias("source"),
+            F.col("to_place" if to_busy else "target").alias("target"),
+            "chance",
+        )
+    )
+
+
+def _eliminate_quiet(
+    chances: DataFrame, quiet: DataFrame, size: int
+) -> tuple[np.ndarray, DataFrame]:
+    """The expected visits among the busy states, and the outcomes of the `quiet` ones."""
+    among_quiet = _closure(quiet, _block(chances, from_busy=False, to_busy=False))
+    exits = materialize(_product(among_quiet, _block(chances, from_busy=False, to_busy=True)))
+    into_quiet = _block(chances, from_busy=True, to_busy=False)
+    among_busy = _sum(_block(chances, from_busy=True, to_busy=True), _product(into_quiet, exits))
+    visits = _dense_closure(among_busy, size)
+    return visits, _quiet_outcomes(among_quiet, exits, _product(into_quiet, among_quiet), visits)
+
+
 def solve_chain(moves: DataFrame, busy_states: int = BUSY_STATES) -> DataFrame:
-    """Solve the chain of observed `moves` (`source`, `target`, `won`, `moves`).
+    """Solve the chain of observed `moves`, which has a row per `source`, `target` and `won`.
 
     A null target ends the walk, as a win if `won`. The result has one row per `state` with its
     observed `moves`, the `win_chance` of a walk from it, and `own_visits`: how often such a walk
     is expected to be in that state, the start included. `moves` is read several times.
     """
+    spark = moves.sparkSession
     states = moves.groupBy(F.col("source").alias("state")).agg(F.sum("moves").alias("moves"))
     busiest = states.orderBy(F.desc("moves"), "state").limit(busy_states + 1).collect()
-    names = [row.state for row in busiest[:busy_states]]
-    # Place 0 stands for the win.
-    places = pd.DataFrame({"state": names, "place": range(1, len(names) + 1)})
-    spark = moves.sparkSession
-    busy = spark.createDataFrame(places, "state string, place int")
-    chances = (
-        moves.where(F.col("target").isNotNull() | F.col("won"))
-        .join(states.toDF("source", "total"), "source")
-        .join(busy.toDF("source", "from_place"), "source", "left")
-        .join(busy.toDF("target", "to_place"), "target", "left")
-        .withColumn("to_place", F.when(F.col("target").isNull(), 0).otherwise(F.col("to_place")))
-        .groupBy("source", "target", "from_place", "to_place")
-        .agg(F.sum(F.col("moves") / F.col("total")).alias("chance"))
-    )
-
-    def block(from_busy: bool, to_busy: bool) -> DataFrame:
-        return (
-            chances.where(F.col("from_place").isNotNull() == from_busy)
-            .where(F.col("to_place").isNotNull() == to_busy)
-            .select(
-                F.col("from_place" if from_busy else "source").alias("source"),
-                F.col("to_place" if to_busy else "target").alias("target"),
-                "chance",
-            )
-        )
+    busy = pd.DataFrame({"state": [row.state for row in busiest[:busy_states]]})
+    size = len(busy) + 1
+    places = spark.createDataFrame(busy.assign(place=range(1, size)), "state string, place int")
+    chances = _chances(moves, states, places)
 
     def busy_outcomes(visits: np.ndarray) -> DataFrame:
-        solved = places[["state"]].assign(win_chance=visits[1:, 0], own_visits=visits.diagonal()[1:])
-        return spark.createDataFrame(solved, "state string, win_chance double, own_visits double")
+        solved = busy.assign(win_chance=visits[1:, _WIN], own_visits=visits.diagonal()[1:])
+        return spark.createDataFrame(solved, _OUTCOME_SCHEMA)
 
     if len(busiest) <= busy_states:
-        return states.join(busy_outcomes(_dense_closure(block(True, True), len(names) + 1)), "state")
-
-    chances = materialize(chances)
-    among_quiet = _closure(states.join(busy, "state", "left_anti"), block(False, False))
-    exits = materialize(_product(among_quiet, block(False, True)))
-    entries = _product(block(True, False), among_quiet)
-    visits = _dense_closure(_sum(block(True, True), _product(block(True, False), exits)), len(names) + 1)
-    outcomes = busy_outcomes(visits).union(_quiet_outcomes(among_quiet, exits, entries, visits))
-    return states.join(outcomes, "state")
+        visits = _dense_closure(_block(chances, from_busy=True, to_busy=True), size)
+        return states.join(busy_outcomes(visits), "state")
+    quiet = states.join(places, "state", "left_anti")
+    visits, quiet_outcomes = _eliminate_quiet(materialize(chances), quiet, size)
+    return states.join(busy_outcomes(visits).union(quiet_outcomes), "state")

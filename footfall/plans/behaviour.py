@@ -107,7 +107,8 @@ def user_sample_extract(
 ) -> DataFrame:
     """Write the whole histories of a repeatable share of the users; one row per chosen user."""
     work = Workspace(spark, data_dir)
-    extract = Table.create(spark, work.path("extract"), LAKE_EVENT, order_by=["user_id", "event_time"])
+    order = ["user_id", "event_time"]
+    extract = Table.create(spark, work.path("extract"), LAKE_EVENT, order_by=order)
     extract.append(audience.sample_users(work.read("lake_events"), fraction, seed))
     by_user = extract.read().groupBy("user_id")
     return by_user.agg(

@@ -20,13 +20,18 @@ from footfall.sources.table import Table
 _APPENDS = 4
 
 
+def _append_each(table: Table, batches: list[DataFrame]) -> None:
+    """Write all batches at once, and commit them as one version each in their order."""
+    writes = [partial(table.stage, batch, "append") for batch in batches]
+    for parts in side_by_side(table.spark, writes):
+        table.commit("append", parts)
+
+
 def _copy_as_appended(work: Workspace, name: str) -> Table:
     """A working copy in which each partition has several files, as a day of appends leaves it."""
-    table = work.store(name)
+    table, rows = work.store(name), work.read(name)
     batch = F.pmod(F.xxhash64("processed_at"), F.lit(_APPENDS))
-    appends = [partial(table.stage, work.read(name).where(batch == n), "append") for n in range(_APPENDS)]
-    for parts in side_by_side(work.spark, appends):
-        table.commit("append", parts)
+    _append_each(table, [rows.where(batch == number) for number in range(_APPENDS)])
     return table
 
 
@@ -113,20 +118,19 @@ def lake_snapshot_cleanup(spark: SparkSession, data_dir: str, keep: int = 2) ->
     table, rows = work.store("lake_events"), work.read("lake_events")
     week = monday_of(utc_day("processed_at"))
     weeks = sorted(monday for (monday,) in rows.select(week).distinct().collect())
-    appends = [partial(table.stage, rows.where(week == monday), "append") for monday in weeks]
-    for parts in side_by_side(spark, appends):
-        table.commit("append", parts)
+    _append_each(table, [rows.where(week == monday) for monday in weeks])
     if not compaction.compact_lake(table).partitions:
         table.commit("compact")
     cleanup.expire_versions(table, keep)
 
     def described(number: int, operation: str) -> DataFrame:
         kept = number >= table.oldest_kept()
+        monday = weeks[number - 1] if operation == "append" else None
         counted = table.read(version=number).groupBy().count() if kept else spark.range(1)
         return counted.select(
             F.lit(number).alias("version"),
             F.lit(operation).alias("operation"),
-            F.lit(weeks[number - 1] if operation == "append" else None).cast("date").alias("week_start"),
+            F.lit(monday).cast("date").alias("week_start"),
             F.lit(kept).alias("kept"),
             (F.col("count") if kept else F.lit(None).cast("long")).alias("row_count"),
         )
@@ -149,7 +153,8 @@ def lake_merge_backfill(
 ) -> DataFrame:
     """Replay the topic into the lake, inserting only events it lacks; return those."""
     work = Workspace(spark, data_dir)
-    return loads.backfill_lake(work.copy("lake_events"), work.messages(), work.users(), processed_at)
+    table = work.copy("lake_events")
+    return loads.backfill_lake(table, work.messages(), work.users(), processed_at)
 
 
 def lake_dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,14 +199,16 @@ def users_insert_if_absent(
     earlier_writes = {part.write for part in table.current().parts}
     invalid = users.invalid_signup_table(spark, work.path("invalid_signups"))
     users.insert_new_users(table, work.read("user_signups"), invalid, loaded_at)
-    return table.scan().select(*USER.names, (~F.col("write").isin(earlier_writes)).alias("inserted"))
+    inserted = ~F.col("write").isin(earlier_writes)
+    return table.scan().select(*USER.names, inserted.alias("inserted"))
 
 
 def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of profile versions with their periods of validity, and return it."""
     work = Workspace(spark, data_dir)
     versions = profile_history(work.users(), work.read("profile_changes"))
-    table = Table.create(spark, work.path("history"), versions.schema, order_by=["user_id", "version"])
+    order = ["user_id", "version"]
+    table = Table.create(spark, work.path("history"), versions.schema, order_by=order)
     table.overwrite(versions)
     return table.read()
 

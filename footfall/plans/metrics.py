@@ -24,7 +24,9 @@ def container_dashboard_refresh(
     time_range: timedelta = DASHBOARD_RANGE,
 ) -> DataFrame:
     """The legend mean and maximum of every line in the dashboard's five graphs."""
-    return dashboard.graph_legends(_samples(spark, data_dir), Containers(host, container), time_range)
+    return dashboard.graph_legends(
+        _samples(spark, data_dir), Containers(host, container), time_range
+    )
 
 
 def container_dashboard_lines(

@@ -4,8 +4,10 @@ WITH members AS (
     FROM user_profiles
 )
 SELECT cohort_week,
-       ((date_trunc('week', event_time AT TIME ZONE 'UTC')::DATE - cohort_week) // 7)::INT AS week_number,
-       cohort_users, count(DISTINCT user_id) AS active_users, active_users / cohort_users AS retention
+       ((date_trunc('week', event_time AT TIME ZONE 'UTC')::DATE - cohort_week) // 7)::INT
+           AS week_number,
+       cohort_users, count(DISTINCT user_id) AS active_users,
+       active_users / cohort_users AS retention
 FROM members JOIN lake_events USING (user_id)
 WHERE week_number >= 0
 GROUP BY cohort_week, week_number, cohort_users

@@ -1,6 +1,7 @@
 SELECT (processed_at AT TIME ZONE 'UTC')::DATE AS processed_date, count(*) AS events,
        count(*) FILTER (event_time IS NULL OR event_id || user_id || session_id || event_type
-                                              || page_url || ip_address IS NULL) AS missing_required,
+                                              || page_url || ip_address IS NULL)
+           AS missing_required,
        count(user_id) FILTER (username IS NULL) AS unknown_user,
        count(*) FILTER (NOT is_sale AND event_type NOT IN ('page_view', 'click', 'search'))
            AS unknown_type,

@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, coalesce(username, email, country, city, device_type, is_premium::VARCHAR) IS NULL AS blank
+    SELECT *, coalesce(username, email, country, city, device_type, is_premium::VARCHAR) IS NULL
+              AS blank
     FROM lake_events
 )
 SELECT event_id, user_id, username, email, country, city, device_type, is_premium,

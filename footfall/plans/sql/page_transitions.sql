@@ -6,6 +6,7 @@ WITH stepped AS (
     WINDOW in_order AS (PARTITION BY session_id ORDER BY event_time, event_id, page)
 )
 SELECT from_page, to_page, count(*) AS moves,
-       count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share, avg(duration) AS mean_seconds
+       count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share,
+       avg(duration) AS mean_seconds
 FROM stepped
 GROUP BY from_page, to_page

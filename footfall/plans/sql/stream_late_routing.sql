@@ -5,7 +5,9 @@ WITH checkouts AS (
     WHERE event_type = 'checkout' AND event_time IS NOT NULL
 )
 SELECT hour_start,
-       count(*) FILTER (NOT late) AS checkouts, coalesce(sum(price) FILTER (NOT late), 0) AS revenue,
-       count(*) FILTER (late) AS late_checkouts, coalesce(sum(price) FILTER (late), 0) AS late_revenue
+       count(*) FILTER (NOT late) AS checkouts,
+       coalesce(sum(price) FILTER (NOT late), 0) AS revenue,
+       count(*) FILTER (late) AS late_checkouts,
+       coalesce(sum(price) FILTER (late), 0) AS late_revenue
 FROM checkouts
 GROUP BY hour_start

@@ -4,7 +4,8 @@ WITH counted AS (
     WHERE event_type = 'page_view' AND country IS NOT NULL
     GROUP BY ALL
 )
-SELECT country, (row_number() OVER (PARTITION BY country ORDER BY views DESC, page))::INT AS page_rank,
+SELECT country,
+       (row_number() OVER (PARTITION BY country ORDER BY views DESC, page))::INT AS page_rank,
        page, views, users, views / sum(views) OVER (PARTITION BY country) AS share
 FROM counted
 QUALIFY page_rank <= 10

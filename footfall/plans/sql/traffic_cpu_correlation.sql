@@ -1,5 +1,6 @@
 WITH cpu AS (
-    SELECT name, floor(epoch(ts) / 60) AS slot, sum(if(value < earlier, value, value - earlier)) AS y
+    SELECT name, floor(epoch(ts) / 60) AS slot,
+           sum(if(value < earlier, value, value - earlier)) AS y
     FROM {{successive_samples}}
     WHERE metric = 'container_cpu_usage_seconds_total' AND name <> ''
     GROUP BY ALL

@@ -5,7 +5,8 @@ WITH buyers AS (
     GROUP BY user_id
 )
 SELECT *,
-       (1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER ())::INT
+           AS recency_score,
        (1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER ())::INT AS frequency_score,
        (1 + 5 * (rank() OVER (ORDER BY spent_cents) - 1) // count(*) OVER ())::INT AS spend_score
 FROM buyers

@@ -35,7 +35,8 @@ def stream_late_routing(
     revenue = totals.revenue_table(spark, work.path("revenue"))
     corrections = totals.corrections_table(spark, work.path("corrections"))
     messages = work.messages(stream=True)
-    totals.start_hourly_revenue(messages, revenue, corrections, work.run(), grace).awaitTermination()
+    query = totals.start_hourly_revenue(messages, revenue, corrections, work.run(), grace)
+    query.awaitTermination()
     return revenue.read()
 
 
@@ -95,5 +96,6 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01
     """The users, addresses, pages and search queries that dominate the topic."""
     work = Workspace(spark, data_dir)
     counters = heavy_hitters.counter_table(spark, work.path("counters"))
-    heavy_hitters.start_counters(work.messages(stream=True), counters, work.run()).awaitTermination()
+    messages = work.messages(stream=True)
+    heavy_hitters.start_counters(messages, counters, work.run()).awaitTermination()
     return heavy_hitters.heavy_hitters(counters.read(), share)

@@ -38,7 +38,7 @@ def start_memory_alerts(
     spark = samples.sparkSession
     sample_hour = PartitionColumn("hour_number", "bigint", "floor(unix_seconds(ts) / 3600)")
     run_hour = sample_hour._replace(expression="hour")
-    seen = Table.create(spark, f"{run.checkpoint}/samples", METRIC_SAMPLE, [sample_hour], ["labels"])
+    seen = Table.create(spark, f"{run.checkpoint}/samples", METRIC_SAMPLE, [sample_hour])
     runs = Table.create(spark, f"{run.checkpoint}/runs", DataType.fromDDL(_RUN_SCHEMA), [run_hour])
 
     def evaluate(batch: DataFrame, mark: Mark) -> None:

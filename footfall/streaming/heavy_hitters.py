@@ -25,7 +25,8 @@ def counter_table(spark: SparkSession, path: str) -> Table:
     A row with a null item holds what was taken off the counters, so that the rows of a dimension
     add up to its exact total.
     """
-    return Table.create(spark, path, DataType.fromDDL("dimension string, item string, events bigint"))
+    schema = DataType.fromDDL("dimension string, item string, events bigint")
+    return Table.create(spark, path, schema)
 
 
 def merge_counters(stored: DataFrame, events: DataFrame, counters: int = COUNTERS) -> DataFrame:

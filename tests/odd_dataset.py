@@ -17,7 +17,7 @@ from footfall.sources.dataset import TABLES
 from tests.builders import arrow_table, at, series, user
 
 USER_IDS = ["", "ann", "Ann", "ann ", "o'neil", "üwe", "😀", *[f"u{n}" for n in range(12)]]
-TYPES = [*["page_view"] * 8, *["add_to_cart"] * 4, "checkout", "checkout", "search", "search", "click"]
+TYPES = [*["page_view"] * 8, *["add_to_cart"] * 4, *["checkout", "search"] * 2, "click"]
 ODD_TYPES = [None, "", "Checkout", "a/b=c%20", "long " * 100]
 PAGES = ["/", "", "/?q=1", "/#top", "/P/x", "/p/", "/p/\uffff", "/p/😀", "/p/a#b?c", "/p/a?b#c"]
 REFERRERS = [None, None, "", "no host", "x:///", "HTTP://A.example:1/", "s://b.example?u=s://c"]
@@ -150,7 +150,10 @@ def _samples(draw: random.Random) -> list[dict]:
             points, second, value = {}, draw.choice([3000, 24000]), 5.0
             for _ in range(60):
                 second += draw.choice([10, 10, 10, 10, 5, 15, 15, 20, 25, 60, 300])
-                value = value + draw.choice(steps[metric]) if metric in steps else draw.choice(levels[metric])
+                if metric in steps:
+                    value += draw.choice(steps[metric])
+                else:
+                    value = draw.choice(levels[metric])
                 points[second + draw.choice([0, 0, 0.001])] = value if draw.random() < 0.9 else None
             rows += series(metric, points, **labels)
     return rows + draw.sample(rows, 200)

@@ -45,7 +45,8 @@ def test_a_day_in_the_life_of_the_platform(spark, run, odd_dir):
     assert json.loads(run("rollup --lake @lake --table @summary"))["days"] > 0
     assert "page_view" in run("report event-summary --serving @serving")
     assert "page_view" in run("lake-summary --lake @lake")
-    assert str(2 * events) in run("sql --lake @lake --users @users", "SELECT count(*) FROM lake_events")
+    statement = "SELECT count(*) FROM lake_events"
+    assert str(2 * events) in run("sql --lake @lake --users @users", statement)
     assert json.loads(run("retention --table @lake --days 1"))["removed"]
     assert len(json.loads(run("erase --input %profile_changes --tables @users @serving"))) == 2
 
@@ -76,7 +77,8 @@ def test_results_can_be_written_as_parquet(spark, run, odd_dir, tmp_path):
     run(f"plan report_funnel {odd_dir} --output @funnel")
     run("dashboard --input %metric_samples --container cache --output @legends")
     assert spark.read.parquet(str(tmp_path / "funnel")).count() == 3
-    assert {row.name for row in spark.read.parquet(str(tmp_path / "legends")).collect()} == {"cache"}
+    legends = spark.read.parquet(str(tmp_path / "legends"))
+    assert {row.name for row in legends.collect()} == {"cache"}
 
 
 def test_a_missing_table_gives_a_message_and_a_failing_status(spark, capsys, tmp_path):

@@ -56,7 +56,9 @@ def test_audience_overlap(events):
 
 def test_price_quantiles(events):
     groups = defaultdict(list)
-    for *key, price in rows_of(events.dropna(subset="price"), "event_type", "item_category", "price"):
+    for *key, price in rows_of(
+        events.dropna(subset="price"), "event_type", "item_category", "price"
+    ):
         groups[*key].append(price)
     for *key, count, lowest, highest, p50, p90, p99 in rows_of(sketches.price_quantiles(events)):
         prices = groups[*key]

@@ -20,7 +20,8 @@ def test_components_follow_long_chains_and_stars(spark):
     star, loop = list(range(1000, 1100)), [5000]
     edges = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), (5000, 5000)]
     members = defaultdict(list)
-    for node, label in rows_of(connected_components(spark.createDataFrame(edges, ["source", "target"]))):
+    labels = connected_components(spark.createDataFrame(edges, ["source", "target"]))
+    for node, label in rows_of(labels):
         members[label].append(node)
     assert sorted(members.values()) == [sorted(chain), star, loop]
 
@@ -47,7 +48,8 @@ def test_page_rank_with_dead_ends_and_isolated_nodes(spark, edges):
 @pytest.mark.parametrize("dataset", ["odd_dir", "tiny_dir"])
 def test_page_importance_ranks_the_observed_transitions(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
-    moves = [tuple(row.values())[:3] for row in run_sql(data_dir, definition("page_transitions")).to_pylist()]
+    transitions = run_sql(data_dir, definition("page_transitions")).to_pylist()
+    moves = [(row["from_page"], row["to_page"], row["moves"]) for row in transitions]
     edges = [move for move in moves if move[1] not in (None, move[0])]
     expected = direct_page_rank(sorted({move[0] for move in moves}), edges)
     scores = page_importance(read_table(spark, data_dir, "serving_events"))
@@ -70,19 +72,28 @@ def test_removal_effects_equal_removing_each_channel(spark, busy_channels):
     hosts = ["(direct)"] * 5 + [f"site{number}.example" for number in range(9)]
     journeys = [["start", "dead.example", "dead.example", "lost"]]
     for _ in range(30):
-        journeys.append(["start", *draw.choices(hosts, k=draw.randint(1, 6)), draw.choice(["won", "lost"])])
+        journeys.append(
+            ["start", *draw.choices(hosts, k=draw.randint(1, 6)), draw.choice(["won", "lost"])]
+        )
     events = []
     for number, (_, *channels, outcome) in enumerate(journeys):
         for place, host in enumerate(channels):
-            visit = {"user_id": f"u{number}", "session_id": f"s{place}", "event_time": at(hours=place // 2)}
-            events.append(visit | {"referrer": None if host == "(direct)" else f"https://{host.upper()}/"})
+            visit = {
+                "user_id": f"u{number}",
+                "session_id": f"s{place}",
+                "event_time": at(hours=place // 2),
+            }
+            events.append(
+                visit | {"referrer": None if host == "(direct)" else f"https://{host.upper()}/"}
+            )
         if outcome == "won":
             afterwards = {"session_id": "after", "event_time": at(days=1), "referrer": "x://late"}
             events += [visit | {"event_type": "checkout"}, visit | afterwards]
 
     visits = Counter(channel for journey in journeys for channel in journey[1:-1])
+    whole = win_chance(journeys)
     expected = [
-        (channel, count, pytest.approx(1 - win_chance(journeys, channel) / win_chance(journeys), abs=1e-12))
+        (channel, count, pytest.approx(1 - win_chance(journeys, channel) / whole, abs=1e-12))
         for channel, count in sorted(visits.items())
     ]
     assert rows_of(removal_effects(serving_rows(*events), busy_channels)) == expected

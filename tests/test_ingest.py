@@ -72,7 +72,9 @@ def test_both_stores_get_the_same_batch_and_empty_batches_are_skipped(platform):
     platform.ingest()
     assert platform.counts() == (3, 2)
     assert platform.lake.current().number == platform.serving.current().number == 1
-    stamps = platform.lake.read().union(platform.serving.read().withColumn("is_premium", F.lit(None)))
+    stamps = platform.lake.read().union(
+        platform.serving.read().withColumn("is_premium", F.lit(None))
+    )
     assert stamps.select(F.unix_seconds("processed_at")).distinct().count() == 1
 
 
@@ -114,7 +116,9 @@ def test_progress_is_logged_for_every_attempt(spark, platform):
     assert log.read().where("sink_seconds > 0 AND sink_seconds <= batch_seconds").count() == 6
 
 
-def test_a_database_is_not_written_twice_when_another_sink_needs_a_replay(spark, platform, database_url):
+def test_a_database_is_not_written_twice_when_another_sink_needs_a_replay(
+    spark, platform, database_url
+):
     table = database.DatabaseTable(spark, database_url, "served")
     sink = database_sink(table, str(platform.folder / "receipts"))
     long_url = "/é" * 40_000

@@ -81,7 +81,8 @@ def test_compaction_plans_report_the_original_rows(spark, odd_dir):
     partitions = plans.lake_compact_files(spark, odd_dir).toArrow()
     expected = """
         SELECT event_time::DATE AS event_date, event_type, count(*) AS row_count,
-               count(DISTINCT event_id) AS event_ids, sum(price) AS price_sum, 1::BIGINT AS files_after
+               count(DISTINCT event_id) AS event_ids, sum(price) AS price_sum,
+               1::BIGINT AS files_after
         FROM lake_events GROUP BY ALL
     """
     assert_same_rows(partitions.drop_columns("files_before"), run_sql(odd_dir, expected))
@@ -103,7 +104,9 @@ def test_compacted_files_with_a_changed_value_are_not_published(lake, monkeypatc
         lake.append(lake_rows({"username": "kim"}))
     before, stage = lake.current(), lake.stage
     swapped = {"username": F.col("email"), "email": F.col("username")}
-    monkeypatch.setattr(lake, "stage", lambda rows, label, **_: stage(rows.withColumns(swapped), label))
+    monkeypatch.setattr(
+        lake, "stage", lambda rows, label, **_: stage(rows.withColumns(swapped), label)
+    )
     with pytest.raises(TableError, match="differ"):
         compaction.compact_lake(lake)
     assert lake.current() == before
@@ -205,7 +208,11 @@ def test_a_bulk_load_is_sorted_and_accounts_for_every_message(spark, odd_dir, se
 def test_loading_signups_again_changes_nothing(spark, tmp_path):
     table = user_table(spark, str(tmp_path / "users"))
     invalid = invalid_signup_table(spark, str(tmp_path / "invalid"))
-    offered = [user("ann", city=None, email="x" * 256), user("ann", city="", is_premium=None), user("ann")]
+    offered = [
+        user("ann", city=None, email="x" * 256),
+        user("ann", city="", is_premium=None),
+        user("ann"),
+    ]
     signups = frame(schemas.SIGNUP, [row | {"signup_id": n} for n, row in enumerate(offered)])
     assert [insert_new_users(table, signups, invalid).count() for _ in range(2)] == [1, 0]
     assert rows_of(table.read(), "city", "is_premium") == [("", False)]
@@ -218,6 +225,7 @@ def test_the_summary_redoes_only_days_with_new_rows(spark, lake, tmp_path):
     lake.append(lake_rows({}, {"event_time": at(days=1)}, late, late | {"event_time": None}))
     assert rollup.refresh_summary(summary, lake.scan(), at(days=1)) == 2
     before = set(summary.current().parts)
-    assert [rollup.refresh_summary(summary, lake.scan(), at(days=n)) for n in (2, 2, 3)] == [2, 0, 0]
+    redone = [rollup.refresh_summary(summary, lake.scan(), at(days=n)) for n in (2, 2, 3)]
+    assert redone == [2, 0, 0]
     assert [part.partition for part in before & set(summary.current().parts)] == [("2026-03-03",)]
     assert rows_of(summary.read()) == rows_of(rollup.daily_summary(lake.scan()))

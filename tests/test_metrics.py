@@ -23,7 +23,8 @@ def test_a_rate_survives_a_reset_and_extends_towards_the_edges(spark):
     rates = rows_of(counter_rates(counter), "step_time", "samples", "rate")
     assert rates[0] == (at(60), 4, pytest.approx(25 * (5 + 30 + 10) / 30 / 300))
     assert rates[1:] == [
-        (at(minutes=minute), 4, pytest.approx(25 * (5 + 30 + 5) / 30 / 300)) for minute in range(2, 6)
+        (at(minutes=minute), 4, pytest.approx(25 * (5 + 30 + 5) / 30 / 300))
+        for minute in range(2, 6)
     ]
 
 

@@ -34,10 +34,12 @@ def area_under_curve(scores, happened):
 @pytest.mark.parametrize("predict", [outcomes.purchase_propensity, outcomes.churn_risk])
 def test_outcome_models_are_sharp_calibrated_and_blind_to_the_future(events, cutoff, predict):
     def predicted(rows):
-        return predict(rows, cutoff).toDF("user", "rule", "happened", "chance").sort("user").toPandas()
+        result = predict(rows, cutoff).toDF("user", "rule", "happened", "chance")
+        return result.sort("user").toPandas()
 
     users = predicted(events)
-    assert area_under_curve(users.chance, users.happened) > area_under_curve(users.rule, users.happened)
+    by_rule = area_under_curve(users.rule, users.happened)
+    assert area_under_curve(users.chance, users.happened) > by_rule
     assert users.chance.mean() == pytest.approx(users.happened.mean(), abs=0.05)
     blind = predicted(events.where(F.col("processed_at") <= cutoff))
     assert list(blind.chance) == pytest.approx(list(users.chance), abs=1e-9)
@@ -55,7 +57,10 @@ def test_outcome_models_fall_back_to_a_constant(spark):
         ("ann", 1, True, 0.5),
         ("bob", 0, False, 0.5),
     ]
-    assert rows_of(outcomes.churn_risk(rows, at())) == [("ann", 0, False, 0.5), ("bob", 90, True, 0.5)]
+    assert rows_of(outcomes.churn_risk(rows, at())) == [
+        ("ann", 0, False, 0.5),
+        ("bob", 90, True, 0.5),
+    ]
 
 
 def test_segments_are_tight_and_settled(events):
@@ -80,9 +85,10 @@ def test_recommendations_hit_more_often_than_popular_products(events, cutoff):
         viewed = events.where(is_product() & condition).select("user_id", page_of().alias("page"))
         return viewed.toPandas().groupby("user_id").page.agg(set)
 
-    past, later = products(F.col("processed_at") <= cutoff), products(F.col("processed_at") > cutoff)
+    is_past = F.col("processed_at") <= cutoff
+    past, later = products(is_past), products(~is_past)
     popular = list(past.explode().value_counts().index)
-    suggested = recommendations.recommend_products(events, cutoff).toPandas().sort_values("position")
+    suggested = recommendations.recommend_products(events, cutoff).sort("position").toPandas()
     ours = theirs = 0
     for user_id, rows in suggested.groupby("user_id"):
         offered, new = set(rows["product"]), later.get(user_id, set()) - past[user_id]
@@ -112,8 +118,10 @@ def test_the_forecast_beats_last_week_and_is_blind_to_its_own(events):
         return forecast.forecast_traffic(rows, start).sort("country", "hour_start").toPandas()
 
     hours = forecast_from(events)
-    assert (hours.forecast - hours.actual).abs().sum() < (hours.week_before - hours.actual).abs().sum()
-    assert hours.forecast.min() >= 0 and hours.forecast.sum() == pytest.approx(hours.actual.sum(), rel=0.1)
+    errors = hours[["forecast", "week_before"]].sub(hours.actual, axis=0).abs().sum()
+    assert errors.forecast < errors.week_before
+    assert hours.forecast.min() >= 0
+    assert hours.forecast.sum() == pytest.approx(hours.actual.sum(), rel=0.1)
     blind = forecast_from(events.where(F.col("processed_at") < start))
     assert list(blind.forecast) == pytest.approx(list(hours.forecast))
 
@@ -132,8 +140,12 @@ def test_the_forecast_lists_every_hour_with_its_true_counts(spark, odd_dir):
 
 
 def test_a_planted_robot_gets_the_highest_session_score(spark, small_dir):
-    robot = [{"session_id": "robot", "page_url": f"/p/{n}", "event_time": at(n / 10)} for n in range(400)]
-    scored = anomalies.score_sessions(read_table(spark, small_dir, "lake_events").union(lake_rows(*robot)))
+    robot = [
+        {"session_id": "robot", "page_url": f"/p/{n}", "event_time": at(n / 10)} for n in range(400)
+    ]
+    scored = anomalies.score_sessions(
+        read_table(spark, small_dir, "lake_events").union(lake_rows(*robot))
+    )
     sessions = scored.toPandas().sort_values("score", ascending=False)
     assert sessions.session_id.iloc[0] == "robot" and sessions.is_anomalous.iloc[0]
     assert sessions.score.notna().all() and sessions.is_anomalous.mean() < 0.02
@@ -143,9 +155,15 @@ def test_containers_are_judged_by_their_own_usual_level(spark):
     draw = random.Random(7)
 
     def memory(usual, unusual, name):
-        level = {second: unusual if 3541 <= second <= 3840 else usual for second in range(0, 7200, 10)}
-        return series(MEMORY_RSS, {s: v * draw.uniform(0.97, 1.03) for s, v in level.items()}, name=name)
-
-    scored = anomalies.score_containers(samples(memory(1e8, 9e8, "small"), memory(9e8, 9e8, "large")))
+        level = {
+            second: unusual if 3541 <= second <= 3840 else usual for second in range(0, 7200, 10)
+        }
+        return series(
+            MEMORY_RSS, {s: v * draw.uniform(0.97, 1.03) for s, v in level.items()}, name=name
+        )
+
+    scored = anomalies.score_containers(
+        samples(memory(1e8, 9e8, "small"), memory(9e8, 9e8, "large"))
+    )
     flagged = rows_of(scored.where("is_anomalous"), "name", "period_start", "main_signal")
     assert flagged == [("small", at(3600), "rss_bytes")]

@@ -38,7 +38,8 @@ def physical_plan(result):
 def test_neighbours_equal_lag_and_lead(numbered, slice_bits, following):
     slices = F.shiftright("place", slice_bits)
     found = with_neighbour(numbered, ["key"], ["place"], {"near": "value"}, following, slices)
-    shift = (F.lead if following else F.lag)("value").over(Window.partitionBy("key").orderBy("place"))
+    whole = Window.partitionBy("key").orderBy("place")
+    shift = (F.lead if following else F.lag)("value").over(whole)
     assert rows_of(found) == rows_of(numbered.withColumn("near", shift))
 
 
@@ -66,7 +67,9 @@ def test_as_of_join_finds_the_nearest_fact(spark, ahead, strict):
 
     def nearest(key, time):
         times = [t for k, t in facts if key and time and t and k == key]
-        eligible = [t for t in times if (t > time if ahead else t < time) or (t == time and not strict)]
+        eligible = [
+            t for t in times if (t > time if ahead else t < time) or (t == time and not strict)
+        ]
         return (min if ahead else max)(eligible, default=None)
 
     probes, facts = points(80), points(20)

@@ -11,8 +11,17 @@ from tests.builders import at, lake_rows, rows_of, serving_rows
 
 
 def test_half_cents_round_to_even_in_serving_and_away_from_zero_in_the_lake(spark):
-    prices = {"a": [0.25, 0.0], "b": [1.005], "c": [-0.135], "d": [None], "e": [1e300, 3e300], "f": [0.0]}
-    rows = serving_rows(*({"event_type": t, "price": p} for t, each in prices.items() for p in each))
+    prices = {
+        "a": [0.25, 0.0],
+        "b": [1.005],
+        "c": [-0.135],
+        "d": [None],
+        "e": [1e300, 3e300],
+        "f": [0.0],
+    }
+    rows = serving_rows(
+        *({"event_type": t, "price": p} for t, each in prices.items() for p in each)
+    )
     serving = rows_of(reports.event_summary(rows), "event_type", "avg_item_price")
     lake = rows_of(reports.lake_summary(rows), "event_type", "avg_price")
     assert [mean for _, mean in serving] == [0.12, 1.0, -0.14, None, 2e300, 0.0]

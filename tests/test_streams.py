@@ -164,7 +164,9 @@ def test_heavy_hitters_keep_their_bounds_with_few_counters(feed):
     assert ("user_id", "ann") in {row[:2] for row in reported}
     for dimension in heavy_hitters.DIMENSIONS:
         true = Counter(parsed[dimension].drop_null().to_pylist())
-        found = {item: (total, events) for name, item, total, events in reported if name == dimension}
-        assert {item for item, events in true.items() if events >= share * true.total()} <= set(found)
+        found = {
+            item: (total, events) for name, item, total, events in reported if name == dimension
+        }
+        assert all(item in found for item in true if true[item] >= share * true.total())
         for item, (total, events) in found.items():
             assert total == true.total() and 0 <= true[item] - events <= total / (counters + 1)
