@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so their partition looks smaller than its work is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

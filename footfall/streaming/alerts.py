@@ -43,10 +43,11 @@ def start_memory_alerts(
 
     def evaluate(batch: DataFrame, mark: Mark) -> None:
         if hours := seen.partitions_of(batch):
-            seen.append(batch, mark)
+            earlier = seen.parts_in(hours)
+            seen.replace(earlier, seen.read(earlier).unionByName(batch).distinct(), "merge", mark)
             redone = rule.hourly_runs(seen.read(seen.parts_in(hours)))
             runs.replace(runs.parts_in(hours), redone, "merge", mark)
             alerts.overwrite(rule.alerts(runs.read()), mark)
-            trim_history(runs, alerts)
+            trim_history(seen, runs, alerts)
 
     return run.start(of_metrics(samples, MEMORY_RSS).where(F.col("value").isNotNull()), evaluate)

@@ -21,6 +21,8 @@ from footfall.streaming.runner import StreamRun, cached
 # A sink gets enriched events, followed by their message's position and time, and the batch's mark.
 Sink = Callable[[DataFrame, Mark], object]
 
+_ORIGIN = (*MESSAGE_POSITION, "msg_time")
+
 log = logging.getLogger(__name__)
 
 
@@ -96,8 +98,7 @@ def start_ingest(
         began = datetime.now(UTC)
         if batch.isEmpty():
             return
-        parsed = parse_messages(batch, STORED_FIELDS)
-        with cached(enrich(parsed, read_users(), began, [*MESSAGE_POSITION, "msg_time"])) as events:
+        with cached(enrich(batch, read_users(), began, keep=_ORIGIN)) as events:
             attempts = [partial(_deliver, name, sink, events, mark) for name, sink in sinks.items()]
             deliveries = side_by_side(batch.sparkSession, attempts)
             if monitor:
@@ -106,4 +107,5 @@ def start_ingest(
             names = ", ".join(delivery.sink for delivery in failed)
             raise SinkError(f"batch {mark.position} was refused by: {names}") from failed[0].error
 
-    return run.start(messages, ingest)
+    parsed = parse_messages(messages, STORED_FIELDS).select(*STORED_FIELDS, *_ORIGIN)
+    return run.start(parsed, ingest)

@@ -34,7 +34,7 @@ def start_event_counts(events: DataFrame, counts: Table, run: StreamRun) -> Stre
 
     def store(batch: DataFrame, mark: Mark) -> None:
         # The batch holds the complete counts, so writing a replayed one again is harmless.
-        counts.overwrite(batch.coalesce(1))
+        counts.overwrite(batch.repartition(1))
         trim_history(counts)
 
     return run.start(event_counts(events), store, mode="complete")

@@ -12,6 +12,10 @@ from tests.odd_dataset import odd_tables, write_dataset
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Tests run much code on few rows, which the quick compiler alone serves best.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.shuffle.partitions": "4",
         # An awkward zone, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
