@@ -6,12 +6,14 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analytics import adhoc, funnels, reports
+from footfall.functions.time import utc_day
 from footfall.maintenance import cleanup, compaction, health, lake, loads, rollup, users
 from footfall.metrics import archive, dashboard
 from footfall.metrics.series import Containers
@@ -22,7 +24,7 @@ from footfall.schemas import METRIC_SAMPLE, PROFILE_CHANGE
 from footfall.session import build_session
 from footfall.sources import database, stores
 from footfall.sources.scratch import materialize
-from footfall.sources.table import Table, TableError
+from footfall.sources.table import Mark, Table, TableError
 from footfall.sources.topic import FolderTopic, KafkaTopic, Topic
 from footfall.streaming import alerts, heavy_hitters, ingest, matching, per_user, progress, totals
 from footfall.streaming.runner import StreamRun
@@ -47,6 +49,13 @@ FOLLOWERS = {
     "heavy-hitters": (heavy_hitters.start_counters, heavy_hitters.counter_table),
 }
 
+_STORAGE_COLUMNS = ("write", "type_key", "data_file", "row_in_file")
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
 
 def _required(text: str) -> dict:
     return {"required": True, "help": text}
@@ -78,6 +87,11 @@ _OPTIONS: dict[str, dict[str, dict]] = {
     "profiles": _table_or_database("users", "users", required=False),
     "serving": _table_or_database("serving", "serving_events"),
     "lake": {"--lake": _required("path of the lake table")},
+    "past": {
+        "--as-of": {"type": _instant, "help": "see only rows processed by this time"},
+        "--version": {"type": int, "help": "read this version of the table"},
+    },
+    "store": {"kind": {"choices": stores.STORES}},
     "table": {"--table": _required("path of the table")},
     "tables": {"--tables": {"nargs": "+", **_required("paths of the tables")}},
     "input": {"--input": _required("Parquet files with the rows to read")},
@@ -137,17 +151,32 @@ class Settings(argparse.Namespace):
     def read_users(self) -> DataFrame:
         """The users as they are now."""
         table = self.database_of("users")
-        return database.read_users(table) if table else users.live_users(self.open(self.users))
+        return database.read_users(table) if table else users.live_users(self.read(self.users))
 
     def read_serving(self) -> DataFrame:
         """The serving table's rows as they are now."""
         table = self.database_of("serving")
-        return database.read_serving_events(table) if table else self.open(self.serving).read()
+        return database.read_serving_events(table) if table else self.read(self.serving)
 
     def read_input(self) -> DataFrame:
         """The rows at `--input`."""
         return self.spark.read.parquet(self.input)
 
+    def read_lake_past(self) -> DataFrame:
+        """The lake with its `event_date`, at `--version` or `--as-of` if one is given."""
+        table = self.open(self.lake)
+        if table.exists() or self.version is not None:
+            rows = table.scan(version=self.version).drop(*_STORAGE_COLUMNS)
+        else:
+            rows = self.read(self.lake).withColumn("event_date", utc_day("event_time"))
+        return lake.as_of(rows, self.as_of) if self.as_of else rows
+
+    def read(self, path: str) -> DataFrame:
+        """The rows of a table, or of an export whose name ends in .parquet."""
+        table = self.open(path)
+        is_export = path.endswith(".parquet") and not table.exists()
+        return self.spark.read.parquet(path) if is_export else table.read()
+
     def open(self, path: str) -> Table:
         """An existing table."""
         return Table(self.spark, path)
@@ -165,6 +194,23 @@ def _command(name: str, *option_groups: str) -> Callable[[Command], Command]:
     return register
 
 
+@_command("import", "store", "input", "table")
+def _import(given: Settings) -> None:
+    """Append an export to a lake, serving or user table, once per input path."""
+    table = stores.STORES[given.kind](given.spark, given.table)
+    table.append(given.read_input(), Mark(f"import-{given.input}", 0))
+
+
+@_command("history", "table")
+def _history(given: Settings) -> list[dict]:
+    """List the versions of a table that can be read."""
+    table = given.open(given.table)
+    return [
+        {"version": v.number, "operation": v.operation, "at": v.committed_at.isoformat()}
+        for v in table.history(table.oldest_kept())
+    ]
+
+
 @_command("publish", "input", "topic")
 def _publish(given: Settings) -> None:
     """Publish client events as JSON messages keyed by user."""
@@ -285,7 +331,7 @@ def _backfill(given: Settings) -> dict:
 @_command("repair-serving", "table", "lake")
 def _repair_serving(given: Settings) -> dict:
     """Refill the serving table with the events that only the lake has."""
-    new = loads.repair_serving(given.open(given.table), given.open(given.lake).read())
+    new = loads.repair_serving(given.open(given.table), given.read(given.lake))
     return {"appended": new.count()}
 
 
@@ -298,7 +344,9 @@ def _fill_profiles(given: Settings) -> dict:
 @_command("clean-copy", "lake", "table")
 def _clean_copy(given: Settings) -> None:
     """Write a copy of the lake without the repeats of retries and replays."""
-    lake.write_clean_copy(given.spark, given.open(given.lake).read(), given.table)
+    if given.table.rstrip("/") == given.lake.rstrip("/"):
+        raise ValueError("the copy needs a path of its own")
+    lake.write_clean_copy(given.spark, given.read(given.lake), given.table)
 
 
 @_command("archive-metrics", "input", "table")
@@ -326,18 +374,16 @@ def _report(given: Settings) -> DataFrame:
     return SERVING_REPORTS[given.name](given.read_serving())
 
 
-@_command("lake-summary", "lake", "output")
+@_command("lake-summary", "lake", "past", "output")
 def _lake_summary(given: Settings) -> DataFrame:
-    """Sum up the lake's current contents by event type."""
-    return reports.lake_summary(given.open(given.lake).read())
+    """Sum up the lake by event type."""
+    return reports.lake_summary(given.read_lake_past())
 
 
-@_command("sql", "statement", "lake", "users", "output")
+@_command("sql", "statement", "lake", "past", "users", "output")
 def _sql(given: Settings) -> DataFrame:
     """Run a read-only statement over lake_events and user_profiles."""
-    table = given.open(given.lake)
-    events = table.scan().select(*table.current().schema.names, "event_date")
-    tables = {"lake_events": events, "user_profiles": given.read_users()}
+    tables = {"lake_events": given.read_lake_past(), "user_profiles": given.read_users()}
     return adhoc.run_query(given.spark, given.statement, tables)
 
 
@@ -373,7 +419,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given.spark = SparkSession.getActiveSession() or build_session(f"footfall-{given.command}")
     try:
         result = _COMMANDS[given.command][0](given)
-    except (TableError, ValueError) as error:
+    except (AnalysisException, TableError, ValueError) as error:
         print(f"footfall {given.command}: {error}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame) and given.output:

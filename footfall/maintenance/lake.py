@@ -18,19 +18,19 @@ _INGEST_COLUMNS = ("processed_at", *PROFILE_COLUMNS)
 _EVENT_COLUMNS = tuple(name for name in LAKE_EVENT.names if name not in _INGEST_COLUMNS)
 
 
-def commit_history(lake: Table) -> DataFrame:
+def commit_history(lake_rows: DataFrame) -> DataFrame:
     """The lake's batches: when each was committed and how many events it brought."""
-    batches = lake.read().groupBy(F.col("processed_at").alias("committed_at"))
+    batches = lake_rows.groupBy(F.col("processed_at").alias("committed_at"))
     return batches.agg(F.count("*").alias("events"))
 
 
-def read_as_of(lake: Table, moment: datetime) -> DataFrame:
+def as_of(lake_rows: DataFrame, moment: datetime) -> DataFrame:
     """The rows that were committed by `moment`.
 
     Every row carries the time of its batch, so this history outlives compaction and the expiry of
     versions. To see rows that were changed or deleted since, read an earlier version instead.
     """
-    return lake.read().where(F.col("processed_at") <= moment)
+    return lake_rows.where(F.col("processed_at") <= moment)
 
 
 def without_replays(lake_rows: DataFrame) -> DataFrame:

@@ -78,9 +78,8 @@ def track_changes(users: Table) -> None:
     users.add_column("is_deleted", BooleanType())
 
 
-def live_users(users: Table) -> DataFrame:
-    """The users who exist now."""
-    rows = users.read()
+def live_users(rows: DataFrame) -> DataFrame:
+    """Those rows of a user table whose users exist."""
     if "is_deleted" not in rows.columns:
         return rows
     return rows.where(~F.col("is_deleted").eqNullSafe(True)).drop("is_deleted")

@@ -7,6 +7,8 @@ few. An item's best overall are among its best in some tile.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,27 +35,29 @@ def _small_basket_counts(holdings: DataFrame) -> DataFrame:
     )
 
 
-def _best_per_tile(counts: DataFrame, large: DataFrame, blocks: int, count: int) -> DataFrame:
-    def block_of(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+def _tile_solver(count: int) -> Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The work of one tile, as a closure so that executors need not have this package."""
+
+    def product_rows(ours: pd.DataFrame, theirs: pd.DataFrame, others: pd.Index) -> Iterator[tuple]:
+        """Groups of our items that are in the same baskets, with how many each other shares."""
+        places = others.get_indexer(theirs["item"])
+        members = {basket: places[at] for basket, at in theirs.groupby("basket").indices.items()}
+        relevant = ours[ours["basket"].isin(members)].sort_values("basket")
+        baskets, alike = relevant["basket"].to_numpy(), defaultdict(list)
+        for item, at in relevant.groupby("item").indices.items():
+            alike[tuple(baskets[at])].append(item)
+        for held_in, items in alike.items():
+            companions = np.concatenate([members[basket] for basket in held_in])
+            yield items, np.bincount(companions, minlength=len(others))
 
     def best_in_tile(tile: tuple, counted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        ours, theirs = held[held["block"] == tile[0]], held[held["block"] == tile[1]]
+        ours, theirs = (held[held["block"] == block] for block in tile)
         others = pd.Index(sorted({*theirs["item"], *counted["other"]}))
-        their_places = others.get_indexer(theirs["item"])
-        members = {b: their_places[at] for b, at in theirs.groupby("basket").indices.items()}
-        ours = ours[ours["basket"].isin(members)].sort_values("basket")
         counted_rows = counted.groupby("item").indices
         counted_places = others.get_indexer(counted["other"])
-        totals = counted["baskets"].to_numpy(copy=True)
-
-        # Items that are in the same large baskets share one row of the product.
-        alike: dict[tuple, list] = {}
-        for item, baskets in ours.groupby("item")["basket"].agg(tuple).items():
-            alike.setdefault(baskets, []).append(item)
-        found = []
-        for baskets, items in alike.items():
-            shared = np.bincount(np.concatenate([members[b] for b in baskets]), None, len(others))
+        totals, found = counted["baskets"].to_numpy(copy=True), []
+        for items, shared in product_rows(ours, theirs, others):
+            # One more than needed, since an item is its own best companion.
             worst_last = np.arange(len(others)) - shared * len(others)
             best = np.argpartition(worst_last, min(count, len(others) - 1))[: count + 1]
             leaders = [(others[place], shared[place]) for place in best if shared[place]]
@@ -68,6 +72,15 @@ def _best_per_tile(counts: DataFrame, large: DataFrame, blocks: int, count: int)
         ranked = candidates.sort_values(["baskets", "other"], ascending=[False, True])
         return ranked.drop_duplicates(["item", "other"]).groupby("item").head(count)
 
+    return best_in_tile
+
+
+def _best_per_tile(counts: DataFrame, large: DataFrame, blocks: int, count: int) -> DataFrame:
+    """Send each counted pair to its tile, and each large holding to its row and column of tiles."""
+
+    def block_of(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+
     def tile(row: Column, column: Column) -> Column:
         return F.struct(row.alias("tile_row"), column.alias("tile_column"))
 
@@ -82,10 +95,27 @@ def _best_per_tile(counts: DataFrame, large: DataFrame, blocks: int, count: int)
     keys = ("tile_row", "tile_column")
     counted, held = (side.repartition(blocks**2, *keys).groupBy(*keys) for side in (counted, held))
     return counted.cogroup(held).applyInPandas(
-        best_in_tile, "item string, other string, baskets long"
+        _tile_solver(count), "item string, other string, baskets long"
     )
 
 
+def _split_by_size(sizes: DataFrame, small_basket: int) -> tuple[int, int]:
+    """The size above which baskets go into tiles, and the blocks that keep those tiles small.
+
+    A holding is copied to two tiles per block. Where baskets just over the limit are so many that
+    this would cost more than their pairs do, the limit is raised.
+    """
+    classes = sizes.where(F.col("size") > small_basket).groupBy(F.ceil(F.log2("size")))
+    histogram = sorted(classes.agg(F.max("size"), F.sum("size")).collect())
+    limit, large_rows = small_basket, sum(rows for _, _, rows in histogram)
+    for _, largest, rows in histogram:
+        blocks = math.ceil(2 * large_rows / TILE_ROWS)
+        if 2 * blocks - 1 <= largest:
+            return limit, blocks
+        limit, large_rows = largest, large_rows - rows
+    return limit, 0
+
+
 def top_companions(holdings: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """For each `item`, the `count` `other` items that share the most `baskets` with it.
 
@@ -93,23 +123,14 @@ def top_companions(holdings: DataFrame, count: int, small_basket: int = SMALL_BA
     from 1; ties go to the smaller item.
     """
     sizes = holdings.groupBy("basket").agg(F.count("*").alias("size"))
-    is_large = F.col("size") > small_basket
-    large_rows, small_pairs = sizes.agg(
-        F.sum(F.when(is_large, F.col("size"))), F.sum(F.when(~is_large, F.col("size") ** 2))
-    ).first()
-    if large_rows:
-        large_baskets = materialize(sizes.where(is_large).select("basket"))
-        blocks = max(
-            2 * large_rows / TILE_ROWS,
-            math.sqrt((small_pairs or 0) / TILE_ROWS),
-            math.sqrt(holdings.sparkSession.sparkContext.defaultParallelism),
-        )
-        candidates = _best_per_tile(
-            _small_basket_counts(lookup(holdings, large_baskets, ["basket"], "left_anti")),
-            lookup(holdings, large_baskets, ["basket"], "left_semi"),
-            math.ceil(blocks),
-            count,
-        )
+    limit, blocks = _split_by_size(sizes, small_basket)
+    if blocks:
+        large = materialize(sizes.where(F.col("size") > limit).select("basket"))
+        counts = materialize(_small_basket_counts(lookup(holdings, large, ["basket"], "left_anti")))
+        cores = holdings.sparkSession.sparkContext.defaultParallelism
+        blocks = max(blocks, math.ceil(math.sqrt(max(counts.count() / TILE_ROWS, cores))))
+        held = lookup(holdings, large, ["basket"], "left_semi")
+        candidates = _best_per_tile(counts, held, blocks, count)
     else:
         candidates = _small_basket_counts(holdings)
     return top_per_group(candidates, ["item"], [F.desc("baskets"), "other"], count, "rank")

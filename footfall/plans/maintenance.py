@@ -74,13 +74,13 @@ def lake_read_as_of(
     spark: SparkSession, data_dir: str, days_back: tuple[int, ...] = (0, 7, 14)
 ) -> DataFrame:
     """Events and users per type as the lake stood some days before its newest commit."""
-    table = Workspace(spark, data_dir).copy("lake_events")
-    newest = time_span(lake.commit_history(table), "committed_at").newest
+    stored = Workspace(spark, data_dir).copy("lake_events").read()
+    newest = time_span(lake.commit_history(stored), "committed_at").newest
 
     def summary(days: int) -> DataFrame:
         moment = newest - days * DAY
         return (
-            lake.read_as_of(table, moment)
+            lake.as_of(stored, moment)
             .groupBy(F.lit(days).alias("days_back"), "event_type", F.lit(moment).alias("as_of"))
             .agg(
                 F.count("*").alias("events"),

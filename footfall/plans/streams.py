@@ -63,7 +63,7 @@ def users_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = work.copy("user_profiles")
     per_user.start_change_feed(work.stream("profile_changes"), table, work.run()).awaitTermination()
-    return live_users(table)
+    return live_users(table.read())
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

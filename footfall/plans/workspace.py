@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.sources.database import DatabaseTable, embedded_database_url
 from footfall.sources.dataset import messages_to_parse, read_table, stream_table
 from footfall.sources.scratch import scratch_folder
-from footfall.sources.stores import lake_table, serving_table, user_table
+from footfall.sources.stores import STORES
 from footfall.sources.table import Table
 from footfall.streaming.ingest import Sink, lake_sink, serving_sink
 from footfall.streaming.runner import StreamRun
@@ -15,8 +15,6 @@ from footfall.streaming.runner import StreamRun
 # Plans that stamp rows with their load time use this one by default, so that they are repeatable.
 LOAD_TIME = datetime(2026, 4, 1, tzinfo=UTC)
 
-_STORES = {"lake_events": lake_table, "serving_events": serving_table, "user_profiles": user_table}
-
 
 class Workspace:
     """A dataset to read from, and a new shared folder to write to."""
@@ -52,7 +50,7 @@ class Workspace:
 
     def store(self, name: str) -> Table:
         """The workspace's own store of that name, which starts empty."""
-        return _STORES[name](self.spark, self.path(name))
+        return STORES[name](self.spark, self.path(name))
 
     def copy(self, name: str) -> Table:
         """The workspace's store of that name, filled with the dataset's table."""

@@ -1,6 +1,5 @@
 """A folder of exported tables, each stored as `<name>.parquet`."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
@@ -22,20 +21,23 @@ TABLES = {
 _UNSPLITTABLE_BYTES = 64 << 20
 
 
+def _locate(spark: SparkSession, data_dir: str, name: str) -> Location:
+    table = Location(spark, f"{data_dir}/{name}.parquet")
+    if not table.exists():
+        raise TableError(f"there is no table {name} in {data_dir}")
+    return table
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset. The known schema is applied, so no file is opened yet."""
-    try:
-        return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    except AnalysisException as error:
-        raise TableError(f"cannot read table {name} in {data_dir}") from error
+    return spark.read.schema(TABLES[name]).parquet(_locate(spark, data_dir, name).path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset as a stream, in batches of at most 128 MB for each core."""
     batch_bytes = spark.sparkContext.defaultParallelism * (128 << 20)
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    # A file stream takes a folder or a pattern; the braces also let the table be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(_locate(spark, data_dir, name).stream_pattern())
 
 
 def messages_to_parse(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
@@ -44,6 +46,6 @@ def messages_to_parse(spark: SparkSession, data_dir: str, stream: bool = False)
     Parsing a message costs several times as much as moving it.
     """
     messages = (stream_table if stream else read_table)(spark, data_dir, "topic_messages")
-    if Location(spark, f"{data_dir}/topic_messages.parquet").size() > _UNSPLITTABLE_BYTES:
+    if _locate(spark, data_dir, "topic_messages").size() > _UNSPLITTABLE_BYTES:
         return messages
     return messages.repartition(spark.sparkContext.defaultParallelism, "msg_offset")

@@ -37,8 +37,14 @@ class Location:
         return self._system.getContentSummary(self._handle).getLength()
 
     def ensure_folder(self) -> None:
-        """Create this folder unless it exists."""
-        self._system.mkdirs(self._handle)
+        """Create a folder here unless something exists already."""
+        if not self.exists():
+            self._system.mkdirs(self._handle)
+
+    def stream_pattern(self) -> str:
+        """This path as a pattern, which is how a file stream accepts a single file too."""
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}{{{name}}}"
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths below this folder that match a glob pattern, sorted."""

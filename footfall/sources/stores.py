@@ -46,3 +46,6 @@ def is_in_days(part: Part, first: date | None, last: date | None) -> bool:
 def user_table(spark: SparkSession, path: str, buckets: int = USER_BUCKETS) -> Table:
     """The current profile of every user. Created if absent."""
     return Table.create(spark, path, USER, [by_hash("user_id", buckets)], ["user_id"])
+
+
+STORES = {"lake_events": lake_table, "serving_events": serving_table, "user_profiles": user_table}

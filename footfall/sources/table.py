@@ -139,10 +139,16 @@ class Table:
     ) -> "Table":
         """Open the table at `path`, first creating it and its parent folders if it is absent."""
         table = cls(spark, path)
-        if not table._version_file(0).exists():
+        if not table.exists():
             table._publish(Version(schema.toNullable(), tuple(partition_by), tuple(order_by)))
+        elif table.current().schema[: len(schema)] != schema.toNullable():
+            raise TableError(f"{path} holds a table with other columns")
         return table
 
+    def exists(self) -> bool:
+        """Whether a table was created at this path."""
+        return self._version_file(0).exists()
+
     def current(self) -> Version:
         """The newest version, whoever wrote it."""
         seen = self._last_seen
@@ -175,12 +181,12 @@ class Table:
         state = self._readable(version)
         return self._scan(state, parts).select(*state.schema.names)
 
-    def scan(self, parts: Iterable[Part] | None = None) -> DataFrame:
+    def scan(self, parts: Iterable[Part] | None = None, version: int | None = None) -> DataFrame:
         """Like `read`, plus the partition columns, `write`, `data_file` and `row_in_file`.
 
         Filters on the partition columns skip whole folders.
         """
-        return self._scan(self.current(), parts)
+        return self._scan(self._readable(version), parts)
 
     def files(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """The `path`, `length` and partition columns of the data files. None is opened."""
@@ -216,7 +222,7 @@ class Table:
         return parts
 
     def folders_of(self, parts: Iterable[Part]) -> list[Location]:
-        """Where parts are stored. A part without partition values stands for its whole write."""
+        """Where parts are stored."""
         names = self.current().partition_names
 
         def folder(part: Part) -> Location:
@@ -271,7 +277,7 @@ class Table:
             if not gone.issubset(state.parts):
                 raise TableError(f"{self.path} changed during {operation}; run it again")
             parts = (*(part for part in state.parts if part not in gone), *added)
-            marks = {**state.marks, **dict([mark] if mark else [])}
+            marks = {**state.marks, mark.writer: mark.position} if mark else state.marks
             try:
                 self._publish_after(state, operation, parts=parts, marks=marks)
                 return

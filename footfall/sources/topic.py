@@ -144,7 +144,8 @@ class FolderTopic:
         record = Location(self.spark, checkpoint) / "skipped_offsets.json"
         if not record.exists():
             record.publish_text(json.dumps(self.end_offsets() if start == "latest" else {}))
-        stream = self.spark.readStream.schema(MESSAGE).options(**self.options).parquet(self.path)
+        reader = self.spark.readStream.schema(MESSAGE).options(**self.options)
+        stream = reader.parquet(Location(self.spark, self.path).stream_pattern())
         skipped = F.from_json(F.lit(record.read_text()), "map<string,bigint>")
         last_skipped = F.try_element_at(skipped, F.col("topic_partition").cast("string"))
         return stream.where(last_skipped.isNull() | (F.col("msg_offset") > last_skipped))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -26,6 +26,36 @@ def progress_table(spark: SparkSession, path: str) -> Table:
     return Table.create(spark, path, schema, [by_day("day", "started_at")], ["started_at"])
 
 
+def _batch_totals(events: DataFrame, ends: Mapping[int, int], finished: datetime) -> DataFrame:
+    """One row with the batch's counts, its lag and the backlog behind it."""
+    end_of = F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))
+    end = F.try_element_at(end_of.cast("map<bigint,bigint>"), "topic_partition")
+    counts = {
+        "messages": F.count("*"),
+        "servable": F.count_if(is_servable()),
+        "enriched": F.count("username"),
+    }
+    by_partition = events.groupBy("topic_partition").agg(
+        *[count.alias(name) for name, count in counts.items()],
+        F.max("msg_offset").alias("reached"),
+        F.max("msg_time").alias("newest"),
+    )
+    return by_partition.agg(
+        *[F.sum(name).alias(name) for name in counts],
+        seconds_between(F.max("newest"), F.lit(finished)).alias("lag_seconds"),
+        F.sum(end - F.col("reached")).alias("backlog_offsets"),
+    )
+
+
+def _outcome(delivery: Delivery) -> Column:
+    return F.struct(
+        F.lit(delivery.sink).alias("sink"),
+        F.lit("failed" if delivery.error else "written").alias("outcome"),
+        F.lit(delivery.error and repr(delivery.error)).cast("string").alias("error"),
+        F.lit(delivery.seconds).alias("sink_seconds"),
+    )
+
+
 def progress_monitor(log: Table, end_offsets: Callable[[], Mapping[int, int]]) -> Monitor:
     """A monitor that appends to a `progress_table`; failed attempts are logged too.
 
@@ -36,33 +66,6 @@ def progress_monitor(log: Table, end_offsets: Callable[[], Mapping[int, int]]) -
     def record(events: DataFrame, mark: Mark, began: datetime, done: Sequence[Delivery]) -> None:
         finished = datetime.now(UTC)
         seconds = (finished - began).total_seconds()
-        ends = end_offsets()
-        end_of = F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))
-        ahead = F.try_element_at(end_of.cast("map<bigint,bigint>"), "topic_partition")
-        outcomes = [
-            F.struct(
-                F.lit(delivery.sink).alias("sink"),
-                F.lit("failed" if delivery.error else "written").alias("outcome"),
-                F.lit(delivery.error and repr(delivery.error)).cast("string").alias("error"),
-                F.lit(delivery.seconds).alias("sink_seconds"),
-            )
-            for delivery in done
-        ]
-        counts = {
-            "messages": F.count("*"),
-            "servable": F.count_if(is_servable()),
-            "enriched": F.count("username"),
-        }
-        by_partition = events.groupBy("topic_partition").agg(
-            *[count.alias(name) for name, count in counts.items()],
-            F.max("msg_offset").alias("reached"),
-            F.max("msg_time").alias("newest"),
-        )
-        totals = by_partition.agg(
-            *[F.sum(name).alias(name) for name in counts],
-            seconds_between(F.max("newest"), F.lit(finished)).alias("lag_seconds"),
-            F.sum(ahead - F.col("reached")).alias("backlog_offsets"),
-        )
         batch = {
             "stream": F.lit(mark.writer),
             "batch_id": F.lit(mark.position),
@@ -70,6 +73,7 @@ def progress_monitor(log: Table, end_offsets: Callable[[], Mapping[int, int]]) -
             "batch_seconds": F.lit(seconds),
             "messages_per_second": F.col("messages") / seconds,
         }
-        log.append(totals.withColumns(batch).select("*", F.inline(F.array(*outcomes))))
+        totals = _batch_totals(events, end_offsets(), finished).withColumns(batch)
+        log.append(totals.select("*", F.inline(F.array(*map(_outcome, done)))))
 
     return record

@@ -73,6 +73,23 @@ def test_a_job_fills_its_table(spark, run, odd_dir, tmp_path, command):
     assert Table(spark, str(tmp_path / "result")).read().count() > 0
 
 
+def test_exports_can_be_imported_and_their_past_queried(spark, run, odd_dir):
+    def lake_size(*past):
+        shown = run(
+            "sql --lake @lake --users %user_profiles", *past, "SELECT count(*) FROM lake_events"
+        )
+        return int(shown.splitlines()[3].strip("| "))
+
+    for _ in range(2):
+        run("import lake_events --input %lake_events --table @lake")
+    stores = "--users %user_profiles --lake @lake --serving @serving"
+    run(f"ingest --topic %topic_messages {stores} --checkpoint @ck --start earliest --once")
+    old, new = (read_table(spark, odd_dir, n).count() for n in ("lake_events", "topic_messages"))
+    assert [entry["version"] for entry in json.loads(run("history --table @lake"))] == [0, 1, 2]
+    assert (lake_size(), lake_size("--version=1")) == (old + new, old)
+    assert 0 < lake_size("--as-of=2026-03-10") < old
+
+
 def test_results_can_be_written_as_parquet(spark, run, odd_dir, tmp_path):
     run(f"plan report_funnel {odd_dir} --output @funnel")
     run("dashboard --input %metric_samples --container cache --output @legends")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.maintenance import cleanup, compaction, loads, rollup
 from footfall.maintenance.health import check_tables
-from footfall.maintenance.lake import fill_missing_profiles, read_as_of
+from footfall.maintenance.lake import as_of, fill_missing_profiles
 from footfall.maintenance.users import erase_users, insert_new_users, invalid_signup_table
 from footfall.plans import maintenance as plans
 from footfall.sources.dataset import read_table
@@ -174,7 +174,7 @@ def test_the_past_is_unchanged_by_later_appends_and_compaction(lake):
         lake.append(lake_rows({"processed_at": at(second)}))
     compaction.compact_lake(lake)
     cleanup.expire_versions(lake, keep=1)
-    assert [read_as_of(lake, at(second)).count() for second in (-1, 0, 1.5, 2)] == [0, 1, 2, 3]
+    assert [as_of(lake.read(), at(second)).count() for second in (-1, 0, 1.5, 2)] == [0, 1, 2, 3]
 
 
 def test_filling_profiles_rewrites_only_what_it_repairs(lake):

@@ -106,8 +106,13 @@ def test_percentiles_are_exact(numbered, column, band_bits):
     assert rows_of(exact_percentiles(numbered, ["key"], column, percents, band_bits)) == expected
 
 
-@pytest.mark.parametrize("small_basket", [0, 4, 30, 1000])
-def test_companions_are_exact_whichever_baskets_count_as_large(spark, small_basket):
+@pytest.mark.parametrize(
+    "small_basket, tile_rows", [(0, 1000), (4, 1000), (30, 1000), (1000, 1000), (2, 30)]
+)
+def test_companions_are_exact_however_baskets_are_split(
+    spark, monkeypatch, small_basket, tile_rows
+):
+    monkeypatch.setattr("footfall.operators.cooccurrence.TILE_ROWS", tile_rows)
     draw = random.Random(4)
     items = ["", "\uffff", "😀", *[f"i{number}" for number in range(60)]]
     baskets = [items[:50], *(draw.sample(items, draw.choice([1, 2, 3, 4, 12])) for _ in range(40))]

@@ -114,7 +114,7 @@ def test_change_feed(feed):
     table = feed.table(user_table)
     table.append(feed.read("user_profiles"))
     feed.scatter("profile_changes", per_user.start_change_feed, table)
-    feed.check(live_users(table), "users_apply_changes")
+    feed.check(live_users(table.read()), "users_apply_changes")
     assert set(rows_of(table.read().where("is_deleted"), "username", "email")) == {(None, None)}
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType
 
 from footfall.sources.files import Location
 from footfall.sources.scratch import materialize, materialized
-from footfall.sources.stores import lake_table
+from footfall.sources.stores import lake_table, serving_table
 from footfall.sources.table import Mark, Part, Table, TableError
 from tests.builders import at, lake_rows, rows_of
 
@@ -23,6 +23,8 @@ def test_creating_again_keeps_the_rows(spark, lake):
     assert lake.read().count() == 0
     lake.append(lake_rows({}))
     assert lake_table(spark, lake.path).read().count() == 1
+    with pytest.raises(TableError, match="other columns"):
+        serving_table(spark, lake.path)
 
 
 def test_a_missing_table_is_reported(spark, tmp_path):
