@@ -1,15 +1,27 @@
 """Checks on the data itself: the topic, the two event stores and the volume of traffic."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.time import HOUR, micros_between, slot_start, time_slot, utc_day
+from footfall.functions.time import (
+    HOUR,
+    MINUTE,
+    micros_between,
+    seconds_between,
+    shifted,
+    slot_start,
+    time_slot,
+    utc_day,
+)
 from footfall.operators.bounds import slot_of, time_span
 from footfall.operators.events import is_servable, to_serving
 from footfall.operators.joins import lookup
 from footfall.operators.ordered import with_neighbour
 from footfall.operators.ranking import exact_percentiles
 from footfall.schemas import ADD_TO_CART, CHECKOUT, EVENT_TYPES, SEARCH
+from footfall.sources.scratch import materialize
 
 # The lowest and highest price that the shop asks.
 PRICE_RANGE = (10, 1500)
@@ -107,6 +119,30 @@ def ingest_latency(lake: DataFrame) -> DataFrame:
     )
 
 
+def ingest_standstills(lake: DataFrame, patience: timedelta = 15 * MINUTE) -> DataFrame:
+    """The pauses between two batches in which events waited longer than `patience`.
+
+    A quiet night is no standstill: a pause counts only if the batch that ended it brought events
+    that happened during the pause, and that long before its end.
+    """
+    batches = lake.select("processed_at").distinct()
+    overdue_before = shifted("processed_at", -patience)
+    pauses = materialize(
+        with_neighbour(batches, [], ["processed_at"], {"stopped_at": "processed_at"}).where(
+            F.col("stopped_at") < overdue_before
+        )
+    )
+    return (
+        lookup(lake.where(F.col("event_time") < overdue_before), pauses, ["processed_at"])
+        .where(F.col("event_time") > F.col("stopped_at"))
+        .groupBy("stopped_at", F.col("processed_at").alias("resumed_at"))
+        .agg(
+            F.count("*").alias("overdue_events"),
+            F.max(seconds_between("event_time", "processed_at")).alias("longest_wait_seconds"),
+        )
+    )
+
+
 def quality_checks(lake: DataFrame) -> DataFrame:
     """Per processing day, how many stored events break each rule."""
     event_type = F.col("event_type")

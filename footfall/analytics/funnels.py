@@ -23,7 +23,7 @@ def steps_reached(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Dat
     """One row per user and `step` they reached, counted from 1, with the time `reached_at`.
 
     A step is reached by the user's earliest event of its type strictly after the step before.
-    Each step is a join and a minimum, so no user's events are ever sorted or gathered.
+    Each step is a join of distinct times and a minimum, so no user's events are ever gathered.
     """
     if not steps:
         raise ValueError("a funnel needs at least one step")
@@ -31,7 +31,7 @@ def steps_reached(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Dat
     for event_type in steps:
         candidates = events.where(_is(event_type)).select("user_id", "event_time").dropna()
         if reached:
-            candidates = lookup(candidates, reached[-1], ["user_id"]).where(
+            candidates = lookup(candidates.distinct(), reached[-1], ["user_id"]).where(
                 F.col("event_time") > F.col("reached_at")
             )
         reached.append(candidates.groupBy("user_id").agg(F.min("event_time").alias("reached_at")))

@@ -3,8 +3,8 @@
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import astuple, dataclass
 from datetime import date
 from typing import NamedTuple
 
@@ -16,6 +16,9 @@ from footfall.sources.table import Part, Table, TableError
 
 TARGET_FILE_BYTES = 256 << 20
 
+# A long compaction commits after about this many files per core, so a stop loses little work.
+FILES_PER_CORE_AND_COMMIT = 8
+
 log = logging.getLogger(__name__)
 
 
@@ -73,26 +76,49 @@ def fingerprint(rows: DataFrame) -> tuple[int, int]:
     return count, int(checksum or 0)
 
 
+def _instalments(partitions: Sequence[_Partition], limit_bytes: int) -> Iterator[list[_Partition]]:
+    """Cut the partitions into groups, each of which ends as soon as it holds `limit_bytes`."""
+    group, size = [], 0
+    for partition in partitions:
+        group.append(partition)
+        size += partition.size
+        if size >= limit_bytes or partition is partitions[-1]:
+            yield group
+            group, size = [], 0
+
+
+def _label(target_bytes: int) -> str:
+    return f"compact-{target_bytes}"
+
+
+def _rewrite(table: Table, partitions: Sequence[_Partition], target_bytes: int) -> Compaction:
+    """Write the partitions anew, check that they hold the same rows, and commit them."""
+    old = _parts_of(partitions)
+    rows, checksum = fingerprint(table.read(old))
+    sorted_rows = _redistributed(table, partitions, target_bytes)
+    new = table.stage(sorted_rows, _label(target_bytes), distributed=True)
+    if fingerprint(written := table.read(new)) != (rows, checksum):
+        raise TableError(f"the compacted files of {table.path} differ; they were not committed")
+    table.commit("compact", new, old)
+    files_before = sum(partition.files for partition in partitions)
+    return Compaction(len(partitions), rows, files_before, len(written.inputFiles()))
+
+
 def _compact(
     table: Table, parts: Sequence[Part], target_bytes: int, needs_it: Callable[[_Partition], bool]
 ) -> Compaction:
-    label = f"compact-{target_bytes}"
+    if not table.current().partition_by:
+        raise TableError(f"{table.path} has no partitions to compact")
 
     def is_settled(partition: _Partition) -> bool:
         first, *others = partition.parts
-        return partition.files == 1 or (not others and first.write.startswith(f"{label}-"))
+        is_compacted = not others and first.write.startswith(f"{_label(target_bytes)}-")
+        return partition.files == 1 or is_compacted
 
     due = [p for p in _measure(table, parts) if not is_settled(p) and needs_it(p)]
-    if not due:
-        log.info("%s needs no compaction", table.path)
-        return Compaction()
-    old = _parts_of(due)
-    expected = fingerprint(table.read(old))
-    new = table.stage(_redistributed(table, due, target_bytes), label, distributed=True)
-    if fingerprint(table.read(new)) != expected:
-        raise TableError(f"the compacted files of {table.path} differ; the table is unchanged")
-    table.commit("compact", new, old)
-    done = Compaction(len(due), expected[0], sum(p.files for p in due), table.files(new).count())
+    limit = FILES_PER_CORE_AND_COMMIT * table.spark.sparkContext.defaultParallelism * target_bytes
+    commits = [astuple(_rewrite(table, group, target_bytes)) for group in _instalments(due, limit)]
+    done = Compaction(*map(sum, zip(*commits)))
     log.info("compacted %s: %s", table.path, done)
     return done
 

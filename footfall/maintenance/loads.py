@@ -17,7 +17,7 @@ from footfall.operators.events import (
     refused_messages,
     to_serving,
 )
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, narrowed
 from footfall.schemas import MESSAGE, MESSAGE_POSITION, SERVING_ORDER, struct_of
 from footfall.sources.scratch import materialize
 from footfall.sources.table import Table, by_day
@@ -83,9 +83,20 @@ def backfill_lake(
 
 
 def repair_serving(serving: Table, lake_rows: DataFrame) -> DataFrame:
-    """Append the servable lake rows whose event id the serving table lacks; return them."""
-    served = serving.read().select("event_id").distinct()
-    lost = lookup(to_serving(lake_rows), served, ["event_id"], "left_anti")
+    """Append the servable lake rows whose event id the serving table lacks; return them.
+
+    The stores are compared by their ids alone, and whole rows are fetched just for the lost ones.
+    """
+    servable = to_serving(lake_rows)
+    lost_ids = materialize(
+        servable.select("event_id", F.lit(False).alias("served"))
+        .union(serving.read().select("event_id", F.lit(True)))
+        .groupBy("event_id")
+        .agg(F.bool_or("served").alias("served"))
+        .where(~F.col("served"))
+        .select("event_id")
+    )
+    lost = lookup(narrowed(servable, lost_ids, "event_id"), lost_ids, ["event_id"], "left_semi")
     return serving.read(serving.append(lost))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from footfall.maintenance.cleanup import expire_versions
-from footfall.maintenance.merge import merge
 from footfall.operators.joins import lookup
 from footfall.schemas import SIGNUP, USER, USER_TEXT_LIMITS, struct_of
+from footfall.sources.patches import fold_patches, replace_users, rows_of_users
 from footfall.sources.table import Mark, Table, TableError
 
 
@@ -64,12 +64,11 @@ def apply_changes(users: Table, changes: DataFrame, mark: Mark | None = None) ->
     """
     track_changes(users)
     kept = {name: F.when(~F.col("is_deleted"), F.col(name)) for name in USER.names[1:]}
-    incoming = changes.withColumns(kept).withColumnRenamed("change_id", "last_change_id")
-
-    def combine(stored: DataFrame) -> DataFrame:
-        return _deciding_rows(stored.union(incoming.select(stored.columns)), "last_change_id")
-
-    merge(users, incoming, combine, mark)
+    latest = _deciding_rows(changes.withColumns(kept), "change_id")
+    applied = rows_of_users(users, changes).select("user_id", "last_change_id")
+    is_news = F.col("last_change_id").isNull() | (F.col("change_id") > F.col("last_change_id"))
+    news = lookup(latest, applied, ["user_id"], "left").where(is_news)
+    replace_users(users, news.withColumn("last_change_id", F.col("change_id")), mark)
 
 
 def track_changes(users: Table) -> None:
@@ -78,13 +77,6 @@ def track_changes(users: Table) -> None:
     users.add_column("is_deleted", BooleanType())
 
 
-def live_users(rows: DataFrame) -> DataFrame:
-    """Those rows of a user table whose users exist."""
-    if "is_deleted" not in rows.columns:
-        return rows
-    return rows.where(~F.col("is_deleted").eqNullSafe(True)).drop("is_deleted")
-
-
 def deleted_users(changes: DataFrame) -> DataFrame:
     """The ids of the users whose latest change removed them."""
     latest = changes.groupBy("user_id").agg(F.max_by("is_deleted", "change_id").alias("is_deleted"))
@@ -114,6 +106,7 @@ def erase_users(table: Table, user_ids: DataFrame) -> Erasure:
     def of_erased(rows: DataFrame) -> DataFrame:
         return lookup(rows, user_ids, ["user_id"], "left_semi")
 
+    fold_patches(table)
     parts = table.parts_holding(of_erased(table.scan()))
     affected = table.read(parts)
     rows, users = of_erased(affected).agg(F.count("*"), F.count_distinct("user_id")).first()

@@ -1,4 +1,4 @@
-"""Finding trouble in the fleet: silent series, restarts, memory pressure and load."""
+"""Finding trouble in the fleet: outages, silent series, restarts, memory pressure and load."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,18 +13,48 @@ from footfall.metrics.series import (
     ALL_CONTAINERS,
     CPU_SECONDS,
     MEMORY_RSS,
+    SCRAPE_SUCCEEDED,
     START_TIME,
     counter_rise,
     of_metrics,
     successive_samples,
+    with_labels,
 )
 from footfall.operators.joins import lookup
-from footfall.operators.ordered import Running, as_of_join, with_running
+from footfall.operators.ordered import Running, as_of_join, with_neighbour, with_running
 from footfall.sources.scratch import materialize
 
 SCRAPE_INTERVAL = timedelta(seconds=10)
 
 
+def service_availability(samples: DataFrame) -> DataFrame:
+    """Per scraped service, the share of scrapes it answered, its outages, and whether it is up.
+
+    An outage is a run of failed scrapes, however long.
+    """
+    scrapes = (
+        of_metrics(samples, SCRAPE_SUCCEEDED)
+        .dropna()
+        .select("labels", "ts", (F.col("value") == 0).alias("failed"))
+        .distinct()
+    )
+    goes_down = F.col("failed") & ~F.col("failed_before").eqNullSafe(True)
+    services = (
+        with_neighbour(scrapes, ["labels"], ["ts"], {"failed_before": "failed"})
+        .groupBy("labels")
+        .agg(
+            F.count("*").alias("scrapes"),
+            (F.count_if(~F.col("failed")) / F.count("*")).alias("availability"),
+            F.count_if(goes_down).alias("outages"),
+            F.max("ts").alias("last_scrape"),
+            (~F.max_by("failed", "ts")).alias("is_up"),
+        )
+    )
+    return with_labels(services, job="job", instance="instance").select(
+        label_text().alias("label_text"), "job", "instance", *services.drop("labels").columns
+    )
+
+
 def scrape_gaps(
     samples: DataFrame,
     longer_than: timedelta = timedelta(seconds=15),

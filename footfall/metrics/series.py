@@ -21,6 +21,7 @@ NETWORK_SENT = "container_network_transmit_bytes_total"
 MEMORY_RSS = "container_memory_rss"
 MEMORY_CACHE = "container_memory_cache"
 START_TIME = "container_start_time_seconds"
+SCRAPE_SUCCEEDED = "up"
 
 SERIES = ("metric", "labels")
 DASHBOARD_RANGE = 6 * HOUR

@@ -22,6 +22,7 @@ CART_WEIGHT = 2
 DAMPING_SESSIONS = 10
 
 _POPULARITY_SLICES = 256
+_PLACES_AT_ONCE = 4096
 
 
 def _related_products(visits: DataFrame) -> DataFrame:
@@ -53,12 +54,28 @@ def _popular_products(interests: DataFrame) -> DataFrame:
     return placed.select("place", "other", chance.alias("chance"))
 
 
+def _popular_votes(interests: DataFrame, count: int) -> DataFrame:
+    """Each user's small votes for as many of the most popular products as leave `count` unseen."""
+    last = F.col("count") + count
+    # A crawler has seen most of the shop, so its places are not listed in one array.
+    firsts = F.sequence(F.lit(1), last, F.lit(_PLACES_AT_ONCE))
+    places = F.sequence("first", F.least(F.col("first") + _PLACES_AT_ONCE - 1, last))
+    offered = (
+        interests.groupBy("user_id")
+        .count()
+        .withColumn("first", F.explode(firsts))
+        .select("user_id", F.explode(places).alias("place"))
+    )
+    voted = lookup(offered, _popular_products(interests), ["place"])
+    return voted.select("user_id", "other", "chance")
+
+
 def recommend_products(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
     """`count` products for each user that they had not seen by `cutoff`, best first.
 
     Each product a user showed interest in votes for those that share sessions with it. The most
     popular products get a small vote from everyone, which fills the lists of users with few
-    related products; each user is offered enough of them to leave `count` unseen.
+    related products.
     """
     weight = F.when(F.col("event_type") == ADD_TO_CART, CART_WEIGHT).otherwise(1)
     visits = materialize(
@@ -72,16 +89,9 @@ def recommend_products(events: DataFrame, cutoff: datetime, count: int = 10) ->
     related_votes = interests.join(materialize(_related_products(visits)), "item").select(
         "user_id", "other", F.col("interest") * F.col("chance")
     )
-    popular_votes = (
-        interests.groupBy("user_id")
-        .count()
-        .select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place"))
-        .transform(lookup, _popular_products(interests), ["place"])
-        .select("user_id", "other", "chance")
-    )
     vetoes = interests.select("user_id", "item", F.lit(float("-inf")))
     scores = (
-        related_votes.union(popular_votes)
+        related_votes.union(_popular_votes(interests, count))
         .union(vetoes)
         .toDF("user_id", "product", "vote")
         .groupBy("user_id", "product")

@@ -143,16 +143,19 @@ def to_serving(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return events.where(is_servable()).withColumns(converted).select(*SERVING_EVENT.names, *keep)
 
 
-def refused_messages(messages: DataFrame) -> DataFrame:
-    """The messages that the serving table cannot take, with a `reason` and what is `missing`."""
+def refusal() -> dict[str, Column]:
+    """The `reason` why a parsed message is not servable, and the values that are `missing`."""
     reason = (
         F.when(F.col("unreadable"), "unreadable")
         .when(F.col("timestamp_text").isNotNull() & F.col("event_time").isNull(), "bad_time")
         .otherwise("missing_field")
     )
     missing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in SERVING_REQUIRED])
-    return (
-        parse_messages(messages, [*SERVING_REQUIRED, "timestamp_text"])
-        .where(~is_servable())
-        .select(*messages.columns, reason.alias("reason"), missing.alias("missing"))
-    )
+    return {"reason": reason, "missing": missing}
+
+
+def refused_messages(messages: DataFrame) -> DataFrame:
+    """The messages that the serving table cannot take, with the columns of their `refusal`."""
+    parsed = parse_messages(messages, [*SERVING_REQUIRED, "timestamp_text"])
+    why = refusal()
+    return parsed.where(~is_servable()).withColumns(why).select(*messages.columns, *why)

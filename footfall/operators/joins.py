@@ -1,10 +1,16 @@
-"""Joins against one row per key, in a form that Spark can split when a key is hot."""
+"""Joins that stay balanced when a key is hot, and cheap when few keys are wanted."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Shuffling a table of this size costs less than any preparation that would avoid it.
+SMALL_TABLE_BYTES = 64 << 20
+
+# The most keys that `narrowed` sends to every executor, as hashes of eight bytes each.
+BROADCAST_KEYS = 4_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -32,3 +38,24 @@ def lookup(
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add each group's aggregates to its rows, without gathering the group as a window would."""
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys, null_safe=True)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, normally the size of the files, is at most `SMALL_TABLE_BYTES`."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= SMALL_TABLE_BYTES
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A large `table` without most of the rows whose `key` is not among those of `wanted`.
+
+    Use it before joining the two, so that the table is filtered as it is scanned instead of being
+    shuffled whole. The wanted keys are counted first; if they are too many to broadcast, the table
+    is returned as it is. `wanted` is evaluated twice.
+    """
+    if is_small(table):
+        return table
+    hashes = wanted.select(F.xxhash64(key).alias("_wanted")).distinct()
+    if hashes.count() > BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -1,8 +1,11 @@
 """Checks on the topic and the stores."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analytics import audits, drift
+from footfall.functions.time import MINUTE
 from footfall.sources.dataset import messages_to_parse, read_table
 
 
@@ -23,6 +26,13 @@ def ingest_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ingest_latency(read_table(spark, data_dir, "lake_events"))
 
 
+def ingest_standstills(
+    spark: SparkSession, data_dir: str, patience: timedelta = 15 * MINUTE
+) -> DataFrame:
+    """The periods in which the ingest wrote nothing although events were waiting."""
+    return audits.ingest_standstills(read_table(spark, data_dir, "lake_events"), patience)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that producers send."""
     return drift.payload_fields(messages_to_parse(spark, data_dir))

@@ -1,5 +1,6 @@
 """Table maintenance, tried on working copies so that its effect can be seen beforehand."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
@@ -71,7 +72,7 @@ def lake_compact_files(
 
 
 def lake_read_as_of(
-    spark: SparkSession, data_dir: str, days_back: tuple[int, ...] = (0, 7, 14)
+    spark: SparkSession, data_dir: str, days_back: Sequence[int] = (0, 7, 14)
 ) -> DataFrame:
     """Events and users per type as the lake stood some days before its newest commit."""
     stored = Workspace(spark, data_dir).copy("lake_events").read()

@@ -100,6 +100,11 @@ def metric_scrape_gaps(
     return incidents.scrape_gaps(_samples(spark, data_dir), longer_than)
 
 
+def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably each monitored service answered, and whether it does now."""
+    return incidents.service_availability(_samples(spark, data_dir))
+
+
 def container_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Container restarts with the memory in use just before."""
     return incidents.container_restarts(_samples(spark, data_dir))

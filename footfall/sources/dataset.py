@@ -1,10 +1,15 @@
-"""A folder of exported tables, each stored as `<name>.parquet`."""
+"""A folder that holds the platform's data by name: a live warehouse, or exports of it.
+
+Each table is looked for as an export `<name>.parquet`, and then as `<name>`. That is the
+platform's own table for the three stores, and a folder of Parquet files for all others.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
 from footfall.sources.files import Location
-from footfall.sources.table import TableError
+from footfall.sources.stores import STORES, live_users
+from footfall.sources.table import Table, TableError
 
 TABLES = {
     "topic_messages": schemas.MESSAGE,
@@ -21,23 +26,33 @@ TABLES = {
 _UNSPLITTABLE_BYTES = 64 << 20
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> Location:
-    table = Location(spark, f"{data_dir}/{name}.parquet")
-    if not table.exists():
+def _plain_files(spark: SparkSession, data_dir: str, name: str) -> Location | None:
+    """Where the table lies as plain Parquet; None if it is one of the platform's own."""
+    export, folder = (Location(spark, data_dir) / entry for entry in (f"{name}.parquet", name))
+    if export.exists():
+        return export
+    if not folder.exists():
         raise TableError(f"there is no table {name} in {data_dir}")
-    return table
+    return None if name in STORES else folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the dataset. The known schema is applied, so no file is opened yet."""
-    return spark.read.schema(TABLES[name]).parquet(_locate(spark, data_dir, name).path)
+    """One table of the dataset. The known schema is applied, so no data file is opened yet."""
+    if files := _plain_files(spark, data_dir, name):
+        return spark.read.schema(TABLES[name]).parquet(files.path)
+    store = Table(spark, f"{data_dir}/{name}")
+    rows = live_users(store) if name == "user_profiles" else store.read()
+    return rows.select(*TABLES[name].names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset as a stream, in batches of at most 128 MB for each core."""
+    files = _plain_files(spark, data_dir, name)
+    if not files:
+        raise TableError(f"only an export of {name} can be replayed as a stream")
     batch_bytes = spark.sparkContext.defaultParallelism * (128 << 20)
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(_locate(spark, data_dir, name).stream_pattern())
+    return reader.parquet(files.stream_pattern())
 
 
 def messages_to_parse(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
@@ -46,6 +61,6 @@ def messages_to_parse(spark: SparkSession, data_dir: str, stream: bool = False)
     Parsing a message costs several times as much as moving it.
     """
     messages = (stream_table if stream else read_table)(spark, data_dir, "topic_messages")
-    if _locate(spark, data_dir, "topic_messages").size() > _UNSPLITTABLE_BYTES:
+    if _plain_files(spark, data_dir, "topic_messages").size() > _UNSPLITTABLE_BYTES:
         return messages
     return messages.repartition(spark.sparkContext.defaultParallelism, "msg_offset")

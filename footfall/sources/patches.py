@@ -1,0 +1,84 @@
+"""Changing some users' rows in a large table without rewriting it for every batch.
+
+The users of one batch are spread over all of a table's files. Their new rows are therefore
+appended as a patch, which hides all earlier rows of the same users, and the patches are folded
+into the table once they are a fair share of it. Read such a table with `current_rows`.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.operators.joins import lookup, narrowed
+from footfall.sources.table import Mark, Part, Table
+
+# More patches than this are combined into one, or folded in if they have this share of the bytes.
+MAX_PATCHES = 16
+FOLD_SHARE = 0.2
+
+_KEY = "user_id"
+_PATCH = "patch"
+
+
+def _patches(parts: Sequence[Part]) -> list[Part]:
+    return [part for part in parts if part.write.startswith(_PATCH)]
+
+
+def _resolved(table: Table, parts: Sequence[Part], among: DataFrame | None = None) -> DataFrame:
+    """The rows of `parts` that no later patch among them hides."""
+
+    def scan(chosen: Sequence[Part]) -> DataFrame:
+        rows = table.scan(chosen).select(*table.current().schema.names, "write")
+        return rows if among is None else narrowed(rows, among, _KEY)
+
+    patches = _patches(parts)
+    settled = scan([part for part in parts if part not in patches])
+    if not patches:
+        return settled.drop("write")
+    patched = scan(patches)
+    newest = patched.groupBy(_KEY).agg(F.max("write").alias("write"))
+    unchanged = lookup(settled, newest, [_KEY], "left_anti")
+    return unchanged.union(lookup(patched, newest, [_KEY, "write"], "left_semi")).drop("write")
+
+
+def current_rows(table: Table) -> DataFrame:
+    """The table's rows with its patches applied."""
+    return _resolved(table, table.current().parts)
+
+
+def rows_of_users(table: Table, batch: DataFrame) -> DataFrame:
+    """The `current_rows` of the users in `batch`, which is evaluated several times."""
+    rows = _resolved(table, table.current().parts, among=batch)
+    return lookup(rows, batch.select(_KEY).distinct(), [_KEY], "left_semi")
+
+
+def _add_patch(
+    table: Table, rows: DataFrame, instead_of: Sequence[Part] = (), mark: Mark | None = None
+) -> None:
+    # Patches are named after the version they follow, so that their names sort by age.
+    staged = table.stage(rows, f"{_PATCH}-{table.current().number:012d}")
+    table.commit(_PATCH, staged, instead_of, mark)
+
+
+def replace_users(table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
+    """Store `rows` in place of all stored rows of their users, once per `mark`."""
+    if not table.current().parts:
+        table.append(rows, mark)
+    elif not table.has(mark):
+        _add_patch(table, rows, mark=mark)
+    patches = _patches(table.current().parts)
+    if len(patches) <= MAX_PATCHES:
+        return
+    patch_bytes = F.sum(F.when(F.col("write").startswith(_PATCH), F.col("length")))
+    if table.files().agg(patch_bytes / F.sum("length")).first()[0] >= FOLD_SHARE:
+        fold_patches(table)
+    else:
+        _add_patch(table, _resolved(table, patches), instead_of=patches)
+
+
+def fold_patches(table: Table) -> None:
+    """Rewrite a table that has patches as its `current_rows`."""
+    parts = table.current().parts
+    if _patches(parts):
+        table.replace(parts, _resolved(table, parts), "fold")

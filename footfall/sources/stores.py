@@ -2,10 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.schemas import LAKE_EVENT, SERVING_EVENT, SERVING_ORDER, USER
-from footfall.sources.table import Part, PartitionColumn, Table, by_day, by_hash
+from footfall.sources.patches import current_rows
+from footfall.sources.table import Part, PartitionColumn, Table, by_day
 
 EVENT_DATE = by_day("event_date", "event_time")
 
@@ -18,8 +20,6 @@ TYPE_KEY = PartitionColumn(
     " event_type, concat('x-', md5(event_type)))",
 )
 
-USER_BUCKETS = 8
-
 
 def lake_table(spark: SparkSession, path: str) -> Table:
     """The full history of events, partitioned by UTC event day and type. Created if absent."""
@@ -43,9 +43,17 @@ def is_in_days(part: Part, first: date | None, last: date | None) -> bool:
     return (not first or first.timetuple()[:3] <= day) and (not last or day <= last.timetuple()[:3])
 
 
-def user_table(spark: SparkSession, path: str, buckets: int = USER_BUCKETS) -> Table:
-    """The current profile of every user. Created if absent."""
-    return Table.create(spark, path, USER, [by_hash("user_id", buckets)], ["user_id"])
+def user_table(spark: SparkSession, path: str) -> Table:
+    """The profile of every user, to be read with `live_users`. Created if absent."""
+    return Table.create(spark, path, USER, order_by=["user_id"])
+
+
+def live_users(users: Table) -> DataFrame:
+    """The current row of every user who has not been deleted."""
+    rows = current_rows(users)
+    if "is_deleted" not in rows.columns:
+        return rows
+    return rows.where(~F.col("is_deleted").eqNullSafe(True)).drop("is_deleted")
 
 
 STORES = {"lake_events": lake_table, "serving_events": serving_table, "user_profiles": user_table}

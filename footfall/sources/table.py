@@ -14,6 +14,7 @@ import json
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,6 @@ def by_day(name: str, time_column: str) -> PartitionColumn:
     return PartitionColumn(name, "date", utc_day_sql(time_column))
 
 
-def by_hash(key: str, buckets: int) -> PartitionColumn:
-    """Partition into a fixed number of buckets of a key."""
-    return PartitionColumn("bucket", "int", f"cast(pmod(xxhash64({key}), {buckets}) as int)")
-
-
 class Part(NamedTuple):
     """The folder in which one write stored one partition. Its values are given as text."""
 
@@ -172,6 +168,25 @@ class Table:
             version = self._load(number, version)
             yield version
 
+    def commits(self) -> DataFrame:
+        """A stream that gets a row whenever a version is published."""
+        return self.spark.readStream.text(self._versions.path, pathGlobFilter="*.json")
+
+    def appended_between(self, first: int, last: int) -> list[Part] | None:
+        """The parts with the rows that version `last` has beyond those of version `first`.
+
+        None if that cannot be told, because rows were also changed or `first` has expired.
+        """
+        if first < self.oldest_kept():
+            return None
+        appended = []
+        for before, after in pairwise(islice(self.history(first), last - first + 1)):
+            if after.operation == "append":
+                appended += after.parts[len(before.parts) :]
+            elif after.operation not in ("compact", "add_column"):
+                return None
+        return appended
+
     def has(self, mark: Mark | None) -> bool:
         """Whether the change that carries `mark` was committed."""
         return self.current().has(mark)

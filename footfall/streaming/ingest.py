@@ -8,17 +8,26 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.events import STORED_FIELDS, enrich, parse_messages, to_serving
+from footfall.operators.events import (
+    STORED_FIELDS,
+    enrich,
+    is_servable,
+    parse_messages,
+    refusal,
+    to_serving,
+)
 from footfall.schemas import MESSAGE_POSITION
 from footfall.session import side_by_side
 from footfall.sources.database import DatabaseTable, append_serving_events
 from footfall.sources.files import Location
 from footfall.sources.table import Mark, Table
-from footfall.streaming.runner import StreamRun, cached
+from footfall.streaming.runner import StreamRun, cached, users_for
 
-# A sink gets enriched events, followed by their message's position and time, and the batch's mark.
+# A sink gets a batch and its mark. The batch has the enriched events with their message's position
+# and time, and as `refused` the bytes of each message that is not servable, with the reason.
 Sink = Callable[[DataFrame, Mark], object]
 
 _ORIGIN = (*MESSAGE_POSITION, "msg_time")
@@ -53,6 +62,16 @@ def serving_sink(serving: Table) -> Sink:
     return lambda events, mark: serving.append(to_serving(events), mark)
 
 
+def quarantine_sink(quarantine: Table) -> Sink:
+    """Append the messages that are not servable to a quarantine table, exactly once."""
+
+    def write(events: DataFrame, mark: Mark) -> None:
+        refused = events.where(F.col("refused").isNotNull())
+        quarantine.append(refused.select(*_ORIGIN, "refused.*"), mark)
+
+    return write
+
+
 def database_sink(table: DatabaseTable, receipts: str) -> Sink:
     """Append the servable events to a database, at least once.
 
@@ -69,6 +88,13 @@ def database_sink(table: DatabaseTable, receipts: str) -> Sink:
     return write
 
 
+def _parsed(messages: DataFrame) -> DataFrame:
+    """The messages' events. Only the few that are refused carry their bytes any further."""
+    why = refusal()
+    refused = F.when(~is_servable(), F.struct("msg_key", "msg_value", *why)).alias("refused")
+    return parse_messages(messages).withColumns(why).select(*STORED_FIELDS, *_ORIGIN, refused)
+
+
 def _deliver(name: str, sink: Sink, events: DataFrame, mark: Mark) -> Delivery:
     started = time.monotonic()
     try:
@@ -98,7 +124,12 @@ def start_ingest(
         began = datetime.now(UTC)
         if batch.isEmpty():
             return
-        with cached(enrich(batch, read_users(), began, keep=_ORIGIN)) as events:
+        with (
+            users_for(batch, read_users()) as users,
+            cached(enrich(batch, users, began, keep=[*_ORIGIN, "refused"])) as events,
+        ):
+            # Fill the cache first, or the sinks would each compute the batch.
+            events.count()
             attempts = [partial(_deliver, name, sink, events, mark) for name, sink in sinks.items()]
             deliveries = side_by_side(batch.sparkSession, attempts)
             if monitor:
@@ -107,5 +138,4 @@ def start_ingest(
             names = ", ".join(delivery.sink for delivery in failed)
             raise SinkError(f"batch {mark.position} was refused by: {names}") from failed[0].error
 
-    parsed = parse_messages(messages, STORED_FIELDS).select(*STORED_FIELDS, *_ORIGIN)
-    return run.start(parsed, ingest)
+    return run.start(_parsed(messages), ingest)

@@ -14,14 +14,14 @@ from pyspark.sql.types import DataType
 from footfall.analytics.funnels import steps_reached
 from footfall.analytics.sessions import SESSION_COUNTS, SESSION_GAP, single_event_sessions
 from footfall.functions.time import DAY, shifted, time_slot, utc_day_sql
-from footfall.maintenance.merge import upsert
 from footfall.maintenance.users import apply_changes, track_changes
 from footfall.operators.events import parse_messages
 from footfall.operators.intervals import merge_periods
 from footfall.operators.joins import lookup
 from footfall.schemas import FUNNEL_STEPS
-from footfall.sources.stores import USER_BUCKETS
-from footfall.sources.table import Mark, Part, PartitionColumn, Table, by_hash
+from footfall.sources.patches import replace_users, rows_of_users
+from footfall.sources.scratch import materialized
+from footfall.sources.table import Mark, Part, PartitionColumn, Table
 from footfall.streaming.runner import StreamRun, cached, trim_history
 
 _ACTIVITY = ("user_id", "event_type", "event_time")
@@ -94,19 +94,19 @@ def start_sessions(
     return run.start(_activity(messages), absorb)
 
 
-def funnel_table(spark: SparkSession, path: str, buckets: int = USER_BUCKETS) -> Table:
-    """The table of stages that `start_funnel_stages` keeps. Created if absent."""
+def funnel_table(spark: SparkSession, path: str) -> Table:
+    """The stages that `start_funnel_stages` keeps, for `current_rows`. Created if absent."""
     schema = DataType.fromDDL(
         "user_id string, stage int, viewed_at timestamp, carted_at timestamp,"
         " bought_at timestamp, last_seen timestamp"
     )
-    return Table.create(spark, path, schema, [by_hash("user_id", buckets)], ["user_id"])
+    return Table.create(spark, path, schema, order_by=["user_id"])
 
 
-def funnel_evidence_table(spark: SparkSession, path: str, buckets: int = USER_BUCKETS) -> Table:
+def funnel_evidence_table(spark: SparkSession, path: str) -> Table:
     """The events that may still decide a user's funnel stage. Created if absent."""
     schema = DataType.fromDDL("user_id string, event_type string, event_time timestamp")
-    return Table.create(spark, path, schema, [by_hash("user_id", buckets)], ["user_id"])
+    return Table.create(spark, path, schema, order_by=["user_id"])
 
 
 def funnel_stages(events: DataFrame) -> DataFrame:
@@ -123,6 +123,17 @@ def funnel_stages(events: DataFrame) -> DataFrame:
     )
 
 
+def _condensed(events: DataFrame) -> DataFrame:
+    """Each user's distinct later steps, and only the first and last event of any other type."""
+    step_time = F.when(F.col("event_type").isin(*FUNNEL_STEPS[1:]), F.col("event_time"))
+    extremes = F.array_distinct(F.array(F.min("event_time"), F.max("event_time")))
+    return (
+        events.groupBy("user_id", "event_type", step_time)
+        .agg(extremes.alias("times"))
+        .select("user_id", "event_type", F.explode("times").alias("event_time"))
+    )
+
+
 def _still_relevant(events: DataFrame, stages: DataFrame) -> DataFrame:
     """The events from which `stages` follow, now and after any late arrivals.
 
@@ -139,23 +150,22 @@ def _still_relevant(events: DataFrame, stages: DataFrame) -> DataFrame:
 def start_funnel_stages(
     messages: DataFrame, stages: Table, evidence: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Upsert the `funnel_stages` of the users in each batch.
+    """Upsert the `funnel_stages` of the users in each batch; no other user's rows are rewritten.
 
     A late page view can make an earlier cart count, so the events that could still matter are
     kept as rows of `evidence`; no user's state ever has to fit in one value.
     """
 
     def advance(batch: DataFrame, mark: Mark) -> None:
-        with cached(batch):
-            active = batch.select("user_id").distinct()
-            parts = evidence.parts_touched_by(batch)
-            stored = evidence.read(parts)
-            idle = lookup(stored, active, ["user_id"], "left_anti")
-            events = lookup(stored, active, ["user_id"], "left_semi").unionByName(batch)
-            with cached(funnel_stages(events)) as changed:
-                upsert(stages, changed, ["user_id"], mark)
-                kept = idle.unionByName(_still_relevant(events, changed))
-                evidence.replace(parts, kept, "merge", mark)
+        if evidence.has(mark):
+            return
+        with (
+            cached(batch),
+            materialized(_condensed(batch.unionByName(rows_of_users(evidence, batch)))) as events,
+            materialized(funnel_stages(events)) as changed,
+        ):
+            replace_users(stages, changed, mark)
+            replace_users(evidence, _still_relevant(events, changed), mark)
         trim_history(stages, evidence)
 
     return run.start(_activity(messages), advance)

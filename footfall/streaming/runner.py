@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.maintenance.cleanup import expire_versions
+from footfall.operators.joins import is_small, narrowed
 from footfall.session import preferring
 from footfall.sources.table import Mark, Table
 
@@ -36,6 +37,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def users_for(batch: DataFrame, users: DataFrame) -> Iterator[DataFrame]:
+    """The part of the user table that a batch needs, so that no batch shuffles all of it."""
+    if is_small(users):
+        yield users
+    else:
+        with cached(batch):
+            yield narrowed(users, batch, "user_id")
+
+
 def trim_history(*tables: Table) -> None:
     """Free the files that a stream's earlier batches wrote and later ones replaced."""
     for table in tables:

@@ -21,7 +21,9 @@ from footfall.operators.events import parse_messages, parse_type
 from footfall.operators.joins import lookup
 from footfall.schemas import CHECKOUT
 from footfall.sources.table import Mark, Table, by_day
-from footfall.streaming.runner import StreamRun, cached, trim_history
+from footfall.streaming.runner import StreamRun, cached, trim_history, users_for
+
+_COUNTED_TO = "counted_to"
 
 
 def event_count_table(spark: SparkSession, path: str) -> Table:
@@ -34,12 +36,34 @@ def start_event_counts(events: DataFrame, counts: Table, run: StreamRun) -> Stre
 
     def store(batch: DataFrame, mark: Mark) -> None:
         # The batch holds the complete counts, so writing a replayed one again is harmless.
-        counts.overwrite(batch.repartition(1))
+        counts.overwrite(batch)
         trim_history(counts)
 
     return run.start(event_counts(events), store, mode="complete")
 
 
+def start_store_counts(store: Table, counts: Table, run: StreamRun) -> StreamingQuery:
+    """Like `start_event_counts`, for the lake or the serving table while the ingest feeds it.
+
+    Only committed appends are read, so neither a failed write nor a compaction counts twice. Once
+    rows were removed or changed, the store is counted anew.
+    """
+
+    def catch_up(*_: object) -> None:
+        newest = store.current().number
+        done = counts.current().marks.get(_COUNTED_TO)
+        appended = None if done is None else store.appended_between(done, newest)
+        if appended is None:
+            totals = event_counts(store.read(version=newest))
+        else:
+            both = counts.read().union(event_counts(store.read(appended)))
+            totals = both.groupBy("event_type").agg(F.sum("events").alias("events"))
+        counts.overwrite(totals, Mark(_COUNTED_TO, newest))
+        trim_history(counts)
+
+    return run.start(store.commits(), catch_up)
+
+
 def traffic_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_sliding_traffic` keeps. Created if absent."""
     schema = DataType.fromDDL(
@@ -59,16 +83,18 @@ def start_sliding_traffic(
     """Keep events and summed prices per sliding window, country and type current."""
     durations = [f"{whole_seconds(duration)} seconds" for duration in (length, slide)]
 
-    def add(batch: DataFrame, mark: Mark) -> None:
-        increments = (
-            lookup(batch, read_users().select("user_id", "country"), ["user_id"], "left")
+    def increments(batch: DataFrame, users: DataFrame) -> DataFrame:
+        return (
+            lookup(batch, users.select("user_id", "country"), ["user_id"], "left")
             .groupBy(F.window("event_time", *durations), "country", "event_type")
             .agg(F.count("*").alias("events"), F.sum("price").alias("price_sum"))
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        with cached(increments):
-            add_to_totals(traffic, increments, ["window_start", "country", "event_type"], mark)
+
+    def add(batch: DataFrame, mark: Mark) -> None:
+        with users_for(batch, read_users()) as users, cached(increments(batch, users)) as new:
+            add_to_totals(traffic, new, ["window_start", "country", "event_type"], mark)
         trim_history(traffic)
 
     fields = ["user_id", "event_type", "event_time", "price"]

@@ -136,6 +136,7 @@ def _samples(draw: random.Random) -> list[dict]:
     levels = {
         metric_names.MEMORY_RSS: [858993459.0, 858993460.0, 9e8, 9e8, 1e9, 1e9],
         metric_names.MEMORY_CACHE: [-5.0, -1.0],
+        metric_names.SCRAPE_SUCCEEDED: [0.0, 1.0, 1.0],
     }
     label_sets = [
         {"name": "cache", "instance": "a"},

@@ -98,6 +98,29 @@ def test_results_can_be_written_as_parquet(spark, run, odd_dir, tmp_path):
     assert {row.name for row in legends.collect()} == {"cache"}
 
 
+def test_plans_run_on_a_live_warehouse_as_on_its_exports(run, odd_dir, tmp_path):
+    for name in ("serving_events", "user_profiles"):
+        run(f"import {name} --input %{name} --table @{name}")
+    for plan in ("health_row_counts {}", "report_funnel {} --set steps=search,click"):
+        shown = run(f"plan {plan.format(tmp_path)}")
+        assert shown == run(f"plan {plan.format(odd_dir)}")
+    assert "search" in shown and "checkout" not in shown
+    run("follow-counts --store @serving_events --table @counts --checkpoint @ck --once")
+    assert "page_view" in run("show --table @counts")
+
+
+def test_plans_are_listed_and_their_parameters_checked(run, capsys, odd_dir):
+    assert "user_sessions(gap)\n    Each user's visits" in run("plans")
+    for setting, complaint in [("pause=1h", "no parameter pause"), ("gap=1", "a duration ends")]:
+        assert main(["plan", "user_sessions", odd_dir, "--set", setting]) == 1
+        assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("panel", ["lines", "uptime", "pickers"])
+def test_every_dashboard_panel_can_be_shown(run, panel):
+    assert run(f"dashboard --input %metric_samples --panel {panel} --range 90m").startswith("+-")
+
+
 def test_a_missing_table_gives_a_message_and_a_failing_status(spark, capsys, tmp_path):
     assert main(["lake-summary", "--lake", str(tmp_path)]) == 1
     assert "there is no table at" in capsys.readouterr().err

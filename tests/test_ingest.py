@@ -8,12 +8,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.maintenance.loads import quarantine_table
+from footfall.operators.events import refused_messages
 from footfall.plans import ingest as plans
 from footfall.plans.sql import definition
 from footfall.sources import database
 from footfall.sources.stores import lake_table, serving_table
 from footfall.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
-from footfall.streaming.ingest import database_sink, lake_sink, serving_sink, start_ingest
+from footfall.streaming.ingest import (
+    database_sink,
+    lake_sink,
+    quarantine_sink,
+    serving_sink,
+    start_ingest,
+)
 from footfall.streaming.progress import progress_monitor, progress_table
 from footfall.streaming.runner import StreamRun
 from tests.builders import at, messages, payload, rows_of, user, users
@@ -28,6 +36,7 @@ class Platform:
         self.topic = FolderTopic(spark, str(folder / "topic"), options={"maxFilesPerTrigger": "1"})
         self.lake = lake_table(spark, str(folder / "lake"))
         self.serving = serving_table(spark, str(folder / "serving"))
+        self.users = users(user("ann"), user("bob"))
         self.sent = 0
 
     def send(self, *values):
@@ -38,7 +47,7 @@ class Platform:
         run = StreamRun(str(self.folder / checkpoint))
         sinks = {"lake": lake_sink(self.lake), "serving": serving_sink(self.serving)} | sinks
         stream = self.topic.subscribe(run.checkpoint, start)
-        start_ingest(stream, lambda: users(user("ann")), sinks, run, monitor).awaitTermination()
+        start_ingest(stream, lambda: self.users, sinks, run, monitor).awaitTermination()
 
     def counts(self):
         return self.lake.read().count(), self.serving.read().count()
@@ -89,6 +98,32 @@ def test_a_failing_sink_is_reported_and_caught_up_later(platform, failing, durin
     assert platform.counts() == (1, 1)
 
 
+def test_every_message_is_either_served_or_quarantined_with_its_bytes(spark, platform):
+    quarantine = quarantine_table(spark, str(platform.folder / "quarantine"))
+    # The broken payloads are made up.
+    platform.send(payload(), b"\xff{", None, payload(timestamp="soon"), payload(user_id=None))
+    with pytest.raises(StreamingQueryException):
+        platform.ingest(lake=refuse, quarantine=quarantine_sink(quarantine))
+    platform.ingest(quarantine=quarantine_sink(quarantine))
+    assert platform.counts() == (5, 1) and quarantine.read().count() == 4
+    assert rows_of(quarantine.read()) == rows_of(refused_messages(platform.topic.read()))
+
+
+def test_each_batch_sees_the_database_users_as_they_are_then(spark, platform, database_url):
+    table = database.DatabaseTable(spark, database_url, "users")
+    database.seed_users(table, platform.users)
+    platform.users = database.read_users(table)
+    for event_id in ("before", "later"):
+        platform.send(payload(event_id), payload("other", user_id="stranger"))
+        platform.ingest()
+        table.execute("""UPDATE users SET "city" = 'Westby'""")
+    assert rows_of(platform.lake.read(), "event_id", "city") == [
+        ("before", "Osterby"),
+        ("later", "Westby"),
+        *[("other", None)] * 2,
+    ]
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(platform):
     platform.send(payload("first"))
     platform.ingest()

@@ -99,6 +99,24 @@ def test_lake_compaction_touches_only_fragmented_partitions_in_range(lake):
     assert set(single) < set(lake.current().parts)
 
 
+def test_a_stopped_compaction_keeps_the_partitions_it_finished(lake, monkeypatch):
+    for _ in range(2):
+        lake.append(lake_rows({}, {"event_time": at(days=1)}))
+    before, commit = rows_of(lake.read()), lake.commit
+
+    def commit_then_stop(*change):
+        commit(*change)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(compaction, "FILES_PER_CORE_AND_COMMIT", 0)
+        patch.setattr(lake, "commit", commit_then_stop)
+        compaction.compact_lake(lake)
+    assert rows_of(lake.read()) == before
+    assert compaction.compact_lake(lake) == compaction.Compaction(1, 2, 2, 1)
+    assert rows_of(lake.read()) == before
+
+
 def test_compacted_files_with_a_changed_value_are_not_published(lake, monkeypatch):
     for _ in range(2):
         lake.append(lake_rows({"username": "kim"}))

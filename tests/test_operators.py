@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.cooccurrence import top_companions
 from footfall.operators.intervals import merge_periods
-from footfall.operators.joins import with_group_totals
+from footfall.operators.joins import narrowed, with_group_totals
 from footfall.operators.ordered import Running, as_of_join, with_neighbour, with_running
 from footfall.operators.ranking import exact_percentiles, top_per_group
 from tests.builders import at, rows_of
@@ -150,6 +150,16 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, settings):
     assert "skew=true" in physical_plan(with_group_totals(rows, ["key"], F.max("value")))
 
 
+@pytest.mark.parametrize("limit, rows_left", [(3, 3), (2, 1000)])
+def test_keys_are_broadcast_only_up_to_the_limit(spark, settings, monkeypatch, limit, rows_left):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("footfall.operators.joins.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("footfall.operators.joins.BROADCAST_KEYS", limit)
+    wanted = spark.range(30).select((F.col("id") % 3).alias("id"))
+    found = narrowed(spark.range(1000), wanted, "id")
+    assert found.count() == rows_left and "SortMergeJoin" not in physical_plan(found)
+
+
 def test_the_rows_of_one_key_are_ordered_in_many_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(20_000).selectExpr("'hot' AS key", "timestamp_seconds(60 * id) AS time")

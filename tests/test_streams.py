@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from footfall.maintenance.users import live_users
+from footfall.maintenance import cleanup, compaction
 from footfall.plans.sql import definition
 from footfall.sources.dataset import read_table
-from footfall.sources.stores import user_table
+from footfall.sources.patches import current_rows
+from footfall.sources.stores import live_users, serving_table, user_table
 from footfall.streaming import alerts, heavy_hitters, matching, per_user, runner, totals
 from footfall.streaming.runner import StreamRun
-from tests.builders import at, messages, payload, rows_of
+from tests.builders import at, messages, payload, rows_of, serving_rows
 from tests.comparison import assert_same_rows, run_sql
 
 SHARES = 3
@@ -77,7 +78,27 @@ def test_event_counts_and_their_bounded_history(feed, monkeypatch):
     counts = feed.table(totals.event_count_table)
     feed.scatter("serving_events", totals.start_event_counts, counts)
     feed.check(counts.read(), "live_event_counts")
-    assert len(list(Path(counts.path).rglob("*.parquet"))) == 2
+    assert len({file.parent for file in Path(counts.path).rglob("*.parquet")}) == 2
+
+
+def test_counts_follow_a_store_through_appends_compaction_and_retention(feed):
+    store, counts = feed.table(serving_table), feed.table(totals.event_count_table)
+    rows = serving_rows({}, {"event_type": "", "event_time": at(days=1)})
+
+    def followed():
+        run = StreamRun(str(feed.folder / "checkpoint"))
+        totals.start_store_counts(store, counts, run).awaitTermination()
+        return rows_of(counts.read())
+
+    store.append(rows)
+    assert followed() == [("", 1), ("page_view", 1)]
+    store.stage(rows, "append")
+    appended = store.append(rows)
+    compaction.compact_serving(store)
+    assert store.appended_between(1, 3) == appended
+    assert followed() == [("", 2), ("page_view", 2)]
+    cleanup.drop_days_before(store, at(days=1).date())
+    assert followed() == [("", 2)]
 
 
 def test_sliding_traffic(feed):
@@ -114,7 +135,7 @@ def test_change_feed(feed):
     table = feed.table(user_table)
     table.append(feed.read("user_profiles"))
     feed.scatter("profile_changes", per_user.start_change_feed, table)
-    feed.check(live_users(table.read()), "users_apply_changes")
+    feed.check(live_users(table), "users_apply_changes")
     assert set(rows_of(table.read().where("is_deleted"), "username", "email")) == {(None, None)}
 
 
@@ -143,8 +164,8 @@ def test_a_late_event_fuses_sessions_across_midnight_and_leaves_other_days_alone
 def test_funnel_stages(feed):
     stages, evidence = feed.table(per_user.funnel_table), feed.table(per_user.funnel_evidence_table)
     feed.scatter("topic_messages", per_user.start_funnel_stages, stages, evidence)
-    feed.check(stages.read(), "stream_funnel_state")
-    assert evidence.read().count() < feed.read("topic_messages").count() / 3
+    feed.check(current_rows(stages), "stream_funnel_state")
+    assert current_rows(evidence).count() < feed.read("topic_messages").count() / 3
 
 
 def test_memory_alerts(feed):
