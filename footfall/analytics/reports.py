@@ -11,6 +11,7 @@ from footfall.functions.time import floor_time
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_per_group
 from footfall.schemas import ADD_TO_CART, CHECKOUT, PAGE_VIEW
+from footfall.sources.scratch import materialize
 
 
 def with_known_country(events: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def revenue_cube(events: DataFrame) -> DataFrame:
 
 def top_pages_by_country(events: DataFrame, count: int = 10) -> DataFrame:
     """Each country's `count` most viewed pages, with their share of the country's views."""
-    pages = (
+    pages = materialize(
         with_known_country(events)
         .where(F.col("event_type") == PAGE_VIEW)
         .groupBy("country", page_of().alias("page"))

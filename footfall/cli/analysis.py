@@ -26,7 +26,6 @@ from footfall.maintenance.lake import as_of
 from footfall.metrics import dashboard
 from footfall.metrics.series import DASHBOARD_RANGE, Containers
 from footfall.plans.catalog import PLANS, Plan
-from footfall.sources.patches import current_rows
 from footfall.sources.topic import Start
 
 SERVING_REPORTS = {
@@ -113,7 +112,7 @@ def _sql(given: Settings) -> DataFrame:
 @commands.add("show", TABLE, OUTPUT)
 def _show(given: Settings) -> DataFrame:
     """Show or export the current rows of any table, such as one that a stream keeps."""
-    return current_rows(given.open(given.table))
+    return given.read(given.table)
 
 
 @commands.add(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import build_session
 from footfall.sources import database
-from footfall.sources.stores import live_users
+from footfall.sources.patches import current_rows
 from footfall.sources.table import Table
 from footfall.sources.topic import FolderTopic, KafkaTopic, Topic
 
@@ -32,8 +32,10 @@ class Settings(argparse.Namespace):
         return path.endswith(".parquet") and not self.open(path).exists()
 
     def read(self, path: str) -> DataFrame:
-        """The rows of a table or an export."""
-        return self.spark.read.parquet(path) if self.is_export(path) else self.open(path).read()
+        """The current rows of a table or an export."""
+        if self.is_export(path):
+            return self.spark.read.parquet(path)
+        return current_rows(self.open(path))
 
     def read_input(self) -> DataFrame:
         """The rows at `--input`."""
@@ -62,11 +64,8 @@ class Settings(argparse.Namespace):
 
     def read_users(self) -> DataFrame:
         """The users as they are now."""
-        if table := self.database_of("users"):
-            return database.read_users(table)
-        if self.is_export(self.users):
-            return self.read(self.users)
-        return live_users(self.open(self.users))
+        table = self.database_of("users")
+        return database.read_users(table) if table else self.read(self.users)
 
     def user_reader(self) -> Callable[[], DataFrame]:
         """`read_users` for a stream to call for every batch."""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from footfall.maintenance.cleanup import expire_versions
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, narrowed
 from footfall.schemas import SIGNUP, USER, USER_TEXT_LIMITS, struct_of
-from footfall.sources.patches import fold_patches, replace_users, rows_of_users
+from footfall.sources.patches import fold_patches, patch, rows_of_users
 from footfall.sources.table import Mark, Table, TableError
 
 
@@ -47,9 +47,10 @@ def insert_new_users(
     is_valid = F.col("faults") == ""
     invalid.append(checked.where(~is_valid).join(invalid.read(), "signup_id", "left_anti"))
     now = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
+    stored = narrowed(users.read().select("user_id"), signups, "user_id")
     new = (
         _deciding_rows(checked.where(is_valid).drop("faults"), "signup_id", first=True)
-        .join(users.read().select("user_id"), "user_id", "left_anti")
+        .join(stored, "user_id", "left_anti")
         .withColumn("signup_timestamp", F.coalesce("signup_timestamp", now))
         .fillna(False, ["is_premium"])
     )
@@ -68,7 +69,7 @@ def apply_changes(users: Table, changes: DataFrame, mark: Mark | None = None) ->
     applied = rows_of_users(users, changes).select("user_id", "last_change_id")
     is_news = F.col("last_change_id").isNull() | (F.col("change_id") > F.col("last_change_id"))
     news = lookup(latest, applied, ["user_id"], "left").where(is_news)
-    replace_users(users, news.withColumn("last_change_id", F.col("change_id")), mark)
+    patch(users, news.withColumn("last_change_id", F.col("change_id")), mark)
 
 
 def track_changes(users: Table) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.time import MINUTE
 from footfall.plans.workspace import Workspace
 from footfall.sources.patches import current_rows
-from footfall.sources.stores import live_users
 from footfall.streaming import alerts, heavy_hitters, matching, per_user, totals
 
 
@@ -64,7 +63,7 @@ def users_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = work.copy("user_profiles")
     per_user.start_change_feed(work.stream("profile_changes"), table, work.run()).awaitTermination()
-    return live_users(table)
+    return current_rows(table)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     sessions = per_user.session_table(spark, work.path("sessions"))
     per_user.start_sessions(work.messages(stream=True), sessions, work.run()).awaitTermination()
-    return sessions.read().drop("page_views")
+    return current_rows(sessions).drop("page_views")
 
 
 def stream_funnel_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
 from footfall.sources.files import Location
-from footfall.sources.stores import STORES, live_users
+from footfall.sources.patches import current_rows
+from footfall.sources.stores import STORES
 from footfall.sources.table import Table, TableError
 
 TABLES = {
@@ -40,9 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset. The known schema is applied, so no data file is opened yet."""
     if files := _plain_files(spark, data_dir, name):
         return spark.read.schema(TABLES[name]).parquet(files.path)
-    store = Table(spark, f"{data_dir}/{name}")
-    rows = live_users(store) if name == "user_profiles" else store.read()
-    return rows.select(*TABLES[name].names)
+    return current_rows(Table(spark, f"{data_dir}/{name}")).select(*TABLES[name].names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Changing some users' rows in a large table without rewriting it for every batch.
 
 The users of one batch are spread over all of a table's files. Their new rows are therefore
-appended as a patch, which hides all earlier rows of the same users, and the patches are folded
+appended as a patch, which hides all earlier rows with the same key, and the patches are folded
 into the table once they are a fair share of it. Read such a table with `current_rows`.
+
+The key is the table's sort order. It starts with `user_id` and determines the first partition
+column, if there is one. A row in which `is_deleted` is true stands for the removal of its key.
 """
 
 from collections.abc import Sequence
@@ -17,43 +20,65 @@ from footfall.sources.table import Mark, Part, Table
 MAX_PATCHES = 16
 FOLD_SHARE = 0.2
 
-_KEY = "user_id"
 _PATCH = "patch"
 
 
-def _patches(parts: Sequence[Part]) -> list[Part]:
-    return [part for part in parts if part.write.startswith(_PATCH)]
+def _is_patch(part: Part) -> bool:
+    return part.write.startswith(_PATCH)
+
+
+def _newest_rows(table: Table, parts: Sequence[Part], among: DataFrame | None = None) -> DataFrame:
+    """The rows of `parts` that no later patch among them hides, removals included."""
+    state = table.current()
 
+    def scan(patches: bool) -> DataFrame:
+        chosen = [part for part in parts if _is_patch(part) == patches]
+        rows = table.scan(chosen).select(*state.schema.names, "write")
+        return rows if among is None else narrowed(rows, among, "user_id")
 
-def _resolved(table: Table, parts: Sequence[Part], among: DataFrame | None = None) -> DataFrame:
-    """The rows of `parts` that no later patch among them hides."""
+    if not any(map(_is_patch, parts)):
+        return scan(patches=False).drop("write")
+    key, patched = state.order_by, scan(patches=True)
+    newest = patched.groupBy(*key).agg(F.max("write").alias("write"))
+    unchanged = lookup(scan(patches=False), newest, key, "left_anti")
+    return unchanged.union(lookup(patched, newest, [*key, "write"], "left_semi")).drop("write")
 
-    def scan(chosen: Sequence[Part]) -> DataFrame:
-        rows = table.scan(chosen).select(*table.current().schema.names, "write")
-        return rows if among is None else narrowed(rows, among, _KEY)
 
-    patches = _patches(parts)
-    settled = scan([part for part in parts if part not in patches])
-    if not patches:
-        return settled.drop("write")
-    patched = scan(patches)
-    newest = patched.groupBy(_KEY).agg(F.max("write").alias("write"))
-    unchanged = lookup(settled, newest, [_KEY], "left_anti")
-    return unchanged.union(lookup(patched, newest, [_KEY, "write"], "left_semi")).drop("write")
+def without_removals(rows: DataFrame) -> DataFrame:
+    """Those rows that do not stand for a removal."""
+    if "is_deleted" not in rows.columns:
+        return rows
+    return rows.where(~F.col("is_deleted").eqNullSafe(True)).drop("is_deleted")
 
 
 def current_rows(table: Table) -> DataFrame:
     """The table's rows with its patches applied."""
-    return _resolved(table, table.current().parts)
+    return without_removals(_newest_rows(table, table.current().parts))
+
+
+def rows_of_users(table: Table, batch: DataFrame, parts: Sequence[Part] | None = None) -> DataFrame:
+    """The newest rows, removals included, of the users in `batch`, which is read several times.
+
+    Any given `parts` must include the patches that hide rows of theirs.
+    """
+    rows = _newest_rows(table, table.current().parts if parts is None else parts, among=batch)
+    return lookup(rows, batch.select("user_id").distinct(), ["user_id"], "left_semi")
+
+
+def _parts_under_patches(table: Table) -> list[Part]:
+    """The patches, and the parts in which they may hide rows."""
+    parts = table.current().parts
+    patched = {part.partition[:1] for part in parts if _is_patch(part)}
+    return [part for part in parts if part.partition[:1] in patched]
 
 
-def rows_of_users(table: Table, batch: DataFrame) -> DataFrame:
-    """The `current_rows` of the users in `batch`, which is evaluated several times."""
-    rows = _resolved(table, table.current().parts, among=batch)
-    return lookup(rows, batch.select(_KEY).distinct(), [_KEY], "left_semi")
+def fold_patches(table: Table) -> None:
+    """Rewrite the patched partitions of a table so that it has no patches and no hidden rows."""
+    if parts := _parts_under_patches(table):
+        table.replace(parts, _newest_rows(table, parts), "fold")
 
 
-def _add_patch(
+def _commit_patch(
     table: Table, rows: DataFrame, instead_of: Sequence[Part] = (), mark: Mark | None = None
 ) -> None:
     # Patches are named after the version they follow, so that their names sort by age.
@@ -61,24 +86,22 @@ def _add_patch(
     table.commit(_PATCH, staged, instead_of, mark)
 
 
-def replace_users(table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
-    """Store `rows` in place of all stored rows of their users, once per `mark`."""
-    if not table.current().parts:
-        table.append(rows, mark)
-    elif not table.has(mark):
-        _add_patch(table, rows, mark=mark)
-    patches = _patches(table.current().parts)
-    if len(patches) <= MAX_PATCHES:
+def _limit_patches(table: Table) -> None:
+    parts = _parts_under_patches(table)
+    patches = list(filter(_is_patch, parts))
+    if len({part.write for part in patches}) <= MAX_PATCHES:
         return
     patch_bytes = F.sum(F.when(F.col("write").startswith(_PATCH), F.col("length")))
-    if table.files().agg(patch_bytes / F.sum("length")).first()[0] >= FOLD_SHARE:
+    if table.files(parts).agg(patch_bytes / F.sum("length")).first()[0] >= FOLD_SHARE:
         fold_patches(table)
     else:
-        _add_patch(table, _resolved(table, patches), instead_of=patches)
+        _commit_patch(table, _newest_rows(table, patches), instead_of=patches)
 
 
-def fold_patches(table: Table) -> None:
-    """Rewrite a table that has patches as its `current_rows`."""
-    parts = table.current().parts
-    if _patches(parts):
-        table.replace(parts, _resolved(table, parts), "fold")
+def patch(table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
+    """Store `rows` in place of all stored rows with their keys, once per `mark`."""
+    if not table.current().parts:
+        table.append(rows, mark)
+    elif not table.has(mark):
+        _commit_patch(table, rows, mark=mark)
+        _limit_patches(table)

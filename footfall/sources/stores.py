@@ -2,11 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from footfall.schemas import LAKE_EVENT, SERVING_EVENT, SERVING_ORDER, USER
-from footfall.sources.patches import current_rows
 from footfall.sources.table import Part, PartitionColumn, Table, by_day
 
 EVENT_DATE = by_day("event_date", "event_time")
@@ -44,16 +42,8 @@ def is_in_days(part: Part, first: date | None, last: date | None) -> bool:
 
 
 def user_table(spark: SparkSession, path: str) -> Table:
-    """The profile of every user, to be read with `live_users`. Created if absent."""
+    """The profile of every user, to be read with `patches.current_rows`. Created if absent."""
     return Table.create(spark, path, USER, order_by=["user_id"])
 
 
-def live_users(users: Table) -> DataFrame:
-    """The current row of every user who has not been deleted."""
-    rows = current_rows(users)
-    if "is_deleted" not in rows.columns:
-        return rows
-    return rows.where(~F.col("is_deleted").eqNullSafe(True)).drop("is_deleted")
-
-
 STORES = {"lake_events": lake_table, "serving_events": serving_table, "user_profiles": user_table}

@@ -7,6 +7,7 @@ from pyspark.sql.types import DataType
 
 from footfall.metrics.incidents import MemoryAlertRule
 from footfall.metrics.series import MEMORY_RSS, of_metrics
+from footfall.operators.joins import narrowed
 from footfall.schemas import METRIC_SAMPLE
 from footfall.sources.table import Mark, PartitionColumn, Table
 from footfall.streaming.runner import StreamRun, trim_history
@@ -33,7 +34,7 @@ def start_memory_alerts(
 
     A late sample can extend or split an episode, so the memory samples are kept, by hour, beside
     the stream's checkpoint. A batch sums up only its own hours again, as runs; the alerts are
-    then stitched together from all hours' runs, which are few.
+    then stitched together from the runs of the series that were ever high, which are few.
     """
     spark = samples.sparkSession
     sample_hour = PartitionColumn("hour_number", "bigint", "floor(unix_seconds(ts) / 3600)")
@@ -47,7 +48,9 @@ def start_memory_alerts(
             seen.replace(earlier, seen.read(earlier).unionByName(batch).distinct(), "merge", mark)
             redone = rule.hourly_runs(seen.read(seen.parts_in(hours)))
             runs.replace(runs.parts_in(hours), redone, "merge", mark)
-            alerts.overwrite(rule.alerts(runs.read()), mark)
+            all_runs = runs.read()
+            suspects = narrowed(all_runs, all_runs.where("is_high"), "labels")
+            alerts.overwrite(rule.alerts(suspects), mark)
             trim_history(seen, runs, alerts)
 
     return run.start(of_metrics(samples, MEMORY_RSS).where(F.col("value").isNotNull()), evaluate)

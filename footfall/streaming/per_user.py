@@ -1,7 +1,8 @@
 """Per-user tables kept current from streams: profiles, sessions and funnel stages.
 
 A late event can change these however late it is, which Spark's session windows and timeouts
-cannot express. So each batch is merged into stored rows with ordinary joins and aggregations.
+cannot express. So each batch is merged with its users' stored rows by ordinary joins and
+aggregations, and what changed is written as a patch. Read the tables with `patches.current_rows`.
 """
 
 from datetime import timedelta
@@ -19,7 +20,7 @@ from footfall.operators.events import parse_messages
 from footfall.operators.intervals import merge_periods
 from footfall.operators.joins import lookup
 from footfall.schemas import FUNNEL_STEPS
-from footfall.sources.patches import replace_users, rows_of_users
+from footfall.sources.patches import patch, rows_of_users, without_removals
 from footfall.sources.scratch import materialized
 from footfall.sources.table import Mark, Part, PartitionColumn, Table
 from footfall.streaming.runner import StreamRun, cached, trim_history
@@ -52,7 +53,7 @@ def session_table(spark: SparkSession, path: str) -> Table:
     """
     schema = DataType.fromDDL(
         "user_id string, started_at timestamp, ended_at timestamp,"
-        " events bigint, page_views bigint, checkouts bigint"
+        " events bigint, page_views bigint, checkouts bigint, is_deleted boolean"
     )
     days = [
         PartitionColumn("first_day", "int", f"unix_date({utc_day_sql('started_at')})"),
@@ -76,6 +77,19 @@ def _parts_near(sessions: Table, pieces: DataFrame, gap: timedelta) -> list[Part
     return [part for part in parts if is_near(part)]
 
 
+def _session_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The sessions that are new or have grown, and removals for those that others have absorbed."""
+    key = ["user_id", "started_at"]
+    rest = F.struct("ended_at", *SESSION_COUNTS)
+    return (
+        before.select(*key, rest.alias("before"))
+        .join(after.select(*key, rest.alias("after")), key, "full")
+        .where(~F.col("after").eqNullSafe(F.col("before")))
+        .withColumn("session", F.coalesce("after", "before"))
+        .select(*key, "session.*", F.col("after").isNull().alias("is_deleted"))
+    )
+
+
 def start_sessions(
     messages: DataFrame, sessions: Table, run: StreamRun, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
@@ -86,16 +100,19 @@ def start_sessions(
 
     def absorb(batch: DataFrame, mark: Mark) -> None:
         with cached(fused(single_event_sessions(batch))) as pieces:
-            parts = _parts_near(sessions, pieces, gap)
-            merged = fused(sessions.read(parts).unionByName(pieces)) if parts else pieces
-            sessions.replace(parts, merged, "merge", mark)
+            if parts := _parts_near(sessions, pieces, gap):
+                stored = without_removals(rows_of_users(sessions, pieces, parts))
+                changes = _session_changes(stored, fused(stored.unionByName(pieces)))
+            else:
+                changes = pieces.withColumn("is_deleted", F.lit(False))
+            patch(sessions, changes, mark)
         trim_history(sessions)
 
     return run.start(_activity(messages), absorb)
 
 
 def funnel_table(spark: SparkSession, path: str) -> Table:
-    """The stages that `start_funnel_stages` keeps, for `current_rows`. Created if absent."""
+    """The table of stages that `start_funnel_stages` keeps. Created if absent."""
     schema = DataType.fromDDL(
         "user_id string, stage int, viewed_at timestamp, carted_at timestamp,"
         " bought_at timestamp, last_seen timestamp"
@@ -164,8 +181,8 @@ def start_funnel_stages(
             materialized(_condensed(batch.unionByName(rows_of_users(evidence, batch)))) as events,
             materialized(funnel_stages(events)) as changed,
         ):
-            replace_users(stages, changed, mark)
-            replace_users(evidence, _still_relevant(events, changed), mark)
+            patch(stages, changed, mark)
+            patch(evidence, _still_relevant(events, changed), mark)
         trim_history(stages, evidence)
 
     return run.start(_activity(messages), advance)

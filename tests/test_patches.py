@@ -32,7 +32,7 @@ def test_random_changes_equal_a_dictionary(table, monkeypatch, fold_share, folds
         user_ids = draw.sample(["", "ann", "ann ", "Ann", "😀", "bob"], 3)
         changed = {user_id: [(user_id, batch)] * draw.randint(1, 3) for user_id in user_ids}
         expected |= changed
-        patches.replace_users(table, notes(table, *sum(changed.values(), [])), Mark("feed", batch))
+        patches.patch(table, notes(table, *sum(changed.values(), [])), Mark("feed", batch))
         assert rows_of(patches.current_rows(table)) == sorted(sum(expected.values(), []))
         assert len(table.current().parts) <= 3
     assert any(version.operation == "fold" for version in table.history()) == folds
@@ -41,7 +41,7 @@ def test_random_changes_equal_a_dictionary(table, monkeypatch, fold_share, folds
 def test_a_change_writes_only_its_own_rows_and_only_once(table):
     stored = table.append(notes(table, ("ann", 0), ("bob", 0)))
     for note in (1, 2):
-        patches.replace_users(table, notes(table, ("ann", note)), Mark("feed", 0))
+        patches.patch(table, notes(table, ("ann", note)), Mark("feed", 0))
     kept, patch = table.current().parts
     assert [kept] == stored and rows_of(table.read([patch])) == [("ann", 1)]
 
@@ -53,14 +53,14 @@ def test_the_rows_of_some_users_are_found_whatever_the_sizes(
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", small_bytes)
     monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
     table.append(notes(table, ("ann", 0), ("bob", 0), ("cy", 0)))
-    patches.replace_users(table, notes(table, ("ann", 1), ("cy", 1)))
+    patches.patch(table, notes(table, ("ann", 1), ("cy", 1)))
     wanted = notes(table, ("ann", 9), ("ann", 9), ("bob", 9), ("stranger", 9), (None, 9))
     assert rows_of(patches.rows_of_users(table, wanted)) == [("ann", 1), ("bob", 0)]
 
 
 def test_maintenance_does_not_bring_hidden_rows_back(table):
     table.append(notes(table, ("ann", 0), ("bob", 0)))
-    patches.replace_users(table, notes(table, ("ann", 1), ("bob", 1)))
+    patches.patch(table, notes(table, ("ann", 1), ("bob", 1)))
     with pytest.raises(TableError, match="no partitions"):
         compact_serving(table)
     erasure = erase_users(table, notes(table, ("bob", 0)).select("user_id"))

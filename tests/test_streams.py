@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from footfall.maintenance import cleanup, compaction
 from footfall.plans.sql import definition
+from footfall.sources import patches
 from footfall.sources.dataset import read_table
 from footfall.sources.patches import current_rows
-from footfall.sources.stores import live_users, serving_table, user_table
+from footfall.sources.stores import serving_table, user_table
 from footfall.streaming import alerts, heavy_hitters, matching, per_user, runner, totals
 from footfall.streaming.runner import StreamRun
 from tests.builders import at, messages, payload, rows_of, serving_rows
@@ -135,14 +136,16 @@ def test_change_feed(feed):
     table = feed.table(user_table)
     table.append(feed.read("user_profiles"))
     feed.scatter("profile_changes", per_user.start_change_feed, table)
-    feed.check(live_users(table), "users_apply_changes")
+    feed.check(current_rows(table), "users_apply_changes")
     assert set(rows_of(table.read().where("is_deleted"), "username", "email")) == {(None, None)}
 
 
-def test_sessions(feed):
+@pytest.mark.parametrize("max_patches", [0, patches.MAX_PATCHES])
+def test_sessions(feed, monkeypatch, max_patches):
+    monkeypatch.setattr(patches, "MAX_PATCHES", max_patches)
     sessions = feed.table(per_user.session_table)
     feed.scatter("topic_messages", per_user.start_sessions, sessions)
-    feed.check(sessions.read().drop("page_views"), "stream_user_sessions")
+    feed.check(current_rows(sessions).drop("page_views"), "stream_user_sessions")
 
 
 def test_a_late_event_fuses_sessions_across_midnight_and_leaves_other_days_alone(feed):
@@ -151,11 +154,12 @@ def test_a_late_event_fuses_sessions_across_midnight_and_leaves_other_days_alone
     def send(*minutes):
         sent = messages(*(payload(timestamp=at(minutes=minute)) for minute in minutes))
         feed.send(sent, per_user.start_sessions, sessions)
+        patches.fold_patches(sessions)
         return set(sessions.current().parts)
 
     before, after = send(-10, 50, 5000), send(20)
     assert len(before) == 3 and len(before & after) == 1
-    assert rows_of(sessions.read(), "started_at", "ended_at", "events") == [
+    assert rows_of(current_rows(sessions), "started_at", "ended_at", "events") == [
         (at(minutes=-10), at(minutes=50), 3),
         (at(minutes=5000), at(minutes=5000), 1),
     ]
