@@ -41,7 +41,9 @@ def steps_reached(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Dat
 
 def funnel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """The users who reach each step, as a share of the step before and of the first."""
-    counts = F.array(*[F.count_if(F.col("step") == step + 1) for step in range(len(steps))])
+    # The next step needs the times too, so counting those lets the two share one computation.
+    times = [F.when(F.col("step") == step + 1, F.col("reached_at")) for step in range(len(steps))]
+    counts = F.array(*map(F.count, times))
     return (
         steps_reached(events, steps)
         .agg(counts.alias("counts"))

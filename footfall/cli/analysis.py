@@ -53,6 +53,7 @@ _PARAMETER_TYPES = {
     float: float,
     timedelta: duration,
     datetime: instant,
+    datetime | None: instant,
     date | None: date.fromisoformat,
     Sequence[str]: lambda text: text.split(","),
     Sequence[int]: lambda text: [int(item) for item in text.split(",")],

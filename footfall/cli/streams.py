@@ -19,6 +19,8 @@ from footfall.maintenance.loads import quarantine_table
 from footfall.operators.events import encode_events
 from footfall.schemas import METRIC_SAMPLE, PROFILE_CHANGE
 from footfall.sources import stores
+from footfall.sources.files import Location
+from footfall.sources.topic import stream_files
 from footfall.streaming import alerts, heavy_hitters, ingest, matching, per_user, progress, totals
 from footfall.streaming.runner import StreamRun
 
@@ -115,7 +117,7 @@ def _follow_counts(given: Settings) -> None:
 @commands.add("follow-users", INPUT, TABLE, _RUN)
 def _follow_users(given: Settings) -> None:
     """Keep the user table current from a folder with its change feed."""
-    changes = given.spark.readStream.schema(PROFILE_CHANGE).parquet(given.input)
+    changes = stream_files(Location(given.spark, given.input), PROFILE_CHANGE)
     table = stores.user_table(given.spark, given.table)
     per_user.start_change_feed(changes, table, _run(given)).awaitTermination()
 
@@ -123,6 +125,6 @@ def _follow_users(given: Settings) -> None:
 @commands.add("follow-alerts", INPUT, TABLE, _RUN)
 def _follow_alerts(given: Settings) -> None:
     """Keep a table of memory alerts current from a folder of metric samples."""
-    samples = given.spark.readStream.schema(METRIC_SAMPLE).parquet(given.input)
+    samples = stream_files(Location(given.spark, given.input), METRIC_SAMPLE)
     table = alerts.alert_table(given.spark, given.table)
     alerts.start_memory_alerts(samples, table, _run(given)).awaitTermination()

@@ -42,8 +42,9 @@ def cpu_percent(
     samples: DataFrame, containers: Containers = ALL_CONTAINERS, grid: Grid = MINUTE_GRID
 ) -> DataFrame:
     """Per container name and step, the percent of one core that its series use together."""
+    counters = containers.narrow(of_metrics(samples, CPU_SECONDS))
     return (
-        containers.choose(counter_rates(of_metrics(samples, CPU_SECONDS), grid))
+        containers.choose(counter_rates(counters, grid))
         .groupBy("name", "step_time")
         .agg(F.count("*").alias("series"), (100 * F.sum("rate")).alias("cpu_percent"))
     )
@@ -53,8 +54,9 @@ def memory_usage(
     samples: DataFrame, containers: Containers = ALL_CONTAINERS, grid: Grid = MINUTE_GRID
 ) -> DataFrame:
     """Per container name and step, the resident and the cached bytes."""
+    gauges = containers.narrow(of_metrics(samples, MEMORY_RSS, MEMORY_CACHE))
     return (
-        containers.choose(gauge_values(of_metrics(samples, MEMORY_RSS, MEMORY_CACHE), grid))
+        containers.choose(gauge_values(gauges, grid))
         .groupBy("name", "step_time")
         .agg(
             _sum_of(MEMORY_RSS, "value").alias("rss_bytes"),
@@ -67,8 +69,9 @@ def network_traffic(
     samples: DataFrame, containers: Containers = ALL_CONTAINERS, grid: Grid = MINUTE_GRID
 ) -> DataFrame:
     """Per container name and step, the bytes received and sent per second."""
+    counters = containers.narrow(of_metrics(samples, NETWORK_RECEIVED, NETWORK_SENT))
     return (
-        containers.choose(counter_rates(of_metrics(samples, NETWORK_RECEIVED, NETWORK_SENT), grid))
+        containers.choose(counter_rates(counters, grid))
         .groupBy("name", "step_time")
         .agg(
             _sum_of(NETWORK_RECEIVED, "rate").alias("rx_per_second"),
@@ -95,7 +98,7 @@ def graph_lines(
     """The points of all five graphs in the range that ends at the newest sample's step."""
     last = EPOCH + slot_of(time_span(samples, "ts").newest, grid.step) * grid.step
     first = last - time_range
-    seen = samples.where(F.col("ts").between(first - grid.look_back, last))
+    seen = containers.narrow(samples.where(F.col("ts").between(first - grid.look_back, last)))
     readings = series_readings(seen, grid).where(F.col("step_time").between(first, last))
     return (
         containers.choose(readings)

@@ -48,6 +48,13 @@ class Containers:
         labelled = with_labels(rows, instance="instance", name="name")
         return labelled.where(chosen & (F.col("name") != ""))
 
+    def narrow(self, samples: DataFrame) -> DataFrame:
+        """Leave out other containers' samples before any work is done on them.
+
+        When all containers are chosen, that would save less than reading every label costs.
+        """
+        return samples if self == Containers() else self.choose(samples).select(samples.columns)
+
 
 ALL_CONTAINERS = Containers()
 

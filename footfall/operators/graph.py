@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaders is contracted again. It takes a logarithmic number of passes even for a long chain,
     and each pass works on a smaller graph.
     """
-    reversed_edges = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    links = materialize(edges.select("source", "target").union(reversed_edges).distinct())
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
+    links = materialize(edges.select(both_ways).distinct())
     passes: list[DataFrame] = []
     while not passes or not links.isEmpty():
         best = F.least(_priority("source", len(passes)), _priority("target", len(passes)))

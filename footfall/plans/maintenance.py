@@ -31,7 +31,7 @@ def _append_each(table: Table, batches: list[DataFrame]) -> None:
 def _copy_as_appended(work: Workspace, name: str) -> Table:
     """A working copy in which each partition has several files, as a day of appends leaves it."""
     table, rows = work.store(name), work.read(name)
-    batch = F.pmod(F.xxhash64("processed_at"), F.lit(_APPENDS))
+    batch = F.pmod(F.xxhash64("event_id", "processed_at"), F.lit(_APPENDS))
     _append_each(table, [rows.where(batch == number) for number in range(_APPENDS)])
     return table
 

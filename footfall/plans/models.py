@@ -1,4 +1,10 @@
-"""Models, each learned from the dataset and, where it predicts, tested on its last week."""
+"""Models learned from the dataset.
+
+By default those that predict hold out the last week, and show what happened in it beside the
+prediction. Give the present as their `cutoff` or `week_start` to predict the coming week instead.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,33 +12,42 @@ from footfall.models import anomalies, forecast, outcomes, recommendations, segm
 from footfall.sources.dataset import read_table
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's chance of checking out in the last week, beside what they did."""
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
+) -> DataFrame:
+    """Each user's chance of checking out in the week after the cutoff, beside what they did."""
     events = read_table(spark, data_dir, "serving_events")
-    return outcomes.purchase_propensity(events, outcomes.holdout_cutoff(events))
+    return outcomes.purchase_propensity(events, cutoff or outcomes.holdout_cutoff(events))
 
 
-def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's risk of staying away in the last week, beside what they did."""
+def churn_prediction(
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
+) -> DataFrame:
+    """Each user's risk of staying away in the week after the cutoff, beside what they did."""
     events = read_table(spark, data_dir, "serving_events")
-    return outcomes.churn_risk(events, outcomes.holdout_cutoff(events))
+    return outcomes.churn_risk(events, cutoff or outcomes.holdout_cutoff(events))
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users grouped into five segments by what they do and how much."""
-    return segments.user_segments(read_table(spark, data_dir, "serving_events"))
+def user_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Users grouped into segments by what they do and how much."""
+    return segments.user_segments(read_table(spark, data_dir, "serving_events"), count)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten suggestions per user, learned without the last week."""
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: datetime | None = None, count: int = 10
+) -> DataFrame:
+    """Products to suggest to each user, learned from the activity up to the cutoff."""
     events = read_table(spark, data_dir, "serving_events")
-    return recommendations.recommend_products(events, outcomes.holdout_cutoff(events))
+    cutoff = cutoff or outcomes.holdout_cutoff(events)
+    return recommendations.recommend_products(events, cutoff, count)
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last week's hourly events per country as forecast, beside what happened."""
+def traffic_forecast(
+    spark: SparkSession, data_dir: str, week_start: datetime | None = None
+) -> DataFrame:
+    """A week's hourly events per country as forecast, beside what happened."""
     events = read_table(spark, data_dir, "serving_events")
-    return forecast.forecast_traffic(events, forecast.holdout_week_start(events))
+    return forecast.forecast_traffic(events, week_start or forecast.holdout_week_start(events))
 
 
 def session_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

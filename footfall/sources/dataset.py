@@ -11,6 +11,7 @@ from footfall.sources.files import Location
 from footfall.sources.patches import current_rows
 from footfall.sources.stores import STORES
 from footfall.sources.table import Table, TableError
+from footfall.sources.topic import stream_files
 
 TABLES = {
     "topic_messages": schemas.MESSAGE,
@@ -45,13 +46,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the dataset as a stream, in batches of at most 128 MB for each core."""
+    """One table of the dataset as a stream."""
     files = _plain_files(spark, data_dir, name)
     if not files:
         raise TableError(f"only an export of {name} can be replayed as a stream")
-    batch_bytes = spark.sparkContext.defaultParallelism * (128 << 20)
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(files.stream_pattern())
+    return stream_files(files, TABLES[name])
 
 
 def messages_to_parse(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:

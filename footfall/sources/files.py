@@ -1,7 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -16,9 +16,10 @@ class Location:
 
     spark: SparkSession
     path: str
+    parent: "Location | None" = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @cached_property
     def _handle(self):
@@ -26,6 +27,8 @@ class Location:
 
     @cached_property
     def _system(self):
+        if self.parent:
+            return self.parent._system
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:

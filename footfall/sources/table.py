@@ -114,6 +114,20 @@ class Version:
         return cls(**stored | typed)
 
 
+def _in_stored_form(rows: DataFrame, state: Version) -> DataFrame:
+    """`rows` with just the table's columns, in its types, and its partition columns."""
+
+    def column(name: str, data_type: DataType) -> str:
+        left_out = name in state.added_columns and name not in rows.columns
+        value = "null" if left_out else f"`{name}`"
+        return f"cast({value} as {data_type.simpleString()}) as `{name}`"
+
+    return rows.selectExpr(
+        *[column(stored.name, stored.dataType) for stored in state.schema],
+        *[f"{level.expression} as {level.name}" for level in state.partition_by],
+    )
+
+
 class Table:
     """A table at a path. It describes itself, so opening it needs nothing but that path."""
 
@@ -256,11 +270,7 @@ class Table:
         """
         state = self.current()
         levels = state.partition_names
-        left_out = {name: F.lit(None) for name in state.added_columns if name not in rows.columns}
-        stored = rows.withColumns(left_out).select(
-            *[F.col(column.name).cast(column.dataType) for column in state.schema],
-            *[F.expr(level.expression).alias(level.name) for level in state.partition_by],
-        )
+        stored = _in_stored_form(rows, state)
         if not distributed:
             stored = stored.hint("rebalance", *levels)
         if levels or state.order_by:
@@ -350,10 +360,8 @@ class Table:
         return self._load(number)
 
     def _scan(self, state: Version, parts: Iterable[Part] | None) -> DataFrame:
-        return self._open("parquet", state.schema, state, parts).select(
-            "*",
-            F.col("_metadata.file_path").alias("data_file"),
-            F.col("_metadata.row_index").alias("row_in_file"),
+        return self._open("parquet", state.schema, state, parts).selectExpr(
+            "*", "_metadata.file_path as data_file", "_metadata.row_index as row_in_file"
         )
 
     def _open(

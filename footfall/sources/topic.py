@@ -7,12 +7,17 @@ from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.schemas import MESSAGE
 from footfall.sources.files import Location
 
 Start = Literal["latest", "earliest"]
 
+# A backlog is worked off in batches of at most this much for each core.
+BATCH_MESSAGES_PER_CORE = 1_000_000
+BATCH_BYTES_PER_CORE = 128 << 20
+
 
 class Topic(Protocol):
     """A partitioned log of messages with the columns of `schemas.MESSAGE`."""
@@ -35,6 +40,15 @@ def _check_start(start: str) -> None:
         raise ValueError(f"start must be 'latest' or 'earliest', got {start!r}")
 
 
+def stream_files(files: Location, schema: StructType, **options: str) -> DataFrame:
+    """A Parquet file, or a growing folder of them, as a stream of batches of bounded size."""
+    reader = files.spark.readStream.schema(schema)
+    if "maxFilesPerTrigger" not in options:
+        cores = files.spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    return reader.options(**options).parquet(files.stream_pattern())
+
+
 def highest_offsets(messages: DataFrame) -> dict[int, int]:
     """The highest offset of each topic partition among some messages."""
     return dict(messages.groupBy("topic_partition").agg(F.max("msg_offset")).collect())
@@ -66,12 +80,14 @@ class KafkaTopic:
     def consumer_options(self, start: Start) -> dict[str, str]:
         """The connector's settings for reading."""
         _check_start(start)
+        cores = self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
             # Keys are user ids, so partitions are uneven; let Spark split the long ones.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * BATCH_MESSAGES_PER_CORE),
             **self.options,
         }
 
@@ -144,8 +160,7 @@ class FolderTopic:
         record = Location(self.spark, checkpoint) / "skipped_offsets.json"
         if not record.exists():
             record.publish_text(json.dumps(self.end_offsets() if start == "latest" else {}))
-        reader = self.spark.readStream.schema(MESSAGE).options(**self.options)
-        stream = reader.parquet(Location(self.spark, self.path).stream_pattern())
+        stream = stream_files(Location(self.spark, self.path), MESSAGE, **self.options)
         skipped = F.from_json(F.lit(record.read_text()), "map<string,bigint>")
         last_skipped = F.try_element_at(skipped, F.col("topic_partition").cast("string"))
         return stream.where(last_skipped.isNull() | (F.col("msg_offset") > last_skipped))

@@ -122,14 +122,13 @@ def start_ingest(
 
     def ingest(batch: DataFrame, mark: Mark) -> None:
         began = datetime.now(UTC)
-        if batch.isEmpty():
-            return
         with (
             users_for(batch, read_users()) as users,
             cached(enrich(batch, users, began, keep=[*_ORIGIN, "refused"])) as events,
         ):
-            # Fill the cache first, or the sinks would each compute the batch.
-            events.count()
+            # Counting also fills the cache, so that the sinks do not each compute the batch.
+            if events.count() == 0:
+                return
             attempts = [partial(_deliver, name, sink, events, mark) for name, sink in sinks.items()]
             deliveries = side_by_side(batch.sparkSession, attempts)
             if monitor:

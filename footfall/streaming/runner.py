@@ -18,12 +18,16 @@ BatchHandler = Callable[[DataFrame, Mark], None]
 # Earlier versions of a table that a stream rewrites stay this long for readers who are under way.
 VERSIONS_KEPT = 10
 
-# State is kept however late events come, so it belongs on disk and is uploaded as changes.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # State is kept however late events come, so it belongs on disk and is uploaded as changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost one more lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch is cached for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -82,5 +86,5 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{self.interval.total_seconds()} seconds")
         # A stream keeps its first number of state partitions for good; default to one per core.
         width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with preferring(spark, _STATE_SETTINGS | width):
+        with preferring(spark, _STREAM_SETTINGS | width):
             return writer.foreachBatch(on_batch).start()

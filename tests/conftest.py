@@ -20,7 +20,8 @@ def spark():
         # An awkward zone, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("footfall-tests", "local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("footfall-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from footfall.metrics import archive, dashboard
-from footfall.metrics.incidents import MemoryAlertRule
+from footfall.metrics.incidents import MemoryAlertRule, service_availability
 from footfall.metrics.series import (
     CPU_SECONDS,
     MEMORY_RSS,
@@ -75,3 +75,10 @@ def test_archiving_again_replaces_only_the_same_buckets(spark, tmp_path):
 def test_a_grid_needs_whole_steps():
     with pytest.raises(ValueError):
         Grid(step=timedelta(minutes=2))
+
+
+def test_a_run_of_failed_scrapes_is_one_outage(spark):
+    scrapes = series("up", {0: 0.0, 10: 1.0, 20: 0.0, 30: None, 9000: 0.0}, job="broker")
+    result = service_availability(samples(scrapes, scrapes))
+    columns = "job", "scrapes", "availability", "outages", "is_up"
+    assert rows_of(result, *columns) == [("broker", 4, 0.25, 2, False)]

@@ -4,7 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from footfall.analytics import adhoc, funnels, reports
+from footfall.analytics import adhoc, audits, funnels, reports
 from footfall.plans import reports as plans
 from footfall.sources.table import TableError
 from tests.builders import at, lake_rows, rows_of, serving_rows
@@ -101,3 +101,12 @@ def test_ad_hoc_sql_keeps_order_braces_and_comments(spark):
 def test_ad_hoc_sql_refuses_anything_but_one_query(spark, statement):
     with pytest.raises(ValueError, match="read-only"):
         adhoc.run_query(spark, statement, {"lake_events": lake_rows({})})
+
+
+def test_a_pause_is_a_standstill_only_if_events_waited_in_it(spark):
+    # Minutes at which events happened and were stored: a quiet hour, a late event, a standstill.
+    minutes = [(0, 0), (59, 60), (30, 120), (130, 180), (130, 180), (165, 180)]
+    rows = lake_rows(
+        *({"event_time": at(minutes=made), "processed_at": at(minutes=m)} for made, m in minutes)
+    )
+    assert rows_of(audits.ingest_standstills(rows)) == [(at(hours=2), at(hours=3), 2, 3000.0)]

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -58,6 +59,19 @@ def test_staged_rows_are_invisible_until_committed(lake):
     assert (lake.read().count(), lake.read(version=0).count()) == (1, 0)
 
 
+def test_a_task_that_dies_while_writing_leaves_no_rows_behind(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    numbers = spark.range(0, 50_000, numPartitions=2)
+    table = Table.create(spark, str(tmp_path), numbers.schema)
+    staged = table.stage(numbers.mapInArrow(die_once, numbers.schema), "append", distributed=True)
+    table.commit("append", staged)
+    assert rows_of(table.read()) == rows_of(numbers)
+
+
 def test_a_mark_makes_an_append_happen_once_per_writer(spark, lake):
     for writer, position in [("a", 0), ("a", 0), ("a", 1), ("a", 0), ("b", 0)]:
         Table(spark, lake.path).append(lake_rows({}), Mark(writer, position))
