@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup, narrowed
-from footfall.sources.table import Mark, Part, Table
+from footfall.sources.table import Mark, Part, Table, TableError
 
 # More patches than this are combined into one, or folded in if they have this share of the bytes.
 MAX_PATCHES = 16
@@ -100,8 +100,11 @@ def _limit_patches(table: Table) -> None:
 
 def patch(table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
     """Store `rows` in place of all stored rows with their keys, once per `mark`."""
-    if not table.current().parts:
+    state = table.current()
+    if state.order_by[:1] != ("user_id",):
+        raise TableError(f"{table.path} is not sorted by user, so it has no key to patch by")
+    if not state.parts:
         table.append(rows, mark)
-    elif not table.has(mark):
+    elif not state.has(mark):
         _commit_patch(table, rows, mark=mark)
         _limit_patches(table)

@@ -15,7 +15,8 @@ from tests.builders import frame, rows_of
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table.create(spark, str(tmp_path), DataType.fromDDL("user_id string, note int"))
+    schema = DataType.fromDDL("user_id string, note int")
+    return Table.create(spark, str(tmp_path / "notes"), schema, order_by=["user_id"])
 
 
 def notes(table, *rows):
@@ -58,6 +59,12 @@ def test_the_rows_of_some_users_are_found_whatever_the_sizes(
     assert rows_of(patches.rows_of_users(table, wanted)) == [("ann", 1), ("bob", 0)]
 
 
+def test_a_table_without_a_key_is_refused(spark, table, tmp_path):
+    keyless = Table.create(spark, str(tmp_path / "keyless"), table.current().schema)
+    with pytest.raises(TableError, match="no key"):
+        patches.patch(keyless, notes(table, ("ann", 0)))
+
+
 def test_maintenance_does_not_bring_hidden_rows_back(table):
     table.append(notes(table, ("ann", 0), ("bob", 0)))
     patches.patch(table, notes(table, ("ann", 1), ("bob", 1)))
