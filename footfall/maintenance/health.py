@@ -1,5 +1,6 @@
 """The periodic check that the platform's tables can be read."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JError
@@ -7,6 +8,8 @@ from pyspark.errors import PySparkException
 
 from footfall.sources.table import TableError
 
+log = logging.getLogger(__name__)
+
 
 def check_tables(names: Sequence[str], count_rows: Callable[[str], int]) -> dict[str, int]:
     """Count the rows of each named table. An empty table is healthy; an unreadable one is not.
@@ -18,6 +21,7 @@ def check_tables(names: Sequence[str], count_rows: Callable[[str], int]) -> dict
         try:
             counts[name] = count_rows(name)
         except (TableError, PySparkException, Py4JError) as error:
+            log.error("%s is not readable: %s", name, error)
             failures[name] = error
     if failures:
         causes = ExceptionGroup("unreadable tables", list(failures.values()))
