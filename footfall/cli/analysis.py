@@ -2,14 +2,16 @@
 
 import inspect
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
 from footfall.analytics import adhoc, funnels, reports
 from footfall.cli.options import (
+    FIRST_DAY,
     INPUT,
     LAKE,
+    LAST_DAY,
     OUTPUT,
     SERVING,
     TABLE,
@@ -26,6 +28,7 @@ from footfall.maintenance.lake import as_of
 from footfall.metrics import dashboard
 from footfall.metrics.series import DASHBOARD_RANGE, Containers
 from footfall.plans.catalog import PLANS, Plan
+from footfall.sources.stores import parts_in_days
 from footfall.sources.topic import Start
 
 SERVING_REPORTS = {
@@ -75,6 +78,20 @@ def _lake_rows(given: Settings) -> DataFrame:
     return as_of(rows, given.as_of) if given.as_of else rows
 
 
+def _serving_rows(given: Settings) -> DataFrame:
+    """The serving rows from `--first-day` to `--last-day`, leaving other days unread."""
+    first, last = given.first_day, given.last_day
+    if not (given.database_of("serving") or given.is_export(given.serving)):
+        table = given.open(given.serving)
+        return table.read(parts_in_days(table, first, last))
+    rows = given.read_serving()
+    if first:
+        rows = rows.where(rows.event_time >= datetime.combine(first, time.min, UTC))
+    if last:
+        rows = rows.where(rows.event_time <= datetime.combine(last, time.max, UTC))
+    return rows
+
+
 def _parameters(plan: Plan) -> dict[str, object]:
     """The type of each parameter of a plan that can be given as text."""
     return {
@@ -84,10 +101,14 @@ def _parameters(plan: Plan) -> dict[str, object]:
     }
 
 
-@commands.add("report", option("name", "which report", choices=SERVING_REPORTS), SERVING, OUTPUT)
+@commands.add(
+    "report",
+    option("name", "which report", choices=SERVING_REPORTS),
+    SERVING | FIRST_DAY | LAST_DAY | OUTPUT,
+)
 def _report(given: Settings) -> DataFrame:
     """Run a dashboard report on the serving table."""
-    return SERVING_REPORTS[given.name](given.read_serving())
+    return SERVING_REPORTS[given.name](_serving_rows(given))
 
 
 @commands.add("lake-summary", LAKE, _PAST, OUTPUT)

@@ -1,7 +1,7 @@
 """Declaring commands, and the options that several of them share."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from footfall.cli.settings import Settings
@@ -74,5 +74,7 @@ USERS = table_or_database("users", "users")
 SERVING = table_or_database("serving", "serving_events")
 LAKE = required("--lake", "path of the lake table")
 TABLE = required("--table", "path of the table")
+FIRST_DAY = option("--first-day", "leave out earlier UTC days", type=date.fromisoformat)
+LAST_DAY = option("--last-day", "leave out later UTC days", type=date.fromisoformat)
 INPUT = required("--input", "Parquet files with the rows to read")
 OUTPUT = option("--output", "write all rows as Parquet to this new folder instead of showing some")

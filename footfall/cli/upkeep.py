@@ -1,11 +1,13 @@
 """Commands that load, check, repair and tidy tables."""
 
 from dataclasses import asdict
-from datetime import date, timedelta
+from datetime import timedelta
 
 from footfall.cli.options import (
+    FIRST_DAY,
     INPUT,
     LAKE,
+    LAST_DAY,
     SERVING,
     TABLE,
     TOPIC,
@@ -114,12 +116,7 @@ def _compact_serving(given: Settings) -> compaction.Compaction:
     return compaction.compact_serving(given.open(given.table), given.target_mb << 20)
 
 
-@commands.add(
-    "compact-lake",
-    LAKE | _TARGET,
-    option("--first-day", "leave earlier days alone", type=date.fromisoformat),
-    option("--last-day", "leave later days alone", type=date.fromisoformat),
-)
+@commands.add("compact-lake", LAKE, FIRST_DAY, LAST_DAY, _TARGET)
 def _compact_lake(given: Settings) -> compaction.Compaction:
     """Merge the lake's small files, partition by partition."""
     table = given.open(given.lake)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.stores import is_in_days
+from footfall.sources.stores import parts_in_days
 from footfall.sources.table import Part, Table, TableError
 
 TARGET_FILE_BYTES = 256 << 20
@@ -142,7 +142,5 @@ def compact_lake(
 
     Without a range of days, events without a time are included.
     """
-    parts = table.current().parts
-    if first_day or last_day:
-        parts = [part for part in parts if is_in_days(part, first_day, last_day)]
+    parts = parts_in_days(table, first_day, last_day)
     return _compact(table, parts, target_bytes, lambda p: p.size <= p.files * target_bytes / 2)

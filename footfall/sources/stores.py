@@ -41,6 +41,12 @@ def is_in_days(part: Part, first: date | None, last: date | None) -> bool:
     return (not first or first.timetuple()[:3] <= day) and (not last or day <= last.timetuple()[:3])
 
 
+def parts_in_days(table: Table, first: date | None, last: date | None) -> list[Part]:
+    """An event table's parts in a range of days; without either end, all of its parts."""
+    parts = table.current().parts
+    return [part for part in parts if not (first or last) or is_in_days(part, first, last)]
+
+
 def user_table(spark: SparkSession, path: str) -> Table:
     """The profile of every user, to be read with `patches.current_rows`. Created if absent."""
     return Table.create(spark, path, USER, order_by=["user_id"])

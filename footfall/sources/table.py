@@ -28,6 +28,7 @@ from footfall.sources.files import Location
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_LEVEL = StructField("write", StringType())
 _FULL_LIST_EVERY = 100
+_PATTERN_CHARACTERS = frozenset("*?[]{}\\")
 
 
 class TableError(RuntimeError):
@@ -132,6 +133,8 @@ class Table:
     """A table at a path. It describes itself, so opening it needs nothing but that path."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if not _PATTERN_CHARACTERS.isdisjoint(path):
+            raise TableError(f"Spark would read {path} as a pattern and miss the table's files")
         self.spark = spark
         self.path = path
         self._data = Location(spark, path) / "data"

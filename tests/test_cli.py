@@ -7,8 +7,9 @@ import pytest
 
 from footfall.cli import main
 from footfall.sources.dataset import read_table
-from footfall.sources.stores import user_table
+from footfall.sources.stores import serving_table, user_table
 from footfall.sources.table import Table
+from tests.builders import at, serving_rows
 
 
 @pytest.fixture
@@ -109,6 +110,15 @@ def test_plans_run_on_a_live_warehouse_as_on_its_exports(run, odd_dir, tmp_path)
     assert "page_view" in run("show --table @counts")
 
 
+def test_a_report_can_be_limited_to_whole_utc_days(spark, run, tmp_path):
+    rows = serving_rows(*({"event_time": t} for t in (at(-1), at(), at(-1, days=1), at(days=1))))
+    serving_table(spark, str(tmp_path / "serving")).append(rows)
+    rows.write.parquet(str(tmp_path / "export.parquet"))
+    days = "--first-day 2026-03-02 --last-day 2026-03-02"
+    for source in ("@serving", "@export.parquet"):
+        assert "|page_view |2 " in run(f"report event-counts --serving {source} {days}")
+
+
 def test_plans_are_listed_and_their_parameters_checked(run, capsys, odd_dir):
     assert "user_sessions(gap)\n    Each user's visits" in run("plans")
     for setting, complaint in [("pause=1h", "no parameter pause"), ("gap=1", "a duration ends")]:

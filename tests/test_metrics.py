@@ -77,6 +77,15 @@ def test_a_grid_needs_whole_steps():
         Grid(step=timedelta(minutes=2))
 
 
+def test_choosing_containers_changes_nothing_about_their_lines(spark):
+    points = {second: float(second) for second in range(0, 600, 10)}
+    metrics = CPU_SECONDS, MEMORY_RSS, NETWORK_SENT
+    fleet = samples(*(series(m, points, name=name) for m in metrics for name in ("db", "db_2")))
+    for graph in (dashboard.cpu_percent, dashboard.memory_usage, dashboard.network_traffic):
+        chosen = rows_of(graph(fleet, Containers(name="db")))
+        assert chosen == rows_of(graph(fleet).where("name = 'db'")) != []
+
+
 def test_a_run_of_failed_scrapes_is_one_outage(spark):
     scrapes = series("up", {0: 0.0, 10: 1.0, 20: 0.0, 30: None, 9000: 0.0}, job="broker")
     result = service_availability(samples(scrapes, scrapes))

@@ -33,6 +33,11 @@ def test_a_missing_table_is_reported(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_a_path_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(TableError, match="as a pattern"):
+        lake_table(spark, str(tmp_path / "lake[1]"))
+
+
 def test_every_type_and_day_gets_its_own_partition_and_reads_back_unchanged(lake):
     types = [None, "", "click", "Click", "click\n", "007", "../a=b", "x" * 5000]
     types.append("__HIVE_DEFAULT_PARTITION__")
