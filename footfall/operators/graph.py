@@ -19,7 +19,8 @@ def _relabelled(links: DataFrame, leaders: DataFrame, end: str) -> DataFrame:
 
 
 def _priority(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("node"))
+    draw = F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)
+    return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. This is randomised contraction (Boegeholz, Brand
     and Todor, 2020): every node joins the neighbour with the lowest hash, and the graph of those
     leaders is contracted again. It takes a logarithmic number of passes even for a long chain,
-    and each pass works on a smaller graph.
+    and each pass works on a smaller graph. The first pass takes the lowest node instead of the
+    lowest hash, which finishes a star around its lowest node at once.
     """
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
     links = materialize(edges.select(both_ways).distinct())

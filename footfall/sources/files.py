@@ -31,6 +31,10 @@ class Location:
             return self.parent._system
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """This path with its scheme and authority spelled out."""
+        return self._system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._handle)
@@ -63,18 +67,23 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It is never overwritten."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             self._system.delete(draft._handle, False)
             raise FileExistsError(self.path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file another name, which must be unused."""
+        if target.exists() or not self._system.rename(self._handle, target._handle):
+            raise FileExistsError(target.path)
+
     def new_folder(self, prefix: str) -> "Location":
         """A folder name below this one that nothing else uses. This run may remove it later."""
         folder = self / f"{prefix}-{uuid.uuid4().hex[:16]}"

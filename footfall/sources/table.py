@@ -350,7 +350,7 @@ class Table:
     def expire_before(self, number: int) -> None:
         """Declare the versions before `number` unreadable. Their files stay where they are."""
         if number > self.oldest_kept():
-            self._oldest_note(number).publish_text("")
+            self._oldest_note(number).publish(b"")
 
     def _readable(self, number: int | None) -> Version:
         state = self.current()
@@ -394,7 +394,7 @@ class Table:
         return Version.from_json(text, lambda: self._load(number - 1, known))
 
     def _publish(self, version: Version, previous: Version | None = None) -> None:
-        self._version_file(version.number).publish_text(version.to_json(previous))
+        self._version_file(version.number).publish(version.to_json(previous).encode())
         self._last_seen = version
 
     def _publish_after(self, state: Version, operation: str, **changes) -> None:

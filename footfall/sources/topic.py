@@ -159,7 +159,7 @@ class FolderTopic:
         _check_start(start)
         record = Location(self.spark, checkpoint) / "skipped_offsets.json"
         if not record.exists():
-            record.publish_text(json.dumps(self.end_offsets() if start == "latest" else {}))
+            record.publish(json.dumps(self.end_offsets() if start == "latest" else {}).encode())
         stream = stream_files(Location(self.spark, self.path), MESSAGE, **self.options)
         skipped = F.from_json(F.lit(record.read_text()), "map<string,bigint>")
         last_skipped = F.try_element_at(skipped, F.col("topic_partition").cast("string"))

@@ -83,7 +83,7 @@ def database_sink(table: DatabaseTable, receipts: str) -> Sink:
         receipt = Location(table.spark, receipts) / mark.writer / str(mark.position)
         if not receipt.exists():
             append_serving_events(table, events)
-            receipt.publish_text("")
+            receipt.publish(b"")
 
     return write
 
