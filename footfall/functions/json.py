@@ -1,16 +1,27 @@
 """Strict reading of JSON objects.
 
 `from_json` stops at the end of the first value and so accepts `{} and more`. Parsing the text as
-the first of two array items makes the parser reject whatever follows it, in the same pass.
+the first of two array items makes the parser reject whatever follows it, in the same pass. The
+array's name and its second item are a token that is drawn anew in every run, so a payload cannot
+close the frame and forge the rest.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from footfall.schemas import struct_of
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TOKEN = f"t{secrets.token_hex(8)}"
+
+# From the end of the last match, all up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
+# How Spark prints a nested value, a floating-point number or minus zero in a text field.
+_REPRINTED = r'\A(?:[\[{]|(?:-?\d++\.\d++(?:E-?\d++)?|0|"?-?Infinity"?)\z)'
 
 
 def utf8_text(raw: str) -> Column:
@@ -18,14 +29,40 @@ def utf8_text(raw: str) -> Column:
     return F.try_validate_utf8(F.col(raw).cast("string"))
 
 
+def _with_marker(schema: StructType | MapType) -> StructType | MapType:
+    if isinstance(schema, MapType):
+        return schema
+    return StructType([*schema, StructField(_TOKEN, StringType())])
+
+
 def attempt_object(text: Column, schema: StructType | MapType) -> Column:
     """Try to read `text` as one object. Select the result, then pass it to `object_if_clean`."""
-    frame = struct_of(items=ArrayType(schema), fault=StringType())
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return F.from_json(framed, frame, {**STRICT, "columnNameOfCorruptRecord": "fault"})
+    frame = struct_of(**{_TOKEN: ArrayType(_with_marker(schema))}, fault=StringType())
+    framed = F.concat(F.lit(f'{{"{_TOKEN}":['), text, F.lit(f',{{"{_TOKEN}":""}}]}}'))
+    return F.from_json(framed, frame, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
 
 
 def object_if_clean(attempt: Column) -> Column:
     """The object of an attempt, or null after any error of syntax or type."""
-    clean = attempt["fault"].isNull() & (F.size(attempt["items"]) == 2)
-    return F.when(clean, F.get(attempt["items"], 0))
+    items = attempt[_TOKEN]
+    return F.when(attempt["fault"].isNull() & F.get(items, 1)[_TOKEN].isNotNull(), F.get(items, 0))
+
+
+def salvaged_object(text: Column, schema: StructType) -> Column:
+    """Read a well-formed object, with null for each member of the wrong type."""
+    return F.from_json(text, _with_marker(schema), _STRICT)
+
+
+def may_be_reprinted(value: Column) -> Column:
+    """Whether a text field may hold numbers that Spark has spelt its own way, as 1.5 for 1.50."""
+    return value.rlike(_REPRINTED)
+
+
+def with_numbers_quoted(text: Column) -> Column:
+    """Well-formed JSON with every number as a marked string, which the parser leaves alone."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_TOKEN}$2{_TOKEN}"')
+
+
+def with_numbers_unquoted(value: Column) -> Column:
+    """A text field of `with_numbers_quoted`, with its numbers as they were sent."""
+    return F.regexp_replace(value, f'"?{_TOKEN}"?', "")

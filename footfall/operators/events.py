@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from footfall.functions.json import STRICT, attempt_object, object_if_clean, utf8_text
+from footfall.functions import json
 from footfall.functions.time import floor_time, parse_iso_time
 from footfall.operators.joins import lookup
 from footfall.schemas import (
@@ -19,6 +19,7 @@ from footfall.schemas import (
     PROFILE_COLUMNS,
     SERVING_EVENT,
     SERVING_REQUIRED,
+    struct_of,
 )
 
 # The flat columns that a payload yields.
@@ -37,6 +38,12 @@ EVENT_FIELDS = (
 )
 STORED_FIELDS = tuple(field for field in EVENT_FIELDS if field in LAKE_EVENT.names)
 
+_TYPED_FIELDS = ("event_time", "price")
+_ALL_TEXT = struct_of(
+    **{name: StringType() for name in PAYLOAD.names if name != "attributes"},
+    attributes=struct_of(**dict.fromkeys(ATTRIBUTES.names, StringType())),
+)
+
 
 def _payload_member(field: str) -> str:
     if field in ATTRIBUTES.names:
@@ -53,6 +60,22 @@ def _flat_field(payload: Column, field: str) -> Column:
     return value.alias(field)
 
 
+def _as_sent(field: str) -> Column:
+    """A field of `_payload`, or of `_verbatim` where the payload had to be read again."""
+    first = _flat_field(F.col("_payload"), field)
+    if field in _TYPED_FIELDS:
+        return first
+    again = json.with_numbers_unquoted(_flat_field(F.col("_verbatim"), field))
+    return F.coalesce(again, first).alias(field)
+
+
+def _verbatim(text: Column, fields: Sequence[str]) -> Column:
+    """The payload with numbers spelt as sent; null if no text field of `_payload` can hold one."""
+    texts = (_flat_field(F.col("_payload"), name) for name in fields if name not in _TYPED_FIELDS)
+    doubtful = reduce(or_, map(json.may_be_reprinted, texts), F.lit(False))
+    return F.when(doubtful, json.salvaged_object(json.with_numbers_quoted(text), _ALL_TEXT))
+
+
 def encode_events(events: DataFrame) -> DataFrame:
     """Client events as UTF-8 JSON messages keyed by user, with nulls written out."""
     payload = F.to_json(F.struct(*PAYLOAD.names), {"ignoreNullFields": "false"})
@@ -71,26 +94,24 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
     """Add `unreadable` and the wanted event `fields` to every message, batch or stream.
 
     A payload that is not exactly one JSON object is unreadable and has only nulls. In a readable
-    one, a value of the wrong type or an invalid time nulls only itself.
+    one, a value of the wrong type or an invalid time nulls only itself, and a number in a text
+    field keeps its spelling.
 
     A sound payload is parsed once. Only the rest are looked at again, to tell bad syntax from a
-    bad type and to recover the good fields.
+    bad type, to recover the good fields, or to get that spelling.
     """
     members = {_payload_member(field) for field in fields}
     schema = StructType([member for member in PAYLOAD if member.name in members])
-    text = utf8_text("msg_value")
-    sound = object_if_clean(F.col("_typed"))
-    well_formed = object_if_clean(F.col("_untyped")).isNotNull()
-    payload = F.col("_payload")
-    event = F.struct(
-        payload.isNull().alias("unreadable"), *[_flat_field(payload, field) for field in fields]
-    )
+    text = json.utf8_text("msg_value")
+    sound = json.object_if_clean(F.col("_typed"))
+    well_formed = json.object_if_clean(F.col("_untyped")).isNotNull()
+    salvaged = F.when(well_formed, json.salvaged_object(text, schema))
+    event = F.struct(F.isnull("_payload").alias("unreadable"), *map(_as_sent, fields))
     return (
-        messages.withColumn("_typed", attempt_object(text, schema))
-        .withColumn("_untyped", F.when(sound.isNull(), attempt_object(text, StructType())))
-        .withColumn(
-            "_payload", F.coalesce(sound, F.when(well_formed, F.from_json(text, schema, STRICT)))
-        )
+        messages.withColumn("_typed", json.attempt_object(text, schema))
+        .withColumn("_untyped", F.when(sound.isNull(), json.attempt_object(text, StructType())))
+        .withColumn("_payload", F.coalesce(sound, salvaged))
+        .withColumn("_verbatim", _verbatim(text, fields))
         # A generator keeps later filters from being pushed down as further copies of the parse.
         .select(*messages.columns, F.inline(F.array(event)))
     )
