@@ -1,21 +1,29 @@
 """An analyst's own SQL over the platform's tables."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+# The nodes of a plan, in its JSON form, that run a shell command or call any Java method.
+_FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|\w*Reflect\w*)"')
+
 
 def run_query(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run one read-only statement in which `tables` are visible under their names.
 
     The statement is placed where Spark's grammar accepts only a query, so an insert, a drop or a
-    second statement is refused before anything runs. This guards against accidents; it is no
-    substitute for access control. No view is left behind in the session.
+    second statement is refused before anything runs. So is a query whose plan has a script or a
+    reflective call. This guards against accidents; it is no substitute for access control. No view
+    is left behind in the session.
     """
     body = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     try:
-        return spark.sql(f"WITH {names} SELECT * FROM (\n{body}\n)", **tables)
+        result = spark.sql(f"WITH {names} SELECT * FROM (\n{body}\n)", **tables)
     except ParseException as error:
         raise ValueError(f"not a single read-only query: {statement.strip()}") from error
+    if found := _FOREIGN_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
+        raise ValueError(f"a read-only query cannot use {found[1]}: {statement.strip()}")
+    return result
