@@ -10,7 +10,7 @@ from footfall.functions.money import sum_or_zero
 from footfall.functions.text import host_of
 from footfall.functions.time import WEEK, shifted
 from footfall.operators.joins import lookup
-from footfall.operators.markov import BUSY_STATES, solve_chain
+from footfall.operators.markov import BLOCK_STATES, solve_chain
 from footfall.operators.ordered import Running, with_neighbour, with_running
 from footfall.schemas import CHECKOUT
 from footfall.sources.scratch import materialize
@@ -94,7 +94,7 @@ def journey_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(events: DataFrame, busy_channels: int = BUSY_STATES) -> DataFrame:
+def removal_effects(events: DataFrame, block_channels: int = BLOCK_STATES) -> DataFrame:
     """Per channel, the share of conversions that pass through it in the journeys' Markov chain.
 
     In a chain fitted to whole journeys, the expected visits to a channel and the chance of a win
@@ -105,7 +105,7 @@ def removal_effects(events: DataFrame, busy_channels: int = BUSY_STATES) -> Data
     moves = materialize(journey_moves(events))
     wins = moves.where("won").agg(F.sum("moves")).scalar()
     wins_through = F.col("moves") / F.col("own_visits") * F.col("win_chance")
-    return solve_chain(moves, busy_channels).select(
+    return solve_chain(moves, block_channels).select(
         F.col("state").alias("channel"),
         F.col("moves").alias("visits"),
         (wins_through / wins).alias("removal_effect"),

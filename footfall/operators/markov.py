@@ -1,164 +1,103 @@
-"""Absorbing Markov chains with any number of states.
+"""Absorbing Markov chains with many states.
 
-What is wanted of the chain comes from the inverse of I - Q, which is dense. Traffic, however, is
-concentrated: a few busy states exchange most of it, and quiet states seldom lead to each other.
-So the quiet states are eliminated with sparse joins, leaving an equivalent chain over the busy
-ones (a Schur complement). Only that chain, whose size is fixed beforehand, is inverted in memory.
+What is wanted of the chain is the diagonal and one column of the inverse of I - Q. That inverse is
+dense, so it is never stored. The states are shared out in blocks, and each task finds its block's
+columns by sparse iteration over its own copy of the moves.
 """
 
-from collections.abc import Iterator
+import math
+from collections import deque
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import materialize
+from footfall.shipping import ship_package
 
-BUSY_STATES = 1024
+BLOCK_STATES = 256
 
-# Chances below this are lost to floating-point addition anyway.
-_NEGLIGIBLE = 1e-16
+# A task holds every distinct move, in about 100 bytes each, so their number is checked.
+MOST_MOVES = 20_000_000
 
-# Busy states have places from 1 in the dense matrix, and the win has this one.
-_WIN = 0
-_OUTCOME_SCHEMA = "state string, win_chance double, own_visits double"
+_OUTCOME = "state string, moves long, win_chance double, own_visits double"
+_COLUMN_CELLS = 1 << 19
+_DIRECTIONS_KEPT = 4
+_TOLERANCE = 1e-14
 
 
-def _sum(first: DataFrame, second: DataFrame) -> DataFrame:
-    both = first.unionByName(second)
-    return both.groupBy("source", "target").agg(F.sum("chance").alias("chance"))
+def _solved(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """Solve a linear system for each row of `wanted`, by Orthomin (Vinsome, 1976).
 
-
-def _product(first: DataFrame, second: DataFrame) -> DataFrame:
-    left = first.select("source", F.col("target").alias("via"), F.col("chance").alias("before"))
-    right = second.select(F.col("source").alias("via"), "target", F.col("chance").alias("after"))
-    return (
-        left.join(right, "via")
-        .groupBy("source", "target")
-        .agg(F.sum(F.col("before") * F.col("after")).alias("chance"))
-    )
-
-
-def _closure(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """I + Q + Q^2 + ... by repeated squaring, so that long walks take few passes."""
-    total = states.select("state", "state", F.lit(1.0)).toDF("source", "target", "chance")
-    power = moves
-    while not power.isEmpty():
-        total = materialize(_sum(total, _product(total, power)))
-        power = materialize(_product(power, power).where(F.col("chance") > _NEGLIGIBLE))
-    return total
-
-
-def _dense_closure(moves: DataFrame, size: int) -> np.ndarray:
-    """`_closure` in memory, for states that are numbered below `size`.
-
-    `numpy.linalg.inv` would give the same, but some OpenBLAS builds deadlock in it once the
-    process has forked, as PySpark does to start the JVM.
+    It converges whenever the matrix's symmetric part is positive definite. Unlike following the
+    chain step by step, it is not slowed down by states that mostly lead to each other.
     """
-    entries = moves.select("source", "target", "chance").toArrow()
-    source, target, chance = (column.to_numpy() for column in entries.columns)
-    total, power = np.eye(size), np.zeros((size, size))
-    power[source, target] = chance
-    while power.any():
-        total += total @ power
-        power = power @ power
-        power[power <= _NEGLIGIBLE] = 0
-    return total
-
-
-def _quiet_outcomes(
-    among_quiet: DataFrame, exits: DataFrame, entries: DataFrame, visits: np.ndarray
-) -> DataFrame:
-    """Extend the busy states' solution to each quiet state through its exits and entries."""
-    # The matrix has a row and column per busy state: 8 MB at most by default.
-    shared_visits = exits.sparkSession.sparkContext.broadcast(visits)
-
-    def by_state(moves: DataFrame, own: str, busy: str, name: str) -> DataFrame:
-        pairs = F.collect_list(F.struct(F.col(busy).alias("place"), "chance"))
-        return moves.groupBy(F.col(own).alias("state")).agg(
-            pairs["place"].alias(f"{name}_places"), pairs["chance"].alias(f"{name}_chances")
-        )
-
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            wins, returns = np.zeros(len(batch)), batch["stays"].to_numpy(copy=True)
-            for at, row in enumerate(batch.itertuples()):
-                if row.exit_places is not None:
-                    reached = row.exit_chances @ shared_visits.value[row.exit_places]
-                    wins[at] = reached[_WIN]
-                    if row.entry_places is not None:
-                        returns[at] += reached[row.entry_places] @ row.entry_chances
-            yield pd.DataFrame({"state": batch["state"], "win_chance": wins, "own_visits": returns})
-
-    return (
-        among_quiet.where(F.col("source") == F.col("target"))
-        .select(F.col("source").alias("state"), F.col("chance").alias("stays"))
-        .join(by_state(exits, "source", "target", "exit"), "state", "left")
-        .join(by_state(entries, "target", "source", "entry"), "state", "left")
-        .mapInPandas(solve, _OUTCOME_SCHEMA)
-    )
-
-
-def _chances(moves: DataFrame, states: DataFrame, places: DataFrame) -> DataFrame:
-    """The chance of each move that is no loss, with the places of its ends if they are busy."""
-    return (
-        moves.where(F.col("target").isNotNull() | F.col("won"))
-        .join(states.toDF("source", "total"), "source")
-        .join(places.toDF("source", "from_place"), "source", "left")
-        .join(places.toDF("target", "to_place"), "target", "left")
-        .withColumn("to_place", F.when(F.col("won"), _WIN).otherwise(F.col("to_place")))
-        .withColumn("chance", F.col("moves") / F.col("total"))
-    )
-
-
-def _block(chances: DataFrame, from_busy: bool, to_busy: bool) -> DataFrame:
-    """The moves between two kinds of state; busy ones go by place and quiet ones by name."""
-    return (
-        chances.where(F.col("from_place").isNotNull() == from_busy)
-        .where(F.col("to_place").isNotNull() == to_busy)
-        .select(
-            F.col("from_place" if from_busy else "source").alias("source"),
-            F.col("to_place" if to_busy else "target").alias("target"),
-            "chance",
-        )
-    )
-
-
-def _eliminate_quiet(
-    chances: DataFrame, quiet: DataFrame, size: int
-) -> tuple[np.ndarray, DataFrame]:
-    """The expected visits among the busy states, and the outcomes of the `quiet` ones."""
-    among_quiet = _closure(quiet, _block(chances, from_busy=False, to_busy=False))
-    exits = materialize(_product(among_quiet, _block(chances, from_busy=False, to_busy=True)))
-    into_quiet = _block(chances, from_busy=True, to_busy=False)
-    among_busy = _sum(_block(chances, from_busy=True, to_busy=True), _product(into_quiet, exits))
-    visits = _dense_closure(among_busy, size)
-    return visits, _quiet_outcomes(among_quiet, exits, _product(into_quiet, among_quiet), visits)
-
-
-def solve_chain(moves: DataFrame, busy_states: int = BUSY_STATES) -> DataFrame:
-    """Solve the chain of observed `moves`, which has a row per `source`, `target` and `won`.
+    solution, residual = np.zeros_like(wanted), wanted.copy()
+    limit = _TOLERANCE * np.linalg.norm(wanted, axis=1, keepdims=True)
+    earlier: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_DIRECTIONS_KEPT)
+
+    def dots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", first, second)[:, None]
+
+    while (unsettled := dots(residual, residual) > limit**2).any():
+        direction = residual * unsettled
+        effect = multiply(direction)
+        for old_direction, old_effect in earlier:
+            overlap = dots(effect, old_effect)
+            direction -= overlap * old_direction
+            effect -= overlap * old_effect
+        length = np.sqrt(dots(effect, effect)) + ~unsettled
+        earlier.append((direction := direction / length, effect := effect / length))
+        step = dots(residual, effect)
+        solution += step * direction
+        residual -= step * effect
+    return solution
+
+
+def _solve_block(moves: pa.Table) -> pa.Table:
+    states = moves["source"].unique().sort()
+    sources = pc.index_in(moves["source"], states).to_numpy()
+    targets = pc.index_in(moves["target"], states).fill_null(-1).to_numpy()
+    counts, size = moves["moves"].to_numpy(), len(states)
+    visits = np.bincount(sources, counts)
+    wins = np.bincount(sources, counts * moves["won"].to_numpy())
+
+    # No state is entered more often than it is left, so this scaling makes the system definite.
+    scale, order = np.sqrt(visits), np.argsort(sources, kind="stable")
+    weights = (counts * (targets >= 0) / scale[sources] / scale[targets])[order]
+    targets, firsts = targets[order], np.searchsorted(sources[order], np.arange(size))
+
+    def multiply(rows: np.ndarray) -> np.ndarray:
+        return rows - np.add.reduceat(rows.take(targets, axis=1) * weights, firsts, axis=1)
+
+    ours = np.arange(moves["block"][0].as_py(), size, moves["blocks"][0].as_py())
+    own_visits = []
+    for some in np.array_split(ours, min(len(ours) * len(moves) // _COLUMN_CELLS + 1, len(ours))):
+        units = (some[:, None] == np.arange(size)).astype(float)
+        own_visits += _solved(multiply, units)[np.arange(len(some)), some].tolist()
+    chances = _solved(multiply, (wins / scale)[None])[0] / scale
+    columns = states.take(ours), visits[ours].astype(np.int64), chances[ours], own_visits
+    return pa.table(list(columns), ["state", "moves", "win_chance", "own_visits"])
+
+
+def solve_chain(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
+    """Solve the chain of whole observed walks, given as `moves` per `source`, `target` and `won`.
 
     A null target ends the walk, as a win if `won`. The result has one row per `state` with its
     observed `moves`, the `win_chance` of a walk from it, and `own_visits`: how often such a walk
-    is expected to be in that state, the start included. `moves` is read several times.
+    is expected to be in that state, the start included. `moves` is read twice.
     """
-    spark = moves.sparkSession
-    states = moves.groupBy(F.col("source").alias("state")).agg(F.sum("moves").alias("moves"))
-    busiest = states.orderBy(F.desc("moves"), "state").limit(busy_states + 1).collect()
-    busy = pd.DataFrame({"state": [row.state for row in busiest[:busy_states]]})
-    size = len(busy) + 1
-    places = spark.createDataFrame(busy.assign(place=range(1, size)), "state string, place int")
-    chances = _chances(moves, states, places)
-
-    def busy_outcomes(visits: np.ndarray) -> DataFrame:
-        solved = busy.assign(win_chance=visits[1:, _WIN], own_visits=visits.diagonal()[1:])
-        return spark.createDataFrame(solved, _OUTCOME_SCHEMA)
-
-    if len(busiest) <= busy_states:
-        visits = _dense_closure(_block(chances, from_busy=True, to_busy=True), size)
-        return states.join(busy_outcomes(visits), "state")
-    quiet = states.join(places, "state", "left_anti")
-    visits, quiet_outcomes = _eliminate_quiet(materialize(chances), quiet, size)
-    return states.join(busy_outcomes(visits).union(quiet_outcomes), "state")
+    rows, states = moves.agg(F.count("*"), F.count_distinct("source")).first()
+    if rows > MOST_MOVES:
+        raise ValueError(f"a chain of {rows} distinct moves is too large; merge its rare states")
+    ship_package(moves.sparkSession)
+    blocks = max(math.ceil(states / block_states), 1)
+    return (
+        moves.withColumn("blocks", F.lit(blocks))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .repartitionById(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(_solve_block, _OUTCOME)
+    )

@@ -9,6 +9,7 @@ import pytest
 from footfall.analytics.attribution import removal_effects
 from footfall.analytics.navigation import page_importance
 from footfall.operators.graph import connected_components, page_rank
+from footfall.operators.markov import solve_chain
 from footfall.plans.sql import definition
 from footfall.sources.dataset import read_table
 from tests.builders import at, rows_of, serving_rows
@@ -66,8 +67,8 @@ def win_chance(journeys, removed=None):
     return np.linalg.inv(np.eye(len(states)) - chain)[states.index("start"), states.index("won")]
 
 
-@pytest.mark.parametrize("busy_channels", [1, 4, 100])
-def test_removal_effects_equal_removing_each_channel(spark, busy_channels):
+@pytest.mark.parametrize("block_channels", [1, 4, 100])
+def test_removal_effects_equal_removing_each_channel(spark, block_channels):
     draw = random.Random(6)
     hosts = ["(direct)"] * 5 + [f"site{number}.example" for number in range(9)]
     journeys = [["start", "dead.example", "dead.example", "lost"]]
@@ -96,8 +97,35 @@ def test_removal_effects_equal_removing_each_channel(spark, busy_channels):
         (channel, count, pytest.approx(1 - win_chance(journeys, channel) / whole, abs=1e-12))
         for channel, count in sorted(visits.items())
     ]
-    assert rows_of(removal_effects(serving_rows(*events), busy_channels)) == expected
+    assert rows_of(removal_effects(serving_rows(*events), block_channels)) == expected
 
 
 def test_removal_effect_is_null_without_conversions(spark):
     assert rows_of(removal_effects(serving_rows({}))) == [("(direct)", 1, None)]
+
+
+def solved(spark, moves):
+    rows = [(source, target, won, count) for (source, target, won), count in moves.items()]
+    chain = spark.createDataFrame(rows, "source string, target string, won boolean, moves long")
+    return {state: rest for state, _, *rest in rows_of(solve_chain(chain))}
+
+
+def test_a_sparse_chain_of_five_thousand_states_equals_following_it_step_by_step(spark):
+    rng, size = np.random.default_rng(7), 5000
+    links, wins = np.array([rng.permutation(size) for _ in range(4)]), rng.random(size) < 0.3
+    moves = Counter((str(state), str(to), False) for row in links for state, to in enumerate(row))
+    moves.update((str(state), None, bool(won)) for state, won in enumerate(wins))
+    found, probes = solved(spark, moves), np.arange(0, size, 250)
+
+    gained = totals = np.column_stack([wins / 5, np.arange(size)[:, None] == probes])
+    for _ in range(160):
+        totals = gained + totals[links].sum(axis=0) / 5
+    assert len(found) == size
+    for column, state in enumerate(probes, start=1):
+        assert found[str(state)] == pytest.approx(totals[state, [0, column]], abs=1e-11)
+
+
+def test_states_that_nearly_always_lead_to_each_other_are_solved(spark):
+    rounds = 1_000_000
+    moves = {("a", "b", False): rounds, ("b", "a", False): rounds - 1, ("b", None, True): 1}
+    assert solved(spark, moves) == dict.fromkeys("ab", pytest.approx([1, rounds]))
