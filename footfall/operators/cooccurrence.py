@@ -1,136 +1,70 @@
 """Each item's most frequent companions, exactly, however large a basket is.
 
-Small baskets are counted directly, at a bounded cost per row. The pairs of a large basket are
-never listed: items are hashed into blocks, and one task per two blocks multiplies that tile of
-the basket-item matrix in memory, adds the small baskets' counts and emits only each item's best
-few. An item's best overall are among its best in some tile.
-"""
+Baskets are cut into chunks of bounded size, and the pairs of a basket's chunks are spread over all
+tasks, which count their item pairs before the shuffle. No task holds a whole long basket.
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+Most of what a crawler sees is in no other basket. Such a *lone* item shares exactly one basket with
+each companion, and ties go to the smaller item, so it needs pairing only with its basket's first
+few.
+"""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, with_group_totals
 from footfall.operators.ranking import top_per_group
 from footfall.sources.scratch import materialize
 
-SMALL_BASKET = 64
-TILE_ROWS = 2_000_000
+CHUNK_ITEMS = 256
 
 
-def _small_basket_counts(holdings: DataFrame) -> DataFrame:
+def _chunked_pairs(holdings: DataFrame, chunk_items: int) -> DataFrame:
+    cuts = F.ceil(F.count("*") / chunk_items).alias("cuts")
+    sized = with_group_totals(holdings, ["basket"], cuts)
+    chunks = sized.groupBy("basket", "cuts", F.pmod(F.xxhash64("item"), "cuts").alias("chunk")).agg(
+        F.collect_list("item").alias("items")
+    )
+    offered = chunks.select(
+        "basket", "chunk", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)), "items"
+    )
+    # The work on two chunks is far larger than their bytes, so tasks must not be merged by size.
+    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["basket", "row", "column"]
+    ours = offered.toDF("basket", "row", "column", "items").repartition(tasks, *tile)
+    theirs = offered.toDF("basket", "column", "row", "others").repartition(tasks, *tile)
     return (
-        holdings.groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .select(F.explode("items").alias("item"), "items")
-        .select("item", F.explode("items").alias("other"))
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.count("*").alias("baskets"))
+        ours.join(theirs.hint("merge"), tile)
+        .select(F.explode("items").alias("item"), "others")
+        .select("item", F.explode("others").alias("other"))
     )
 
 
-def _tile_solver(count: int) -> Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The work of one tile, as a closure so that executors need not have this package."""
-
-    def product_rows(ours: pd.DataFrame, theirs: pd.DataFrame, others: pd.Index) -> Iterator[tuple]:
-        """Groups of our items that are in the same baskets, with how many each other shares."""
-        places = others.get_indexer(theirs["item"])
-        members = {basket: places[at] for basket, at in theirs.groupby("basket").indices.items()}
-        relevant = ours[ours["basket"].isin(members)].sort_values("basket")
-        baskets, alike = relevant["basket"].to_numpy(), defaultdict(list)
-        for item, at in relevant.groupby("item").indices.items():
-            alike[tuple(baskets[at])].append(item)
-        for held_in, items in alike.items():
-            companions = np.concatenate([members[basket] for basket in held_in])
-            yield items, np.bincount(companions, minlength=len(others))
-
-    def best_in_tile(tile: tuple, counted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        ours, theirs = (held[held["block"] == block] for block in tile)
-        others = pd.Index(sorted({*theirs["item"], *counted["other"]}))
-        counted_rows = counted.groupby("item").indices
-        counted_places = others.get_indexer(counted["other"])
-        totals, found = counted["baskets"].to_numpy(copy=True), []
-        for items, shared in product_rows(ours, theirs, others):
-            # One more than needed, since an item is its own best companion.
-            worst_last = np.arange(len(others)) - shared * len(others)
-            best = np.argpartition(worst_last, min(count, len(others) - 1))[: count + 1]
-            leaders = [(others[place], shared[place]) for place in best if shared[place]]
-            for item in items:
-                found += [(item, other, together) for other, together in leaders if other != item]
-                if (at := counted_rows.get(item)) is not None:
-                    totals[at] += shared[counted_places[at]]
-
-        candidates = counted[["item", "other"]].assign(baskets=totals)
-        if found:
-            candidates = pd.concat([candidates, pd.DataFrame(found, columns=candidates.columns)])
-        ranked = candidates.sort_values(["baskets", "other"], ascending=[False, True])
-        return ranked.drop_duplicates(["item", "other"]).groupby("item").head(count)
-
-    return best_in_tile
-
-
-def _best_per_tile(counts: DataFrame, large: DataFrame, blocks: int, count: int) -> DataFrame:
-    """Send each counted pair to its tile, and each large holding to its row and column of tiles."""
-
-    def block_of(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
-
-    def tile(row: Column, column: Column) -> Column:
-        return F.struct(row.alias("tile_row"), column.alias("tile_column"))
-
-    own, every = F.col("block"), F.sequence(F.lit(0), F.lit(blocks - 1))
-    tiles = F.array_union(
-        F.transform(every, lambda other: tile(own, other)),
-        F.transform(every, lambda other: tile(other, own)),
+def _lone_pairs(holdings: DataFrame, count: int) -> DataFrame:
+    firsts = (
+        top_per_group(holdings, ["basket"], ["item"], count + 1, "place")
+        .groupBy("basket")
+        .agg(F.collect_list(F.struct("item", "lone")).alias("firsts"))
     )
-    held = large.withColumn("block", block_of("item")).select("*", F.inline(tiles))
-    counted = counts.withColumns({"tile_row": block_of("item"), "tile_column": block_of("other")})
-    # A tile's work is far larger than its bytes, so tiles must not be merged by size.
-    keys = ("tile_row", "tile_column")
-    counted, held = (side.repartition(blocks**2, *keys).groupBy(*keys) for side in (counted, held))
-    return counted.cogroup(held).applyInPandas(
-        _tile_solver(count), "item string, other string, baskets long"
+    return (
+        lookup(holdings, firsts, ["basket"])
+        .withColumn("first", F.explode("firsts"))
+        .where(F.col("lone") | F.col("first.lone"))
+        .select("item", F.col("first.item").alias("other"))
     )
 
 
-def _split_by_size(sizes: DataFrame, small_basket: int) -> tuple[int, int]:
-    """The size above which baskets go into tiles, and the blocks that keep those tiles small.
-
-    A holding is copied to two tiles per block. Where baskets just over the limit are so many that
-    this would cost more than their pairs do, the limit is raised.
-    """
-    classes = sizes.where(F.col("size") > small_basket).groupBy(F.ceil(F.log2("size")))
-    histogram = sorted(classes.agg(F.max("size"), F.sum("size")).collect())
-    limit, large_rows = small_basket, sum(rows for _, _, rows in histogram)
-    for _, largest, rows in histogram:
-        blocks = math.ceil(2 * large_rows / TILE_ROWS)
-        if 2 * blocks - 1 <= largest:
-            return limit, blocks
-        limit, large_rows = largest, large_rows - rows
-    return limit, 0
-
-
-def top_companions(holdings: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+def top_companions(holdings: DataFrame, count: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """For each `item`, the `count` `other` items that share the most `baskets` with it.
 
-    `holdings` has one row per `basket` and text `item`, and is read several times. `rank` counts
-    from 1; ties go to the smaller item.
+    `holdings` has one row per `basket` and text `item`, and is read twice. `rank` counts from 1;
+    ties go to the smaller item.
     """
-    sizes = holdings.groupBy("basket").agg(F.count("*").alias("size"))
-    limit, blocks = _split_by_size(sizes, small_basket)
-    if blocks:
-        large = materialize(sizes.where(F.col("size") > limit).select("basket"))
-        counts = materialize(_small_basket_counts(lookup(holdings, large, ["basket"], "left_anti")))
-        cores = holdings.sparkSession.sparkContext.defaultParallelism
-        blocks = max(blocks, math.ceil(math.sqrt(max(counts.count() / TILE_ROWS, cores))))
-        held = lookup(holdings, large, ["basket"], "left_semi")
-        candidates = _best_per_tile(counts, held, blocks, count)
-    else:
-        candidates = _small_basket_counts(holdings)
-    return top_per_group(candidates, ["item"], [F.desc("baskets"), "other"], count, "rank")
+    marked = materialize(with_group_totals(holdings, ["item"], (F.count("*") == 1).alias("lone")))
+    counts = (
+        _chunked_pairs(marked.where(~F.col("lone")), chunk_items)
+        .union(_lone_pairs(marked, count))
+        .where(F.col("item") != F.col("other"))
+        .groupBy("item", "other")
+        .agg(F.count("*").alias("baskets"))
+    )
+    return top_per_group(counts, ["item"], [F.desc("baskets"), "other"], count, "rank")

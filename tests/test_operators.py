@@ -106,13 +106,8 @@ def test_percentiles_are_exact(numbered, column, band_bits):
     assert rows_of(exact_percentiles(numbered, ["key"], column, percents, band_bits)) == expected
 
 
-@pytest.mark.parametrize(
-    "small_basket, tile_rows", [(0, 1000), (4, 1000), (30, 1000), (1000, 1000), (2, 30)]
-)
-def test_companions_are_exact_however_baskets_are_split(
-    spark, monkeypatch, small_basket, tile_rows
-):
-    monkeypatch.setattr("footfall.operators.cooccurrence.TILE_ROWS", tile_rows)
+@pytest.mark.parametrize("chunk_items", [1, 4, 1000])
+def test_companions_are_exact_however_baskets_are_split(spark, chunk_items):
     draw = random.Random(4)
     items = ["", "\uffff", "😀", *[f"i{number}" for number in range(60)]]
     baskets = [items[:50], *(draw.sample(items, draw.choice([1, 2, 3, 4, 12])) for _ in range(40))]
@@ -124,7 +119,7 @@ def test_companions_are_exact_however_baskets_are_split(
 
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     holdings = spark.createDataFrame(rows, "basket long, item string")
-    assert rows_of(top_companions(holdings, 3, small_basket)) == sorted(expected)
+    assert rows_of(top_companions(holdings, 3, chunk_items)) == sorted(expected)
 
 
 def test_a_basket_with_billions_of_pairs_is_handled(spark):
