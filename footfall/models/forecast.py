@@ -1,9 +1,9 @@
 """Forecasting a week of hourly traffic per country.
 
-Three estimates are blended: the same hour last week, its mean over recent weeks, and a smooth
-pattern that borrows the shape of the day and the week from all countries. Busy countries are best
-told by their own recent hours and quiet ones by the pattern, so each size class gets the weights
-that would have done best on the last week before the forecast.
+Three estimates are blended: the same hour last week, its fading mean over all past weeks, and a
+smooth pattern that borrows the shape of the day and the week from all countries. Busy countries are
+best told by their own recent hours and quiet ones by the pattern, so each size class gets the
+weights that would have done best on the last week before the forecast.
 """
 
 from datetime import datetime
@@ -18,7 +18,9 @@ from footfall.operators.joins import lookup
 from footfall.sources.scratch import materialize
 
 WEEK_HOURS = 168
-HISTORY_WEEKS = 4
+
+# Every past week counts, each this much as the one after it.
+WEEKLY_DECAY = 0.75
 
 # A country's own daily rhythm outweighs the common one once it has this many events a week.
 RHYTHM_PRIOR_EVENTS = 1000
@@ -37,10 +39,11 @@ def _estimates(hourly: DataFrame, history_weeks: int) -> DataFrame:
     """The three estimates and the `known` count for each hour of week 0 and of the week before."""
     week = F.col("week")
     back = week - F.floor(F.col("offset") / WEEK_HOURS)
-    weeks_seen = F.greatest(F.least(week + history_weeks, F.lit(HISTORY_WEEKS)), F.lit(1))
+    weeks_seen = F.greatest(week + history_weeks, F.lit(1))
+    share = WEEKLY_DECAY ** (back - 1) * (1 - WEEKLY_DECAY) / (1 - WEEKLY_DECAY**weeks_seen)
 
-    def known_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("known")).otherwise(0))
+    def known_if(condition: Column, weight: Column | int = 1) -> Column:
+        return F.sum(F.when(condition, F.col("known") * weight).otherwise(0))
 
     hours = (
         hourly.withColumn("week", F.explode(F.lit([-1, 0])))
@@ -48,7 +51,7 @@ def _estimates(hourly: DataFrame, history_weeks: int) -> DataFrame:
         .agg(
             known_if(back == 0).alias("known"),
             known_if(back == 1).alias("last_week"),
-            (known_if(back.between(1, weeks_seen)) / weeks_seen).alias("usual"),
+            known_if(back.between(1, weeks_seen), share).alias("usual"),
         )
         .withColumns({"day": F.floor(F.col("hour") / 24), "clock": F.col("hour") % 24})
     )

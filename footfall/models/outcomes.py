@@ -1,8 +1,8 @@
 """Predicting what each user will do in the coming week: buy, or stay away.
 
-The past is its own training set. Users are described as they stood one and two weeks before the
-cutoff, labelled by what they did in the week after, and a logistic model of that is applied to
-how they stand at the cutoff.
+The past is its own training set. Users are described by their whole history as it stood in each of
+the `training_weeks` before the cutoff, and labelled by what they did in the week after. A logistic
+model of that is applied to how they stand at the cutoff.
 """
 
 from datetime import datetime
@@ -27,7 +27,7 @@ def holdout_cutoff(events: DataFrame) -> datetime:
     return time_span(events, "processed_at").newest - WEEK
 
 
-def _snapshots(events: DataFrame, cutoff: datetime) -> DataFrame:
+def _snapshots(events: DataFrame, cutoff: datetime, training_weeks: int) -> DataFrame:
     """Each user's history as of `weeks_back` weeks before the cutoff, and the week after."""
     age = micros_between("processed_at", F.lit(cutoff))
     days = events.groupBy("user_id", F.floor(age / micros(DAY)).alias("days_back")).agg(
@@ -44,7 +44,7 @@ def _snapshots(events: DataFrame, cutoff: datetime) -> DataFrame:
 
     coming = day.between(-7, -1)
     return (
-        days.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
+        days.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(training_weeks))))
         .groupBy("user_id", "weeks_back")
         .agg(
             *[F.sum(past(F.col(name))).alias(name) for name in ("events", "carts", "checkouts")],
@@ -84,23 +84,27 @@ def _learned_chance(examples: DataFrame, outcome: str) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def _predicted(events: DataFrame, cutoff: datetime, outcome: str) -> DataFrame:
-    snapshots = materialize(_snapshots(events, cutoff))
+def _predicted(events: DataFrame, cutoff: datetime, outcome: str, training_weeks: int) -> DataFrame:
+    snapshots = materialize(_snapshots(events, cutoff, training_weeks))
     chance = _learned_chance(snapshots.where(F.col("weeks_back") > 0), outcome)
     return snapshots.where(F.col("weeks_back") == 0).withColumn("chance", chance)
 
 
-def purchase_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
+def purchase_propensity(
+    events: DataFrame, cutoff: datetime, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Each user's `score` for a checkout in the week after `cutoff`, and whether they `bought`."""
     past_checkouts = F.col("checkouts").alias("past_checkouts")
-    return _predicted(events, cutoff, "bought").select(
+    return _predicted(events, cutoff, "bought", training_weeks).select(
         "user_id", past_checkouts, "bought", F.col("chance").alias("score")
     )
 
 
-def churn_risk(events: DataFrame, cutoff: datetime) -> DataFrame:
+def churn_risk(
+    events: DataFrame, cutoff: datetime, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Each user's `risk` of staying away in the week after `cutoff`, and whether they `churned`."""
     idle_seconds = F.expr("idle_micros div 1000000").alias("idle_seconds")
-    return _predicted(events, cutoff, "churned").select(
+    return _predicted(events, cutoff, "churned", training_weeks).select(
         "user_id", idle_seconds, "churned", F.col("chance").alias("risk")
     )

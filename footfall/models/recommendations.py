@@ -1,102 +1,111 @@
-"""Product suggestions by item-to-item collaborative filtering."""
+"""Product suggestions by matrix factorisation of implicit feedback (Hu, Koren and Volinsky, 2008).
 
+Every past view counts towards the factors. Users and products are then scored against each other
+in tiles of bounded size, from which only each user's best unseen products leave.
+"""
+
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.text import is_product, non_empty, page_of
-from footfall.operators.cooccurrence import top_companions
+from footfall.functions.text import is_product, page_of
 from footfall.operators.joins import lookup
 from footfall.operators.ordered import Running, with_running
 from footfall.operators.ranking import top_per_group
 from footfall.schemas import ADD_TO_CART
+from footfall.shipping import ship_package
 from footfall.sources.scratch import materialize
 
-NEIGHBOURS = 40
+FACTORS = 16
+ITERATIONS = 8
+CONFIDENCE = 10.0
+REGULARISATION = 1.0
 
 # A visit in which the product went into the cart counts as this many visits.
 CART_WEIGHT = 2
 
-# Evidence from few sessions is damped as if the product had been in this many more.
-DAMPING_SESSIONS = 10
-
-_POPULARITY_SLICES = 256
-_PLACES_AT_ONCE = 4096
-
-
-def _related_products(visits: DataFrame) -> DataFrame:
-    """For each `item`, the `chance` that a session with it also holds its closest `other`s."""
-    holdings = materialize(
-        visits.where(non_empty("session_id"))
-        .select(F.col("session_id").alias("basket"), "item")
-        .distinct()
-    )
-    sessions = holdings.groupBy("item").count()
-    chance = (F.col("baskets") / (F.col("count") + DAMPING_SESSIONS)).alias("chance")
-    related = lookup(top_companions(holdings, NEIGHBOURS), sessions, ["item"])
-    return related.select("item", "other", chance)
-
-
-def _popular_products(interests: DataFrame) -> DataFrame:
-    """Every product's `place` from 1 by its number of users, and its `chance` to interest one."""
-    products = interests.groupBy(F.col("item").alias("other")).count()
-    # Most products have the same few users, so equal counts are cut into slices by hash.
-    tier = F.pmod(F.hash("other"), F.lit(_POPULARITY_SLICES)) - F.col("count") * _POPULARITY_SLICES
-    placed = with_running(
-        products.withColumn("tier", tier),
-        [],
-        ["tier", "other"],
-        {"place": Running(F.sum, F.lit(1))},
-        slices=F.col("tier"),
-    )
-    chance = F.col("count") / interests.agg(F.count("*")).scalar()
-    return placed.select("place", "other", chance.alias("chance"))
-
-
-def _popular_votes(interests: DataFrame, count: int) -> DataFrame:
-    """Each user's small votes for as many of the most popular products as leave `count` unseen."""
-    last = F.col("count") + count
-    # A crawler has seen most of the shop, so its places are not listed in one array.
-    firsts = F.sequence(F.lit(1), last, F.lit(_PLACES_AT_ONCE))
-    places = F.sequence("first", F.least(F.col("first") + _PLACES_AT_ONCE - 1, last))
-    offered = (
-        interests.groupBy("user_id")
-        .count()
-        .withColumn("first", F.explode(firsts))
-        .select("user_id", F.explode(places).alias("place"))
+# A tile has at most this many users and products, and is scored for so many users at a time.
+TILE_SIDE = 1 << 15
+_USERS_AT_ONCE = 128
+
+
+def _numbered(interests: DataFrame, key: str, number: str) -> DataFrame:
+    """The distinct values of `key`, each with a `number` from 1 that depends only on the data."""
+    values = interests.select(key).distinct()
+    counter = {number: Running(F.sum, F.lit(1))}
+    return materialize(with_running(values, [], [key], counter, F.pmod(F.hash(key), F.lit(1024))))
+
+
+def _best_unseen(tile: pd.DataFrame, count: int) -> pd.DataFrame:
+    """The best products per user in a tile of users' factors, products' factors and seen pairs."""
+    users, items, seen = tile[tile.item.isna()], tile[tile.user.isna()], tile[tile.features.isna()]
+    rows = pd.Index(users.user).get_indexer(seen.user)
+    columns = pd.Index(items.item).get_indexer(seen.item)
+    catalogue, wanted, found = np.stack(items.features).T, min(count, len(items)), []
+    for start in range(0, len(users), _USERS_AT_ONCE):
+        some = users.iloc[start : start + _USERS_AT_ONCE]
+        scores = np.stack(some.features).astype(float) @ catalogue
+        theirs = (start <= rows) & (rows < start + len(some))
+        scores[rows[theirs] - start, columns[theirs]] = -np.inf
+        best = np.argpartition(scores, -wanted, axis=1)[:, -wanted:]
+        chosen = {
+            "user": some.user.to_numpy().repeat(wanted),
+            "item": items.item.to_numpy()[best].ravel(),
+            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+        }
+        found.append(pd.DataFrame(chosen)[np.isfinite(chosen["score"])])
+    return pd.concat(found)
+
+
+def _candidates(ratings: DataFrame, count: int, tile_side: int) -> DataFrame:
+    """Rows (`user`, `item`, `score`) that include each user's `count` best unseen items."""
+    spark = ratings.sparkSession
+    users, items = ratings.agg(F.max("user"), F.max("item")).first()
+    if not users:
+        return ratings.withColumnRenamed("rating", "score")
+    trainer = ALS(rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARISATION, seed=0)
+    trainer.setImplicitPrefs(True).setAlpha(CONFIDENCE)
+    model = trainer.setNumBlocks(spark.sparkContext.defaultParallelism).fit(ratings)
+    blocks = {"user": math.ceil(users / tile_side), "item": math.ceil(items / tile_side)}
+
+    def block(side: str) -> Column:
+        own, every = F.col(side) % blocks[side], F.sequence(F.lit(0), F.lit(blocks[side] - 1))
+        return F.explode(F.when(own.isNull(), every).otherwise(F.array(own)))
+
+    ship_package(spark)
+    return (
+        ratings.select("user", "item", F.lit(None).alias("features"))
+        .union(model.userFactors.select("id", F.lit(None), "features"))
+        .union(model.itemFactors.select(F.lit(None), "id", "features"))
+        .withColumn("row", block("user"))
+        .withColumn("column", block("item"))
+        .repartition(math.prod(blocks.values()), "row", "column")
+        .groupBy("row", "column")
+        .applyInPandas(lambda tile: _best_unseen(tile, count), "user long, item long, score double")
     )
-    voted = lookup(offered, _popular_products(interests), ["place"])
-    return voted.select("user_id", "other", "chance")
 
 
-def recommend_products(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
-    """`count` products for each user that they had not seen by `cutoff`, best first.
-
-    Each product a user showed interest in votes for those that share sessions with it. The most
-    popular products get a small vote from everyone, which fills the lists of users with few
-    related products.
-    """
+def recommend_products(
+    events: DataFrame, cutoff: datetime, count: int = 10, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """`count` products for each user that they had not seen by `cutoff`, best first."""
     weight = F.when(F.col("event_type") == ADD_TO_CART, CART_WEIGHT).otherwise(1)
-    visits = materialize(
+    interests = materialize(
         events.where((F.col("processed_at") <= cutoff) & is_product())
-        .groupBy("user_id", "session_id", page_of().alias("item"))
+        .groupBy("user_id", "session_id", page_of().alias("product"))
         .agg(F.max(weight).alias("weight"))
-    )
-    interests = materialize(
-        visits.groupBy("user_id", "item").agg(F.log1p(F.sum("weight")).alias("interest"))
-    )
-    related_votes = interests.join(materialize(_related_products(visits)), "item").select(
-        "user_id", "other", F.col("interest") * F.col("chance")
-    )
-    vetoes = interests.select("user_id", "item", F.lit(float("-inf")))
-    scores = (
-        related_votes.union(_popular_votes(interests, count))
-        .union(vetoes)
-        .toDF("user_id", "product", "vote")
         .groupBy("user_id", "product")
-        .agg(F.round(F.sum("vote"), 12).alias("score"))
-        .where(F.col("score") >= 0)
+        .agg(F.log1p(F.sum("weight")).alias("rating"))
+        .where(F.col("user_id").isNotNull())
     )
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), "product"], count, "position")
-    return best.select("user_id", "position", "product", "score")
+    users, items = _numbered(interests, "user_id", "user"), _numbered(interests, "product", "item")
+    rated = lookup(lookup(interests, users, ["user_id"]), items, ["product"])
+    candidates = _candidates(materialize(rated.select("user", "item", "rating")), count, tile_side)
+    best = top_per_group(candidates, ["user"], [F.desc("score"), "item"], count, "position")
+    named = lookup(lookup(best, users, ["user"]), items, ["item"])
+    return named.select("user_id", "position", "product", "score")

@@ -13,19 +13,26 @@ from footfall.sources.dataset import read_table
 
 
 def purchase_propensity(
-    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime | None = None,
+    training_weeks: int = outcomes.TRAINING_WEEKS,
 ) -> DataFrame:
     """Each user's chance of checking out in the week after the cutoff, beside what they did."""
     events = read_table(spark, data_dir, "serving_events")
-    return outcomes.purchase_propensity(events, cutoff or outcomes.holdout_cutoff(events))
+    cutoff = cutoff or outcomes.holdout_cutoff(events)
+    return outcomes.purchase_propensity(events, cutoff, training_weeks)
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, cutoff: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime | None = None,
+    training_weeks: int = outcomes.TRAINING_WEEKS,
 ) -> DataFrame:
     """Each user's risk of staying away in the week after the cutoff, beside what they did."""
     events = read_table(spark, data_dir, "serving_events")
-    return outcomes.churn_risk(events, cutoff or outcomes.holdout_cutoff(events))
+    return outcomes.churn_risk(events, cutoff or outcomes.holdout_cutoff(events), training_weeks)
 
 
 def user_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

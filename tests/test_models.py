@@ -100,14 +100,15 @@ def test_recommendations_hit_more_often_than_popular_products(events, cutoff):
     assert ours > 1.5 * theirs
 
 
-def test_recommendations_offer_whatever_is_left_of_the_past(spark):
+@pytest.mark.parametrize("tile_side", [1, recommendations.TILE_SIDE])
+def test_recommendations_offer_whatever_is_left_of_the_past(spark, tile_side):
     rows = serving_rows(
         {"page_url": "/p/a?x"},
         {"page_url": "/p/b", "session_id": ""},
         {"page_url": "/p/a", "user_id": "bob", "session_id": "s2"},
         {"page_url": "/p/future", "processed_at": at(days=2)},
     )
-    result = recommendations.recommend_products(rows, at(days=1))
+    result = recommendations.recommend_products(rows, at(days=1), tile_side=tile_side)
     assert rows_of(result, "user_id", "position", "product") == [("bob", 1, "/p/b")]
 
 
@@ -126,6 +127,14 @@ def test_the_forecast_beats_last_week_and_is_blind_to_its_own(events):
     assert list(blind.forecast) == pytest.approx(list(hours.forecast))
 
 
+def test_the_forecast_learns_from_every_past_week_and_most_from_the_latest(spark):
+    times = [("oldest", at(weeks=-20)), ("older", at(weeks=-10))]
+    rows = serving_rows(*({"country": c, "event_time": t, "processed_at": t} for c, t in times))
+    estimates = forecast._estimates(forecast._hourly_counts(rows, at()), history_weeks=20)
+    usual = dict(rows_of(estimates.where("week = 0 AND hour = 0"), "country", "usual"))
+    assert 0 < usual["oldest"] == pytest.approx(usual["older"] * forecast.WEEKLY_DECAY**10)
+
+
 def test_the_forecast_lists_every_hour_with_its_true_counts(spark, odd_dir):
     rows, start = read_table(spark, odd_dir, "serving_events"), at(days=7)
     by_hour = rows.groupBy("country", floor_time("event_time", HOUR).alias("hour")).count()
