@@ -1,6 +1,6 @@
 """The container dashboard: its graphs, their legends, the uptime table and the pickers."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,9 +94,13 @@ def graph_lines(
     containers: Containers = ALL_CONTAINERS,
     time_range: timedelta = DASHBOARD_RANGE,
     grid: Grid = MINUTE_GRID,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """The points of all five graphs in the range that ends at the newest sample's step."""
-    last = EPOCH + slot_of(time_span(samples, "ts").newest, grid.step) * grid.step
+    """The points of all five graphs in the range up to the step of `end`.
+
+    Without `end`, all samples are scanned for the newest one's time.
+    """
+    last = EPOCH + slot_of(end or time_span(samples, "ts").newest, grid.step) * grid.step
     first = last - time_range
     seen = containers.narrow(samples.where(F.col("ts").between(first - grid.look_back, last)))
     readings = series_readings(seen, grid).where(F.col("step_time").between(first, last))
@@ -112,6 +116,7 @@ def graph_legends(
     containers: Containers = ALL_CONTAINERS,
     time_range: timedelta = DASHBOARD_RANGE,
     grid: Grid = MINUTE_GRID,
+    end: datetime | None = None,
 ) -> DataFrame:
     """The mean and maximum of every line of `graph_lines`.
 
@@ -121,7 +126,7 @@ def graph_legends(
     has_gaps = F.col("metric").isin(NETWORK_RECEIVED, NETWORK_SENT)
     drawn = F.when(has_gaps, F.count("*")).otherwise(all_points)
     return (
-        graph_lines(samples, containers, time_range, grid)
+        graph_lines(samples, containers, time_range, grid, end)
         .groupBy("metric", "name")
         .agg(
             (F.sum("value") / drawn).alias("mean_value"),
@@ -131,13 +136,16 @@ def graph_legends(
 
 
 def uptime_table(
-    samples: DataFrame, containers: Containers = ALL_CONTAINERS, grid: Grid = MINUTE_GRID
+    samples: DataFrame,
+    containers: Containers = ALL_CONTAINERS,
+    grid: Grid = MINUTE_GRID,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """The containers that run at the time of the newest sample, with days since their start."""
-    now = time_span(samples, "ts").newest
+    """The containers that run at `end`, or at the newest sample, with days since their start."""
+    now = end or time_span(samples, "ts").newest
     running = (
         of_metrics(samples, START_TIME)
-        .where(F.col("ts") >= now - grid.look_back)
+        .where(F.col("ts").between(now - grid.look_back, now))
         .groupBy("labels")
         .agg(F.max_by("value", "ts").alias("started"))
         .where(F.col("started").isNotNull())

@@ -1,6 +1,6 @@
 """Container monitoring."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,11 @@ def container_dashboard_refresh(
     host: str = ".*",
     container: str = ".*",
     time_range: timedelta = DASHBOARD_RANGE,
+    end: datetime | None = None,
 ) -> DataFrame:
     """The legend mean and maximum of every line in the dashboard's five graphs."""
     return dashboard.graph_legends(
-        _samples(spark, data_dir), Containers(host, container), time_range
+        _samples(spark, data_dir), Containers(host, container), time_range, end=end
     )
 
 
@@ -35,9 +36,12 @@ def container_dashboard_lines(
     host: str = ".*",
     container: str = ".*",
     time_range: timedelta = DASHBOARD_RANGE,
+    end: datetime | None = None,
 ) -> DataFrame:
     """The points of every line in the dashboard's five graphs."""
-    return dashboard.graph_lines(_samples(spark, data_dir), Containers(host, container), time_range)
+    return dashboard.graph_lines(
+        _samples(spark, data_dir), Containers(host, container), time_range, end=end
+    )
 
 
 def metric_select(
