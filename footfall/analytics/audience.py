@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.money import cents
+from footfall.functions.money import total_cents
 from footfall.functions.text import non_empty
-from footfall.functions.time import monday_of, utc_day
+from footfall.functions.time import DAY, micros, micros_between, monday_of, utc_day
+from footfall.operators.bounds import time_span
 from footfall.operators.graph import connected_components
-from footfall.operators.joins import with_group_totals
+from footfall.operators.joins import lookup, with_group_totals
 from footfall.operators.ranking import exact_percentiles, top_per_group
 from footfall.schemas import CHECKOUT
 from footfall.sources.scratch import materialize
@@ -69,6 +70,39 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     )
 
 
+def time_to_first_purchase(users: DataFrame, events: DataFrame) -> DataFrame:
+    """The Kaplan-Meier curve of whole days from signup to the first checkout, by `is_premium`.
+
+    It follows the users who signed up while the events were being processed. Those who have not
+    bought by the end count as at risk for as long as they were observed, and then as `censored`.
+    """
+    start, end = time_span(events, "processed_at")
+    signup = F.col("signup_timestamp")
+    followed = users.where(signup.between(start, end) & F.lit(not events.isEmpty()))
+    checkouts = events.where((F.col("event_type") == CHECKOUT) & (F.col("event_time") <= end))
+    purchases = (
+        lookup(checkouts, followed.select("user_id", signup), ["user_id"])
+        .where(F.col("event_time") >= signup)
+        .groupBy("user_id")
+        .agg(F.min("event_time").alias("bought_at"))
+    )
+    waited = micros_between(signup, F.coalesce("bought_at", F.lit(end)))
+    days = Window.partitionBy("is_premium").orderBy("day_number")
+    from_then_on = days.rowsBetween(0, Window.unboundedFollowing)
+    return (
+        followed.join(purchases, "user_id", "left")
+        .groupBy("is_premium", F.floor(waited / micros(DAY)).cast("int").alias("day_number"))
+        .agg(F.count("bought_at").alias("buyers"), F.count("*").alias("users"))
+        .withColumn("at_risk", F.sum("users").over(from_then_on))
+        .select(
+            *["is_premium", "day_number", "at_risk", "buyers"],
+            (F.col("users") - F.col("buyers")).alias("censored"),
+            (1 - F.product(1 - F.col("buyers") / F.col("at_risk")).over(days)).alias("share"),
+        )
+        .withColumnRenamed("share", "purchased_share")
+    )
+
+
 def distinct_purchases(events: DataFrame) -> DataFrame:
     """The checkouts without the repeats that retries and replays leave."""
     checkouts = events.where(F.col("event_type") == CHECKOUT)
@@ -87,7 +121,7 @@ def value_scores(events: DataFrame) -> DataFrame:
         .agg(
             F.max("event_time").alias("last_purchase"),
             F.count("*").alias("purchases"),
-            F.coalesce(F.sum(cents()), F.lit(0)).try_cast("long").alias("spent_cents"),
+            total_cents("user_id").alias("spent_cents"),
         )
     )
     measures = {

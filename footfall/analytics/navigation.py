@@ -14,6 +14,7 @@ from footfall.schemas import CHECKOUT, PAGE_VIEW
 from footfall.sources.scratch import materialize
 
 _VIEW_ORDER = ("event_time", "event_id", "page")
+_EDGE = ("source", "target", "weight")
 
 
 def _session_events(events: DataFrame, event_type: str) -> DataFrame:
@@ -92,7 +93,7 @@ def page_importance(events: DataFrame, damping: float = 0.85) -> DataFrame:
 def conversion_probability(events: DataFrame, horizon: int = 20) -> DataFrame:
     """Per page, the chance that a walk along the observed moves checks out within `horizon` moves.
 
-    Certainty starts at the checkout, here the null node, and is pushed backwards along the moves.
+    Each page's chance of checking out at once is pushed backwards along the moves.
     """
     views = lookup(_page_views(events), _first_checkouts(events), ["session_id"], "left")
     lost = F.col("next_page").isNull() & F.col("checkout_at").isNull()
@@ -102,16 +103,12 @@ def conversion_probability(events: DataFrame, horizon: int = 20) -> DataFrame:
         .agg(F.count("*").alias("taken"))
     )
     pages = moves.groupBy("page").agg(F.sum("taken").alias("moves"))
-    certain = events.sparkSession.range(1).select(
-        F.lit(None).cast("string").alias("node"), F.lit(1.0).alias("value")
-    )
+    shares = lookup(moves.where(~F.col("lost")), pages, ["page"])
     backwards = materialize(
-        lookup(moves.where(~F.col("lost")), pages, ["page"])
-        .select("next_page", "page", F.col("taken") / F.col("moves"))
-        .union(certain.select("node", "node", "value"))
-        .toDF("source", "target", "weight")
+        shares.select("next_page", "page", F.col("taken") / F.col("moves")).toDF(*_EDGE)
     )
-    chances = propagate(certain, backwards, horizon).toDF("page", "probability")
+    wins = backwards.where(F.isnull("source")).select("target", "weight").toDF("node", "value")
+    chances = propagate(wins, backwards.dropna(), horizon).toDF("page", "probability")
     return pages.join(chances, "page", "left").fillna(0.0, ["probability"])
 
 

@@ -39,7 +39,7 @@ def _summary_by_type(
         .agg(
             F.sum("events").alias(total),
             F.count("user_id").alias("unique_users"),
-            money.mean_price(rounding).alias(mean),
+            money.mean_price(rounding, "event_type").alias(mean),
         )
         .orderBy(F.desc(total), "event_type")
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from footfall.functions.text import non_empty, page_of
 from footfall.functions.time import MINUTE, micros, seconds_between, shifted, time_slot
 from footfall.operators.intervals import merge_periods
+from footfall.operators.joins import lookup
+from footfall.operators.ordered import as_of_join, time_slice
 from footfall.schemas import CHECKOUT, PAGE_VIEW
 
 SESSION_GAP = 30 * MINUTE
@@ -36,6 +38,24 @@ def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return sessions.withColumnRenamed("period_number", "session_number")
 
 
+def stitch_anonymous(events: DataFrame) -> DataFrame:
+    """Credit each event without a user to the next user who appears in its session.
+
+    Adds `resolved_user_id`, and `stitched` for the events that got a user this way. Users at the
+    same instant are settled for the smallest id.
+    """
+    rows = events.select("event_id", "session_id", "event_type", "event_time", "user_id")
+    known, anonymous = rows.where(F.isnotnull("user_id")), rows.where(F.isnull("user_id"))
+    moment, time = ["session_id", "event_time"], F.col("event_time")
+    asked = anonymous.where(non_empty("session_id")).select(moment).dropna().distinct()
+    sighting = F.struct("event_time", "user_id")
+    sightings = known.where(non_empty("session_id"))
+    found = as_of_join(asked, sightings, ["session_id"], time, time, sighting, ahead=True)
+    credited = lookup(anonymous, found, moment, "left").select(*rows.columns, "matched.user_id")
+    both = known.withColumn("resolved_user_id", F.col("user_id")).union(credited)
+    return both.withColumn("stitched", F.isnull("user_id") & F.isnotnull("resolved_user_id"))
+
+
 def landing_page_bounce(events: DataFrame) -> DataFrame:
     """Per first viewed page, the sessions that had a single event and those that checked out."""
     view = F.struct("event_time", "event_id", page_of().alias("page"))
@@ -67,7 +87,7 @@ def burst_users(events: DataFrame, threshold: int = 30, span: timedelta = MINUTE
     spread over many tasks. The count is the difference of two running totals, which unlike a
     sliding frame costs the same however many events the span holds.
     """
-    width = 30 * span
+    width = max(time_slice(), span)
     home, reach = time_slot("event_time", width), time_slot(shifted("event_time", span), width)
     in_slice = Window.partitionBy("user_id", "slice").orderBy("micros")
     so_far = F.sum("events").over(in_slice.rangeBetween(Window.unboundedPreceding, 0))

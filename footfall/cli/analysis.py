@@ -2,15 +2,15 @@
 
 import inspect
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from footfall.analytics import adhoc, funnels, reports
 from footfall.cli.options import (
+    ANY_LAKE,
     FIRST_DAY,
     INPUT,
-    LAKE,
     LAST_DAY,
     OUTPUT,
     SERVING,
@@ -21,14 +21,16 @@ from footfall.cli.options import (
     instant,
     option,
     table_or_database,
+    time_range,
 )
 from footfall.cli.settings import Settings
 from footfall.functions.time import utc_day
+from footfall.maintenance.cleanup import parts_at
 from footfall.maintenance.lake import as_of
 from footfall.metrics import dashboard
 from footfall.metrics.series import DASHBOARD_RANGE, Containers
 from footfall.plans.catalog import PLANS, Plan
-from footfall.sources.stores import parts_in_days
+from footfall.sources.stores import TimeRange, parts_in_days
 from footfall.sources.topic import Start
 
 SERVING_REPORTS = {
@@ -40,12 +42,12 @@ SERVING_REPORTS = {
     "funnel": funnels.funnel,
 }
 
-# Each takes the samples, the chosen containers and the time range.
+# Each takes the samples, the chosen containers, the time range and its end.
 DASHBOARD_PANELS = {
     "legends": dashboard.graph_legends,
     "lines": dashboard.graph_lines,
-    "uptime": lambda samples, containers, _: dashboard.uptime_table(samples, containers),
-    "pickers": lambda samples, *_: dashboard.picker_values(samples),
+    "uptime": lambda samples, chosen, _, end: dashboard.uptime_table(samples, chosen, end=end),
+    "pickers": lambda samples, *_, end: dashboard.picker_values(samples),
 }
 
 # How the text of `--set` is read for each type of a plan's parameter.
@@ -55,6 +57,7 @@ _PARAMETER_TYPES = {
     int: int,
     float: float,
     timedelta: duration,
+    TimeRange: time_range,
     datetime: instant,
     datetime | None: instant,
     date | None: date.fromisoformat,
@@ -62,36 +65,33 @@ _PARAMETER_TYPES = {
     Sequence[int]: lambda text: [int(item) for item in text.split(",")],
 }
 
+_DURING = option("--during", "only event times from START up to END, as START/END", type=time_range)
+_RANGE = FIRST_DAY | LAST_DAY | _DURING
 _AS_OF = option("--as-of", "see only rows processed by this time", type=instant)
 _PAST = _AS_OF | option("--version", "read this version of the lake", type=int)
 
 commands = Commands()
 
 
+def _during(given: Settings) -> TimeRange:
+    if given.during and (given.first_day or given.last_day):
+        raise ValueError("give either --during or a range of days")
+    return given.during or TimeRange.of_days(given.first_day, given.last_day)
+
+
 def _lake_rows(given: Settings) -> DataFrame:
-    """The lake with its `event_date`, at `--version` or `--as-of` if one is given."""
-    if given.is_export(given.lake) and given.version is None:
-        rows = given.read(given.lake).withColumn("event_date", utc_day("event_time"))
+    """The lake in the chosen range with its `event_date`, at `--version` or `--as-of` if given."""
+    during = _during(given)
+    if given.version is None and (given.catalog_lake(given.lake) or given.is_export(given.lake)):
+        rows = given.read(given.lake, during).withColumn("event_date", utc_day("event_time"))
     else:
-        scanned = given.open(given.lake).scan(version=given.version)
+        lake = given.open(given.lake)
+        parts = lake.current().parts if given.version is None else parts_at(lake, given.version)
+        scanned = lake.scan(parts_in_days(parts, *during.days())).where(during.holds())
         rows = scanned.drop("write", "type_key", "data_file", "row_in_file")
     return as_of(rows, given.as_of) if given.as_of else rows
 
 
-def _serving_rows(given: Settings) -> DataFrame:
-    """The serving rows from `--first-day` to `--last-day`, leaving other days unread."""
-    first, last = given.first_day, given.last_day
-    if not (given.database_of("serving") or given.is_export(given.serving)):
-        table = given.open(given.serving)
-        return table.read(parts_in_days(table, first, last))
-    rows = given.read_serving()
-    if first:
-        rows = rows.where(rows.event_time >= datetime.combine(first, time.min, UTC))
-    if last:
-        rows = rows.where(rows.event_time <= datetime.combine(last, time.max, UTC))
-    return rows
-
-
 def _parameters(plan: Plan) -> dict[str, object]:
     """The type of each parameter of a plan that can be given as text."""
     return {
@@ -104,14 +104,14 @@ def _parameters(plan: Plan) -> dict[str, object]:
 @commands.add(
     "report",
     option("name", "which report", choices=SERVING_REPORTS),
-    SERVING | FIRST_DAY | LAST_DAY | OUTPUT,
+    SERVING | _RANGE | OUTPUT,
 )
 def _report(given: Settings) -> DataFrame:
     """Run a dashboard report on the serving table."""
-    return SERVING_REPORTS[given.name](_serving_rows(given))
+    return SERVING_REPORTS[given.name](given.read_serving(_during(given)))
 
 
-@commands.add("lake-summary", LAKE, _PAST, OUTPUT)
+@commands.add("lake-summary", ANY_LAKE, _RANGE, _PAST, OUTPUT)
 def _lake_summary(given: Settings) -> DataFrame:
     """Sum up the lake by event type."""
     return reports.lake_summary(_lake_rows(given))
@@ -120,14 +120,14 @@ def _lake_summary(given: Settings) -> DataFrame:
 @commands.add(
     "sql",
     option("statement", "one query"),
-    LAKE | _PAST | USERS | OUTPUT,
+    ANY_LAKE | _RANGE | _PAST | USERS | OUTPUT,
     table_or_database("serving", "serving_events", needed=False),
 )
 def _sql(given: Settings) -> DataFrame:
     """Run a read-only statement over lake_events, user_profiles and, if given, serving_events."""
     tables = {"lake_events": _lake_rows(given), "user_profiles": given.read_users()}
     if given.serving:
-        tables["serving_events"] = given.read_serving()
+        tables["serving_events"] = given.read_serving(_during(given))
     return adhoc.run_query(given.spark, given.statement, tables)
 
 
@@ -144,11 +144,12 @@ def _show(given: Settings) -> DataFrame:
     option("--host", "regular expression for the hosts", default=".*"),
     option("--container", "regular expression for the container names", default=".*"),
     option("--range", "time range, such as 6h", type=duration, default=DASHBOARD_RANGE),
+    option("--end", "end of that range; by default the newest sample", type=instant),
 )
 def _dashboard(given: Settings) -> DataFrame:
     """Compute a part of the container dashboard from metric samples."""
     containers = Containers(given.host, given.container)
-    return DASHBOARD_PANELS[given.panel](given.read_input(), containers, given.range)
+    return DASHBOARD_PANELS[given.panel](given.read_input(), containers, given.range, end=given.end)
 
 
 @commands.add("plans")

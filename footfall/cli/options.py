@@ -5,6 +5,8 @@ from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from footfall.cli.settings import Settings
+from footfall.sources.database import CONNECTIONS
+from footfall.sources.stores import TimeRange
 
 # Flags, each with its keyword arguments for argparse.
 Options = dict[str, dict]
@@ -39,6 +41,14 @@ def instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def time_range(text: str) -> TimeRange:
+    """Two instants as START/END, of which either may be left out."""
+    start, slash, end = text.partition("/")
+    if not slash:
+        raise ValueError(f"a time range is START/END, got {text!r}")
+    return TimeRange(*(instant(moment) if moment else None for moment in (start, end)))
+
+
 def duration(text: str) -> timedelta:
     """A length of time such as 90s, 30m, 6h or 7d."""
     if text[-1:] not in _UNIT_SECONDS:
@@ -61,7 +71,8 @@ def table_or_database(name: str, table: str, needed: bool = True) -> Options:
     return (
         option(f"--{name}", f"path of the {name} table, or a JDBC URL", required=needed)
         | option(f"--{name}-table", "table name, with a JDBC URL", default=table)
-        | option(f"--{name}-properties", "JSON file with the user and password for that URL")
+        | option(f"--{name}-properties", "JSON file of JDBC properties, such as user and password")
+        | option(f"--{name}-connections", "most connections at once", type=int, default=CONNECTIONS)
     )
 
 
@@ -73,6 +84,7 @@ TOPIC = (
 USERS = table_or_database("users", "users")
 SERVING = table_or_database("serving", "serving_events")
 LAKE = required("--lake", "path of the lake table")
+ANY_LAKE = required("--lake", "path of the lake table, or catalog:NAME for a catalog table")
 TABLE = required("--table", "path of the table")
 FIRST_DAY = option("--first-day", "leave out earlier UTC days", type=date.fromisoformat)
 LAST_DAY = option("--last-day", "leave out later UTC days", type=date.fromisoformat)

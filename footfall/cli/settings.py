@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import build_session
 from footfall.sources import database
-from footfall.sources.patches import current_rows
+from footfall.sources.catalog import CatalogLake
+from footfall.sources.stores import ALL_TIME, TimeRange
 from footfall.sources.table import Table
 from footfall.sources.topic import FolderTopic, KafkaTopic, Topic
 
@@ -31,11 +32,18 @@ class Settings(argparse.Namespace):
         """Whether a path names plain Parquet and not one of the platform's tables."""
         return path.endswith(".parquet") and not self.open(path).exists()
 
-    def read(self, path: str) -> DataFrame:
-        """The current rows of a table or an export."""
+    def catalog_lake(self, path: str, table_format: str = "parquet") -> CatalogLake | None:
+        """The catalog table that `catalog:NAME` stands for; None for an ordinary path."""
+        name = path.removeprefix("catalog:")
+        return CatalogLake(self.spark, name, table_format) if name != path else None
+
+    def read(self, path: str, during: TimeRange = ALL_TIME) -> DataFrame:
+        """The current rows of a table or an export; of events, those `during` a range if given."""
+        if lake := self.catalog_lake(path):
+            return lake.read(during)
         if self.is_export(path):
-            return self.spark.read.parquet(path)
-        return current_rows(self.open(path))
+            return self.spark.read.parquet(path).where(during.holds())
+        return during.read(self.open(path))
 
     def read_input(self) -> DataFrame:
         """The rows at `--input`."""
@@ -54,13 +62,14 @@ class Settings(argparse.Namespace):
             return None
         file = getattr(self, f"{name}_properties")
         properties = json.loads(Path(file).read_text()) if file else {}
-        table_name = getattr(self, f"{name}_table")
-        return database.DatabaseTable(self.spark, getattr(self, name), table_name, properties)
+        table, count = getattr(self, f"{name}_table"), getattr(self, f"{name}_connections")
+        return database.DatabaseTable(self.spark, getattr(self, name), table, properties, count)
 
-    def read_serving(self) -> DataFrame:
+    def read_serving(self, during: TimeRange = ALL_TIME) -> DataFrame:
         """The serving table's rows as they are now."""
-        table = self.database_of("serving")
-        return database.read_serving_events(table) if table else self.read(self.serving)
+        if table := self.database_of("serving"):
+            return database.read_serving_events(table).where(during.holds())
+        return self.read(self.serving, during)
 
     def read_users(self) -> DataFrame:
         """The users as they are now."""

@@ -3,8 +3,8 @@
 from datetime import timedelta
 
 from footfall.cli.options import (
+    ANY_LAKE,
     INPUT,
-    LAKE,
     SERVING,
     TABLE,
     TOPIC,
@@ -37,7 +37,7 @@ FOLLOWERS = {
 
 _RUN = (
     required("--checkpoint", "shared folder in which progress is recorded")
-    | option("--interval", "seconds between batches", type=float, default=0)
+    | option("--interval", "seconds between batches", type=float, default=60)
     | option("--once", "stop when nothing is left to read", action="store_true")
 )
 _START = option(
@@ -53,7 +53,10 @@ def _run(given: Settings) -> StreamRun:
 
 def _sinks(given: Settings) -> dict[str, ingest.Sink]:
     spark = given.spark
-    sinks = {"lake": ingest.lake_sink(stores.lake_table(spark, given.lake))}
+    if lake := given.catalog_lake(given.lake, given.lake_format):
+        sinks = {"lake": ingest.catalog_sink(lake, f"{given.checkpoint}/lake_receipts")}
+    else:
+        sinks = {"lake": ingest.lake_sink(stores.lake_table(spark, given.lake))}
     if table := given.database_of("serving"):
         sinks["serving"] = ingest.database_sink(table, f"{given.checkpoint}/receipts")
     else:
@@ -71,7 +74,8 @@ def _publish(given: Settings) -> None:
 
 @commands.add(
     "ingest",
-    TOPIC | USERS | LAKE | SERVING | _RUN | _START,
+    TOPIC | USERS | ANY_LAKE | SERVING | _RUN | _START,
+    option("--lake-format", "format in which a catalog table is created", default="parquet"),
     option("--quarantine", "path of a table for the messages that the serving table refuses"),
     option("--progress-log", "path of a table in which to log every batch"),
 )
@@ -80,7 +84,7 @@ def _ingest(given: Settings) -> None:
     topic, monitor = given.open_topic(), None
     if given.progress_log:
         log = progress.progress_table(given.spark, given.progress_log)
-        monitor = progress.progress_monitor(log, topic.end_offsets)
+        monitor = progress.progress_monitor(log, lambda: topic.offsets_due(given.checkpoint))
     messages = topic.subscribe(given.checkpoint, given.start)
     query = ingest.start_ingest(messages, given.user_reader(), _sinks(given), _run(given), monitor)
     query.awaitTermination()

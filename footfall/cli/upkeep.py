@@ -19,10 +19,9 @@ from footfall.cli.options import (
 from footfall.cli.settings import Settings
 from footfall.maintenance import cleanup, compaction, health, lake, loads, rollup, users
 from footfall.metrics import archive
-from footfall.operators.bounds import time_span
 from footfall.sources import stores
 from footfall.sources.scratch import materialize
-from footfall.sources.table import Mark
+from footfall.sources.table import Mark, TableError
 
 _TARGET = option(
     "--target-mb", "size of the new files", type=int, default=compaction.TARGET_FILE_BYTES >> 20
@@ -100,8 +99,8 @@ def _clean_copy(given: Settings) -> None:
 @commands.add("rollup", LAKE, TABLE)
 def _rollup(given: Settings) -> dict:
     """Bring a daily summary table up to date with the lake."""
-    rows, summary = given.open(given.lake).scan(), rollup.summary_table(given.spark, given.table)
-    return {"days": rollup.refresh_summary(summary, rows, time_span(rows, "processed_at").newest)}
+    summary = rollup.summary_table(given.spark, given.table)
+    return {"days": rollup.refresh_summary(summary, given.open(given.lake))}
 
 
 @commands.add("archive-metrics", INPUT, TABLE)
@@ -142,16 +141,18 @@ def _expire(given: Settings) -> dict:
 
 @commands.add("erase", INPUT, required("--tables", "paths of the tables", nargs="+"))
 def _erase(given: Settings) -> dict:
-    """Erase from some tables the users whom a change feed has deleted."""
+    """Erase from some tables the users whom a change feed has deleted; fail while any is left."""
     deleted = materialize(users.deleted_users(given.read_input()))
-    return {path: asdict(users.erase_users(given.open(path), deleted)) for path in given.tables}
+    erasures = {path: users.erase_users(given.open(path), deleted) for path in given.tables}
+    if left := [folder for erasure in erasures.values() for folder in erasure.folders_to_purge]:
+        advice = "erased rows remain in these unused folders; delete them and erase again:"
+        raise TableError("\n".join([advice, *left]))
+    return {path: asdict(erasure) for path, erasure in erasures.items()}
 
 
 @commands.add("history", TABLE)
 def _history(given: Settings) -> list[dict]:
     """List the versions of a table that can be read."""
     table = given.open(given.table)
-    return [
-        {"version": v.number, "operation": v.operation, "at": v.committed_at.isoformat()}
-        for v in table.history(table.oldest_kept())
-    ]
+    kept = range(cleanup.oldest_kept(table), table.current().number + 1)
+    return [{"version": number, "operation": table.version(number).operation} for number in kept]

@@ -1,16 +1,19 @@
-"""Retention and the expiry of old table versions.
+"""Retention, and freeing the folders that only old versions of a table list.
 
 Files are only ever deleted by the run that wrote them. Folders of earlier runs that no version
 needs any more are listed by `unneeded_folders`, for the storage's own tools to remove.
 """
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from footfall.operators.bounds import time_span
 from footfall.sources.stores import is_in_days
-from footfall.sources.table import Part, Table
+from footfall.sources.table import Part, Table, TableError
 
 RETENTION = timedelta(days=30)
 
@@ -19,30 +22,60 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Cleanup:
-    """The folders that an expiry freed: those it `removed`, and those `left` by earlier runs."""
+    """The folders that a job freed: those it `removed`, and those `left` by earlier runs."""
 
     removed: list[str]
     left: list[str]
 
 
-def _parts_since(table: Table, first: int) -> set[Part]:
-    return {part for version in table.history(first) for part in version.parts}
+def _freed(table: Table, parts: Iterable[Part]) -> Cleanup:
+    cleanup = Cleanup([], [])
+    for folder in table.folders_of(parts):
+        (cleanup.removed if folder.remove_if_own() else cleanup.left).append(folder.path)
+    if cleanup.left:
+        log.warning("%s has %d unneeded folders from earlier runs", table.path, len(cleanup.left))
+    return cleanup
+
+
+def _is_before(part: Part, cutoff: date) -> bool:
+    return is_in_days(part, None, cutoff - timedelta(days=1))
+
+
+def oldest_kept(table: Table) -> int:
+    """The number of the oldest version that has not expired."""
+    return max((int(name.split(".")[0]) for name in table.versions.find("*.oldest")), default=0)
+
+
+def parts_at(table: Table, number: int) -> list[Part]:
+    """What to read to see the table as it was at a version, less the days that retention took."""
+    if number < oldest_kept(table):
+        raise TableError(f"version {number} of {table.path} has expired")
+    parts = list(table.version(number).parts)
+    for up_to, cutoff, _ in (name.split(".") for name in table.versions.find("*.retained")):
+        if number <= int(up_to):
+            parts = [part for part in parts if not _is_before(part, date.fromisoformat(cutoff))]
+    return parts
+
+
+def _last_listed(table: Table, first: int, last: int) -> dict[Part, int]:
+    """Each part of a range of versions, with the newest of them that lists it."""
+    files = [table.version_file(number).path for number in range(first, last + 1)]
+    schema = "number int, parts array<struct<write: string, partition: array<string>>>"
+    listed = table.spark.read.json(files, schema).select("number", F.inline("parts"))
+    newest = listed.groupBy("write", "partition").agg(F.max("number")).collect()
+    return {Part(write, tuple(partition)): number for write, partition, number in newest}
 
 
 def expire_versions(table: Table, keep: int = 2) -> Cleanup:
     """Expire all but the newest `keep` versions and free the folders that only they listed."""
     if keep < 1:
         raise ValueError("the current version cannot be expired")
-    was_oldest, oldest = table.oldest_kept(), table.current().number - keep + 1
-    cleanup = Cleanup([], [])
-    if oldest > was_oldest:
-        freed = _parts_since(table, was_oldest) - _parts_since(table, oldest)
-        table.expire_before(oldest)
-        for folder in table.folders_of(freed):
-            (cleanup.removed if folder.remove_if_own() else cleanup.left).append(folder.path)
-    if cleanup.left:
-        log.warning("%s has %d unneeded folders from earlier runs", table.path, len(cleanup.left))
-    return cleanup
+    was_oldest, oldest = oldest_kept(table), table.current().number - keep + 1
+    if oldest <= was_oldest:
+        return Cleanup([], [])
+    listed = _last_listed(table, was_oldest, oldest)
+    (table.versions / f"{oldest}.oldest").publish(b"")
+    return _freed(table, [p for p in table.parts_on_disk() if listed.get(p, oldest) < oldest])
 
 
 def unneeded_folders(table: Table) -> list[str]:
@@ -51,8 +84,8 @@ def unneeded_folders(table: Table) -> list[str]:
     They include the output of jobs that stopped before their commit, and so also that of jobs
     that are writing right now. Act on the list only while no job writes to the table.
     """
-    unlisted = set(table.parts_on_disk()) - _parts_since(table, table.oldest_kept())
-    return sorted(folder.path for folder in table.folders_of(unlisted))
+    listed = _last_listed(table, oldest_kept(table), table.current().number)
+    return sorted(folder.path for folder in table.folders_of(table.parts_on_disk() - listed.keys()))
 
 
 def retention_cutoff(table: Table, retention: timedelta = RETENTION) -> date:
@@ -61,17 +94,16 @@ def retention_cutoff(table: Table, retention: timedelta = RETENTION) -> date:
 
 
 def drop_days_before(table: Table, cutoff: date) -> Cleanup:
-    """Drop an event table's days before `cutoff`, and the versions in which they could be read.
+    """Drop an event table's days before `cutoff`. Earlier versions stay readable without them.
 
     No data file is read or rewritten. Events without a time stay.
     """
-
-    def expired(part: Part) -> bool:
-        return is_in_days(part, None, cutoff - timedelta(days=1))
-
-    dropped = [part for part in table.current().parts if expired(part)]
-    if dropped:
+    state = table.current()
+    if dropped := [part for part in state.parts if _is_before(part, cutoff)]:
         table.commit("retention", removed=dropped)
-    if any(map(expired, _parts_since(table, table.oldest_kept()))):
-        return expire_versions(table, keep=1)
-    return Cleanup([], [])
+    listed = _last_listed(table, oldest_kept(table), state.number)
+    expired = [p for p in table.parts_on_disk() if p in listed and _is_before(p, cutoff)]
+    note = table.versions / f"{state.number}.{cutoff}.retained"
+    if expired and not note.exists():
+        note.publish(b"")
+    return _freed(table, expired)

@@ -8,7 +8,7 @@ from dataclasses import astuple, dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.sources.stores import parts_in_days
@@ -68,12 +68,11 @@ def _redistributed(table: Table, partitions: Sequence[_Partition], target_bytes:
     return rows
 
 
-def fingerprint(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows and a checksum of them that does not depend on their order."""
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Aggregates for the number of `rows` and a `checksum` that does not depend on their order."""
     # Hashing skips nulls, so which columns are null is hashed too.
-    digest = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
-    count, checksum = rows.agg(F.count("*"), F.sum(digest.cast("decimal(28,0)"))).first()
-    return count, int(checksum or 0)
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    return [F.count("*").alias("rows"), F.sum(digest.cast("decimal(28,0)")).alias("checksum")]
 
 
 def _instalments(partitions: Sequence[_Partition], limit_bytes: int) -> Iterator[list[_Partition]]:
@@ -93,15 +92,15 @@ def _label(target_bytes: int) -> str:
 
 def _rewrite(table: Table, partitions: Sequence[_Partition], target_bytes: int) -> Compaction:
     """Write the partitions anew, check that they hold the same rows, and commit them."""
-    old = _parts_of(partitions)
-    rows, checksum = fingerprint(table.read(old))
-    sorted_rows = _redistributed(table, partitions, target_bytes)
+    old, moved = _parts_of(partitions), Observation()
+    fingerprint = _fingerprint(table.current().schema.names)
+    sorted_rows = _redistributed(table, partitions, target_bytes).observe(moved, *fingerprint)
     new = table.stage(sorted_rows, _label(target_bytes), distributed=True)
-    if fingerprint(written := table.read(new)) != (rows, checksum):
+    if (written := table.read(new)).agg(*fingerprint).first().asDict() != moved.get:
         raise TableError(f"the compacted files of {table.path} differ; they were not committed")
     table.commit("compact", new, old)
     files_before = sum(partition.files for partition in partitions)
-    return Compaction(len(partitions), rows, files_before, len(written.inputFiles()))
+    return Compaction(len(partitions), moved.get["rows"], files_before, len(written.inputFiles()))
 
 
 def _compact(
@@ -142,5 +141,5 @@ def compact_lake(
 
     Without a range of days, events without a time are included.
     """
-    parts = parts_in_days(table, first_day, last_day)
+    parts = parts_in_days(table.current().parts, first_day, last_day)
     return _compact(table, parts, target_bytes, lambda p: p.size <= p.files * target_bytes / 2)

@@ -4,7 +4,7 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -24,7 +24,7 @@ def commit_history(lake_rows: DataFrame) -> DataFrame:
     return batches.agg(F.count("*").alias("events"))
 
 
-def as_of(lake_rows: DataFrame, moment: datetime) -> DataFrame:
+def as_of(lake_rows: DataFrame, moment: datetime | Column) -> DataFrame:
     """The rows that were committed by `moment`.
 
     Every row carries the time of its batch, so this history outlives compaction and the expiry of

@@ -29,18 +29,31 @@ def merge(
     table.replace(parts, combine(table.read(parts)), "merge", mark)
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
-    """Store `rows`, which are unique by `keys`, in place of any stored rows with those keys."""
-    if not table.current().parts:
-        table.append(rows, mark)
-    elif not table.has(mark):
-        with materialized(rows) as new:
+def replace_keys(
+    table: Table, changed: DataFrame, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None
+) -> None:
+    """Remove the stored rows whose `keys` are in `changed`, which is read twice, and add `rows`."""
+
+    def combine(stored: DataFrame) -> DataFrame:
+        kept = lookup(stored, changed.select(*keys), keys, "left_anti", null_safe=True)
+        return kept.union(rows.select(stored.columns)) if table.current().parts else rows
+
+    merge(table, changed, combine, mark)
 
-            def combine(stored: DataFrame) -> DataFrame:
-                kept = lookup(stored, new.select(*keys), keys, "left_anti", null_safe=True)
-                return kept.unionByName(new)
 
-            merge(table, new, combine, mark)
+def stored_rows(table: Table, wanted: DataFrame, key: str) -> DataFrame:
+    """The table's rows whose `key` is in `wanted`, which is read twice."""
+    stored = table.read(table.parts_touched_by(wanted))
+    return lookup(stored, wanted.select(key).distinct(), [key], "left_semi")
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Store `rows`, which are unique by `keys`, in place of any stored rows with those keys."""
+    if not table.current().parts:
+        table.append(rows)
+        return
+    with materialized(rows) as new:
+        replace_keys(table, new, new, keys)
 
 
 def add_to_totals(table: Table, rows: DataFrame, keys: Sequence[str], mark: Mark) -> None:

@@ -1,17 +1,13 @@
 """The daily summary table that dashboards read instead of the lake."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from footfall.functions.time import micros
-from footfall.operators.bounds import EPOCH
 from footfall.schemas import struct_of
 from footfall.sources.table import Mark, PartitionColumn, Table
 
-_PROGRESS = "summarised_to"
+_PROGRESS = "summarised_version"
 
 
 def summary_table(spark: SparkSession, path: str) -> Table:
@@ -36,21 +32,16 @@ def daily_summary(lake_rows: DataFrame) -> DataFrame:
     )
 
 
-def refresh_summary(summary: Table, lake_rows: DataFrame, up_to: datetime) -> int:
-    """Bring the summary up to the rows processed by `up_to`; return the number of days redone.
+def refresh_summary(summary: Table, lake: Table) -> int:
+    """Bring the summary up to date with the lake; return the number of days redone.
 
-    Distinct users cannot be added up, so every day that got new rows is computed again, and no
-    other. `lake_rows` must have `event_date`, as `Table.scan` of the lake gives it, and must hold
-    every batch up to `up_to`. The new days and the progress are committed together.
+    Distinct users cannot be added up, so every day whose folders differ from those last summarised
+    is computed again, and no other. Going by folders catches every write, whatever times its rows
+    carry. The new days and the progress are committed together.
     """
-    mark = Mark(_PROGRESS, micros(up_to - EPOCH))
-    if summary.has(mark):
-        return 0
-    visible = new = lake_rows.where(F.col("processed_at") <= up_to)
-    if (done := summary.current().marks.get(_PROGRESS)) is not None:
-        new = visible.where(F.col("processed_at") > F.timestamp_micros(F.lit(done)))
-    days = summary.partitions_of(new)
-    dates = [F.lit(day).cast("date") for (day,) in days if day is not None]
-    touched = F.col("event_date").isin(dates) | (F.isnull("event_date") & F.lit((None,) in days))
-    summary.replace(summary.parts_in(days), daily_summary(visible.where(touched)), "refresh", mark)
+    newest, done = lake.current(), lake.version(summary.current().marks.get(_PROGRESS, 0))
+    days = {part.partition[:1] for part in set(newest.parts) ^ set(done.parts)}
+    rows = lake.scan([part for part in newest.parts if part.partition[:1] in days])
+    mark = Mark(_PROGRESS, newest.number)
+    summary.replace(summary.parts_in(days), daily_summary(rows), "refresh", mark)
     return len(days)

@@ -5,12 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from footfall.maintenance.cleanup import expire_versions
+from footfall.maintenance.merge import replace_keys
 from footfall.operators.joins import lookup, narrowed
-from footfall.schemas import SIGNUP, USER, USER_TEXT_LIMITS, struct_of
-from footfall.sources.patches import fold_patches, patch, rows_of_users
+from footfall.schemas import SIGNUP, USER_TEXT_LIMITS, struct_of
+from footfall.sources.scratch import materialized
+from footfall.sources.stores import key_buckets
 from footfall.sources.table import Mark, Table, TableError
 
 
@@ -57,25 +59,44 @@ def insert_new_users(
     return users.read(users.append(new))
 
 
+def _user_digest() -> Column:
+    return F.unhex(F.sha2("user_id", 256))
+
+
+def applied_changes_table(users: Table) -> Table:
+    """Each changed user's `last_change_id`, kept in the user table's folder. Created if absent.
+
+    It knows users only by a digest of their id, and so can outlive their deletion and erasure.
+    """
+    schema = struct_of(user_digest=BinaryType(), last_change_id=LongType())
+    buckets = key_buckets(users.spark, "user_digest")
+    return Table.create(users.spark, f"{users.path}/applied_changes", schema, [buckets])
+
+
 def apply_changes(users: Table, changes: DataFrame, mark: Mark | None = None) -> None:
     """Upsert and delete users by a batch of their change feed; the highest change id decides.
 
-    The table remembers each user's `last_change_id`. A deleted user stays as a row with nothing
-    but that and `is_deleted`, so that an older change that arrives late cannot bring them back.
+    Only the buckets of changed users are rewritten. A change that is older than the last applied
+    one is ignored, so it cannot bring back a user who was deleted or erased.
     """
-    track_changes(users)
-    kept = {name: F.when(~F.col("is_deleted"), F.col(name)) for name in USER.names[1:]}
-    latest = _deciding_rows(changes.withColumns(kept), "change_id")
-    applied = rows_of_users(users, changes).select("user_id", "last_change_id")
+    applied = applied_changes_table(users)
+    if applied.has(mark):
+        return
+    changes = changes.withColumn("user_digest", _user_digest())
+    known = applied.read(applied.parts_touched_by(changes))
+    latest = _deciding_rows(changes, "change_id")
     is_news = F.col("last_change_id").isNull() | (F.col("change_id") > F.col("last_change_id"))
-    news = lookup(latest, applied, ["user_id"], "left").where(is_news)
-    patch(users, news.withColumn("last_change_id", F.col("change_id")), mark)
+    with materialized(latest.join(known, "user_digest", "left").where(is_news)) as news:
+        replace_keys(users, news, news.where(~F.col("is_deleted")), ["user_id"], mark)
+        ids = news.withColumn("last_change_id", F.col("change_id"))
+        replace_keys(applied, ids, ids, ["user_digest"], mark)
 
 
-def track_changes(users: Table) -> None:
-    """Give the user table the two columns that following a change feed needs."""
-    users.add_column("last_change_id", LongType())
-    users.add_column("is_deleted", BooleanType())
+def with_last_change(users: Table) -> DataFrame:
+    """The users, each with the id of the last change applied to them, or null."""
+    keyed = users.read().withColumn("user_digest", _user_digest())
+    applied = applied_changes_table(users).read()
+    return keyed.join(applied, "user_digest", "left").drop("user_digest")
 
 
 def deleted_users(changes: DataFrame) -> DataFrame:
@@ -107,7 +128,6 @@ def erase_users(table: Table, user_ids: DataFrame) -> Erasure:
     def of_erased(rows: DataFrame) -> DataFrame:
         return lookup(rows, user_ids, ["user_id"], "left_semi")
 
-    fold_patches(table)
     parts = table.parts_holding(of_erased(table.scan()))
     affected = table.read(parts)
     rows, users = of_erased(affected).agg(F.count("*"), F.count_distinct("user_id")).first()

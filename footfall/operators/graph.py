@@ -4,11 +4,14 @@ Each writes its state to the shared folder every few steps, which bounds both th
 work that a lost executor can undo.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup, with_group_totals
-from footfall.sources.scratch import materialize
+from footfall.operators.joins import lookup
+from footfall.sources.scratch import cached, materialize
 
 STEPS_PER_WRITE = 7
 
@@ -53,37 +56,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def propagate(values: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
-    """Push values (`node`, `value`) along edges (`source`, `target`, `weight`) `steps` times.
+@contextmanager
+def _by_source(edges: DataFrame) -> Iterator[DataFrame]:
+    """The edges, shuffled by source once and kept so, which leaves only the values to move."""
+    with cached(edges.repartition("source").sortWithinPartitions("source")) as kept:
+        kept.count()
+        yield kept
 
-    Each step is a sparse matrix-vector product. Null is a node like any other.
-    """
-    for step in range(steps):
-        if step and step % STEPS_PER_WRITE == 0:
-            values = materialize(values)
-        values = (
-            lookup(edges, values.withColumnRenamed("node", "source"), ["source"], null_safe=True)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
-        )
-    return values
 
+def _stepped(values: DataFrame, edges: DataFrame, inflow: DataFrame, steps: int) -> DataFrame:
+    for _ in range(steps):
+        pushed = edges.join(values.hint("merge"), F.col("source") == F.col("node"))
+        arriving = inflow.union(pushed.select("target", F.col("weight") * F.col("value")))
+        values = arriving.groupBy("node").agg(F.sum("value").alias("value"))
+    return materialize(values)
 
-def _surfer_moves(nodes: DataFrame, edges: DataFrame, count: int, damping: float) -> DataFrame:
-    """The random surfer's chain, in which every jump passes through an extra node, null.
 
-    Its stationary distribution over the real nodes is proportional to PageRank, and a step needs
-    no global sum for the nodes without edges.
+def propagate(inflow: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+    """What each node holds after `steps` steps, in each of which it gets its `inflow` anew.
+
+    `inflow` has rows (`node`, `value`). Between the steps, all values move along the edges
+    (`source`, `target`, `weight`), which is a sparse matrix-vector product.
     """
-    shares = with_group_totals(edges, ["source"], F.sum("weight").alias("total"))
-    follow = shares.select("source", "target", damping * F.col("weight") / F.col("total"))
-    sources = edges.select(F.col("source").alias("node"), F.lit(True).alias("leads_on")).distinct()
-    leave = nodes.join(sources, "node", "left").select(
-        "node", F.lit(None), F.when(F.col("leads_on"), 1 - damping).otherwise(1.0)
-    )
-    land = nodes.select(F.lit(None), "node", F.lit(damping / count))
-    wait = nodes.sparkSession.range(1).select(F.lit(None), F.lit(None), F.lit(1 - damping))
-    return follow.union(leave).union(land).union(wait).toDF("source", "target", "weight")
+    values = inflow.limit(0)
+    with _by_source(edges) as edges:
+        for done in range(0, steps, STEPS_PER_WRITE):
+            values = _stepped(values, edges, inflow, min(steps - done, STEPS_PER_WRITE))
+    return values
 
 
 def page_rank(
@@ -91,28 +90,29 @@ def page_rank(
 ) -> DataFrame:
     """The weighted PageRank `score` of each `node`, given edges (`source`, `target`, `weight`).
 
-    Iteration stops once the scores' summed distance from the fixed point is provably below
-    `tolerance`.
+    Jumps and dead ends give every node the same amount, so they are carried as one number, and
+    any such number leads to the same scores but for their scale. Iteration stops once the scores'
+    summed distance from the fixed point is provably below `tolerance`.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
-    count = nodes.count()
-    if edges.isEmpty():
-        return nodes.withColumn("score", F.lit(1 / max(count, 1)))
-    moves = materialize(_surfer_moves(nodes, edges, count, damping))
-    values = moves.where(F.col("source").isNull()).select(
-        F.col("target").alias("node"), F.col("weight").alias("value")
+    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
+    nodes = materialize(nodes.join(totals, "node", "left"))
+    shares = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("total")).alias("weight")
     )
+    leaving = F.col("value") * F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
+    values, jump = nodes.select("node", F.lit(1.0).alias("value")), 1 - damping
     shrink = damping**STEPS_PER_WRITE
-    while True:
-        before = values.select("node", (-F.col("value")).alias("value"))
-        values = materialize(propagate(values, moves, STEPS_PER_WRITE))
-        change, on_nodes = (
-            values.union(before)
-            .groupBy("node")
-            .agg(F.sum("value").alias("change"), F.max("value").alias("value"))
-            .agg(F.sum(F.abs("change")), F.sum(F.when(F.col("node").isNotNull(), F.col("value"))))
-            .first()
-        )
-        if 2 * change * shrink / (1 - shrink) / on_nodes <= tolerance:
-            return values.dropna().select("node", (F.col("value") / on_nodes).alias("score"))
+    with _by_source(shares) as shares:
+        while True:
+            before, inflow = values, nodes.select("node", F.lit(jump).alias("value"))
+            values = _stepped(before, shares, inflow, STEPS_PER_WRITE)
+            change, held, jump = (
+                values.join(before.toDF("node", "before"), "node")
+                .join(nodes, "node")
+                .agg(F.sum(F.abs(F.col("value") - F.col("before"))), F.sum("value"), F.avg(leaving))
+                .first()
+            )
+            if not change or 2 * change * shrink / (1 - shrink) / held <= tolerance:
+                return values.select("node", (F.col("value") / held).alias("score"))

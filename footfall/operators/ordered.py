@@ -10,19 +10,25 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.time import time_slot
 
-TIME_SLICE = timedelta(minutes=30)
+SLICE_SETTING, SLICE_SECONDS = "spark.footfall.slice.seconds", 1800
 
 _SLICE = "_slice"
 _GUEST = "_guest"
 
 
+def time_slice() -> timedelta:
+    """How much of one key's time meets in one task. Lower it if a key is very busy."""
+    seconds = SparkSession.active().conf.get(SLICE_SETTING, str(SLICE_SECONDS))
+    return timedelta(seconds=int(seconds))
+
+
 def _slice_or_default(slices: Column | None, order: Sequence[str]) -> Column:
-    return time_slot(order[0], TIME_SLICE) if slices is None else slices
+    return time_slot(order[0], time_slice()) if slices is None else slices
 
 
 def _with_guests(sliced: DataFrame, guests: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.analytics import attribution, audience, funnels, navigation, sessions, sketches
+from footfall.analytics.clients import BROWSER_RULE, PLATFORM_RULE, VERSION_RULE, browser_usage
 from footfall.functions.time import DAY
 from footfall.plans.workspace import Workspace
 from footfall.schemas import LAKE_EVENT
-from footfall.sources.dataset import read_table
+from footfall.sources.dataset import messages_to_parse, read_table
 from footfall.sources.table import Table
 
 
@@ -25,6 +26,22 @@ def landing_page_bounce(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.landing_page_bounce(read_table(spark, data_dir, "serving_events"))
 
 
+def stitch_anonymous_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event, those from before sign-in credited to the user who then appears in the visit."""
+    return sessions.stitch_anonymous(read_table(spark, data_dir, "lake_events"))
+
+
+def browser_platform_usage(
+    spark: SparkSession,
+    data_dir: str,
+    browser: str = BROWSER_RULE,
+    version: str = VERSION_RULE,
+    platform: str = PLATFORM_RULE,
+) -> DataFrame:
+    """Traffic and checkout rate per browser, version and platform, read by three patterns."""
+    return browser_usage(messages_to_parse(spark, data_dir), browser, version, platform)
+
+
 def burst_traffic_users(spark: SparkSession, data_dir: str, threshold: int = 30) -> DataFrame:
     """Likely robots, by their highest number of events in any sixty seconds."""
     return sessions.burst_users(read_table(spark, data_dir, "lake_events"), threshold)
@@ -92,6 +109,13 @@ def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.rolling_active_users(read_table(spark, data_dir, "lake_events"))
 
 
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long new users take to their first checkout, allowing for those who have not bought."""
+    return audience.time_to_first_purchase(
+        read_table(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "lake_events")
+    )
+
+
 def user_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
     return audience.value_scores(read_table(spark, data_dir, "serving_events"))

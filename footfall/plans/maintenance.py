@@ -1,38 +1,48 @@
 """Table maintenance, tried on working copies so that its effect can be seen beforehand."""
 
+import secrets
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.analytics.profiles import profile_history
-from footfall.functions.time import DAY, monday_of, utc_day
-from footfall.maintenance import cleanup, compaction, lake, loads, rollup, users
+from footfall.functions.time import DAY, WEEK, monday_of, utc_day
+from footfall.maintenance import cleanup, compaction, export, lake, loads, rollup, users
 from footfall.operators.bounds import time_span
 from footfall.operators.joins import lookup
 from footfall.plans.workspace import LOAD_TIME, Workspace
-from footfall.schemas import PROFILE_COLUMNS, USER
+from footfall.schemas import LAKE_EVENT, PROFILE_COLUMNS, USER
 from footfall.session import side_by_side
 from footfall.sources.scratch import materialize
-from footfall.sources.table import Table
+from footfall.sources.stores import EVENT_DATE, TimeRange
+from footfall.sources.table import Part, PartitionColumn, Table
 
 _APPENDS = 4
+_MONDAY = datetime.fromisoformat("2026-03-02T00:00:00+03:30")
+_SECRET_SETTING = "spark.footfall.export.secret"
 
 
-def _append_each(table: Table, batches: list[DataFrame]) -> None:
-    """Write all batches at once, and commit them as one version each in their order."""
-    writes = [partial(table.stage, batch, "append") for batch in batches]
-    for parts in side_by_side(table.spark, writes):
-        table.commit("append", parts)
+def _staged_batches(table: Table, rows: DataFrame, batch: Column, count: int) -> list[list[Part]]:
+    """Stage the rows as `count` appends, by their `batch` number from 0, in a single pass."""
+    folders = [table.data.new_folder("write=append") for _ in range(count)]
+    names = [folder.path.rsplit("=", 1)[1] for folder in folders]
+    state = table.current()
+    levels = (PartitionColumn("write", "string", "write"), *state.partition_by)
+    named = rows.withColumn("write", F.get(F.lit(names).cast("array<string>"), batch.cast("int")))
+    replace(state, partition_by=levels).write(named, table.data)
+    return list(map(table.parts_on_disk, names))
 
 
 def _copy_as_appended(work: Workspace, name: str) -> Table:
     """A working copy in which each partition has several files, as a day of appends leaves it."""
-    table, rows = work.store(name), work.read(name)
+    table = work.store(name)
     batch = F.pmod(F.xxhash64("event_id", "processed_at"), F.lit(_APPENDS))
-    _append_each(table, [rows.where(batch == number) for number in range(_APPENDS)])
+    for parts in _staged_batches(table, work.read(name), batch, _APPENDS):
+        table.commit("append", parts)
     return table
 
 
@@ -77,20 +87,38 @@ def lake_read_as_of(
     """Events and users per type as the lake stood some days before its newest commit."""
     stored = Workspace(spark, data_dir).copy("lake_events").read()
     newest = time_span(lake.commit_history(stored), "committed_at").newest
-
-    def summary(days: int) -> DataFrame:
-        moment = newest - days * DAY
-        return (
-            lake.as_of(stored, moment)
-            .groupBy(F.lit(days).alias("days_back"), "event_type", F.lit(moment).alias("as_of"))
-            .agg(
-                F.count("*").alias("events"),
-                F.count_distinct("user_id").alias("users"),
-                F.max("processed_at").alias("last_commit"),
-            )
+    moments = [F.struct(F.lit(days), F.lit(newest - days * DAY)) for days in set(days_back)]
+    return (
+        stored.select("*", F.inline(F.array(*moments)).alias("days_back", "as_of"))
+        .transform(lake.as_of, F.col("as_of"))
+        .groupBy("days_back", "event_type", "as_of")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.max("processed_at").alias("last_commit"),
         )
+    )
+
+
+def lake_read_time_range(
+    spark: SparkSession, data_dir: str, start: datetime = _MONDAY, end: datetime = _MONDAY + WEEK
+) -> DataFrame:
+    """The lake's events from `start` up to `end`, read from just the days that this overlaps."""
+    return TimeRange(start, end).read(Workspace(spark, data_dir).copy("lake_events"))
 
-    return reduce(DataFrame.union, map(summary, days_back))
+
+def lake_pseudonymous_export(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """Export the lake under pseudonyms to a new folder, and return the export.
+
+    The secret is the setting `spark.footfall.export.secret`. Without it, one is drawn for the
+    session, and the export cannot be linked to those of other sessions.
+    """
+    work = Workspace(spark, data_dir)
+    if not spark.conf.get(_SECRET_SETTING, None):
+        spark.conf.set(_SECRET_SETTING, secrets.token_hex(32))
+    rows = export.pseudonymised(work.read("lake_events"), spark.conf.get(_SECRET_SETTING))
+    rows.write.parquet(target := target or work.path("export"))
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def lake_retention(
@@ -119,24 +147,25 @@ def lake_snapshot_cleanup(spark: SparkSession, data_dir: str, keep: int = 2) ->
     table, rows = work.store("lake_events"), work.read("lake_events")
     week = monday_of(utc_day("processed_at"))
     weeks = sorted(monday for (monday,) in rows.select(week).distinct().collect())
-    _append_each(table, [rows.where(week == monday) for monday in weeks])
+    place = F.array_position(F.lit(weeks).cast("array<date>"), week) - 1
+    for parts in _staged_batches(table, rows, place, len(weeks)):
+        table.commit("append", parts)
     if not compaction.compact_lake(table).partitions:
         table.commit("compact")
     cleanup.expire_versions(table, keep)
 
-    def described(number: int, operation: str) -> DataFrame:
-        kept = number >= table.oldest_kept()
+    def described(number: int) -> DataFrame:
+        operation, kept = table.version(number).operation, number >= cleanup.oldest_kept(table)
         monday = weeks[number - 1] if operation == "append" else None
-        counted = table.read(version=number).groupBy().count() if kept else spark.range(1)
-        return counted.select(
+        return table.read(cleanup.parts_at(table, number) if kept else []).agg(
             F.lit(number).alias("version"),
             F.lit(operation).alias("operation"),
             F.lit(monday).cast("date").alias("week_start"),
             F.lit(kept).alias("kept"),
-            (F.col("count") if kept else F.lit(None).cast("long")).alias("row_count"),
+            F.when(F.lit(kept), F.count("*")).alias("row_count"),
         )
 
-    return reduce(DataFrame.union, (described(v.number, v.operation) for v in table.history(1)))
+    return reduce(DataFrame.union, map(described, range(1, table.current().number + 1)))
 
 
 def lake_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,11 +212,14 @@ def serving_repair_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_rollup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily summary as of two days ago, refresh it twice, and return it."""
     work = Workspace(spark, data_dir)
-    rows = work.read("lake_events").withColumn("event_date", utc_day("event_time"))
+    rows = work.read("lake_events")
     newest = time_span(rows, "processed_at").newest
     summary = rollup.summary_table(spark, work.path("summary"))
-    for days_back in (2, 1, 0):
-        rollup.refresh_summary(summary, rows, newest - days_back * DAY)
+    table = Table.create(spark, work.path("lake_events"), LAKE_EVENT, [EVENT_DATE])
+    arrival = sum((F.col("processed_at") > newest - days * DAY).cast("int") for days in (2, 1))
+    for parts in _staged_batches(table, rows, arrival, 3):
+        table.commit("append", parts)
+        rollup.refresh_summary(summary, table)
     return summary.read()
 
 

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.time import MINUTE
+from footfall.maintenance.users import with_last_change
 from footfall.plans.workspace import Workspace
-from footfall.sources.patches import current_rows
 from footfall.streaming import alerts, heavy_hitters, matching, per_user, totals
 
 
@@ -63,7 +63,7 @@ def users_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = work.copy("user_profiles")
     per_user.start_change_feed(work.stream("profile_changes"), table, work.run()).awaitTermination()
-    return current_rows(table)
+    return with_last_change(table)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     sessions = per_user.session_table(spark, work.path("sessions"))
     per_user.start_sessions(work.messages(stream=True), sessions, work.run()).awaitTermination()
-    return current_rows(sessions).drop("page_views")
+    return sessions.read().drop("page_views")
 
 
 def stream_funnel_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_funnel_state(spark: SparkSession, data_dir: str) -> DataFrame:
     evidence = per_user.funnel_evidence_table(spark, work.path("evidence"))
     messages = work.messages(stream=True)
     per_user.start_funnel_stages(messages, stages, evidence, work.run()).awaitTermination()
-    return current_rows(stages)
+    return stages.read()
 
 
 def stream_memory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.database import DatabaseTable, embedded_database_url
+from footfall.sources.database import CONNECTIONS, DatabaseTable, embedded_database_url
 from footfall.sources.dataset import messages_to_parse, read_table, stream_table
 from footfall.sources.scratch import scratch_folder
 from footfall.sources.stores import STORES
@@ -68,13 +68,14 @@ class Workspace:
     def database_table(self, name: str) -> DatabaseTable:
         """A table in the database that the settings `spark.footfall.database.*` describe.
 
-        They are `url`, `user` and `password`. Without a URL, a local session gets a new embedded
-        database.
+        They are `url`, `user`, `password`, `driver` and `connections`. Without a URL, a local
+        session gets a new embedded database.
         """
 
         def setting(key: str) -> str | None:
             return self.spark.conf.get(f"spark.footfall.database.{key}", None)
 
-        credentials = {key: setting(key) for key in ("user", "password") if setting(key)}
+        properties = {key: setting(key) for key in ("user", "password", "driver") if setting(key)}
         url = setting("url") or embedded_database_url(self.spark, self.folder)
-        return DatabaseTable(self.spark, url, name, credentials)
+        connections = int(setting("connections") or CONNECTIONS)
+        return DatabaseTable(self.spark, url, name, properties, connections)

@@ -1,21 +1,38 @@
 """Tables in a relational database, read and written in parallel over JDBC."""
 
 import math
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from footfall.operators.events import to_serving
-from footfall.schemas import SERVING_EVENT, USER, USER_TEXT_LIMITS
+from footfall.schemas import SERVING_EVENT, SERVING_REQUIRED, USER, USER_TEXT_LIMITS
 from footfall.sources.files import Location
 
 WRITE_BATCH_ROWS = 1000
+CONNECTIONS = 8
+
+
+class Dialect(NamedTuple):
+    """How a database renames a table, and makes a text comparable character by character."""
+
+    rename: str = "ALTER TABLE {} RENAME TO {}"
+    exact_text: str | None = None
+
+
+_DIALECTS = {
+    "derby": Dialect("RENAME TABLE {} TO {}", "CAST({} AS VARCHAR(32672))"),
+    "clickhouse": Dialect("RENAME TABLE {} TO {}", "{}"),
+    "postgresql": Dialect(exact_text='({}) COLLATE "C"'),
+}
 
 
 def _text_literal(text: str) -> str:
@@ -42,20 +59,29 @@ def embedded_database_url(spark: SparkSession, folder: str) -> str:
 class DatabaseTable:
     """A table behind a JDBC URL.
 
-    `properties` are connection properties such as `user` and `password`. `connections` limits how
-    many tasks talk to the database at once.
+    `properties` are connection properties such as `user`, `password` and the `driver` class.
+    `connections` limits how many tasks talk to the database at once.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     name: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
-    def _ask(self, query: str) -> DataFrame:
+    @property
+    def dialect(self) -> Dialect:
+        """The statements that differ between databases, chosen by the URL."""
+        return _DIALECTS.get(self.url.split(":")[1], Dialect())
+
+    def ask(self, query: str) -> DataFrame:
+        """The result of a query that the database evaluates."""
         return self.spark.read.jdbc(self.url, f"({query}) answer", properties=dict(self.properties))
 
     def _connect(self):
+        if name := self.properties.get("driver"):
+            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(name)
         properties = self.spark._jvm.java.util.Properties()
         properties.putAll(dict(self.properties))
         return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
@@ -79,7 +105,7 @@ class DatabaseTable:
 
     def count(self) -> int:
         """The number of rows, counted by the database."""
-        return int(self._ask(f"SELECT COUNT(*) AS total FROM {self.name}").first()[0])
+        return int(self.ask(f"SELECT COUNT(*) AS total FROM {self.name}").first()[0])
 
     def key_ranges(self, key: str) -> list[str]:
         """Conditions that cut the table evenly by a non-null key, each row into exactly one.
@@ -89,7 +115,7 @@ class DatabaseTable:
         stride = max(1, math.ceil(self.count() / self.connections))
         ordered = f'SELECT "{key}" FROM {self.name} ORDER BY "{key}"'
         numbered = f'SELECT "{key}", ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered'
-        found = self._ask(
+        found = self.ask(
             f'SELECT place, CAST("{key}" AS VARCHAR(255)) AS bound FROM ({numbered}) numbered'
             f" WHERE place > 1 AND MOD(place - 1, {stride}) = 0"
         ).collect()
@@ -101,13 +127,13 @@ class DatabaseTable:
         return [f'"{key}" < {bounds[0]}', *between, f'"{key}" >= {bounds[-1]}']
 
     def read_by_key(self, key: str) -> DataFrame:
-        """All rows, read over several connections by ranges of a text or time column."""
+        """All rows, read over several connections by ranges of a text column."""
         return self.spark.read.jdbc(
             self.url, self.name, predicates=self.key_ranges(key), properties=dict(self.properties)
         )
 
     def append(self, rows: DataFrame, isolation: str = "NONE") -> None:
-        """Insert rows in batches, creating the table if it is absent.
+        """Insert rows in batches.
 
         Column stores have no transactions, so by default none is used, and a retried task inserts
         its rows again. With an `isolation` level, each task's rows go in together or not at all.
@@ -118,14 +144,26 @@ class DatabaseTable:
         writer.jdbc(self.url, self.name, "append", dict(self.properties))
 
 
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns in its types, whichever types the database gave them."""
     return rows.select([F.col(column.name).cast(column.dataType) for column in schema])
 
 
-def seed_users(table: DatabaseTable, users: DataFrame) -> None:
-    """Create the user table and fill it with `users`, unless it exists already."""
+def _seed(table: DatabaseTable, create: Callable[[DatabaseTable], None], rows: DataFrame) -> None:
+    """Fill a table under another name first, so that an interrupted fill is never read."""
     if table.exists():
         return
+    staging = replace(table, name=f"{table.name}_{uuid.uuid4().hex[:12]}")
+    create(staging)
+    try:
+        staging.append(rows, "READ_COMMITTED")
+        table.execute(table.dialect.rename.format(staging.name, table.name.rpartition(".")[2]))
+    finally:
+        if staging.exists():
+            staging.execute(f"DROP TABLE {staging.name}")
+
+
+def _create_users(table: DatabaseTable) -> None:
     columns = [f'"{name}" VARCHAR(32672) NOT NULL' for name in USER_TEXT_LIMITS]
     columns += ['"signup_timestamp" TIMESTAMP', '"is_premium" BOOLEAN']
     key = '"user_id"'
@@ -134,19 +172,47 @@ def seed_users(table: DatabaseTable, users: DataFrame) -> None:
         columns.append('id_length INT NOT NULL GENERATED ALWAYS AS (LENGTH("user_id"))')
         key += ", id_length"
     table.execute(f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))")
-    table.append(users.select(*USER.names), "READ_COMMITTED")
+
+
+def seed_users(table: DatabaseTable, users: DataFrame) -> None:
+    """Create the user table and fill it with `users`, unless it exists already."""
+    _seed(table, _create_users, users.select(*USER.names))
 
 
 def read_users(table: DatabaseTable) -> DataFrame:
     """The whole user table."""
-    return _conformed(table.read_by_key("user_id"), USER)
+    return conformed(table.read_by_key("user_id"), USER)
+
+
+def _create_serving(table: DatabaseTable) -> None:
+    """Create the table if it is absent, in the database's own types and with NOT NULL columns."""
+    required = (*SERVING_REQUIRED, "processed_at")
+    columns = [StructField(c.name, c.dataType, c.name not in required) for c in SERVING_EVENT]
+    nothing = table.spark.createDataFrame([], StructType(columns)).limit(0)
+    nothing.write.jdbc(table.url, table.name, "ignore", dict(table.properties))
+
+
+def seed_serving_events(table: DatabaseTable, serving: DataFrame) -> None:
+    """Create the serving table and fill it with serving rows, unless it exists already."""
+    _seed(table, _create_serving, serving.select(*SERVING_EVENT.names))
 
 
 def append_serving_events(table: DatabaseTable, events: DataFrame) -> None:
-    """Append the servable ones of enriched events to a serving table in a database."""
+    """Append the servable ones of enriched events to a serving table, creating it if absent."""
+    _create_serving(table)
     table.append(to_serving(events))
 
 
 def read_serving_events(table: DatabaseTable) -> DataFrame:
-    """All rows of a serving table in a database."""
-    return _conformed(table.read_by_key("event_time"), SERVING_EVENT)
+    """All rows of a serving table in a database, read by equal ranges of event time.
+
+    The ranges span the processing times, which no wrong clock can stretch. The first and the last
+    are open, so they take in all earlier and later events.
+    """
+    span = f'SELECT MIN("processed_at") AS low, MAX("processed_at") AS high FROM {table.name}'
+    low, high = table.ask(span).selectExpr("string(low)", "string(high)").first()
+    ranges = ("event_time", low, high, table.connections) if low else ()
+    names = "partitionColumn", "lowerBound", "upperBound", "numPartitions"
+    reader = table.spark.read.options(**dict(zip(names, ranges)))
+    rows = reader.jdbc(table.url, table.name, properties=dict(table.properties))
+    return conformed(rows, SERVING_EVENT)

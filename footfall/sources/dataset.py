@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
 from footfall.sources.files import Location
-from footfall.sources.patches import current_rows
-from footfall.sources.stores import STORES
+from footfall.sources.stores import ALL_TIME, STORES, TimeRange
 from footfall.sources.table import Table, TableError
 from footfall.sources.topic import stream_files
 
@@ -38,11 +37,17 @@ def _plain_files(spark: SparkSession, data_dir: str, name: str) -> Location | No
     return None if name in STORES else folder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the dataset. The known schema is applied, so no data file is opened yet."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, during: TimeRange = ALL_TIME
+) -> DataFrame:
+    """One table of the dataset; of an event table, just the events `during` a range if given.
+
+    The known schema is applied, so no data file is opened yet.
+    """
     if files := _plain_files(spark, data_dir, name):
-        return spark.read.schema(TABLES[name]).parquet(files.path)
-    return current_rows(Table(spark, f"{data_dir}/{name}")).select(*TABLES[name].names)
+        rows = spark.read.schema(TABLES[name]).parquet(files.path)
+        return rows if during == ALL_TIME else rows.where(during.holds())
+    return during.read(Table(spark, f"{data_dir}/{name}")).select(*TABLES[name].names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

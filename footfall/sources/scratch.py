@@ -51,3 +51,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
     finally:
         folder.remove_if_own()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several jobs read them. Lost ones are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

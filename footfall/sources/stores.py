@@ -1,11 +1,14 @@
 """The platform's three tables: the lake, the serving table and the user table."""
 
-from datetime import date
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.schemas import LAKE_EVENT, SERVING_EVENT, SERVING_ORDER, USER
-from footfall.sources.table import Part, PartitionColumn, Table, by_day
+from footfall.sources.table import Part, PartitionColumn, Table, by_bucket, by_day
 
 EVENT_DATE = by_day("event_date", "event_time")
 
@@ -18,6 +21,13 @@ TYPE_KEY = PartitionColumn(
     " event_type, concat('x-', md5(event_type)))",
 )
 
+BUCKET_SETTING, BUCKETS = "spark.footfall.buckets", 8
+
+
+def key_buckets(spark: SparkSession, key: str) -> PartitionColumn:
+    """The hash buckets of a new table whose rows are changed by key, a bucket at a time."""
+    return by_bucket(key, int(spark.conf.get(BUCKET_SETTING, str(BUCKETS))))
+
 
 def lake_table(spark: SparkSession, path: str) -> Table:
     """The full history of events, partitioned by UTC event day and type. Created if absent."""
@@ -32,6 +42,14 @@ def serving_table(spark: SparkSession, path: str) -> Table:
     return Table.create(spark, path, SERVING_EVENT, [EVENT_DATE], SERVING_ORDER)
 
 
+def user_table(spark: SparkSession, path: str) -> Table:
+    """The current profile of every user. Created if absent."""
+    return Table.create(spark, path, USER, [key_buckets(spark, "user_id")], ["user_id"])
+
+
+STORES = {"lake_events": lake_table, "serving_events": serving_table, "user_profiles": user_table}
+
+
 def is_in_days(part: Part, first: date | None, last: date | None) -> bool:
     """Whether a part of an event table lies in a range of days. Timeless events lie in none."""
     if part.partition[0] is None:
@@ -41,15 +59,44 @@ def is_in_days(part: Part, first: date | None, last: date | None) -> bool:
     return (not first or first.timetuple()[:3] <= day) and (not last or day <= last.timetuple()[:3])
 
 
-def parts_in_days(table: Table, first: date | None, last: date | None) -> list[Part]:
-    """An event table's parts in a range of days; without either end, all of its parts."""
-    parts = table.current().parts
+def parts_in_days(parts: Iterable[Part], first: date | None, last: date | None) -> list[Part]:
+    """Those parts of an event table that lie in a range of days; without either end, all."""
     return [part for part in parts if not (first or last) or is_in_days(part, first, last)]
 
 
-def user_table(spark: SparkSession, path: str) -> Table:
-    """The profile of every user, to be read with `patches.current_rows`. Created if absent."""
-    return Table.create(spark, path, USER, order_by=["user_id"])
+@dataclass(frozen=True)
+class TimeRange:
+    """Event times from `start` up to but excluding `end`. An end that is None is open.
 
+    Events without a time belong only to the range that is open at both ends.
+    """
 
-STORES = {"lake_events": lake_table, "serving_events": serving_table, "user_profiles": user_table}
+    start: datetime | None = None
+    end: datetime | None = None
+
+    def __post_init__(self) -> None:
+        if any(moment and not moment.tzinfo for moment in (self.start, self.end)):
+            raise ValueError("the ends of a time range need a time zone")
+
+    @classmethod
+    def of_days(cls, first: date | None, last: date | None) -> "TimeRange":
+        """Whole UTC days, both included."""
+        after = last and last + timedelta(days=1)
+        return cls(*(day and datetime.combine(day, time.min, UTC) for day in (first, after)))
+
+    def days(self) -> tuple[date | None, date | None]:
+        """The first and the last UTC day that the range overlaps."""
+        first, last = self.start, self.end and self.end - timedelta.resolution
+        return first and first.astimezone(UTC).date(), last and last.astimezone(UTC).date()
+
+    def holds(self) -> Column:
+        """True for the rows whose `event_time` lies in the range."""
+        from_start = F.col("event_time") >= self.start if self.start else F.lit(True)
+        return from_start & (F.col("event_time") < self.end) if self.end else from_start
+
+    def read(self, table: Table) -> DataFrame:
+        """An event table's rows in the range. Other days' folders are neither listed nor read."""
+        return table.read(parts_in_days(table.current().parts, *self.days())).where(self.holds())
+
+
+ALL_TIME = TimeRange()

@@ -7,14 +7,14 @@ folder, and a small version file then lists the partition folders that make up t
     versions/00000007.json
 
 A job that stops before its version file exists has changed nothing. The same file records how far
-each writer has come, which lets a replayed batch be recognised.
+each writer has come, which lets a replayed batch be recognised. That is all: for concurrent writers
+or other engines, keep the lake in a catalog table of a format made for them (`sources.catalog`).
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
-from datetime import UTC, datetime
-from itertools import islice, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,6 @@ from footfall.sources.files import Location
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_LEVEL = StructField("write", StringType())
-_FULL_LIST_EVERY = 100
 _PATTERN_CHARACTERS = frozenset("*?[]{}\\")
 
 
@@ -48,6 +47,22 @@ def by_day(name: str, time_column: str) -> PartitionColumn:
     return PartitionColumn(name, "date", utc_day_sql(time_column))
 
 
+def by_bucket(key: str, buckets: int) -> PartitionColumn:
+    """Partition by the hash of a column."""
+    return PartitionColumn("bucket", "int", f"cast(pmod(xxhash64({key}), {buckets}) as int)")
+
+
+def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which partitioned tables are written."""
+    settings = {
+        # The default timestamp encoding has no statistics, so time filters could skip nothing.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A small batch still opens a file per partition; share that among the cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    return preferring(spark, settings)
+
+
 class Part(NamedTuple):
     """The folder in which one write stored one partition. Its values are given as text."""
 
@@ -72,7 +87,6 @@ class Version:
     added_columns: tuple[str, ...] = ()
     number: int = 0
     operation: str = "create"
-    committed_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     marks: Mapping[str, int] = field(default_factory=dict)
     parts: tuple[Part, ...] = ()
 
@@ -87,46 +101,48 @@ class Version:
             return False
         return self.marks[mark.writer] >= mark.position
 
-    def to_json(self, previous: "Version | None") -> str:
-        """The text of the version file. Mostly, an append lists only the parts that it added."""
-        count = len(previous.parts) if previous and self.number % _FULL_LIST_EVERY else 0
-        extends = count > 0 and self.parts[:count] == previous.parts
-        plain = {
-            "schema": self.schema.jsonValue(),
-            "committed_at": self.committed_at.isoformat(),
-            "extends_previous": extends,
-            "parts": self.parts[count:] if extends else self.parts,
-        }
-        return json.dumps(vars(self) | plain)
+    def to_json(self) -> str:
+        """The text of the version file."""
+        parts = [part._asdict() for part in self.parts]
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue(), "parts": parts})
 
     @classmethod
-    def from_json(cls, text: str, load_previous: Callable[[], "Version"]) -> "Version":
+    def from_json(cls, text: str) -> "Version":
         """Read the text of a version file."""
         stored = json.loads(text)
-        inherited = load_previous().parts if stored.pop("extends_previous") else ()
         typed = {
             "schema": StructType.fromJson(stored["schema"]),
             "partition_by": tuple(PartitionColumn(*column) for column in stored["partition_by"]),
             "order_by": tuple(stored["order_by"]),
             "added_columns": tuple(stored["added_columns"]),
-            "committed_at": datetime.fromisoformat(stored["committed_at"]),
-            "parts": (*inherited, *(Part(name, tuple(values)) for name, values in stored["parts"])),
+            "parts": tuple(Part(p["write"], tuple(p["partition"])) for p in stored["parts"]),
         }
         return cls(**stored | typed)
 
+    def write(self, rows: DataFrame, folder: Location, distributed: bool = False) -> None:
+        """Write `rows` below `folder` as sorted files, with the table's columns and partitions.
 
-def _in_stored_form(rows: DataFrame, state: Version) -> DataFrame:
-    """`rows` with just the table's columns, in its types, and its partition columns."""
+        Rows are rebalanced by partition, which gives a small partition one file and spreads a
+        large one over many tasks. Pass `distributed` to keep a distribution of your own. Columns
+        from `Table.add_column` may be left out, so that older writers keep working.
+        """
 
-    def column(name: str, data_type: DataType) -> str:
-        left_out = name in state.added_columns and name not in rows.columns
-        value = "null" if left_out else f"`{name}`"
-        return f"cast({value} as {data_type.simpleString()}) as `{name}`"
+        def column(name: str, data_type: DataType) -> str:
+            left_out = name in self.added_columns and name not in rows.columns
+            value = "null" if left_out else f"`{name}`"
+            return f"cast({value} as {data_type.simpleString()}) as `{name}`"
 
-    return rows.selectExpr(
-        *[column(stored.name, stored.dataType) for stored in state.schema],
-        *[f"{level.expression} as {level.name}" for level in state.partition_by],
-    )
+        levels = self.partition_names
+        stored = rows.selectExpr(
+            *[column(stored.name, stored.dataType) for stored in self.schema],
+            *[f"{level.expression} as {level.name}" for level in self.partition_by],
+        )
+        if not distributed:
+            stored = stored.hint("rebalance", *levels)
+        if levels or self.order_by:
+            stored = stored.sortWithinPartitions(*levels, *self.order_by)
+        with write_settings(rows.sparkSession):
+            stored.write.parquet(folder.path, "append", levels)
 
 
 class Table:
@@ -137,8 +153,8 @@ class Table:
             raise TableError(f"Spark would read {path} as a pattern and miss the table's files")
         self.spark = spark
         self.path = path
-        self._data = Location(spark, path) / "data"
-        self._versions = Location(spark, path) / "versions"
+        self.data = Location(spark, path) / "data"
+        self.versions = Location(spark, path) / "versions"
         self._last_seen: Version | None = None
 
     @classmethod
@@ -160,7 +176,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a table was created at this path."""
-        return self._version_file(0).exists()
+        return self.version_file(0).exists()
 
     def current(self) -> Version:
         """The newest version, whoever wrote it."""
@@ -168,57 +184,44 @@ class Table:
         number, stride = seen.number if seen else -1, 1
         # Versions are numbered without gaps, so the last is found without listing them all.
         while stride:
-            if self._version_file(number + stride).exists():
+            if self.version_file(number + stride).exists():
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
         if number < 0:
             raise TableError(f"there is no table at {self.path}")
         if not seen or seen.number != number:
-            seen = self._last_seen = self._load(number, seen)
+            seen = self._last_seen = self.version(number)
         return seen
 
-    def history(self, first: int = 0) -> Iterator[Version]:
-        """All versions from number `first` on, expired ones included."""
-        version = None
-        for number in range(first, self.current().number + 1):
-            version = self._load(number, version)
-            yield version
-
-    def commits(self) -> DataFrame:
-        """A stream that gets a row whenever a version is published."""
-        return self.spark.readStream.text(self._versions.path, pathGlobFilter="*.json")
-
-    def appended_between(self, first: int, last: int) -> list[Part] | None:
-        """The parts with the rows that version `last` has beyond those of version `first`.
+    def version_file(self, number: int) -> Location:
+        """Where a version is recorded."""
+        return self.versions / f"{number:08d}.json"
 
-        None if that cannot be told, because rows were also changed or `first` has expired.
-        """
-        if first < self.oldest_kept():
-            return None
-        appended = []
-        for before, after in pairwise(islice(self.history(first), last - first + 1)):
-            if after.operation == "append":
-                appended += after.parts[len(before.parts) :]
-            elif after.operation not in ("compact", "add_column"):
-                return None
-        return appended
+    def version(self, number: int) -> Version:
+        """An earlier version. Its folders may have been freed since; see `maintenance.cleanup`."""
+        if not (file := self.version_file(number)).exists():
+            raise TableError(f"{self.path} has no version {number}")
+        return Version.from_json(file.read_text())
 
     def has(self, mark: Mark | None) -> bool:
         """Whether the change that carries `mark` was committed."""
         return self.current().has(mark)
 
-    def read(self, parts: Iterable[Part] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the table, of some of its `parts`, or of an earlier `version`."""
-        state = self._readable(version)
-        return self._scan(state, parts).select(*state.schema.names)
+    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its `parts`."""
+        state = self.current()
+        return self._open("parquet", state.schema, state, parts).select(*state.schema.names)
 
-    def scan(self, parts: Iterable[Part] | None = None, version: int | None = None) -> DataFrame:
+    def scan(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """Like `read`, plus the partition columns, `write`, `data_file` and `row_in_file`.
 
         Filters on the partition columns skip whole folders.
         """
-        return self._scan(self._readable(version), parts)
+        state = self.current()
+        return self._open("parquet", state.schema, state, parts).selectExpr(
+            "*", "_metadata.file_path as data_file", "_metadata.row_index as row_in_file"
+        )
 
     def files(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """The `path`, `length` and partition columns of the data files. None is opened."""
@@ -248,7 +251,7 @@ class Table:
         """The parts that exist as folders, whether or not a version lists them."""
         levels = [f"write={write}", *[f"{name}=*" for name in self.current().partition_names]]
         parts = []
-        for folder in self._data.find("/".join(levels)):
+        for folder in self.data.find("/".join(levels)):
             name, *values = [level.split("=", 1)[1] for level in folder.split("/")]
             parts.append(Part(name, tuple(None if v == _NULL_FOLDER else v for v in values)))
         return parts
@@ -260,33 +263,15 @@ class Table:
         def folder(part: Part) -> Location:
             values = (_NULL_FOLDER if value is None else value for value in part.partition)
             levels = (f"{name}={value}" for name, value in zip(names, values))
-            return self._data / "/".join([f"write={part.write}", *levels])
+            return self.data / "/".join([f"write={part.write}", *levels])
 
         return [folder(part) for part in parts]
 
     def stage(self, rows: DataFrame, label: str, distributed: bool = False) -> list[Part]:
-        """Write `rows` as sorted files that stay invisible until they are committed.
-
-        Rows are rebalanced by partition, which gives a small partition one file and spreads a
-        large one over many tasks. Pass `distributed` to keep a distribution of your own. Columns
-        from `add_column` may be left out, so that older writers keep working.
-        """
-        state = self.current()
-        levels = state.partition_names
-        stored = _in_stored_form(rows, state)
-        if not distributed:
-            stored = stored.hint("rebalance", *levels)
-        if levels or state.order_by:
-            stored = stored.sortWithinPartitions(*levels, *state.order_by)
-        # The default timestamp encoding has no statistics, so time filters could skip nothing.
-        settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-        if levels:
-            # A small batch still opens a file per partition; share that among the cores.
-            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "4k"
-        folder = self._data.new_folder(f"write={label}")
-        with preferring(rows.sparkSession, settings):
-            stored.write.partitionBy(*levels).parquet(folder.path)
-        return self.parts_on_disk(folder.path.rsplit("/write=", 1)[1])
+        """Write `rows`, as `Version.write` does, to a folder that is invisible until committed."""
+        folder = self.data.new_folder(f"write={label}")
+        self.current().write(rows, folder, distributed)
+        return self.parts_on_disk(folder.path.rsplit("=", 1)[1])
 
     def commit(
         self,
@@ -297,21 +282,17 @@ class Table:
     ) -> None:
         """Publish a version in which staged parts replace others.
 
-        Parts that another job appended meanwhile stay, so maintenance can run beside the ingest.
-        If another job has replaced one of the `removed` parts, the change is refused.
+        Parts that another job appended meanwhile stay. If another job has replaced one of the
+        `removed` parts, or publishes at the same moment, the change is refused.
         """
-        gone = set(removed)
-        while not (state := self.current()).has(mark):
-            if not gone.issubset(state.parts):
-                raise TableError(f"{self.path} changed during {operation}; run it again")
-            parts = (*(part for part in state.parts if part not in gone), *added)
-            marks = {**state.marks, mark.writer: mark.position} if mark else state.marks
-            try:
-                self._publish_after(state, operation, parts=parts, marks=marks)
-                return
-            except FileExistsError:
-                if self.current().number == state.number:
-                    raise
+        state, gone = self.current(), set(removed)
+        if state.has(mark):
+            return
+        if not gone.issubset(state.parts):
+            raise TableError(f"{self.path} changed during {operation}; run it again")
+        parts = (*(part for part in state.parts if part not in gone), *added)
+        marks = {**state.marks, mark.writer: mark.position} if mark else state.marks
+        self._publish_after(state, operation, parts=parts, marks=marks)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> list[Part]:
         """Add `rows`, unless the change with this `mark` is in already. Returns the new parts."""
@@ -342,31 +323,6 @@ class Table:
         elif state.schema[name].dataType != data_type:
             raise TableError(f"{self.path} has a column {name} of another type")
 
-    def oldest_kept(self) -> int:
-        """The number of the oldest version that can still be read."""
-        newest_first = range(self.current().number, 0, -1)
-        return next((number for number in newest_first if self._oldest_note(number).exists()), 0)
-
-    def expire_before(self, number: int) -> None:
-        """Declare the versions before `number` unreadable. Their files stay where they are."""
-        if number > self.oldest_kept():
-            self._oldest_note(number).publish(b"")
-
-    def _readable(self, number: int | None) -> Version:
-        state = self.current()
-        if number is None:
-            return state
-        if not 0 <= number <= state.number:
-            raise TableError(f"{self.path} has no version {number}")
-        if number < self.oldest_kept():
-            raise TableError(f"version {number} of {self.path} has expired")
-        return self._load(number)
-
-    def _scan(self, state: Version, parts: Iterable[Part] | None) -> DataFrame:
-        return self._open("parquet", state.schema, state, parts).selectExpr(
-            "*", "_metadata.file_path as data_file", "_metadata.row_index as row_in_file"
-        )
-
     def _open(
         self, file_format: str, columns: StructType, state: Version, parts: Iterable[Part] | None
     ) -> DataFrame:
@@ -379,24 +335,14 @@ class Table:
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with preferring(self.spark, listing):
-            return reader.load(paths, file_format, basePath=self._data.path)
-
-    def _version_file(self, number: int) -> Location:
-        return self._versions / f"{number:08d}.json"
-
-    def _oldest_note(self, number: int) -> Location:
-        return self._versions / f"{number:08d}.oldest"
-
-    def _load(self, number: int, known: Version | None = None) -> Version:
-        if known and known.number == number:
-            return known
-        text = self._version_file(number).read_text()
-        return Version.from_json(text, lambda: self._load(number - 1, known))
+            return reader.load(paths, file_format, basePath=self.data.path)
 
-    def _publish(self, version: Version, previous: Version | None = None) -> None:
-        self._version_file(version.number).publish(version.to_json(previous).encode())
+    def _publish(self, version: Version) -> None:
+        try:
+            self.version_file(version.number).publish(version.to_json().encode())
+        except FileExistsError as error:
+            raise TableError(f"another job has just changed {self.path}; run it again") from error
         self._last_seen = version
 
     def _publish_after(self, state: Version, operation: str, **changes) -> None:
-        changes.update(number=state.number + 1, operation=operation, committed_at=datetime.now(UTC))
-        self._publish(replace(state, **changes), state)
+        self._publish(replace(state, number=state.number + 1, operation=operation, **changes))

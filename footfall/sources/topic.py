@@ -4,13 +4,16 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.operators.ordered import Running, with_running
 from footfall.schemas import MESSAGE
 from footfall.sources.files import Location
+from footfall.sources.scratch import materialized
 
 Start = Literal["latest", "earliest"]
 
@@ -18,6 +21,8 @@ Start = Literal["latest", "earliest"]
 BATCH_MESSAGES_PER_CORE = 1_000_000
 BATCH_BYTES_PER_CORE = 128 << 20
 
+_START_FILE = "start_offsets.json"
+
 
 class Topic(Protocol):
     """A partitioned log of messages with the columns of `schemas.MESSAGE`."""
@@ -31,8 +36,8 @@ class Topic(Protocol):
     def subscribe(self, checkpoint: str, start: Start = "latest") -> DataFrame:
         """The stream of a consumer. `start` counts only until `checkpoint` has any progress."""
 
-    def end_offsets(self) -> dict[int, int]:
-        """The highest known offset of each partition."""
+    def offsets_due(self, checkpoint: str) -> dict[int, range]:
+        """Per partition, a range that ends with the topic and holds all that a consumer lacks."""
 
 
 def _check_start(start: str) -> None:
@@ -49,9 +54,16 @@ def stream_files(files: Location, schema: StructType, **options: str) -> DataFra
     return reader.options(**options).parquet(files.stream_pattern())
 
 
-def highest_offsets(messages: DataFrame) -> dict[int, int]:
-    """The highest offset of each topic partition among some messages."""
-    return dict(messages.groupBy("topic_partition").agg(F.max("msg_offset")).collect())
+def offset_ranges(messages: DataFrame) -> dict[int, range]:
+    """The offsets from the lowest to the highest of each topic partition among some messages."""
+    ends = messages.groupBy("topic_partition").agg(F.min("msg_offset"), F.max("msg_offset"))
+    return {partition: range(first, last + 1) for partition, first, last in ends.collect()}
+
+
+def _of_partition(offsets: str) -> Column:
+    """What a JSON object of offsets holds for each row's topic partition, or null."""
+    by_partition = F.from_json(F.lit(offsets), "map<string,bigint>")
+    return F.try_element_at(by_partition, F.col("topic_partition").cast("string"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -112,12 +124,12 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.consumer_options(start))
         return from_kafka_records(reader.load())
 
-    def end_offsets(self) -> dict[int, int]:
+    def offsets_due(self, checkpoint: str) -> dict[int, range]:
         """As a running stream of this topic last saw them, which spares the broker a question."""
         reports = (query.lastProgress for query in self.spark.streams.active)
         sources = (s for report in reports if report for s in json.loads(report.json)["sources"])
         return {
-            int(partition): next_offset - 1
+            int(partition): range(source["endOffset"][self.name].get(partition, 0), next_offset)
             for source in sources
             if isinstance(source.get("latestOffset"), dict)
             for partition, next_offset in source["latestOffset"].get(self.name, {}).items()
@@ -140,13 +152,17 @@ class FolderTopic:
         Location(self.spark, self.path).ensure_folder()
 
     def publish(self, messages: DataFrame) -> None:
-        first_offset = max(self.end_offsets().values(), default=-1) + 1
-        placed = messages.withColumn("msg_offset", F.monotonically_increasing_id() + first_offset)
-        spread = F.when(F.col("msg_key").isNull(), F.col("msg_offset"))
-        partition = F.pmod(spread.otherwise(F.xxhash64("msg_key")), F.lit(self.partitions))
-        self.deliver(
-            placed.withColumns({"topic_partition": partition, "msg_time": F.current_timestamp()})
-        )
+        """Append messages in their order, numbering each partition's offsets without gaps."""
+        ends = {partition: held.stop for partition, held in self._ranges(note=True).items()}
+        arrived = messages.withColumn("arrival", F.monotonically_increasing_id())
+        spread = F.when(F.isnull("msg_key"), F.col("arrival")).otherwise(F.xxhash64("msg_key"))
+        placed = arrived.withColumn("topic_partition", F.pmod(spread, F.lit(self.partitions)))
+        with materialized(placed) as placed:
+            place, runs = {"place": Running(F.sum, F.lit(1))}, F.shiftright("arrival", 20)
+            numbered = with_running(placed, ["topic_partition"], ["arrival"], place, runs)
+            offset = F.coalesce(_of_partition(json.dumps(ends)), F.lit(0)) + F.col("place") - 1
+            now = F.current_timestamp()
+            self.deliver(numbered.withColumns({"msg_offset": offset, "msg_time": now}))
 
     def deliver(self, messages: DataFrame) -> None:
         """Append messages that have their partition, offset and time already."""
@@ -157,13 +173,33 @@ class FolderTopic:
 
     def subscribe(self, checkpoint: str, start: Start = "latest") -> DataFrame:
         _check_start(start)
-        record = Location(self.spark, checkpoint) / "skipped_offsets.json"
+        record = Location(self.spark, checkpoint) / _START_FILE
         if not record.exists():
-            record.publish(json.dumps(self.end_offsets() if start == "latest" else {}).encode())
+            skipped = self._ranges() if start == "latest" else {}
+            record.publish(json.dumps({p: held.stop for p, held in skipped.items()}).encode())
         stream = stream_files(Location(self.spark, self.path), MESSAGE, **self.options)
-        skipped = F.from_json(F.lit(record.read_text()), "map<string,bigint>")
-        last_skipped = F.try_element_at(skipped, F.col("topic_partition").cast("string"))
-        return stream.where(last_skipped.isNull() | (F.col("msg_offset") > last_skipped))
+        first = _of_partition(record.read_text())
+        return stream.where(first.isNull() | (F.col("msg_offset") >= first))
+
+    def offsets_due(self, checkpoint: str) -> dict[int, range]:
+        starts = json.loads((Location(self.spark, checkpoint) / _START_FILE).read_text())
+        return {
+            partition: range(starts.get(str(partition), held.start), held.stop)
+            for partition, held in self._ranges().items()
+        }
 
-    def end_offsets(self) -> dict[int, int]:
-        return highest_offsets(self.read())
+    def _ranges(self, note: bool = False) -> dict[int, range]:
+        """Each partition's offsets. Only files that are newer than the last `note` are read."""
+        notes = Location(self.spark, self.path) / "_offsets"
+        names, files = notes.find("*.json"), self.read().inputFiles()
+        noted, spans = json.loads((notes / names[-1]).read_text()) if names else ([], [])
+        ranges = {partition: range(*ends) for partition, *ends in spans}
+        if fresh := [unquote(file) for file in set(files).difference(noted)]:
+            arrivals = self.spark.read.schema(MESSAGE).parquet(*fresh)
+            for partition, new in offset_ranges(arrivals).items():
+                old = ranges.get(partition, new)
+                ranges[partition] = range(min(old.start, new.start), max(old.stop, new.stop))
+        if fresh and note:
+            spans = [(partition, held.start, held.stop) for partition, held in ranges.items()]
+            (notes / f"{len(names):08d}.json").publish(json.dumps([files, spans]).encode())
+        return ranges

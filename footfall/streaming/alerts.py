@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
+from footfall.functions.labels import label_text
+from footfall.functions.time import HOUR, time_slot
+from footfall.maintenance.merge import replace_keys, stored_rows
 from footfall.metrics.incidents import MemoryAlertRule
 from footfall.metrics.series import MEMORY_RSS, of_metrics
-from footfall.operators.joins import narrowed
+from footfall.operators.joins import lookup
 from footfall.schemas import METRIC_SAMPLE
+from footfall.sources.scratch import materialized
+from footfall.sources.stores import key_buckets
 from footfall.sources.table import Mark, PartitionColumn, Table
 from footfall.streaming.runner import StreamRun, trim_history
 
@@ -24,7 +29,8 @@ _ALERT_SCHEMA = """
 
 def alert_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_memory_alerts` keeps. Created if absent."""
-    return Table.create(spark, path, DataType.fromDDL(_ALERT_SCHEMA))
+    buckets = key_buckets(spark, "label_text")
+    return Table.create(spark, path, DataType.fromDDL(_ALERT_SCHEMA), [buckets])
 
 
 def start_memory_alerts(
@@ -33,24 +39,27 @@ def start_memory_alerts(
     """Keep the episodes in which containers stay near their memory limit.
 
     A late sample can extend or split an episode, so the memory samples are kept, by hour, beside
-    the stream's checkpoint. A batch sums up only its own hours again, as runs; the alerts are
-    then stitched together from the runs of the series that were ever high, which are few.
+    the stream's checkpoint. A batch appends its own, sums up again just the hours of the series
+    that it has samples for, as runs, and stitches together the alerts of just those series.
     """
     spark = samples.sparkSession
     sample_hour = PartitionColumn("hour_number", "bigint", "floor(unix_seconds(ts) / 3600)")
-    run_hour = sample_hour._replace(expression="hour")
     seen = Table.create(spark, f"{run.checkpoint}/samples", METRIC_SAMPLE, [sample_hour])
-    runs = Table.create(spark, f"{run.checkpoint}/runs", DataType.fromDDL(_RUN_SCHEMA), [run_hour])
+    buckets = [key_buckets(spark, "labels")]
+    runs = Table.create(spark, f"{run.checkpoint}/runs", DataType.fromDDL(_RUN_SCHEMA), buckets)
 
     def evaluate(batch: DataFrame, mark: Mark) -> None:
-        if hours := seen.partitions_of(batch):
-            earlier = seen.parts_in(hours)
-            seen.replace(earlier, seen.read(earlier).unionByName(batch).distinct(), "merge", mark)
-            redone = rule.hourly_runs(seen.read(seen.parts_in(hours)))
-            runs.replace(runs.parts_in(hours), redone, "merge", mark)
-            all_runs = runs.read()
-            suspects = narrowed(all_runs, all_runs.where("is_high"), "labels")
-            alerts.overwrite(rule.alerts(suspects), mark)
-            trim_history(seen, runs, alerts)
+        if alerts.has(mark) or not (hours := seen.partitions_of(batch)):
+            return
+        seen.append(batch, mark)
+        hour, key = time_slot("ts", HOUR).alias("hour"), ["labels", "hour"]
+        with materialized(batch.select("labels", hour).distinct()) as touched:
+            nearby = seen.read(seen.parts_in(hours)).select("*", hour)
+            redone = rule.hourly_runs(lookup(nearby, touched, key, "left_semi"))
+            replace_keys(runs, touched, redone, key, mark)
+            series = touched.select(label_text().alias("label_text")).distinct()
+            episodes = rule.alerts(stored_rows(runs, touched, "labels"))
+            replace_keys(alerts, series, episodes, ["label_text"], mark)
+        trim_history(runs, alerts)
 
     return run.start(of_metrics(samples, MEMORY_RSS).where(F.col("value").isNotNull()), evaluate)

@@ -21,10 +21,12 @@ from footfall.operators.events import (
 )
 from footfall.schemas import MESSAGE_POSITION
 from footfall.session import side_by_side
+from footfall.sources.catalog import CatalogLake
 from footfall.sources.database import DatabaseTable, append_serving_events
 from footfall.sources.files import Location
+from footfall.sources.scratch import cached
 from footfall.sources.table import Mark, Table
-from footfall.streaming.runner import StreamRun, cached, users_for
+from footfall.streaming.runner import StreamRun, users_for
 
 # A sink gets a batch and its mark. The batch has the enriched events with their message's position
 # and time, and as `refused` the bytes of each message that is not servable, with the reason.
@@ -72,22 +74,33 @@ def quarantine_sink(quarantine: Table) -> Sink:
     return write
 
 
-def database_sink(table: DatabaseTable, receipts: str) -> Sink:
-    """Append the servable events to a database, at least once.
+def _with_receipts(append: Callable[[DataFrame], None], receipts: str) -> Sink:
+    """A sink that leaves a receipt in a folder for every batch that it took whole.
 
-    A receipt is left in the folder `receipts` for every batch that the database took whole, so
-    that a replay for the sake of another sink does not insert it again.
+    A replay for the sake of another sink thus does not append the batch again. Only a stop between
+    an append and its receipt does.
     """
 
     def write(events: DataFrame, mark: Mark) -> None:
-        receipt = Location(table.spark, receipts) / mark.writer / str(mark.position)
+        receipt = Location(events.sparkSession, receipts) / mark.writer / str(mark.position)
         if not receipt.exists():
-            append_serving_events(table, events)
+            append(events)
             receipt.publish(b"")
 
     return write
 
 
+def database_sink(table: DatabaseTable, receipts: str) -> Sink:
+    """Append the servable events to a database, at least once."""
+    return _with_receipts(partial(append_serving_events, table), receipts)
+
+
+def catalog_sink(lake: CatalogLake, receipts: str) -> Sink:
+    """Append every event to a catalog table, which is created if absent, at least once."""
+    lake.create()
+    return _with_receipts(lake.append, receipts)
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
     """The messages' events. Only the few that are refused carry their bytes any further."""
     why = refusal()

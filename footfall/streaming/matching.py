@@ -13,11 +13,11 @@ from pyspark.sql.types import DataType, StructType
 
 from footfall.functions.text import non_empty
 from footfall.functions.time import MINUTE, micros, micros_between, time_slot
-from footfall.operators.duplicates import first_of_each
 from footfall.operators.events import parse_messages, parse_type
 from footfall.schemas import ADD_TO_CART, CHECKOUT, LAKE_EVENT, MESSAGE, MESSAGE_POSITION
+from footfall.sources.scratch import cached
 from footfall.sources.table import Mark, Table, by_day
-from footfall.streaming.runner import StreamRun, cached
+from footfall.streaming.runner import StreamRun
 
 EVENT_IDENTITY = ("event_id", "user_id", "event_type", "event_time")
 
@@ -44,7 +44,7 @@ def start_deduplication(
     # A message without an id is told from all others by its position.
     positions = {f"own_{name}": F.when(~has_id, F.col(name)) for name in MESSAGE_POSITION}
     events = parse_messages(messages, EVENT_IDENTITY).withColumns(positions)
-    return run.start(first_of_each(events, [*EVENT_IDENTITY, *positions]), store)
+    return run.start(events.dropDuplicates([*EVENT_IDENTITY, *positions]), store)
 
 
 def match_table(spark: SparkSession, path: str) -> Table:
@@ -68,7 +68,7 @@ def cart_checkout_pairs(messages: DataFrame, within: timedelta) -> DataFrame:
     def side(event_type: str, name: str) -> DataFrame:
         events = parse_type(messages, event_type, fields).select(fields)
         complete = events.where(non_empty("session_id")).dropna()
-        return first_of_each(complete, fields).toDF(*visit, f"{name}_id", f"{name}_time")
+        return complete.dropDuplicates(fields).toDF(*visit, f"{name}_id", f"{name}_time")
 
     slot = time_slot("cart_time", within)
     carts = side(ADD_TO_CART, "cart").withColumn("slot", F.explode(F.array(slot, slot + 1)))

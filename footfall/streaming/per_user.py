@@ -2,7 +2,8 @@
 
 A late event can change these however late it is, which Spark's session windows and timeouts
 cannot express. So each batch is merged with its users' stored rows by ordinary joins and
-aggregations, and what changed is written as a patch. Read the tables with `patches.current_rows`.
+aggregations. The tables are partitioned by a hash of the user, and a batch reads and rewrites only
+the partitions that it touches.
 """
 
 from datetime import timedelta
@@ -15,15 +16,16 @@ from pyspark.sql.types import DataType
 from footfall.analytics.funnels import steps_reached
 from footfall.analytics.sessions import SESSION_COUNTS, SESSION_GAP, single_event_sessions
 from footfall.functions.time import DAY, shifted, time_slot, utc_day_sql
-from footfall.maintenance.users import apply_changes, track_changes
+from footfall.maintenance.merge import replace_keys, stored_rows
+from footfall.maintenance.users import applied_changes_table, apply_changes
 from footfall.operators.events import parse_messages
 from footfall.operators.intervals import merge_periods
 from footfall.operators.joins import lookup
 from footfall.schemas import FUNNEL_STEPS
-from footfall.sources.patches import patch, rows_of_users, without_removals
-from footfall.sources.scratch import materialized
+from footfall.sources.scratch import cached, materialized
+from footfall.sources.stores import key_buckets
 from footfall.sources.table import Mark, Part, PartitionColumn, Table
-from footfall.streaming.runner import StreamRun, cached, trim_history
+from footfall.streaming.runner import StreamRun, trim_history
 
 _ACTIVITY = ("user_id", "event_type", "event_time")
 _STEP_TIMES = ("viewed_at", "carted_at", "bought_at")
@@ -36,11 +38,11 @@ def _activity(messages: DataFrame) -> DataFrame:
 
 def start_change_feed(changes: DataFrame, users: Table, run: StreamRun) -> StreamingQuery:
     """Keep the user table current by applying each batch of its change feed."""
-    track_changes(users)
+    applied = applied_changes_table(users)
 
     def apply(batch: DataFrame, mark: Mark) -> None:
         apply_changes(users, batch, mark)
-        trim_history(users)
+        trim_history(users, applied)
 
     return run.start(changes, apply)
 
@@ -48,46 +50,35 @@ def start_change_feed(changes: DataFrame, users: Table, run: StreamRun) -> Strea
 def session_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_sessions` keeps. Created if absent.
 
-    It is partitioned by the days, counted from 1970, on which sessions start and end. The folder
-    names alone then tell which sessions a batch might touch.
+    It is partitioned by the days, counted from 1970, on which sessions start and end, and by user
+    bucket. The folder names alone then tell which sessions a batch might touch.
     """
     schema = DataType.fromDDL(
         "user_id string, started_at timestamp, ended_at timestamp,"
-        " events bigint, page_views bigint, checkouts bigint, is_deleted boolean"
+        " events bigint, page_views bigint, checkouts bigint"
     )
     days = [
         PartitionColumn("first_day", "int", f"unix_date({utc_day_sql('started_at')})"),
         PartitionColumn("last_day", "int", f"unix_date({utc_day_sql('ended_at')})"),
     ]
-    return Table.create(spark, path, schema, days, ["user_id", "started_at"])
+    levels = [*days, key_buckets(spark, "user_id")]
+    return Table.create(spark, path, schema, levels, ["user_id", "started_at"])
 
 
 def _parts_near(sessions: Table, pieces: DataFrame, gap: timedelta) -> list[Part]:
-    """The parts whose days overlap those of some new piece of a session, widened by `gap`."""
+    """The parts that have the bucket of a new piece of a session, and days within `gap` of it."""
     parts = sessions.current().parts
     if not parts:
         return []
     reach = time_slot(shifted("started_at", -gap), DAY), time_slot(shifted("ended_at", gap), DAY)
-    spans = pieces.select(*reach).distinct().collect()
-
-    def is_near(part: Part) -> bool:
-        first_day, last_day = map(int, part.partition)
-        return any(start <= last_day and first_day <= end for start, end in spans)
-
-    return [part for part in parts if is_near(part)]
-
-
-def _session_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The sessions that are new or have grown, and removals for those that others have absorbed."""
-    key = ["user_id", "started_at"]
-    rest = F.struct("ended_at", *SESSION_COUNTS)
-    return (
-        before.select(*key, rest.alias("before"))
-        .join(after.select(*key, rest.alias("after")), key, "full")
-        .where(~F.col("after").eqNullSafe(F.col("before")))
-        .withColumn("session", F.coalesce("after", "before"))
-        .select(*key, "session.*", F.col("after").isNull().alias("is_deleted"))
+    bucket = F.expr(sessions.current().partition_by[-1].expression)
+    touched = pieces.select(bucket, F.explode(F.sequence(*reach))).toDF("bucket", "day").distinct()
+    days = F.explode(F.sequence(F.col("first").cast("long"), F.col("last").cast("long")))
+    stored = pieces.sparkSession.createDataFrame(
+        list({part.partition for part in parts}), "first string, last string, bucket string"
     )
+    near = stored.withColumn("day", days).join(touched, ["bucket", "day"], "left_semi")
+    return sessions.parts_in(set(map(tuple, near.select(stored.columns).distinct().collect())))
 
 
 def start_sessions(
@@ -100,12 +91,9 @@ def start_sessions(
 
     def absorb(batch: DataFrame, mark: Mark) -> None:
         with cached(fused(single_event_sessions(batch))) as pieces:
-            if parts := _parts_near(sessions, pieces, gap):
-                stored = without_removals(rows_of_users(sessions, pieces, parts))
-                changes = _session_changes(stored, fused(stored.unionByName(pieces)))
-            else:
-                changes = pieces.withColumn("is_deleted", F.lit(False))
-            patch(sessions, changes, mark)
+            parts = _parts_near(sessions, pieces, gap)
+            merged = fused(sessions.read(parts).unionByName(pieces)) if parts else pieces
+            sessions.replace(parts, merged, "merge", mark)
         trim_history(sessions)
 
     return run.start(_activity(messages), absorb)
@@ -117,13 +105,13 @@ def funnel_table(spark: SparkSession, path: str) -> Table:
         "user_id string, stage int, viewed_at timestamp, carted_at timestamp,"
         " bought_at timestamp, last_seen timestamp"
     )
-    return Table.create(spark, path, schema, order_by=["user_id"])
+    return Table.create(spark, path, schema, [key_buckets(spark, "user_id")], ["user_id"])
 
 
 def funnel_evidence_table(spark: SparkSession, path: str) -> Table:
     """The events that may still decide a user's funnel stage. Created if absent."""
     schema = DataType.fromDDL("user_id string, event_type string, event_time timestamp")
-    return Table.create(spark, path, schema, order_by=["user_id"])
+    return Table.create(spark, path, schema, [key_buckets(spark, "user_id")], ["user_id"])
 
 
 def funnel_stages(events: DataFrame) -> DataFrame:
@@ -178,11 +166,11 @@ def start_funnel_stages(
             return
         with (
             cached(batch),
-            materialized(_condensed(batch.unionByName(rows_of_users(evidence, batch)))) as events,
-            materialized(funnel_stages(events)) as changed,
+            materialized(_condensed(batch.union(stored_rows(evidence, batch, "user_id")))) as known,
+            materialized(funnel_stages(known)) as changed,
         ):
-            patch(stages, changed, mark)
-            patch(evidence, _still_relevant(events, changed), mark)
+            replace_keys(stages, changed, changed, ["user_id"], mark)
+            replace_keys(evidence, changed, _still_relevant(known, changed), ["user_id"], mark)
         trim_history(stages, evidence)
 
     return run.start(_activity(messages), advance)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql.types import DataType
 from footfall.functions.time import seconds_between
 from footfall.operators.events import is_servable
 from footfall.sources.table import Mark, Table, by_day
+from footfall.sources.topic import offset_ranges
 from footfall.streaming.ingest import Delivery, Monitor
 
 _LOG_SCHEMA = """
     stream string, batch_id bigint, sink string, outcome string, error string,
     started_at timestamp, messages bigint, servable bigint, enriched bigint,
     sink_seconds double, batch_seconds double, messages_per_second double,
-    lag_seconds double, backlog_offsets bigint
+    lag_seconds double, backlog_offsets bigint, next_offsets map<bigint, bigint>
 """
 
 
@@ -26,27 +28,21 @@ def progress_table(spark: SparkSession, path: str) -> Table:
     return Table.create(spark, path, schema, [by_day("day", "started_at")], ["started_at"])
 
 
-def _batch_totals(events: DataFrame, ends: Mapping[int, int], finished: datetime) -> DataFrame:
-    """One row with the batch's counts, its lag and the backlog behind it."""
-    end_of = F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))
-    end = F.try_element_at(end_of.cast("map<bigint,bigint>"), "topic_partition")
-    counts = {
-        "messages": F.count("*"),
-        "servable": F.count_if(is_servable()),
-        "enriched": F.count("username"),
-    }
-    by_partition = events.groupBy("topic_partition").agg(
-        *[count.alias(name) for name, count in counts.items()],
-        F.max("msg_offset").alias("reached"),
-        F.max("msg_time").alias("newest"),
-    )
-    return by_partition.agg(
-        *[F.sum(name).alias(name) for name in counts],
-        seconds_between(F.max("newest"), F.lit(finished)).alias("lag_seconds"),
-        F.sum(end - F.col("reached")).alias("backlog_offsets"),
+def _batch_totals(events: DataFrame, finished: datetime) -> DataFrame:
+    return events.agg(
+        F.count("*").alias("messages"),
+        F.count_if(is_servable()).alias("servable"),
+        F.count("username").alias("enriched"),
+        seconds_between(F.max("msg_time"), F.lit(finished)).alias("lag_seconds"),
     )
 
 
+def _logged_position(log: Table, stream: str) -> dict[int, int]:
+    """Where a restarted stream stood in each topic partition."""
+    rows = log.read().where(F.col("stream") == stream)
+    return rows.agg(F.max_by("next_offsets", "batch_id")).first()[0] or {}
+
+
 def _outcome(delivery: Delivery) -> Column:
     return F.struct(
         F.lit(delivery.sink).alias("sink"),
@@ -56,24 +52,35 @@ def _outcome(delivery: Delivery) -> Column:
     )
 
 
-def progress_monitor(log: Table, end_offsets: Callable[[], Mapping[int, int]]) -> Monitor:
+def progress_monitor(log: Table, offsets_due: Callable[[], Mapping[int, range]]) -> Monitor:
     """A monitor that appends to a `progress_table`; failed attempts are logged too.
 
     `lag_seconds` is the age of the batch's newest message when the batch was done.
-    `backlog_offsets` is how far the batch's topic partitions reach beyond it, by `end_offsets`.
+    `backlog_offsets` is what then remained of `offsets_due`, also in partitions that the batch
+    had nothing from.
     """
+    position = cache(partial(_logged_position, log))
 
     def record(events: DataFrame, mark: Mark, began: datetime, done: Sequence[Delivery]) -> None:
         finished = datetime.now(UTC)
         seconds = (finished - began).total_seconds()
+        reached = position(mark.writer)
+        for partition, read in offset_ranges(events).items():
+            reached[partition] = max(read.stop, reached.get(partition, read.stop))
+        backlog = sum(
+            len(range(max(due.start, reached.get(partition, due.start)), due.stop))
+            for partition, due in offsets_due().items()
+        )
         batch = {
+            "backlog_offsets": F.lit(backlog),
+            "next_offsets": F.map_from_arrays(F.lit(list(reached)), F.lit(list(reached.values()))),
             "stream": F.lit(mark.writer),
             "batch_id": F.lit(mark.position),
             "started_at": F.lit(began),
             "batch_seconds": F.lit(seconds),
             "messages_per_second": F.col("messages") / seconds,
         }
-        totals = _batch_totals(events, end_offsets(), finished).withColumns(batch)
+        totals = _batch_totals(events, finished).withColumns(batch)
         log.append(totals.select("*", F.inline(F.array(*map(_outcome, done)))))
 
     return record

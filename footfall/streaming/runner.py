@@ -8,9 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.maintenance.cleanup import expire_versions
+from footfall.maintenance.cleanup import expire_versions, oldest_kept
 from footfall.operators.joins import is_small, narrowed
 from footfall.session import preferring
+from footfall.sources.scratch import cached
 from footfall.sources.table import Mark, Table
 
 BatchHandler = Callable[[DataFrame, Mark], None]
@@ -18,6 +19,9 @@ BatchHandler = Callable[[DataFrame, Mark], None]
 # Earlier versions of a table that a stream rewrites stay this long for readers who are under way.
 VERSIONS_KEPT = 10
 
+# A stream keeps its first number of state partitions for good, and a cluster may start small.
+CLUSTER_STATE_PARTITIONS = 200
+
 _STREAM_SETTINGS = {
     # State is kept however late events come, so it belongs on disk and is uploaded as changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,16 +35,6 @@ _STREAM_SETTINGS = {
 }
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch in the executors' memory while several jobs read it."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def users_for(batch: DataFrame, users: DataFrame) -> Iterator[DataFrame]:
     """The part of the user table that a batch needs, so that no batch shuffles all of it."""
@@ -52,9 +46,10 @@ def users_for(batch: DataFrame, users: DataFrame) -> Iterator[DataFrame]:
 
 
 def trim_history(*tables: Table) -> None:
-    """Free the files that a stream's earlier batches wrote and later ones replaced."""
+    """Now and then, free the files of a stream's earlier batches that later ones replaced."""
     for table in tables:
-        expire_versions(table, VERSIONS_KEPT)
+        if table.current().number - oldest_kept(table) >= 2 * VERSIONS_KEPT:
+            expire_versions(table, VERSIONS_KEPT)
 
 
 @dataclass(frozen=True)
@@ -84,7 +79,8 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval.total_seconds()} seconds")
-        # A stream keeps its first number of state partitions for good; default to one per core.
-        width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        context = spark.sparkContext
+        least = 1 if context.master.startswith("local") else CLUSTER_STATE_PARTITIONS
+        width = {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least))}
         with preferring(spark, _STREAM_SETTINGS | width):
             return writer.foreachBatch(on_batch).start()

@@ -20,8 +20,9 @@ from footfall.maintenance.merge import add_to_totals
 from footfall.operators.events import parse_messages, parse_type
 from footfall.operators.joins import lookup
 from footfall.schemas import CHECKOUT
+from footfall.sources.scratch import cached
 from footfall.sources.table import Mark, Table, by_day
-from footfall.streaming.runner import StreamRun, cached, trim_history, users_for
+from footfall.streaming.runner import StreamRun, trim_history, users_for
 
 _COUNTED_TO = "counted_to"
 
@@ -45,23 +46,23 @@ def start_event_counts(events: DataFrame, counts: Table, run: StreamRun) -> Stre
 def start_store_counts(store: Table, counts: Table, run: StreamRun) -> StreamingQuery:
     """Like `start_event_counts`, for the lake or the serving table while the ingest feeds it.
 
-    Only committed appends are read, so neither a failed write nor a compaction counts twice. Once
-    rows were removed or changed, the store is counted anew.
+    Only the folders that were committed since the last count are read, so a failed write never
+    counts. Once folders were replaced or removed, the store is counted anew.
     """
 
     def catch_up(*_: object) -> None:
-        newest = store.current().number
-        done = counts.current().marks.get(_COUNTED_TO)
-        appended = None if done is None else store.appended_between(done, newest)
-        if appended is None:
-            totals = event_counts(store.read(version=newest))
-        else:
-            both = counts.read().union(event_counts(store.read(appended)))
+        newest = store.current()
+        counted = set(store.version(counts.current().marks.get(_COUNTED_TO, 0)).parts)
+        if counted.issubset(newest.parts):
+            both = counts.read().union(event_counts(store.read(set(newest.parts) - counted)))
             totals = both.groupBy("event_type").agg(F.sum("events").alias("events"))
-        counts.overwrite(totals, Mark(_COUNTED_TO, newest))
+        else:
+            totals = event_counts(store.read(newest.parts))
+        counts.overwrite(totals, Mark(_COUNTED_TO, newest.number))
         trim_history(counts)
 
-    return run.start(store.commits(), catch_up)
+    commits = store.spark.readStream.text(store.versions.path, pathGlobFilter="*.json")
+    return run.start(commits, catch_up)
 
 
 def traffic_table(spark: SparkSession, path: str) -> Table:

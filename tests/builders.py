@@ -33,7 +33,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def _event(number: int, values: dict) -> dict:
+def stored_event(number: int, values: dict) -> dict:
     return {
         "event_id": f"e{number}",
         "user_id": "ann",
@@ -49,12 +49,12 @@ def _event(number: int, values: dict) -> dict:
 
 def lake_rows(*rows: dict) -> DataFrame:
     """Lake rows; whatever a row does not give is an ordinary value."""
-    return frame(schemas.LAKE_EVENT, [_event(number, row) for number, row in enumerate(rows)])
+    return frame(schemas.LAKE_EVENT, [stored_event(n, row) for n, row in enumerate(rows)])
 
 
 def serving_rows(*rows: dict) -> DataFrame:
     """Serving rows; whatever a row does not give is an ordinary value."""
-    return frame(schemas.SERVING_EVENT, [_event(number, row) for number, row in enumerate(rows)])
+    return frame(schemas.SERVING_EVENT, [stored_event(n, row) for n, row in enumerate(rows)])
 
 
 def user(user_id: str | None, **values) -> dict:

@@ -9,8 +9,9 @@ from tests.odd_dataset import odd_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # Tests run much code on few rows, which the quick compiler alone serves best.
         "spark.driver.extraJavaOptions": (
@@ -27,19 +28,32 @@ def spark():
     session.stop()
 
 
+def exported_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session")
+def dirty_dir():
+    if not os.path.isdir(folder := exported_tables("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return exported_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return exported_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return exported_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

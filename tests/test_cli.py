@@ -2,14 +2,19 @@
 
 import json
 import shutil
+import subprocess
+import sys
 
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.cli import main
+from footfall.metrics.series import MEMORY_RSS
+from footfall.schemas import PROFILE_CHANGE
 from footfall.sources.dataset import read_table
 from footfall.sources.stores import serving_table, user_table
 from footfall.sources.table import Table
-from tests.builders import at, serving_rows
+from tests.builders import arrow_table, at, change, rows_of, samples, series, serving_rows
 
 
 @pytest.fixture
@@ -117,6 +122,31 @@ def test_a_report_can_be_limited_to_whole_utc_days(spark, run, tmp_path):
     days = "--first-day 2026-03-02 --last-day 2026-03-02"
     for source in ("@serving", "@export.parquet"):
         assert "|page_view |2 " in run(f"report event-counts --serving {source} {days}")
+        assert "|page_view |3 " in run(f"lake-summary --lake {source} --during 2026-03-02/")
+
+
+def test_the_ingest_can_feed_a_catalog_table(spark, run):
+    stores = "--users %user_profiles --lake catalog:shop.fed --serving @serving"
+    run(f"ingest --topic %topic_messages {stores} --checkpoint @ck --start earliest --once")
+    assert "page_view" in run("lake-summary --lake catalog:shop.fed")
+
+
+def test_an_erasure_fails_while_another_runs_files_hold_the_user(run, tmp_path, request):
+    run("import user_profiles --input %user_profiles --table @users")
+    changes = tmp_path / "changes.parquet"
+    pq.write_table(arrow_table(PROFILE_CHANGE, [change(1, "ann", is_deleted=True)]), changes)
+    erase = ["-m", "footfall", "erase", "--input", changes, "--tables", tmp_path / "users"]
+    options = {"capture_output": True, "text": True, "timeout": 300}
+    done = subprocess.run([sys.executable, *erase], cwd=request.config.rootpath, **options)
+    assert done.returncode == 1
+    assert f"erase again:\n{tmp_path}/users/data/write=append" in done.stderr
+
+
+def test_the_dashboard_can_end_in_the_past(spark, run, tmp_path):
+    samples(series(MEMORY_RSS, {0: 1.0, 60: 2.0, 120: 3.0})).write.parquet(str(tmp_path / "in"))
+    run("dashboard --input @in --panel lines --end 2026-03-02T00:01:30 --output @lines")
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    assert rows_of(lines, "step_time", "value") == [(at(), 1.0), (at(60), 2.0)]
 
 
 def test_plans_are_listed_and_their_parameters_checked(run, capsys, odd_dir):

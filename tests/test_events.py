@@ -34,6 +34,9 @@ def test_anything_but_one_json_object_is_unreadable(spark):
         b'{"event_id": "a"}}',
         b'{"event_id": "a"}]}',
         b'{"event_id": "a"}, {"event_id": "b"}',
+        b'{"event_id": "a"},null]} junk',
+        b'{"event_id": "a"}],"items":[{"event_id": "x"}',
+        b'{"event_id": "a"},{}],"more":[1',
         b'{"event_id": "a",}',
         b"{'event_id': 'a'}",
         b'{"event_id": "a", "attributes": {"price": NaN}}',
@@ -62,6 +65,17 @@ def test_a_bad_value_nulls_only_itself(spark):
     assert found == [(False, *expected) for expected in cases.values()]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = "1.50 19.90 1e3 12345678.5 12345678901234567890.123 -0 1E+400 17".split()
+    numbers += ['[1.50,{"a":1e3,"b":"2.50"}]']
+    template = '{"event_id":%s,"user_id":"\\"7.0","attributes":{"price":2.50,"search_query": %s}}'
+    sent = [(template % (number, number)).encode() for number in numbers]
+    found = parsed(sent, "event_id", "search_query", "user_id", "price")
+    assert found == [(number, number, '"7.0', 2.5) for number in numbers]
+    odd = [b'{"attributes": 1, "event\\u005fid": 1.50}', b'{"event_id": 1.50.0}']
+    assert parsed(odd, "unreadable", "event_id") == [(False, "1.50"), (True, None)]
+
+
 def test_event_times_are_iso_instants(spark):
     def utc(*clock):
         return datetime(2026, 1, 1, *clock, tzinfo=UTC)
@@ -120,17 +134,19 @@ def test_enrichment_keeps_unknown_users_and_serving_narrows_types(spark):
 
 def test_published_events_decode_to_the_rows_they_came_from(spark, odd_dir, tmp_path):
     outbox = read_table(spark, odd_dir, "outbox_events")
-    topic = FolderTopic(spark, str(tmp_path))
-    for _ in range(2):
+    topic = FolderTopic(spark, str(tmp_path / "a topic"))
+    for _ in range(3):
         topic.publish(events.encode_events(outbox.repartition(3)))
 
     published = topic.read().collect()
     decoded = [json.loads(message.msg_value) for message in published]
     originals = [row.asDict(recursive=True) for row in outbox.collect()]
-    assert sorted(map(json.dumps, decoded)) == sorted(map(json.dumps, originals * 2))
+    assert sorted(map(json.dumps, decoded)) == sorted(map(json.dumps, originals * 3))
     for message, event in zip(published, decoded):
         assert message.msg_key == (None if event["user_id"] is None else event["user_id"].encode())
-    assert len({(m.topic_partition, m.msg_offset) for m in published}) == len(published)
+    for partition in {message.topic_partition for message in published}:
+        offsets = sorted(m.msg_offset for m in published if m.topic_partition == partition)
+        assert offsets == list(range(len(offsets)))
     spread = topic.read().dropna().groupBy("msg_key").agg(F.count_distinct("topic_partition"))
     assert {partitions for _, partitions in spread.collect()} == {1}
 

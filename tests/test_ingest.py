@@ -1,5 +1,6 @@
 """The ingest, its sources and its sinks."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
@@ -8,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.analytics.database_reports import serving_reports
 from footfall.maintenance.loads import quarantine_table
 from footfall.operators.events import refused_messages
 from footfall.plans import ingest as plans
 from footfall.plans.sql import definition
+from footfall.plans.workspace import Workspace
 from footfall.sources import database
 from footfall.sources.stores import lake_table, serving_table
 from footfall.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
@@ -24,7 +27,7 @@ from footfall.streaming.ingest import (
 )
 from footfall.streaming.progress import progress_monitor, progress_table
 from footfall.streaming.runner import StreamRun
-from tests.builders import at, messages, payload, rows_of, user, users
+from tests.builders import at, messages, payload, rows_of, serving_rows, user, users
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -49,6 +52,9 @@ class Platform:
         stream = self.topic.subscribe(run.checkpoint, start)
         start_ingest(stream, lambda: self.users, sinks, run, monitor).awaitTermination()
 
+    def offsets_due(self):
+        return self.topic.offsets_due(str(self.folder / "checkpoint"))
+
     def counts(self):
         return self.lake.read().count(), self.serving.read().count()
 
@@ -136,19 +142,25 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(platform):
 
 def test_progress_is_logged_for_every_attempt(spark, platform):
     log = progress_table(spark, str(platform.folder / "progress"))
-    monitor = progress_monitor(log, platform.topic.end_offsets)
+    monitor = progress_monitor(log, platform.offsets_due)
     platform.send(payload(), payload(user_id="stranger"), None)
-    platform.send(payload(), payload())
+    elsewhere = messages(payload(), payload(), first_offset=70).coalesce(1)
+    platform.topic.deliver(elsewhere.withColumn("topic_partition", F.lit(1).cast("long")))
+    platform.send(payload())
     with pytest.raises(StreamingQueryException):
         platform.ingest(monitor=monitor, serving=refuse)
     platform.ingest(monitor=monitor)
+    platform.send(payload())
+    platform.ingest(monitor=progress_monitor(log, platform.offsets_due))
     columns = "batch_id", "outcome", "messages", "servable", "enriched", "backlog_offsets"
     assert rows_of(log.read().where("sink = 'serving'"), *columns) == [
-        (0, "failed", 3, 2, 1, 2),
-        (0, "written", 3, 2, 1, 2),
-        (1, "written", 2, 2, 2, 0),
+        (0, "failed", 3, 2, 1, 3),
+        (0, "written", 3, 2, 1, 3),
+        (1, "written", 2, 2, 2, 1),
+        (2, "written", 1, 1, 1, 0),
+        (3, "written", 1, 1, 1, 0),
     ]
-    assert log.read().where("sink_seconds > 0 AND sink_seconds <= batch_seconds").count() == 6
+    assert log.read().where("sink_seconds > 0 AND sink_seconds <= batch_seconds").count() == 10
 
 
 def test_a_database_is_not_written_twice_when_another_sink_needs_a_replay(
@@ -177,6 +189,51 @@ def test_every_user_is_read_exactly_once(spark, database_url, connections, range
     assert len(table.key_ranges("user_id")) == ranges
 
 
+def test_an_interrupted_fill_is_never_taken_for_the_table(spark, database_url):
+    table = database.DatabaseTable(spark, database_url, "users")
+    sound = [user(f"u{number}") for number in range(20)]
+    with pytest.raises(Py4JError):
+        database.seed_users(table, users(*sound, user("broken", email=None)))
+    assert not table.exists()
+    database.seed_users(table, users(*sound))
+    assert table.count() == 20
+
+
+def test_the_serving_table_itself_refuses_missing_values(spark, database_url):
+    table = database.DatabaseTable(spark, database_url, "served")
+    database.seed_serving_events(table, serving_rows({}))
+    for name in (*schemas.SERVING_REQUIRED, "processed_at"):
+        with pytest.raises(Py4JError, match="cannot accept a NULL"):
+            table.execute(f'UPDATE served SET "{name}" = NULL')
+
+
+def test_the_database_aggregates_and_tells_trailing_spaces_apart(spark, database_url):
+    table = database.DatabaseTable(spark, database_url, "served")
+    rows = serving_rows({"price": 0.25}, {"user_id": "ann "}, {"event_type": "page_view "})
+    database.seed_serving_events(table, rows)
+    found = serving_reports(table)
+    assert rows_of(found, "event_type", "events", "users", "avg_item_price") == [
+        ("page_view", 2, 2, 0.12),
+        ("page_view ", 1, 1, 0.0),
+    ]
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_plans_take_the_jdbc_class_and_the_connections_from_settings(spark, settings, tmp_path):
+    chosen = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", "connections": "3"}
+    settings({f"spark.footfall.database.{key}": value for key, value in chosen.items()})
+    table = Workspace(spark, str(tmp_path)).database_table("served")
+    times = [at(days=-9000), at(), at(hours=9), at(hours=20), at(days=9000)]
+    rows = serving_rows({"processed_at": at()}, *({"event_time": time} for time in times))
+    database.seed_serving_events(table, rows)
+    served = database.read_serving_events(table)
+    assert rows_of(served) == rows_of(rows)
+    assert rows_of(served.groupBy(F.spark_partition_id()).count()) == [(0, 3), (1, 1), (2, 2)]
+    settings({"spark.footfall.database.driver": "org.example.Missing"})
+    with pytest.raises(Py4JError, match="org.example.Missing"):
+        Workspace(spark, str(tmp_path)).database_table("served").exists()
+
+
 def test_an_unreadable_database_fails_visibly_without_showing_credentials(spark):
     # The password is made up.
     table = database.DatabaseTable(spark, "jdbc:nowhere:", "users", {"password": "opensesame"})
@@ -200,8 +257,10 @@ def test_kafka_settings_and_records(spark):
     assert rows_of(from_kafka_records(records)) == [(3, 9, at(), b"k", b"v")]
 
 
-def test_kafka_end_offsets_come_from_the_running_streams():
-    report = '{"sources": [{"latestOffset": null}, {"latestOffset": {"clicks": {"0": 8, "1": 3}}}]}'
+def test_kafka_offsets_come_from_the_running_streams():
+    source = {"endOffset": {"clicks": {"0": 5}}, "latestOffset": {"clicks": {"0": 8, "1": 3}}}
+    report = json.dumps({"sources": [{"latestOffset": None}, source]})
     queries = [SimpleNamespace(lastProgress=p) for p in (None, SimpleNamespace(json=report))]
     session = SimpleNamespace(streams=SimpleNamespace(active=queries))
-    assert KafkaTopic(session, "broker.example:9092", "clicks").end_offsets() == {0: 7, 1: 2}
+    topic = KafkaTopic(session, "broker.example:9092", "clicks")
+    assert topic.offsets_due("checkpoint") == {0: range(5, 8), 1: range(3)}

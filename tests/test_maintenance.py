@@ -4,6 +4,7 @@ import shutil
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -149,9 +150,9 @@ def test_expiry_frees_only_files_that_no_kept_version_needs(lake):
         lake.append(lake_rows({}))
     compaction.compact_lake(lake)
     assert cleanup.expire_versions(lake, keep=2) == cleanup.Cleanup([], [])
-    assert lake.read(version=3).count() == 3
+    assert lake.read(cleanup.parts_at(lake, 3)).count() == 3
     with pytest.raises(TableError, match="version 2 .* has expired"):
-        lake.read(version=2)
+        cleanup.parts_at(lake, 2)
     assert len(cleanup.expire_versions(lake, keep=1).removed) == 3
     assert cleanup.expire_versions(lake, keep=1) == cleanup.Cleanup([], [])
     assert (len(data_files(lake)), lake.read().count()) == (1, 3)
@@ -168,10 +169,19 @@ def test_retention_drops_old_days_and_leaves_the_rest_untouched(lake):
     assert cleanup.drop_days_before(lake, cutoff) == cleanup.Cleanup([], [])
 
     done = cleanup.drop_days_before(inherited, cutoff)
+    cleanup.expire_versions(inherited, keep=1)
     assert not done.removed and done.left == cleanup.unneeded_folders(inherited) != []
     assert rows_of(inherited.read()) == rows_of(lake.read()) and len(data_files(inherited)) == 4
 
 
+def test_earlier_versions_outlive_retention_without_the_dropped_days(lake):
+    for _ in range(2):
+        lake.append(lake_rows({"event_time": at(-1)}, {}))
+    cleanup.drop_days_before(lake, at().date())
+    lake.append(lake_rows({"event_time": at(-1)}))
+    assert [lake.read(cleanup.parts_at(lake, n)).count() for n in range(5)] == [0, 1, 2, 2, 3]
+
+
 def test_erasure_leaves_no_trace_or_says_where_one_is_left(spark, lake):
     lake.append(lake_rows({}, {"user_id": "ann "}, {"user_id": None}, {"event_type": "click"}))
     untouched = lake.append(lake_rows({"user_id": "bob", "event_type": "search"}))
@@ -239,11 +249,26 @@ def test_loading_signups_again_changes_nothing(spark, tmp_path):
 
 def test_the_summary_redoes_only_days_with_new_rows(spark, lake, tmp_path):
     summary = rollup.summary_table(spark, str(tmp_path / "summary"))
-    late = {"processed_at": at(days=2)}
-    lake.append(lake_rows({}, {"event_time": at(days=1)}, late, late | {"event_time": None}))
-    assert rollup.refresh_summary(summary, lake.scan(), at(days=1)) == 2
+    lake.append(lake_rows({}, {"event_time": at(days=1)}))
+    assert rollup.refresh_summary(summary, lake) == 2
     before = set(summary.current().parts)
-    redone = [rollup.refresh_summary(summary, lake.scan(), at(days=n)) for n in (2, 2, 3)]
-    assert redone == [2, 0, 0]
+    # A backfill that began before the last batch, and so carries an older time, commits after it.
+    slow = {"processed_at": at()}
+    lake.append(lake_rows(slow, slow | {"event_time": None}))
+    assert [rollup.refresh_summary(summary, lake) for _ in range(2)] == [2, 0]
     assert [part.partition for part in before & set(summary.current().parts)] == [("2026-03-03",)]
     assert rows_of(summary.read()) == rows_of(rollup.daily_summary(lake.scan()))
+
+
+def test_all_moments_of_the_past_are_read_in_one_scan(spark, odd_dir):
+    plan = plans.lake_read_as_of(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_compaction_reads_the_old_files_once(lake, monkeypatch):
+    old = [part for _ in range(2) for part in lake.append(lake_rows({}))]
+    opened = Mock(wraps=lake._open)
+    monkeypatch.setattr(lake, "_open", opened)
+    compaction.compact_lake(lake)
+    scans = [parts for (kind, _, _, parts), _ in opened.call_args_list if kind == "parquet"]
+    assert scans == [old, list(lake.current().parts)]

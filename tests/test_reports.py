@@ -4,7 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from footfall.analytics import adhoc, audits, funnels, reports
+from footfall.analytics import adhoc, audience, audits, funnels, reports
 from footfall.plans import reports as plans
 from footfall.sources.table import TableError
 from tests.builders import at, lake_rows, rows_of, serving_rows
@@ -16,7 +16,7 @@ def test_half_cents_round_to_even_in_serving_and_away_from_zero_in_the_lake(spar
         "b": [1.005],
         "c": [-0.135],
         "d": [None],
-        "e": [1e300, 3e300],
+        "e": [1e19, 30.0, -1e19],
         "f": [0.0],
     }
     rows = serving_rows(
@@ -24,8 +24,21 @@ def test_half_cents_round_to_even_in_serving_and_away_from_zero_in_the_lake(spar
     )
     serving = rows_of(reports.event_summary(rows), "event_type", "avg_item_price")
     lake = rows_of(reports.lake_summary(rows), "event_type", "avg_price")
-    assert [mean for _, mean in serving] == [0.12, 1.0, -0.14, None, 2e300, 0.0]
-    assert [mean for _, mean in lake] == [0.13, 1.01, -0.14, None, 2e300, 0.0]
+    assert [mean for _, mean in serving] == [0.12, 1.0, -0.14, None, 10.0, 0.0]
+    assert [mean for _, mean in lake] == [0.13, 1.01, -0.14, None, 10.0, 0.0]
+
+
+@pytest.mark.parametrize(
+    "report, price, group",
+    [
+        (reports.event_summary, 1e300, "event_type 'checkout'"),
+        (audience.value_scores, 1e17, "user_id 'ann'"),
+        (audience.value_scores, 1e27, "user_id 'ann'"),
+    ],
+)
+def test_prices_too_large_to_add_exactly_fail_and_name_their_group(spark, report, price, group):
+    with pytest.raises(Exception, match=f"the prices of {group} are too large"):
+        report(serving_rows({"event_type": "checkout", "price": price})).collect()
 
 
 @pytest.mark.parametrize(
@@ -96,6 +109,10 @@ def test_ad_hoc_sql_keeps_order_braces_and_comments(spark):
         "WITH t AS (SELECT 1) INSERT INTO lake_events SELECT * FROM t",
         "SELECT 1; SELECT 2",
         "SELECT 1) INSERT INTO lake_events (SELECT 1",
+        "SELECT TRANSFORM(user_id) USING 'cat' AS (x) FROM lake_events",
+        "SELECT (SELECT reflect('java.lang.Math', 'abs', price) FROM lake_events)",
+        "SELECT IDENTIFIER('java_' || 'method')('java.lang.Math', 'abs', 1)",
+        "SELECT try_reflect('java.lang.Math', 'abs', 1)",
     ],
 )
 def test_ad_hoc_sql_refuses_anything_but_one_query(spark, statement):

@@ -10,10 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall.maintenance import cleanup, compaction
+from footfall.maintenance.users import with_last_change
 from footfall.plans.sql import definition
-from footfall.sources import patches
 from footfall.sources.dataset import read_table
-from footfall.sources.patches import current_rows
 from footfall.sources.stores import serving_table, user_table
 from footfall.streaming import alerts, heavy_hitters, matching, per_user, runner, totals
 from footfall.streaming.runner import StreamRun
@@ -94,9 +93,9 @@ def test_counts_follow_a_store_through_appends_compaction_and_retention(feed):
     store.append(rows)
     assert followed() == [("", 1), ("page_view", 1)]
     store.stage(rows, "append")
-    appended = store.append(rows)
+    store.append(rows)
+    assert followed() == [("", 2), ("page_view", 2)]
     compaction.compact_serving(store)
-    assert store.appended_between(1, 3) == appended
     assert followed() == [("", 2), ("page_view", 2)]
     cleanup.drop_days_before(store, at(days=1).date())
     assert followed() == [("", 2)]
@@ -136,16 +135,13 @@ def test_change_feed(feed):
     table = feed.table(user_table)
     table.append(feed.read("user_profiles"))
     feed.scatter("profile_changes", per_user.start_change_feed, table)
-    feed.check(current_rows(table), "users_apply_changes")
-    assert set(rows_of(table.read().where("is_deleted"), "username", "email")) == {(None, None)}
+    feed.check(with_last_change(table), "users_apply_changes")
 
 
-@pytest.mark.parametrize("max_patches", [0, patches.MAX_PATCHES])
-def test_sessions(feed, monkeypatch, max_patches):
-    monkeypatch.setattr(patches, "MAX_PATCHES", max_patches)
+def test_sessions(feed):
     sessions = feed.table(per_user.session_table)
     feed.scatter("topic_messages", per_user.start_sessions, sessions)
-    feed.check(current_rows(sessions).drop("page_views"), "stream_user_sessions")
+    feed.check(sessions.read().drop("page_views"), "stream_user_sessions")
 
 
 def test_a_late_event_fuses_sessions_across_midnight_and_leaves_other_days_alone(feed):
@@ -154,12 +150,11 @@ def test_a_late_event_fuses_sessions_across_midnight_and_leaves_other_days_alone
     def send(*minutes):
         sent = messages(*(payload(timestamp=at(minutes=minute)) for minute in minutes))
         feed.send(sent, per_user.start_sessions, sessions)
-        patches.fold_patches(sessions)
         return set(sessions.current().parts)
 
     before, after = send(-10, 50, 5000), send(20)
     assert len(before) == 3 and len(before & after) == 1
-    assert rows_of(current_rows(sessions), "started_at", "ended_at", "events") == [
+    assert rows_of(sessions.read(), "started_at", "ended_at", "events") == [
         (at(minutes=-10), at(minutes=50), 3),
         (at(minutes=5000), at(minutes=5000), 1),
     ]
@@ -168,8 +163,8 @@ def test_a_late_event_fuses_sessions_across_midnight_and_leaves_other_days_alone
 def test_funnel_stages(feed):
     stages, evidence = feed.table(per_user.funnel_table), feed.table(per_user.funnel_evidence_table)
     feed.scatter("topic_messages", per_user.start_funnel_stages, stages, evidence)
-    feed.check(current_rows(stages), "stream_funnel_state")
-    assert current_rows(evidence).count() < feed.read("topic_messages").count() / 3
+    feed.check(stages.read(), "stream_funnel_state")
+    assert evidence.read().count() < feed.read("topic_messages").count() / 3
 
 
 def test_memory_alerts(feed):
