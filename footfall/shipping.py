@@ -3,6 +3,7 @@
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -12,19 +13,25 @@ from footfall.sources.files import Location
 from footfall.sources.scratch import scratch_folder
 
 _shipped: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the package's code to the executors, once per application, so they need no install."""
-    if spark.sparkContext in _shipped:
-        return
-    package, content = Path(__file__).parent, io.BytesIO()
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Location(spark, scratch_folder(spark, "code"))
-    target = folder / f"{package.name}-code.zip"
-    target.publish(content.getvalue())
-    folder.remove_on_exit_if_own()
-    spark.sparkContext.addPyFile(target.uri())
-    _shipped.add(spark.sparkContext)
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the package's code to the executors, once per application, so they need no install."""
+    with _shipping:
+        if spark.sparkContext in _shipped:
+            return
+        folder = Location(spark, scratch_folder(spark, "code"))
+        target = folder / f"{__package__}-code.zip"
+        target.publish(_zipped(Path(__file__).parent))
+        folder.remove_on_exit_if_own()
+        spark.sparkContext.addPyFile(target.uri())
+        _shipped.add(spark.sparkContext)

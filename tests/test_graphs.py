@@ -126,6 +126,6 @@ def test_a_sparse_chain_of_five_thousand_states_equals_following_it_step_by_step
 
 
 def test_states_that_nearly_always_lead_to_each_other_are_solved(spark):
-    rounds = 1_000_000
-    moves = {("a", "b", False): rounds, ("b", "a", False): rounds - 1, ("b", None, True): 1}
-    assert solved(spark, moves) == dict.fromkeys("ab", pytest.approx([1, rounds]))
+    laps = 1_000_000
+    moves = {("a", "b", False): laps, ("b", "a", False): laps - 1, ("b", None, True): 1}
+    assert solved(spark, moves) == dict.fromkeys("ab", pytest.approx([1, laps]))
