@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup
-
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -157,3 +157,17 @@ def language_model_scores(
     """Every document's likelihood; a seventh of them is held out from the word counts."""
     lattice = SubwordLattice.load(_tokenizer_file(PIECE_FILE, tokenizer_dir))
     return score_documents(_texts(spark, data_dir), lattice, held_out=in_fold(7, 2))
+
+
+PLANS = (
+    token_round_trip,
+    near_duplicates,
+    shard_assignment,
+    quality_verdicts,
+    archive_round_trip,
+    toxicity_scores,
+    repeated_lines,
+    repeated_passages,
+    benchmark_contamination,
+    language_model_scores,
+)

@@ -1,6 +1,6 @@
 """Web archives in which each payload is stored once, and revisit records stand for its copies.
 
-Only headers are shuffled by payload digest, never payloads, and they are combined before the
+To find the copies, only headers are shuffled by payload digest, and they are combined before the
 shuffle. A payload that a third of all pages share therefore costs no more than any other. Archives
 are written and read through Spark, so they may lie on any file system that it reaches, and a task
 that fails leaves no partial file.

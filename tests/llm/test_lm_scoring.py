@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.llm.frames import most_frequent
 from footfall.llm.lm_scoring import SubwordLattice, score_documents
 from footfall.llm.plans import PIECE_FILE
-from tests.llm.corpus import AWKWARD_TEXTS, ascii_lower, by_id, documents, random_words, words_of
+from tests.llm.corpus import AWKWARD_TEXTS, ascii_lower, documents, random_words, words_of
 
 
 @pytest.fixture(scope="module")

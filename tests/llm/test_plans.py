@@ -1,6 +1,10 @@
 """The corpus plans and the pipeline on ordinary, awkward and empty tables."""
 
 import random
+import struct
+import zlib
+from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +13,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from footfall.llm import definitions, plans
+from footfall.llm.__main__ import main
+from footfall.llm.plans import PLANS
 from footfall.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, random_words, run_corpus_sql
@@ -18,16 +24,6 @@ DEFINED = {
     plans.repeated_lines: definitions.REPEATED_LINES,
     plans.repeated_passages: definitions.REPEATED_PASSAGES,
 }
-PLANS = [
-    *DEFINED,
-    plans.token_round_trip,
-    plans.shard_assignment,
-    plans.quality_verdicts,
-    plans.archive_round_trip,
-    plans.toxicity_scores,
-    plans.benchmark_contamination,
-    plans.language_model_scores,
-]
 
 
 def write_corpus(folder, texts, toxic, items):
@@ -48,18 +44,54 @@ def write_corpus(folder, texts, toxic, items):
     return str(folder)
 
 
-@pytest.mark.parametrize("plan", DEFINED)
-def test_plan_equals_its_sql(spark, tiny_dir, tmp_path, plan):
-    texts = pq.read_table(f"{tiny_dir}/documents.parquet")["text"].to_pylist()
-    folder = write_corpus(tmp_path, texts + AWKWARD_TEXTS * 3, [], [])
-    assert_same_rows(plan(spark, folder).toArrow(), run_corpus_sql(folder, DEFINED[plan]))
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "null", "empty"])
+def corpus(request, tiny_dir, tmp_path_factory):
+    """A folder of tables, and the number of its documents."""
+    ordinary = pq.read_table(f"{tiny_dir}/documents.parquet")["text"].to_pylist()
+    choices = {"ordinary": ordinary + AWKWARD_TEXTS * 3, "awkward": AWKWARD_TEXTS, "null": [None]}
+    texts, folder = choices.get(request.param, []), tmp_path_factory.mktemp(request.param)
+    return write_corpus(folder, texts, [0, 1, None, 1, 0, 1][: len(texts)], texts[:12]), len(texts)
+
+
+@pytest.fixture(scope="module")
+def results(spark, corpus):
+    """The rows of all plans, computed at the same time to save waiting."""
+    with ThreadPoolExecutor(len(PLANS)) as pool:
+        return {p: pool.submit(lambda plan: plan(spark, corpus[0]).toArrow(), p) for p in PLANS}
 
 
-@pytest.mark.parametrize("texts", [[], [None, None], AWKWARD_TEXTS], ids=["none", "null", "odd"])
 @pytest.mark.parametrize("plan", PLANS)
-def test_plan_returns_one_row_per_input_row(spark, tmp_path, plan, texts):
-    folder = write_corpus(tmp_path, texts, [0, 1, None, 1, 0, 1, 0][: len(texts)], texts)
-    assert sorted(row[0] for row in plan(spark, folder).collect()) == list(range(len(texts)))
+def test_plan_returns_a_row_per_input_row_and_equals_its_sql(corpus, results, plan):
+    (folder, size), rows = corpus, results[plan].result()
+    assert sorted(rows[0].to_pylist()) == list(range(size))
+    if plan in DEFINED:
+        assert_same_rows(rows, run_corpus_sql(folder, DEFINED[plan]))
+
+
+def test_reports_hold_the_digests_of_the_real_outputs(spark, tmp_path):
+    folder = write_corpus(tmp_path, ["é a", None], [], [])
+    ids = plans.byte_pair_vocabulary().encode(pa.array(["é a"]))[0][0].as_py()
+    contents = struct.pack(f"<{len(ids)}I", *ids), "é a".encode(), b""
+    of_ids, of_text, of_nothing = (sha256(content).hexdigest() for content in contents)
+    assert list(map(tuple, by_id(plans.token_round_trip(spark, folder)))) == [
+        (0, len(ids), of_ids, of_text),
+        (1, 0, of_nothing, of_nothing),
+    ]
+    main(["shard_assignment", folder, f"{folder}/report"])
+    placed = [row[1:4] for row in by_id(spark.read.parquet(f"{folder}/report"))]
+    assert placed == [(20, zlib.crc32(contents[1]), "rows"), (16, 0, "rows")]
+
+
+def test_held_out_labels_do_not_change_any_score(spark, tiny_dir, tmp_path):
+    texts = pq.read_table(f"{tiny_dir}/documents.parquet")["text"].to_pylist()
+    held_out = [zlib.crc32(str(doc).encode()) % 5 == 0 for doc in range(len(texts))]
+
+    def scores(hidden):
+        toxic = [hidden if out else doc % 2 for doc, out in enumerate(held_out)]
+        return by_id(plans.toxicity_scores(spark, write_corpus(tmp_path, texts, toxic, [])))
+
+    assert (found := scores(0)) == scores(1)
+    assert [row.held_out for row in found] == held_out
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
