@@ -6,12 +6,14 @@ cache of the pieces that it has merged.
 
 import base64
 import heapq
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from footfall.llm.batches import sliced_function
 from footfall.llm.frames import with_fields
 from footfall.llm.pretokenize import piece_offsets
 
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 17
 
 # Pieces up to this length are merged side by side in arrays. That takes time quadratic in the
 # length, so longer ones use a heap, with the same result, and are not cached.
@@ -36,7 +38,9 @@ class BytePairVocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = ranks
-        self._cache: dict[bytes, bytes] = {}
+        # Every token is a piece that is its own encoding. They lead the cache and never leave it.
+        self._pieces = pa.array(list(ranks), pa.binary())
+        self._encodings = lists(pa.array(ranks.values(), pa.int32()), np.arange(len(ranks) + 1))
 
     @classmethod
     def load(cls, path: str) -> "BytePairVocabulary":
@@ -64,20 +68,19 @@ class BytePairVocabulary:
         pairs, ranks = self._pairs
         return ranks[pairs.get_indexer(left * _NO_MERGE + right)]
 
-    def _merge_short(self, pieces: list[bytes]) -> dict[bytes, bytes]:
-        """Each step merges the best pair of every piece; finished pieces leave the arrays."""
-        data, offsets = raw_bytes(pa.array(pieces, pa.binary()))
+    def _merge_short(self, pieces: pa.BinaryArray) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
+        """Each step merges the best pair of every piece, and yields the finished ones with ids."""
+        data, offsets = raw_bytes(pieces)
         ids = np.array([self.ranks[bytes([byte])] for byte in range(256)])[data]
         ranks = self._pair_ranks(ids, np.roll(ids, -1))
-        active, lengths, merged = np.arange(len(pieces)), np.diff(offsets), {}
+        active, lengths = np.arange(len(pieces)), np.diff(offsets)
         while len(active):
             offsets = offsets_of(lengths)
             ranks[offsets[1:] - 1] = _NO_MERGE
             best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), offsets[:-1])
             done = best >> 32 == _NO_MERGE
             leaving = np.repeat(done, lengths)
-            packed = byte_strings(ids[leaving].astype("<i4"), 4 * offsets_of(lengths[done]))
-            merged.update(zip(map(pieces.__getitem__, active[done].tolist()), _as_list(packed)))
+            yield active[done], lists(ids[leaving].astype(np.int32), offsets_of(lengths[done]))
 
             places = best[~done] & 0xFFFFFFFF
             ids[places], leaving[places + 1] = ranks[places], True
@@ -86,9 +89,8 @@ class BytePairVocabulary:
             places += offsets_of(lengths)[:-1] - offsets[:-1][~done]
             changed = np.concatenate([places - 1, places])
             ranks[changed] = self._pair_ranks(ids[changed], ids.take(changed + 1, mode="wrap"))
-        return merged
 
-    def _merge_long(self, piece: bytes) -> bytes:
+    def _merge_long(self, piece: bytes) -> list[int]:
         """Merge by a heap of (rank, start, middle, end) over a linked list of token starts."""
         size = len(piece)
         after, before = list(range(1, size + 2)), list(range(-1, size))
@@ -107,38 +109,39 @@ class BytePairVocabulary:
                 after[start], after[middle], before[end] = end, -1, start
                 offer(before[start])
                 offer(start)
-        tokens = (piece[start:end] for start, end in enumerate(after[:size]) if end >= 0)
-        return np.array([self.ranks[token] for token in tokens], "<i4").tobytes()
-
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece as 32-bit integers, from the cache where it has them."""
-        if len(self._cache) > CACHED_PIECES:
-            self._cache.clear()
-        known = list(map(self._cache.get, pieces))
-        whole, long, short = {}, {}, []
-        for piece in [piece for piece, ids in zip(pieces, known) if ids is None]:
-            if piece in self.ranks:
-                whole[piece] = self.ranks[piece].to_bytes(4, "little")
-            elif len(piece) > SHORT_PIECE_BYTES:
-                long[piece] = self._merge_long(piece)
-            else:
-                short.append(piece)
-        fresh = self._merge_short(short) | whole
-        self._cache |= fresh
-        fresh |= long
-        return [ids or fresh[piece] for piece, ids in zip(pieces, known)]
+        return [self.ranks[piece[start:end]] for start, end in enumerate(after[:size]) if end >= 0]
+
+    def _merged(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        is_long = pc.binary_length(pieces).to_numpy() > SHORT_PIECE_BYTES
+        long, short = np.flatnonzero(is_long), np.flatnonzero(~is_long)
+        order = [long]
+        ids = [pa.array(map(self._merge_long, pieces.take(long).to_pylist()), self._encodings.type)]
+        for finished, encodings in self._merge_short(pieces.take(short)):
+            order.append(short[finished])
+            ids.append(encodings)
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(order)))
+
+    def _ids_of(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each piece. Only those that the cache of recent pieces lacks are merged."""
+        cached, fixed = len(self._pieces), len(self.ranks)
+        found = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        known, which = found.dictionary, found.indices[cached:].to_numpy()
+        encodings = pa.concat_arrays([self._encodings, self._merged(known[cached:])])
+
+        stale = np.ones(len(known), bool)
+        stale[:fixed] = stale[which] = False
+        recent = np.argsort(stale, kind="stable")
+        is_short = pc.binary_length(known).to_numpy() <= SHORT_PIECE_BYTES
+        kept = recent[is_short[recent] | (recent < fixed)][: fixed + CACHED_PIECES]
+        self._pieces, self._encodings = known.take(kept), encodings.take(kept)
+        return encodings.take(which)
 
     def encode(self, texts: pa.StringArray) -> pa.StructArray:
         """The `token_ids` of each valid text, and the byte `token_offsets` at which they start."""
         data, offsets = raw_bytes(texts)
-        pieces = byte_strings(data, cuts := piece_offsets(data, offsets)).dictionary_encode()
-        packed = pa.array(self._packed_ids(_as_list(pieces.dictionary)), pa.binary())
-        distinct_ids, bounds = raw_bytes(packed)
-        which = pieces.indices.to_numpy()
-        counts = (np.diff(bounds) // 4)[which]
-        ids = distinct_ids.view("<i4")[ranges((bounds // 4)[which], counts)]
-
-        per_text = offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        encodings = self._ids_of(byte_strings(data, cuts := piece_offsets(data, offsets)))
+        ids = encodings.flatten().to_numpy()
+        per_text = _list_offsets(encodings)[np.searchsorted(cuts, offsets)]
         starts = offsets_of(np.diff(raw_bytes(self._tokens)[1])[ids])[:-1]
         starts -= np.repeat(offsets[:-1], np.diff(per_text))
         return record(
@@ -154,10 +157,6 @@ class BytePairVocabulary:
         return byte_strings(data, offsets[_list_offsets(ids)])
 
 
-def _as_list(strings: pa.BinaryArray) -> list[bytes]:
-    return strings.to_numpy(zero_copy_only=False).tolist()
-
-
 def _list_offsets(values: pa.ListArray) -> np.ndarray:
     return offsets_of(values.value_lengths().fill_null(0).to_numpy())
 
