@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import byte_strings, lists, offsets_of, ranges, raw_bytes, record
+from footfall.llm.arrays import byte_strings, lists, offsets_of, raw_bytes, record
 from footfall.llm.batches import sliced_function
 from footfall.llm.frames import with_fields
 from footfall.llm.pretokenize import piece_offsets
@@ -191,17 +191,25 @@ def decode(tokens: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     return tokens.withColumn("decoded", sliced_function(decode_ids, "binary")("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
+    """Like `encode` and then `decode`, but with one Python worker per task instead of two.
+
+    Adds `token_ids`, `decoded`, and `packed_ids`: the ids as little-endian unsigned 32-bit
+    integers, the layout that data loaders map.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode_and_decode(texts: pa.StringArray) -> pa.StructArray:
+        ids = shared.value.encode(texts).field("token_ids")
+        packed = byte_strings(ids.flatten().to_numpy().astype("<u4"), 4 * _list_offsets(ids))
+        return record(token_ids=ids, packed_ids=packed, decoded=shared.value.decode(ids))
+
+    returns = "token_ids array<int>, packed_ids binary, decoded binary"
+    return with_fields(docs, sliced_function(encode_and_decode, returns)(F.make_valid_utf8("text")))
+
+
 def ids_between(start: Column, end: Column) -> Column:
     """The ids of an encoded row that cover its bytes from `start` up to `end`, for decoding."""
     first = F.greatest(F.size(F.filter("token_offsets", lambda offset: offset <= start)), F.lit(1))
     last = F.size(F.filter("token_offsets", lambda offset: offset < end))
     return F.slice("token_ids", first, F.greatest(last - first + 1, F.lit(0)))
-
-
-def packed_ids(ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout that data loaders map."""
-
-    def pack_ids(values: pa.ListArray) -> pa.BinaryArray:
-        return byte_strings(values.flatten().to_numpy().astype("<u4"), 4 * _list_offsets(values))
-
-    return sliced_function(pack_ids, "binary")(ids)

@@ -73,9 +73,16 @@ def test_awkward_rows_make_the_round_trip(spark, vocabulary, library):
 def test_offsets_select_the_tokens_of_a_byte_range(spark, vocabulary):
     encoded = bpe.encode(documents(spark, ["the cat is on the table"]), vocabulary)
     part = encoded.withColumn("token_ids", bpe.ids_between(F.lit(5), F.lit(10)))
-    row = bpe.decode(part, vocabulary).withColumn("packed", bpe.packed_ids("token_ids")).first()
-    assert row.decoded == b" cat is"
-    assert row.packed == struct.pack("<2I", *row.token_ids)
+    assert bpe.decode(part, vocabulary).first().decoded == b" cat is"
+
+
+def test_one_worker_makes_the_whole_round_trip(spark, vocabulary, library):
+    result = bpe.round_trip(documents(spark, AWKWARD_TEXTS), vocabulary)
+    assert result._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    for row in result.collect():
+        assert row.token_ids == library.encode_ordinary(row.text or "")
+        assert row.packed_ids == struct.pack(f"<{len(row.token_ids)}I", *row.token_ids)
+        assert row.decoded.decode() == (row.text or "")
 
 
 def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark, vocabulary):
