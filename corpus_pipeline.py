@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.bpe import decode, encode
+from footfall.llm.bpe import round_trip
 from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.line_dedup import dedupe_lines
 from footfall.llm.near_duplicates import drop_near_duplicates
@@ -46,9 +46,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    vocabulary = byte_pair_vocabulary()
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return decode(encode(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return round_trip(docs.select("doc_id", "text"), byte_pair_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
