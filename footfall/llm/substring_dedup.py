@@ -6,9 +6,10 @@ windows have equal minimisers, and neighbouring windows mostly do. A *run* of wi
 minimiser travels as one string to that minimiser's bucket, where sorting finds the equal windows
 exactly. No hash ever decides that two windows are equal.
 
-A passage in a third of all documents would flood its minimisers' buckets. Such minimisers are found
-first. Their runs are settled among themselves where they are read, and the windows that remain go
-singly to the buckets of their own hashes.
+The minimisers are counted beforehand. A run whose minimiser no other document has cannot match, and
+stays where it is. A passage in a third of all documents would flood its minimisers' buckets, so the
+runs of *crowded* minimisers are settled among themselves where they are read, and the windows that
+remain go singly to the buckets of their own hashes.
 """
 
 import math
@@ -37,19 +38,18 @@ from footfall.llm.arrays import (
     segment_sums,
 )
 from footfall.llm.batches import map_batches, map_groups, sliced_function, slices
-from footfall.llm.frames import most_frequent, with_fields, with_findings
-from footfall.sources.scratch import materialized
+from footfall.llm.frames import with_fields, with_findings
+from footfall.operators.joins import lookup
+from footfall.sources.scratch import materialize, materialized
 
 MINIMISER_WORDS = 6
 BUCKET_WORDS = 1 << 20
 
-# A minimiser is crowded from this many documents on. The most crowded are broadcast, 8 bytes each;
-# any beyond that bound travel like ordinary ones, with the same result.
+# A minimiser is crowded from this many documents on.
 CROWDED_DOCS = 1000
-MOST_CROWDED = 1 << 21
 
 # How many bytes of runs a task gathers before it sends them, or before it settles them.
-SEND_BYTES, SETTLE_BYTES = 32 << 20, 16 << 20
+SEND_BYTES, SETTLE_BYTES = 16 << 20, 8 << 20
 
 _NUMBERS = ("minimiser", "doc_id", "start", "words")
 _CODEC = "zstd"
@@ -77,12 +77,15 @@ class _Windows:
         return minimisers[firsts], starts[firsts], lengths
 
     def cut(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """The runs of documents."""
+        """The runs of the documents' `shared` minimisers, and whether each is `crowded`."""
         words = Words.of(docs["text"])
-        minimisers, starts, lengths = self.locate(words)
-        owners = words.owners[starts]
+        shared, crowded = map(np.asarray, docs["shared"].flatten().flatten())
+        located = np.stack(self.locate(words))
+        minimisers, starts, lengths = located[:, np.isin(located[0], shared)]
+        owners, texts = words.owners[starts], words.joined(starts, lengths)
         numbers = minimisers, docs["doc_id"].take(owners), starts - words.offsets[owners], lengths
-        return pa.record_batch([*numbers, words.joined(starts, lengths)], [*_NUMBERS, "text"])
+        is_crowded = np.isin(minimisers, shared[crowded])
+        return pa.record_batch([*numbers, texts, is_crowded], [*_NUMBERS, "text", "crowded"])
 
     def singly(self, runs: pa.RecordBatch, skip: np.ndarray) -> pa.RecordBatch:
         """Each window but those to `skip` as a run of its own, with its hash for a minimiser."""
@@ -186,8 +189,8 @@ def _unpack(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*numbers, texts], [*_NUMBERS, "text"])
 
 
-def _survey(docs: DataFrame, windows: _Windows, crowded_docs: int) -> tuple[np.ndarray, int]:
-    """The crowded minimisers, and about how many runs there are."""
+def _shared_minimisers(docs: DataFrame, windows: _Windows) -> DataFrame:
+    """Each `doc_id` and `minimiser` of it that several documents have, and their `count`."""
 
     def list_minimisers(texts: pa.StringArray) -> pa.ListArray:
         words = Words.of(texts)
@@ -196,27 +199,30 @@ def _survey(docs: DataFrame, windows: _Windows, crowded_docs: int) -> tuple[np.n
         counts = np.bincount(pairs["owner"], minlength=len(texts))
         return lists(pairs["value"].to_numpy(), offsets_of(counts))
 
-    minimisers = F.explode(sliced_function(list_minimisers, "array<long>")("text"))
-    with materialized(docs.select(minimisers.alias("value")).groupBy("value").count()) as counts:
-        crowded = most_frequent(counts.where(F.col("count") >= crowded_docs), "count", MOST_CROWDED)
-        return crowded.toArrow()["value"].to_numpy(), counts.agg(F.sum("count")).first()[0] or 0
+    minimiser = F.explode(sliced_function(list_minimisers, "array<long>")("text"))
+    with materialized(docs.select("doc_id", minimiser.alias("minimiser"))) as held:
+        counts = held.groupBy("minimiser").count().where(F.col("count") > 1)
+        return materialize(lookup(held, counts, ["minimiser"]))
 
 
 def repeated_spans(docs: DataFrame, width: int = 50, crowded_docs: int = CROWDED_DOCS) -> DataFrame:
     """Spans of words (`doc_id`, `start`, `end`) whose windows a lower id has. They may overlap."""
-    spark, windows = docs.sparkSession, _Windows(width)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    crowded, total = _survey(docs, windows, crowded_docs)
-    shared = spark.sparkContext.broadcast(crowded)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(total * 1.5 * width / BUCKET_WORDS), 4 * partitions)
+    docs, windows = docs.select("doc_id", "text"), _Windows(width)
+    shared = _shared_minimisers(docs, windows)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(math.ceil(shared.count() * 1.5 * width / BUCKET_WORDS), 4 * partitions)
+    entry = F.struct("minimiser", (F.col("count") >= crowded_docs).alias("crowded"))
+    marked, found = with_findings(docs, shared, F.collect_list(entry))
+    # A filter here would keep Spark from reusing this shuffle of the texts when spans are cut out.
+    text = F.when(F.isnotnull(found), F.col("text")).alias("text")
+    suspects = marked.select(F.col("doc_id").cast("long"), text, F.col(found).alias("shared"))
 
     def travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = (windows.cut(batch[part]) for batch in batches for part in slices(batch["text"]))
         for runs in _gathered(cut, SETTLE_BYTES):
-            hot = np.isin(runs["minimiser"].to_numpy(), shared.value)
-            yield runs.filter(~hot)
-            yield from windows.thin_out(runs.filter(hot))
+            crowded, runs = runs["crowded"], runs.drop_columns("crowded")
+            yield runs.filter(pc.invert(crowded))
+            yield from windows.thin_out(runs.filter(crowded))
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack(runs, buckets) for runs in _gathered(travelling(batches), SEND_BYTES))
@@ -229,7 +235,7 @@ def repeated_spans(docs: DataFrame, width: int = 50, crowded_docs: int = CROWDED
             verdicts, *waiting = windows.settle(pa.concat_batches([*waiting, arrived]))
             yield pa.concat_batches([runs.filter(judged), verdicts]).select(_NUMBERS[1:])
 
-    parcels = map_batches(docs, send_runs, "bucket long, runs long, size long, packed binary")
+    parcels = map_batches(suspects, send_runs, "bucket long, runs long, size long, packed binary")
     spans = map_groups(parcels, "bucket", settle_bucket, "doc_id long, start long, words long")
     return spans.select("doc_id", "start", (F.col("start") + F.col("words")).alias("end"))
 
