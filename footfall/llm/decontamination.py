@@ -125,8 +125,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     seeds = _with_seeds(docs.select("doc_id", _tokens()))
     ours = _sieved(seeds, tested).select("seed", "doc_id", "position", _around().alias("ours"))
+    # The seeds are hundreds of times the benchmark's files, by which Spark would judge a broadcast.
     return (
-        _confirmed(ours.join(theirs, "seed"))
+        _confirmed(ours.join(theirs.hint("merge"), "seed"))
         .groupBy("doc_id", "item_id", (F.col("position") - F.col("place")).alias("shift"))
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .withColumn("item_start", F.col("start") - F.col("shift"))
