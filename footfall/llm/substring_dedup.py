@@ -212,7 +212,7 @@ def repeated_spans(docs: DataFrame, width: int = 50, crowded_docs: int = CROWDED
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(shared.count() * 1.5 * width / BUCKET_WORDS), 4 * partitions)
     entry = F.struct("minimiser", (F.col("count") >= crowded_docs).alias("crowded"))
-    marked, found = with_findings(docs, shared, F.collect_list(entry))
+    marked, found = with_findings(docs, shared, F.collect_set(entry))
     # A filter here would keep Spark from reusing this shuffle of the texts when spans are cut out.
     text = F.when(F.isnotnull(found), F.col("text")).alias("text")
     suspects = marked.select(F.col("doc_id").cast("long"), text, F.col(found).alias("shared"))
@@ -245,8 +245,10 @@ def _cut_spans(texts: pa.StringArray, spans: pa.ListArray) -> pa.StructArray:
     data, offsets = raw_bytes(texts)
     owners, starts, _ = _stretches((data != 0x20) & (data - np.uint8(9) > 4), offsets)
     firsts = offsets_of(np.bincount(owners, minlength=len(texts)))
-    origins = firsts[spans.value_parent_indices().to_numpy()]
-    gone = covered(len(starts), *(origins + end.to_numpy() for end in spans.flatten().flatten()))
+    rows = spans.value_parent_indices().to_numpy()
+    # A span may come from a longer text with the same id, and must not reach into the next text.
+    ends = (firsts[rows] + end.to_numpy() for end in spans.flatten().flatten())
+    gone = covered(len(starts), *(np.minimum(end, firsts[rows + 1]) for end in ends))
 
     which, first, last = _stretches(gone, firsts)
     places = np.append(starts + offsets[owners], len(data))
@@ -274,8 +276,8 @@ def dedupe_substrings(
     `n_removed` and the `removed` spans of words; columns of those names are replaced.
 
     Every row is returned. Null and short texts stay as they are, and so do rows with a null id.
-    Rows with one id are one document and lose the same positions.
+    Rows with one id are one document and lose the same positions, as far as their texts go.
     """
     spans = repeated_spans(docs, width, crowded_docs)
-    marked, found = with_findings(docs, spans, F.collect_list(F.struct("start", "end")))
+    marked, found = with_findings(docs, spans, F.collect_set(F.struct("start", "end")))
     return with_fields(marked, sliced_function(_cut_spans, _CUT)("text", found)).drop(found)

@@ -59,3 +59,13 @@ def test_spacing_repeated_rows_and_other_columns_stay(spark):
     rows = by_id(dedupe_substrings(docs.withColumns({"start": F.lit(7), "removed": F.lit(0)}), 3))
     whole, cut = ("a b c", 7, []), ("x\ty  z", 7, [(1, 4)])
     assert [(row.text, row.start, row.removed) for row in rows] == [whole, whole, cut, cut, whole]
+
+
+def test_a_span_ends_with_the_shorter_text_of_a_repeated_id(spark):
+    rng = random.Random(6)
+    passage, clean = (" ".join(random_words(rng, count)) for count in (80, 30))
+    rows = [(1, passage), (2, passage), (2, "short text"), (3, clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    cleaned = dedupe_substrings(docs).select("doc_id", "n_words", "n_removed", "text").collect()
+    expected = [(1, 80, 0, passage), (2, 2, 2, ""), (2, 80, 80, ""), (3, 30, 0, clean)]
+    assert sorted(map(tuple, cleaned)) == expected
