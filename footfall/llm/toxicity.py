@@ -31,8 +31,9 @@ from footfall.llm.fitting import descend, softmax
 from footfall.llm.frames import labelled_sample
 from footfall.sources.scratch import materialized
 
+# Long n-grams hold the whole stem of an inflected insult, whose syllables alone are harmless.
+SHORTEST_GRAM, LONGEST_GRAM = 3, 8
 BUCKET_BITS = 22
-SHORTEST_GRAM, LONGEST_GRAM = 3, 5
 DIMENSIONS = 8
 TRAINING_STEPS = 200
 
