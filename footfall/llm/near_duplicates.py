@@ -148,14 +148,18 @@ def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _merges(
-    distinct: DataFrame, docs: DataFrame, similarity: Similarity, block_docs: int
+    distinct: DataFrame, docs: DataFrame, known: DataFrame, similarity: Similarity, block_docs: int
 ) -> Iterator[DataFrame]:
-    """The relabellings that, one after the other, lead from an id to the lowest of its group."""
+    """The relabellings that, one after the other, lead from an id to the lowest of its group.
+
+    The `known` edges count as links without being compared.
+    """
     found = materialize(_neighbourhoods(distinct, similarity).join(distinct, "doc_id"))
     texts = materialize(docs.where(F.col("text").isNotNull()).join(found, "doc_id", "left_semi"))
     blocks = F.ceil(F.sum("weight") / block_docs).alias("blocks")
     members = with_group_totals(found, ["hood"], blocks)
-    yield (first := _lowest_connected(_tile_links(_random_tiles(members), texts, similarity)))
+    links = _tile_links(_random_tiles(members), texts, similarity)
+    yield (first := _lowest_connected(links.union(known)))
 
     large = found.groupBy("hood").agg(blocks).where(F.col("blocks") > 1)
     if not large.isEmpty():
@@ -165,15 +169,29 @@ def _merges(
             yield _lowest_connected(links)
 
 
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    counts = rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    return materialize(counts.where(F.col("count") > 1).select("doc_id"))
+
+
+def _once_each(rows: DataFrame, repeated_ids: DataFrame, content: str) -> DataFrame:
+    """One of the rows with the same `doc_id` and `content`. Only repeated ids are compared."""
+    if repeated_ids.isEmpty():
+        return rows
+    repeated = rows["doc_id"] == repeated_ids["doc_id"]
+    thinned = rows.join(repeated_ids, repeated, "left_semi").dropDuplicates(["doc_id", content])
+    return rows.join(repeated_ids, repeated, "left_anti").union(thinned)
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = BLOCK_DOCS
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the lowest id reachable) and `kept`.
 
     Texts are lower-cased (A-Z) and split at ASCII white space. A text without words, or null, is
-    linked with nothing. Rows with one id are one node, so a repeated row repeats its result. A row
-    with a null id is kept, with a null component. Other columns are ignored. `block_docs` sizes
-    the tasks and does not change the result.
+    linked with nothing. Rows with one id are one node with the links of all their texts, and a
+    repeated row repeats its result. A row with a null id is kept, with a null component. Other
+    columns are ignored. `block_docs` sizes the tasks and does not change the result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = materialize(_sketches(docs, similarity))
@@ -187,20 +205,33 @@ def near_duplicate_groups(
     copies = materialize(
         lookup(sketches, twins, ["digest"])
         .where(F.col("doc_id") > F.col("lowest"))
-        .groupBy(F.col("doc_id").alias("label"))
-        .agg(F.min("lowest").alias("lowest"))
+        .select("doc_id", "digest", "lowest")
+        .distinct()
+    )
+    originals = copies.groupBy("doc_id").agg(F.min("lowest")).toDF("label", "lowest")
+    repeated = _repeated_ids(sketches)
+    # An id with several texts is a copy of several originals, which it connects.
+    bridges = copies.join(repeated, "doc_id", "left_semi").select("doc_id", "lowest")
+    distinct = (
+        _once_each(sketches.where(linkable), repeated, "digest")
+        .join(copies, ["doc_id", "digest"], "left_anti")
+        .drop("digest")
     )
-    distinct = sketches.where(linkable).join(copies, F.col("doc_id") == F.col("label"), "left_anti")
+    texts = _once_each(docs, repeated, "text")
 
     groups = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("label"))
-    for merges in (copies, *_merges(distinct.drop("digest"), docs, similarity, block_docs)):
+    for merges in (originals, *_merges(distinct, texts, bridges, similarity, block_docs)):
         groups = _merged(groups, merges)
     kept = F.col("doc_id").eqNullSafe(F.col("label")).alias("kept")
     return groups.select("doc_id", "n_shingles", F.col("label").alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, that `near_duplicate_groups` keeps: one id per group."""
+    """The rows, with all their columns, that `near_duplicate_groups` keeps: one id per group.
+
+    Of the rows that repeat a kept id with the same text, one stays.
+    """
     groups = near_duplicate_groups(docs, similarity)
-    surplus = materialize(groups.where(~F.col("kept")).select("doc_id"))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    surplus = materialize(groups.where(~F.col("kept")).select("doc_id").distinct())
+    kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    return _once_each(kept, _repeated_ids(docs), "text")

@@ -82,9 +82,23 @@ def test_bands_are_chosen_for_the_allowed_chance_of_a_miss():
         assert Similarity(percent=1).banding
 
 
-def test_one_id_per_group_stays_with_all_its_columns(spark):
+def test_one_row_per_group_stays_with_all_its_columns(spark):
     long = random_words(random.Random(4), 250_000)
     texts = [" ".join(long), " ".join(long[9:]), "same", "same", "same", "same", None, None]
     docs = documents(spark, texts, [7, 5, 1, 1, 2, None, 8, 9]).withColumn("kept", F.lit("mine"))
     kept = by_id(drop_near_duplicates(docs).drop("text"))
-    assert list(map(tuple, kept)) == [(doc, "mine") for doc in (1, 1, 5, 8, 9, None)]
+    assert list(map(tuple, kept)) == [(doc, "mine") for doc in (1, 5, 8, 9, None)]
+
+
+def test_an_id_with_several_texts_connects_the_copies_of_them_all(spark):
+    rng = random.Random(5)
+    one, other, apart = (" ".join(random_words(rng, 100)) for _ in range(3))
+    texts = [one, one, other, other, f"{other} and more", apart]
+    found = by_id(near_duplicate_groups(documents(spark, texts, [3, 5, 5, 7, 9, 11])))
+    assert [row.component_id for row in found] == [3, 3, 3, 3, 3, 11]
+
+
+def test_a_row_with_very_many_repeats_is_compared_and_kept_once(spark):
+    text = " ".join(random_words(random.Random(6), 40))
+    docs = documents(spark, [text] * 30_000 + [f"{text} too"], [1] * 30_000 + [2])
+    assert list(map(tuple, drop_near_duplicates(docs).collect())) == [(1, text)]
