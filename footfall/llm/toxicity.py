@@ -1,8 +1,9 @@
 """A toxicity classifier over bags of subwords (Joulin and others, 2017).
 
-A word is the bag of its character n-grams, hashed into a table of embeddings. A text is the mean
-of all its n-grams' embeddings, and a linear softmax turns that into the chance of being toxic. A
-misspelt insult shares most n-grams with the known one and so gets a similar score.
+A word is a bag of subwords, its character n-grams and itself, hashed into a table of embeddings. A
+text is the mean of all its subwords' embeddings, and a linear softmax turns that into the chance of
+being toxic. A misspelt insult shares most n-grams with the known one and so gets a similar score,
+while the whole word tells an insult from harmless words that hold the same n-grams.
 
 The model is fitted on a bounded sample. Scoring is a map over whole texts, with no shuffle.
 """
@@ -19,6 +20,7 @@ from footfall.llm.arrays import (
     Words,
     code_points,
     hash_pairs,
+    hash_strings,
     lists,
     offsets_of,
     ranges,
@@ -32,7 +34,7 @@ from footfall.llm.frames import labelled_sample
 from footfall.sources.scratch import materialized
 
 BUCKET_BITS = 22
-SHORTEST_GRAM, LONGEST_GRAM = 3, 5
+SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 DIMENSIONS = 8
 TRAINING_STEPS = 200
 
@@ -48,8 +50,12 @@ def _words(texts: pa.StringArray) -> tuple[Words, pa.DictionaryArray]:
     return words, pc.ascii_trim(words.flat, _PUNCTUATION).dictionary_encode()
 
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+
+
 def _subwords(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all n-grams of each word between < and >, and how many each word has."""
+    """The buckets of each word and of its n-grams between < and >, and how many each word has."""
     marked = pc.binary_join_element_wise("<", words, ">", "")
     lengths = pc.utf8_length(marked).to_numpy()
     room = np.repeat(lengths, lengths) - ranges(0, lengths)
@@ -58,14 +64,15 @@ def _subwords(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     for size in range(2, LONGEST_GRAM + 1):
         hashes = hash_pairs(hashes, np.roll(points, 1 - size))
         if size >= SHORTEST_GRAM:
-            buckets.append((hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
+            buckets.append(_bucket(hashes))
     sizes = np.arange(SHORTEST_GRAM, LONGEST_GRAM + 1)
     counts = np.maximum(lengths[:, None] - sizes + 1, 0).sum(axis=1)
-    return np.stack(buckets, axis=1)[room[:, None] >= sizes], counts
+    grams = np.stack(buckets, axis=1)[room[:, None] >= sizes]
+    return np.insert(grams, offsets_of(counts)[:-1], _bucket(hash_strings(words))), counts + 1
 
 
 def _bags(texts: pa.StringArray) -> pa.ListArray:
-    """Each text's distinct buckets, with the share of its n-grams that falls into each."""
+    """Each text's distinct buckets, with the share of its subwords that falls into each."""
     words, encoded = _words(texts)
     buckets, counts = _subwords(encoded.dictionary)
     which = encoded.indices.to_numpy()
@@ -193,7 +200,7 @@ def fit_toxicity(
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that the whole text is toxic.
 
-    Null and empty texts have no n-grams and get the score of the bias alone.
+    Null and empty texts have no subwords and get the score of the bias alone.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 

@@ -37,6 +37,16 @@ def test_unseen_misspellings_share_the_vectors_of_known_words(model, held_out, t
     assert plain < 0.5 < misspelt
 
 
+def test_a_word_is_learned_although_harmless_words_hold_all_its_n_grams(spark):
+    # The words are made up for the test.
+    harmless, insult = "grumblewortish ungrumblewort", "grumblewort"
+    texts = [harmless, f"{harmless} {insult}"]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(60)], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, texts * 30), labels)
+    clean, toxic = model.probabilities(pa.array(texts))
+    assert clean < 0.1 and toxic > 0.9
+
+
 def test_the_whole_of_every_text_counts(spark, model):
     # The insults are made up for the test.
     texts = [*AWKWARD_TEXTS, "the " * 400_000 + "worthless idiot " * 20_000]
