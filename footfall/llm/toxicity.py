@@ -8,7 +8,8 @@ while the whole word tells an insult from harmless words that hold the same n-gr
 The model is fitted on a bounded sample. Scoring is a map over whole texts, with no shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from footfall.llm.arrays import (
     record,
     segment_sums,
 )
-from footfall.llm.batches import sliced_function
+from footfall.llm.batches import SLICE_BYTES, sliced_function
 from footfall.llm.fitting import descend, softmax
 from footfall.llm.frames import labelled_sample
 from footfall.sources.scratch import materialized
@@ -42,6 +43,9 @@ TRAINING_STEPS = 200
 # that, rare n-grams memorise the sample and drown the few words that make a long text toxic.
 LEAST_CHI_SQUARE = 16
 
+# Every character starts several n-grams, so a slice takes about 90 times its size in memory.
+_SHORT_SLICE = SLICE_BYTES // 4
+
 _PUNCTUATION = ".,;:!?\"'()[]{}#*$%&|<>"
 
 
@@ -94,6 +98,13 @@ class ToxicityModel:
     weights: np.ndarray
     bias: np.ndarray
 
+    @cached_property
+    def _rows(self) -> np.ndarray:
+        """Each bucket's row of the embeddings; -1 if it has none."""
+        rows = np.full(1 << BUCKET_BITS, -1, np.int32)
+        rows[self.buckets] = np.arange(len(self.buckets))
+        return rows
+
     def probabilities(self, texts: pa.StringArray) -> np.ndarray:
         """The chance that each text is toxic.
 
@@ -101,10 +112,8 @@ class ToxicityModel:
         """
         words, encoded = _words(texts)
         buckets, counts = _subwords(encoded.dictionary)
-        rows = np.full(1 << BUCKET_BITS, -1, np.int32)
-        rows[self.buckets] = np.arange(len(self.buckets))
         projected = np.vstack([self.embeddings @ self.weights, np.zeros(2)])
-        per_word = segment_sums(projected.take(rows[buckets], axis=0), offsets_of(counts))
+        per_word = segment_sums(projected.take(self._rows[buckets], axis=0), offsets_of(counts))
         which = encoded.indices.to_numpy()
         sums = segment_sums(per_word.take(which, axis=0), words.offsets)
         sizes = np.maximum(segment_sums(counts[which], words.offsets), 1)
@@ -112,7 +121,7 @@ class ToxicityModel:
 
     def save(self, path: str) -> None:
         """Write the model to a local `.npz` file."""
-        np.savez(path, **vars(self))
+        np.savez(path, **asdict(self))
 
     @classmethod
     def load(cls, path: str) -> "ToxicityModel":
@@ -185,7 +194,7 @@ def fit_toxicity(
     ones, after adding one toxic and two clean texts.
     """
     sample = labelled_sample(docs, labels, "toxic", per_class, longest_bytes)
-    bag = sliced_function(_bags, "array<struct<bucket: int, share: float>>")
+    bag = sliced_function(_bags, "array<struct<bucket: int, share: float>>", _SHORT_SLICE)
     bagged = sample.select("doc_id", "label", bag(F.make_valid_utf8("text")).alias("bag"))
     with materialized(bagged) as bags:
         clean, toxic = bags.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
@@ -207,7 +216,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     def score_toxicity(texts: pa.StringArray) -> pa.DoubleArray:
         return pa.array(shared.value.probabilities(texts))
 
-    return sliced_function(score_toxicity, "double")(F.make_valid_utf8(text))
+    return sliced_function(score_toxicity, "double", _SHORT_SLICE)(F.make_valid_utf8(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
