@@ -32,6 +32,7 @@ from footfall.llm.arrays import (
 from footfall.llm.batches import SLICE_BYTES, sliced_function
 from footfall.llm.fitting import descend, softmax
 from footfall.llm.frames import labelled_sample
+from footfall.session import preferring
 from footfall.sources.scratch import materialized
 
 BUCKET_BITS = 22
@@ -46,6 +47,9 @@ LEAST_CHI_SQUARE = 16
 # Every character starts several n-grams, so a slice takes about 90 times its size in memory.
 _SHORT_SLICE = SLICE_BYTES // 4
 
+# A bag has thousands of entries, so Spark's usual batch of 4096 rows would take hundreds of MB.
+_FEW_BAGS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
+
 _PUNCTUATION = ".,;:!?\"'()[]{}#*$%&|<>"
 
 
@@ -196,7 +200,7 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, "toxic", per_class, longest_bytes)
     bag = sliced_function(_bags, "array<struct<bucket: int, share: float>>", _SHORT_SLICE)
     bagged = sample.select("doc_id", "label", bag(F.make_valid_utf8("text")).alias("bag"))
-    with materialized(bagged) as bags:
+    with materialized(bagged) as bags, preferring(docs.sparkSession, _FEW_BAGS_AT_ONCE):
         clean, toxic = bags.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
         if not clean or not toxic:
             empty = np.zeros(0, np.int32), np.zeros((0, DIMENSIONS)), np.zeros((DIMENSIONS, 2))
