@@ -3,14 +3,22 @@
 A text is lower-cased (A-Z) and read as its words and one end token. The subword model is a
 unigram model over an existing vocabulary (Kudo, 2018). A word can be cut into its pieces in many
 ways, and its probability is the sum over all of them, not that of the best. No piece reaches
-across words, so each distinct word of the corpus is put through the lattice only once.
+across words, so a pass over the corpus puts each distinct word through the lattice only once.
+
+The probabilities are learned from the training texts. A word that they hold gets one more arc in
+its lattice, which spans it whole and weighs its discounted count (Ney et al., 1994). What the
+discounts set free goes to the paths over pieces. Those have to spell new words, so expectation
+maximisation fits them to the distinct training words, each counted once.
 
 The table of words grows with the corpus and stays distributed. A bounded number of the most
 frequent ones, which are the hot keys and most of all tokens, is broadcast. The others are joined.
 """
 
+import copy
 import math
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from footfall.llm.arrays import Words, lists, offsets_of, record, segment_sums
+from footfall.llm.arrays import Words, lists, offsets_of, ranges, raw_bytes, record, segment_sums
 from footfall.llm.batches import SLICE_BYTES, map_batches, sliced_function, slices
 from footfall.llm.frames import most_frequent
 from footfall.sources.scratch import materialize
@@ -27,9 +35,45 @@ from footfall.sources.scratch import materialize
 BROADCAST_WORDS = 1 << 19
 BROADCAST_WORD_BYTES = 64
 
+FIT_STEPS = 3
+
+# The given model counts as this many uses of pieces, so that no piece becomes impossible.
+PRIOR_USES = 100
+
 # Counting and looking up words need little memory per byte, and gain from long slices.
 _LONG_SLICE = 8 * SLICE_BYTES
 
+# A lattice has several arcs per byte.
+_LATTICE_SLICE = SLICE_BYTES // 8
+
+
+class _Arcs(NamedTuple):
+    """The lattices of several words. Their nodes, the places around bytes, lie end to end."""
+
+    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+
+    def mirrored(self) -> "_Arcs":
+        """The same lattices, numbered and directed from the last node to the first."""
+        last = int(self.offsets[-1]) - 1
+        offsets = last + 1 - self.offsets[::-1]
+        return _Arcs(offsets, last - self.ends, last - self.starts, self.pieces)
+
+    def forward(self, scores: np.ndarray) -> np.ndarray:
+        """For each node, the natural-log probability of all paths from its word's start to it."""
+        depths = ranges(0, np.diff(self.offsets))
+        reached = np.where(depths == 0, 0.0, -np.inf)
+        depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))[self.starts]
+        order = np.argsort(depths, kind="stable")
+        starts, ends, weights = self.starts[order], self.ends[order], scores[self.pieces[order]]
+        # Arcs that start equally deep in their words never share an end.
+        for low, high in pairwise(offsets_of(np.bincount(depths))):
+            paths = reached[starts[low:high]] + weights[low:high]
+            reached[ends[low:high]] = np.logaddexp(reached[ends[low:high]], paths)
+        return reached
+
 
 class SubwordLattice:
     """A unigram model over pieces of bytes, in which a space marks the start of a word."""
@@ -38,11 +82,22 @@ class SubwordLattice:
         """Normalise natural-log `scores`. Single bytes without a score get the lowest one."""
         pieces = {bytes([byte]): min(scores.values()) for byte in range(256)}
         pieces |= {piece.encode(): score for piece, score in scores.items() if " " not in piece[1:]}
-        shift = math.log1p(-end_probability) - float(np.logaddexp.reduce(list(pieces.values())))
-        self.pieces = {piece: score + shift for piece, score in pieces.items()}
         self.end_score = math.log10(end_probability)
-        prefixes = (piece[:end] for piece in pieces for end in range(1, len(piece)))
-        self._prefixes = dict.fromkeys(prefixes, -math.inf) | self.pieces
+        self._spellings = list(pieces)
+        self._scores = self._normalised(np.array(list(pieces.values()), float))
+        # A trie, whose first nodes are the pieces. A step is 256 times a node plus the next byte.
+        prefixes = dict.fromkeys(piece[:end] for piece in pieces for end in range(1, len(piece)))
+        nodes = {prefix: node for node, prefix in enumerate(pieces | prefixes)}
+        steps = np.array([256 * nodes.get(prefix[:-1], -1) + prefix[-1] for prefix in nodes])
+        self._steps, self._targets = np.sort(steps), np.argsort(steps)
+
+    def _normalised(self, scores: np.ndarray) -> np.ndarray:
+        return scores + math.log1p(-(10**self.end_score)) - np.logaddexp.reduce(scores)
+
+    @property
+    def pieces(self) -> dict[bytes, float]:
+        """The natural-log probability of each piece."""
+        return dict(zip(self._spellings, self._scores.tolist()))
 
     @classmethod
     def load(cls, path: str) -> "SubwordLattice":
@@ -64,19 +119,49 @@ class SubwordLattice:
             scores = {piece: -math.log(rank) for rank, piece in enumerate(order, start=1)}
         return cls(scores)
 
+    def _arcs(self, words: pa.Array) -> _Arcs:
+        data, bounds = raw_bytes(words)
+        text, sizes = np.insert(data, bounds[:-1], ord(" ")), np.diff(bounds) + 1
+        offsets = offsets_of(sizes + 1)
+        starts = ranges(offsets[:-1], sizes).astype(np.int32)
+        room = np.repeat(offsets[1:] - 1, sizes) - starts
+        places, nodes, length = np.arange(len(text)), np.full(len(text), -1), 0
+        found = [(starts[:0],) * 3]
+        while len(places):
+            steps = 256 * nodes + text[places + length]
+            rows = np.searchsorted(self._steps[:-1], steps)
+            matches, nodes, length = self._steps[rows] == steps, self._targets[rows], length + 1
+            whole = matches & (nodes < len(self._scores))
+            begun = starts[places[whole]]
+            found.append((begun, begun + length, nodes[whole].astype(np.int32)))
+            going = matches & (room[places] > length)
+            places, nodes = places[going], nodes[going]
+        return _Arcs(offsets, *map(np.concatenate, zip(*found)))
+
+    def word_scores(self, words: pa.Array) -> np.ndarray:
+        """Each word's log10 probability of all segmentations together, by the forward recursion."""
+        arcs = self._arcs(words)
+        return arcs.forward(self._scores)[arcs.offsets[1:] - 1] / math.log(10)
+
     def word_score(self, word: bytes) -> float:
-        """The log10 probability of all segmentations together, by the forward recursion."""
-        text, lookup = b" " + word, self._prefixes.get
-        forward = [0.0] + [-math.inf] * len(text)
-        for start in range(len(text)):
-            for end in range(start + 1, len(forward)):
-                if (score := lookup(text[start:end])) is None:
-                    break
-                high, low = forward[end], forward[start] + score
-                if low > high:
-                    high, low = low, high
-                forward[end] = high + math.log1p(math.exp(low - high)) if low > -math.inf else high
-        return forward[-1] / math.log(10)
+        """Like `word_scores`, for one word."""
+        return float(self.word_scores(pa.array([word], pa.binary()))[0])
+
+    def expected_uses(self, words: pa.Array) -> np.ndarray:
+        """How often the words use each of the `pieces`, weighing segmentations by their chances."""
+        arcs = self._arcs(words)
+        before, after = arcs.forward(self._scores), arcs.mirrored().forward(self._scores)[::-1]
+        after -= np.repeat(before[arcs.offsets[1:] - 1], np.diff(arcs.offsets))
+        chances = np.exp(before[arcs.starts] + self._scores[arcs.pieces] + after[arcs.ends])
+        return np.bincount(arcs.pieces, chances, len(self._scores))
+
+    def reweighted(self, pieces: np.ndarray, uses: np.ndarray) -> "SubwordLattice":
+        """This model after seeing positive `uses` of the pieces with these numbers."""
+        weights = self._scores + math.log(PRIOR_USES)
+        weights[pieces] = np.logaddexp(weights[pieces], np.log(uses))
+        changed = copy.copy(self)
+        changed._scores = self._normalised(weights)
+        return changed
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,23 +175,69 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([encoded.dictionary, *counts], ["word", "uses", "count"])
 
 
-def word_table(texts: DataFrame, lattice: SubwordLattice) -> DataFrame:
-    """Each `word` with its `uses`, its `count` outside the `held_out` texts, and its `score`."""
-    shared = texts.sparkSession.sparkContext.broadcast(lattice)
-
-    def score_words(words: pa.StringArray) -> pa.DoubleArray:
-        spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return pa.array(map(shared.value.word_score, spellings), pa.float64())
-
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Each `word` with its `uses`, and its `count` outside the `held_out` texts."""
     partial_counts = "word string, uses long, count long"
     return (
         map_batches(texts.select("text", "held_out"), _count_words, partial_counts)
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
-        .withColumn("score", sliced_function(score_words, "double")("word"))
     )
 
 
+def _piece_uses(words: DataFrame, lattice: SubwordLattice) -> DataFrame:
+    """The number of each `piece` that the words can use, and its expected `uses` in all of them."""
+    shared = words.sparkSession.sparkContext.broadcast(lattice)
+
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(1)
+        for batch in batches:
+            for part in slices(batch["word"], _LATTICE_SLICE):
+                uses = uses + shared.value.expected_uses(batch["word"][part])
+        yield pa.record_batch([np.flatnonzero(uses), uses[uses > 0]], ["piece", "uses"])
+
+    partial_uses = map_batches(words.select("word"), count_pieces, "piece long, uses double")
+    return partial_uses.groupBy("piece").agg(F.sum("uses").alias("uses"))
+
+
+def fit_lattice(words: DataFrame, prior: SubwordLattice, steps: int = FIT_STEPS) -> SubwordLattice:
+    """Fit the probabilities of the pieces of `prior` to every `word`, by expectation maximisation.
+
+    Each step reads `words` once, and sends at most one number per piece to the coordinator.
+    """
+    fitted = prior
+    for _ in range(steps):
+        totals = _piece_uses(words, fitted).toArrow()
+        fitted = prior.reweighted(totals["piece"].to_numpy(), totals["uses"].to_numpy())
+    return fitted
+
+
+class _WholeTokens(NamedTuple):
+    """The arcs that span whole tokens. Training had `total` tokens, of `kinds` distinct ones."""
+
+    total: int
+    kinds: int
+    discount: float
+
+    def added_to(self, spelled: np.ndarray | float, counts: np.ndarray | int) -> np.ndarray:
+        """The log10 probability of tokens by both ways: `spelled` in pieces, or taken whole."""
+        freed = math.log(self.discount * self.kinds + 1)
+        with np.errstate(divide="ignore"):
+            whole = np.log(np.maximum(counts - self.discount, 0))
+        both = np.logaddexp(whole, freed + spelled * math.log(10))
+        return both / math.log(10) - math.log10(self.total + 1)
+
+
+def _with_scores(counts: DataFrame, lattice: SubwordLattice, whole: _WholeTokens) -> DataFrame:
+    shared = counts.sparkSession.sparkContext.broadcast(lattice)
+
+    def score_words(words: pa.StringArray, seen: pa.Int64Array) -> pa.DoubleArray:
+        return pa.array(whole.added_to(shared.value.word_scores(words), seen.to_numpy()))
+
+    score = sliced_function(score_words, "double", _LATTICE_SLICE)
+    return counts.withColumn("score", score("word", "count"))
+
+
 def _frequent_part(words: DataFrame, limit: int) -> Column:
     """A text's sums over the at most `limit` most used words, and its `other_words`."""
     short = words.where(F.octet_length("word") <= BROADCAST_WORD_BYTES)
@@ -137,20 +268,27 @@ def score_documents(
     held_out: Column,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
-    """Score every whole `text`. Words are counted in the rows for which `held_out` is not true.
+    """Score every whole `text`. Both models learn from the rows whose `held_out` is not true.
+
+    `lattice` gives the pieces, and the probabilities from which their fit starts.
 
     Returns per row: `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens that were counted at least
     once), `train_tokens` (all that were counted), `base_score` (the log10 probability by add-one
-    smoothed counts) and `score` (the log10 probability over the lattice).
+    smoothed counts) and `score` (the log10 probability over the fitted lattice).
 
     A null or empty text is the end token alone. Repeated rows are each counted and each scored,
     whatever their ids. Other columns are ignored.
     """
     texts = docs.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
-    words = materialize(word_table(texts, lattice))
+    counts = materialize(word_counts(texts))
+    known = counts.where(F.col("count") > 0)
     ends = texts.where(~F.col("held_out")).count()
-    counted, distinct = words.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
+    rare = (F.count_if(F.col("count") == times) for times in (1, 2))
+    counted, distinct, once, twice = known.agg(F.sum("count"), F.count("*"), *rare).first()
     tokens, kinds = (counted or 0) + ends, distinct + (ends > 0)
+    # The leave-one-out estimate of the discount, smoothed to lie strictly between 0 and 1.
+    whole = _WholeTokens(tokens, kinds, (once + 1) / (once + 2 * twice + 2))
+    words = materialize(_with_scores(counts, fit_lattice(known, lattice), whole))
 
     started = materialize(
         texts.withColumn("sums", _frequent_part(words, broadcast_words)).select(
@@ -180,5 +318,5 @@ def score_documents(
         total("n_known", min(ends, 1)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        total("score", lattice.end_score).alias("score"),
+        total("score", float(whole.added_to(lattice.end_score, ends))).alias("score"),
     )

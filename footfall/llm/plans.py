@@ -153,7 +153,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Every document's likelihood; a seventh of them is held out from the word counts."""
+    """Every document's likelihood; a seventh of them is held out from all learning."""
     lattice = SubwordLattice.load(_tokenizer_file(PIECE_FILE, tokenizer_dir))
     return score_documents(_texts(spark, data_dir), lattice, held_out=in_fold(7, 2))
 

@@ -5,13 +5,15 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.frames import most_frequent
-from footfall.llm.lm_scoring import SubwordLattice, score_documents
+from footfall.llm.lm_scoring import FIT_STEPS, PRIOR_USES, SubwordLattice, score_documents
 from footfall.llm.plans import PIECE_FILE
-from tests.llm.corpus import AWKWARD_TEXTS, ascii_lower, documents, random_words, words_of
+from tests.llm.corpus import AWKWARD_TEXTS, ascii_lower, by_id, documents, random_words, words_of
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,42 @@ def segmentations(pieces, text):
             yield from (head * rest for rest in segmentations(pieces, text[end:]))
 
 
+def forward_backward(pieces, word):
+    """The natural-log probability of a word, and the expected uses of its pieces."""
+    text = f" {word}".encode()
+    spans = ((start, end) for start in range(len(text)) for end in range(start + 1, len(text) + 1))
+    arcs = [(start, end, text[start:end]) for start, end in spans if text[start:end] in pieces]
+    before, after = [0.0] + [-math.inf] * len(text), [-math.inf] * len(text) + [0.0]
+    for start, end, piece in arcs:
+        before[end] = np.logaddexp(before[end], before[start] + pieces[piece])
+    uses = Counter()
+    for start, end, piece in reversed(arcs):
+        after[start] = np.logaddexp(after[start], pieces[piece] + after[end])
+        uses[piece] += math.exp(before[start] + pieces[piece] + after[end] - before[-1])
+    return before[-1], uses
+
+
+def learned_scores(lattice, counts, tokens):
+    """The log10 probability of each token after learning from `counts`. None is the end."""
+    prior = pieces = lattice.pieces
+    words = [token for token in counts if token]
+    for _ in range(FIT_STEPS):
+        uses = Counter({piece: PRIOR_USES * math.exp(score) for piece, score in prior.items()})
+        for word in words:
+            uses.update(forward_backward(pieces, word)[1])
+        share = (1 - 10**lattice.end_score) / math.fsum(uses.values())
+        pieces = {piece: math.log(used * share) for piece, used in uses.items()}
+    times = Counter(counts[word] for word in words)
+    discount, scores = (times[1] + 1) / (times[1] + 2 * times[2] + 2), {}
+    for token in tokens:
+        weight = forward_backward(pieces, token)[0] if token else lattice.end_score * math.log(10)
+        weight += math.log(discount * len(counts) + 1)
+        if token in counts:
+            weight = math.log(math.exp(weight) + counts[token] - discount)
+        scores[token] = weight / math.log(10) - math.log10(counts.total() + 1)
+    return scores
+
+
 @pytest.mark.parametrize("word", ["a", "the", "unrelated", "école", "語😀", "\x00", "a▁b"])
 def test_the_forward_recursion_sums_all_segmentations(lattice, word):
     expected = math.log10(math.fsum(segmentations(lattice.pieces, f" {word}".encode())))
@@ -55,11 +93,11 @@ def test_scores_equal_plain_python(spark, lattice, broadcast_words, every):
     tokens = [[*words_of(ascii_lower(text)), None] for text in texts]
     counts = Counter(token for doc, some in zip(ids, tokens) if doc % every for token in some)
     total, expected = counts.total(), []
+    learned = learned_scores(lattice, counts, set().union(*tokens))
     for doc, some in zip(ids, tokens):
         base = math.fsum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in some)
-        score = sum(uses * lattice.word_score(t.encode()) for t, uses in Counter(some[:-1]).items())
+        score = math.fsum(learned[token] for token in some)
         known = sum(token in counts for token in some)
-        score += lattice.end_score
         expected.append((doc, not doc % every, len(some), known, total, base, score))
 
     docs = documents(spark, texts, ids).withColumns({"word": F.lit(1), "score": F.lit(2)})
@@ -70,6 +108,33 @@ def test_scores_equal_plain_python(spark, lattice, broadcast_words, every):
         assert tuple(ours) == pytest.approx(theirs, rel=1e-10)
 
 
+def test_expected_uses_weigh_each_segmentation_by_its_chance():
+    small = SubwordLattice({" a": -1.5, "b": -2.5, " ab": -3.5, "c": -300.5})
+    pieces = small.pieces
+    whole, split = math.exp(pieces[b" ab"]), math.exp(pieces[b" a"] + pieces[b"b"])
+    uses = dict(zip(pieces, small.expected_uses(pa.array(["ab", "a", "ab"]))))
+    assert uses[b" ab"] == pytest.approx(2 * whole / (whole + split))
+    assert uses[b" a"] - 1 == pytest.approx(uses[b"b"]) == 2 - uses[b" ab"]
+
+
+def test_held_out_texts_are_about_as_likely_as_by_word_counts(spark, lattice):
+    rng = random.Random(2)
+    docs = documents(spark, [" ".join(random_words(rng, 300)) for _ in range(140)])
+    rows = score_documents(docs, lattice, F.col("doc_id") % 7 == 2).where("held_out").collect()
+    assert len(rows) == 20 and all(1.2 * row.base_score < row.score < 0 for row in rows)
+
+
+def test_scores_follow_the_training_texts_and_not_the_held_out_ones(spark, lattice):
+    def score(trained, held_out):
+        docs = documents(spark, ["guhaje", held_out, trained])
+        return by_id(score_documents(docs, lattice, F.col("doc_id") < 2))[0].score
+
+    related, unrelated = "guha gujeha hajegu guje", "some other words"
+    found = score(related, unrelated)
+    assert found == pytest.approx(score(related, "guhaje guhaje guhaha"), rel=1e-12)
+    assert found > score(unrelated, unrelated) + 1
+
+
 def test_the_most_frequent_rows_never_exceed_the_limit(spark):
     counts = spark.createDataFrame([(n,) for n in (1, 2, 3, 4, 4, 7, 8, 100)], "uses long")
     sizes = [most_frequent(counts, "uses", limit).count() for limit in (0, 1, 4, 5, 8)]
