@@ -1,21 +1,25 @@
 """Merging the small files that appends leave into few sorted ones, without changing a row."""
 
 import logging
-import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import lookup
 from footfall.sources.stores import parts_in_days
 from footfall.sources.table import Part, Table, TableError
 
 TARGET_FILE_BYTES = 256 << 20
 
+# Partitions share a task up to this size of files. Their rows are several times that in a shuffle.
+SHARED_TASK_BYTES = 16 << 20
+
 # A long compaction commits after about this many files per core, so a stop loses little work.
 FILES_PER_CORE_AND_COMMIT = 8
 
@@ -52,14 +56,36 @@ def _parts_of(partitions: Sequence[_Partition]) -> list[Part]:
     return [part for partition in partitions for part in partition.parts]
 
 
+def _dealt_by_size(table: Table, partitions: Sequence[_Partition], target_bytes: int) -> DataFrame:
+    """The partitions' rows, in tasks that each hold one partition or a bounded share of several.
+
+    Hashing would put several of the largest in one task, however many tasks there are.
+    """
+    state, cores = table.current(), table.spark.sparkContext.defaultParallelism
+    share = min(SHARED_TASK_BYTES, target_bytes, sum(p.size for p in partitions) / cores)
+    places, task, size = [], 0, 0
+    for partition in partitions:
+        if size and size + partition.size > share:
+            task, size = task + 1, 0
+        size += partition.size
+        places.append({"values": partition.parts[0].partition, "_task": task})
+    columns = pa.schema({"values": pa.list_(pa.string()), "_task": pa.int32()})
+    levels = [
+        F.get("values", depth).cast(level.type).alias(level.name)
+        for depth, level in enumerate(state.partition_by)
+    ]
+    tasks = table.spark.createDataFrame(pa.Table.from_pylist(places, columns))
+    rows, tasks = table.scan(_parts_of(partitions)), F.broadcast(tasks.select(*levels, "_task"))
+    placed = lookup(rows, tasks, state.partition_names, "left", null_safe=True)
+    return placed.repartitionById(task + 1, "_task").drop("_task")
+
+
 def _redistributed(table: Table, partitions: Sequence[_Partition], target_bytes: int) -> DataFrame:
     """The partitions' rows: each small one in one task, the large ones cut into sorted ranges."""
     state = table.current()
     small = [partition for partition in partitions if partition.size <= target_bytes]
     large = [partition for partition in partitions if partition.size > target_bytes]
-    cores = table.spark.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(sum(partition.size for partition in small) / target_bytes))
-    rows = table.scan(_parts_of(small)).repartition(tasks, *state.partition_names)
+    rows = _dealt_by_size(table, small, target_bytes)
     if large:
         ranges = sum(partition.size for partition in large) // target_bytes
         # The last key lets a boundary fall inside a long run of equal rows.

@@ -74,6 +74,17 @@ def test_compaction_splits_a_partition_of_identical_rows(lake):
     assert 1 < done.files_after < done.files_before and lake.read().count() == 400
 
 
+def test_no_compaction_task_takes_more_than_a_target_of_days(serving):
+    times = [None, *(at(days=day) for day in range(23))]
+    for _ in range(2):
+        serving.append(lake_rows(*({"event_time": time} for time in times)))
+    sizes = [size for _, size in serving.files().groupBy("event_date").sum("length").collect()]
+    assert 2 * min(sizes) > max(sizes)
+    assert compaction.compact_serving(serving, max(sizes)) == compaction.Compaction(24, 48, 48, 24)
+    writing_tasks = {Path(file).name.split("-")[1] for file in serving.read().inputFiles()}
+    assert len(writing_tasks) == 24
+
+
 def test_compaction_plans_report_the_original_rows(spark, odd_dir):
     served = plans.serving_daily_compaction(spark, odd_dir).toArrow()
     assert_same_rows(served.drop_columns("data_file"), run_sql(odd_dir, "FROM serving_events"))
