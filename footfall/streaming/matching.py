@@ -15,6 +15,7 @@ from footfall.functions.text import non_empty
 from footfall.functions.time import MINUTE, micros, micros_between, time_slot
 from footfall.operators.events import parse_messages, parse_type
 from footfall.schemas import ADD_TO_CART, CHECKOUT, LAKE_EVENT, MESSAGE, MESSAGE_POSITION
+from footfall.session import preferring
 from footfall.sources.scratch import cached
 from footfall.sources.table import Mark, Table, by_day
 from footfall.streaming.runner import StreamRun
@@ -77,6 +78,19 @@ def cart_checkout_pairs(messages: DataFrame, within: timedelta) -> DataFrame:
     return carts.join(checkouts, [*visit, "slot"]).where(follows).drop("slot")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What keeps RocksDB's cost per partition low; nothing if the session chose another store."""
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if provider and not provider.endswith(".RocksDBStateStoreProvider"):
+        return {}
+    return {
+        # The join opens and commits one store instead of four. A checkpoint keeps its own format.
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+        # Each store would otherwise reserve 4 MB of disk, however little it holds.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    }
+
+
 def start_cart_matching(
     messages: DataFrame, matches: Table, run: StreamRun, within: timedelta = 30 * MINUTE
 ) -> StreamingQuery:
@@ -88,4 +102,6 @@ def start_cart_matching(
             batch.count()
         matches.append(batch, mark)
 
-    return run.start(cart_checkout_pairs(messages, within), store)
+    spark = messages.sparkSession
+    with preferring(spark, _state_settings(spark)):
+        return run.start(cart_checkout_pairs(messages, within), store)
