@@ -16,6 +16,7 @@ from footfall.functions.time import MINUTE, micros, micros_between, time_slot
 from footfall.operators.events import parse_messages, parse_type
 from footfall.schemas import ADD_TO_CART, CHECKOUT, LAKE_EVENT, MESSAGE, MESSAGE_POSITION
 from footfall.session import preferring
+from footfall.sources.files import Location
 from footfall.sources.scratch import cached
 from footfall.sources.table import Mark, Table, by_day
 from footfall.streaming.runner import StreamRun
@@ -57,27 +58,43 @@ def match_table(spark: SparkSession, path: str) -> Table:
     return Table.create(spark, path, schema, [by_day("day", "checkout_time")], ["checkout_time"])
 
 
-def cart_checkout_pairs(messages: DataFrame, within: timedelta) -> DataFrame:
+def cart_checkout_pairs(
+    messages: DataFrame, within: timedelta, doubled: str = CHECKOUT
+) -> DataFrame:
     """Each cart addition with every checkout that follows it `within` a time in the same visit.
 
     Time is part of the join key. A busy visit is thus spread over many tasks and state rows, and
-    a cart is only compared with the checkouts of its own and the next slot.
+    a cart is only compared with the checkouts of its own and the next slot. For that, the events
+    of the `doubled` type are stored under two slots, so it should be the rarer type.
     """
+    if doubled not in (ADD_TO_CART, CHECKOUT):
+        raise ValueError(f"doubled must be {ADD_TO_CART!r} or {CHECKOUT!r}, got {doubled!r}")
     visit = ["user_id", "session_id"]
     fields = [*visit, "event_id", "event_time"]
 
-    def side(event_type: str, name: str) -> DataFrame:
+    def side(event_type: str, name: str, to_partner: int) -> DataFrame:
         events = parse_type(messages, event_type, fields).select(fields)
         complete = events.where(non_empty("session_id")).dropna()
-        return complete.dropDuplicates(fields).toDF(*visit, f"{name}_id", f"{name}_time")
+        unique = complete.dropDuplicates(fields).toDF(*visit, f"{name}_id", f"{name}_time")
+        slot = time_slot(f"{name}_time", within)
+        if event_type == doubled:
+            slot = F.explode(F.array(slot, slot + to_partner))
+        return unique.withColumn("slot", slot)
 
-    slot = time_slot("cart_time", within)
-    carts = side(ADD_TO_CART, "cart").withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    checkouts = side(CHECKOUT, "checkout").withColumn("slot", time_slot("checkout_time", within))
+    carts, checkouts = side(ADD_TO_CART, "cart", 1), side(CHECKOUT, "checkout", -1)
     follows = micros_between("cart_time", "checkout_time").between(1, micros(within))
     return carts.join(checkouts, [*visit, "slot"]).where(follows).drop("slot")
 
 
+def _doubled_type(checkpoint: Location) -> str:
+    """The type that a stream stores twice, for good. State without a record has doubled carts."""
+    record = checkpoint / "doubled_type"
+    if not record.exists():
+        has_state = (checkpoint / "offsets").exists()
+        record.publish((ADD_TO_CART if has_state else CHECKOUT).encode())
+    return record.read_text()
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """What keeps RocksDB's cost per partition low; nothing if the session chose another store."""
     provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
@@ -103,5 +120,6 @@ def start_cart_matching(
         matches.append(batch, mark)
 
     spark = messages.sparkSession
+    pairs = cart_checkout_pairs(messages, within, _doubled_type(Location(spark, run.checkpoint)))
     with preferring(spark, _state_settings(spark)):
-        return run.start(cart_checkout_pairs(messages, within), store)
+        return run.start(pairs, store)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from footfall.functions.time import MINUTE
 from footfall.sources.topic import FolderTopic
 from footfall.streaming import matching
 from footfall.streaming.runner import StreamRun
@@ -16,11 +17,13 @@ class Matcher:
         self.matches = matching.match_table(spark, str(folder / "matches"))
         self.run = StreamRun(str(folder / "checkpoint"))
 
+    def stream_with(self, *values):
+        self.topic.deliver(messages(*values).coalesce(1))
+        return self.topic.subscribe(self.run.checkpoint, "earliest")
+
     def send(self, *values):
         """Returns what Spark reports on the state of the join."""
-        self.topic.deliver(messages(*values).coalesce(1))
-        stream = self.topic.subscribe(self.run.checkpoint, "earliest")
-        query = matching.start_cart_matching(stream, self.matches, self.run)
+        query = matching.start_cart_matching(self.stream_with(*values), self.matches, self.run)
         query.awaitTermination()
         states = query.lastProgress.stateOperators
         return next(state for state in states if state.operatorName == "symmetricHashJoin")
@@ -66,3 +69,32 @@ def test_incomplete_events_match_nothing_and_copies_match_once(matcher):
     assert matcher.pairs() == [("", ""), ("c", "k")]
     matcher.send(*odd, *sound, cart("c", at(1)))
     assert matcher.pairs() == [("", ""), ("c", "k"), ("c", "k")]
+
+
+def test_a_cart_is_stored_in_the_join_once(matcher):
+    state = matcher.send(*(cart(f"c{n}", at(n)) for n in range(5)), checkout("k", at(9)))
+    assert state.numRowsUpdated == 5 + 2
+    assert len(matcher.pairs()) == 5
+
+
+@pytest.mark.parametrize("carts_first", [True, False])
+def test_pairs_are_found_across_slots_whichever_side_waits(matcher, carts_first):
+    carts = [cart("early", at()), cart("late", at(-0.000001, minutes=30))]
+    checkouts = [
+        checkout("at once", at()),
+        checkout("in time", at(minutes=30)),
+        checkout("just over", at(0.000001, minutes=30)),
+        checkout("too late", at(minutes=60)),
+    ]
+    for side in (carts, checkouts) if carts_first else (checkouts, carts):
+        matcher.send(*side)
+    assert matcher.pairs() == [("early", "in time"), ("late", "in time"), ("late", "just over")]
+
+
+def test_a_checkpoint_with_doubled_carts_in_four_stores_goes_on(matcher):
+    stream = matcher.stream_with(cart("c1", at(minutes=20)), checkout("k2", at(minutes=130)))
+    pairs = matching.cart_checkout_pairs(stream, 30 * MINUTE, doubled="add_to_cart")
+    matcher.run.start(pairs, matcher.matches.append).awaitTermination()
+    state = matcher.send(checkout("k1", at(minutes=40)), cart("c2", at(minutes=110)))
+    assert state.numStateStoreInstances == 4 * state.numShufflePartitions
+    assert matcher.pairs() == [("c1", "k1"), ("c2", "k2")]
