@@ -105,6 +105,17 @@ def test_one_type_is_found_even_if_its_name_is_escaped(spark):
     assert rows_of(found, "event_id") == [("escaped",), ("plain",)]
 
 
+def test_one_type_is_looked_for_in_the_bytes(spark):
+    # The broken payloads are made up.
+    broken = [None, b"", b"check", b'{"event_id": "\xff", "event_type": "checkout"}']
+    sound = '{"event_id": "é", "event_type": "checkout"}'.encode()
+    found = events.parse_type(messages(*broken, sound, sound), "checkout", ["event_id"])
+    assert rows_of(found, "event_id") == [("é",), ("é",)]
+    plan = found._jdf.queryExecution().analyzed().toString().lower()
+    (search,) = (line for line in plan.splitlines() if "contains(" in line)
+    assert "cast(" not in search
+
+
 def test_filters_do_not_repeat_the_parse(spark, tiny_dir):
     def parses(rows):
         return rows._jdf.queryExecution().optimizedPlan().toString().count("from_json")
