Skip a replayed batch that every sink already has

Symptom: ingest_restart_resume read 1,826,682 rows for 306,013 messages, and parsed and enriched three batches to store two.
Evidence: After the crash, the first batch's 156,209 messages and all 37,242 profiles were read, joined and cached again, and then both tables declined the batch.
Fix: Ask the sinks whether they have a batch before computing it. It is still computed for a monitor, a sink that lacks it, or a sink that cannot say.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 607 -> 559 s, shuffle 1.29 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.46 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2014 -> 1618 s, shuffle 7.39 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 45.34 -> 32.33 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 559 -> 536 s, shuffle 1.28 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 3.47 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -54,14 +54,26 @@ class SinkError(RuntimeError):
     """Some sinks did not take a batch. A restart offers it to them again."""
 
 
+@dataclass(frozen=True)
+class _KnownSink:
+    """A sink with what the ingest knows of it. The defaults hold for any plain function."""
+
+    write: Sink
+    # Whether it has stored the batch with this mark.
+    has: Callable[[Mark], bool] = lambda mark: False
+
+    def __call__(self, events: DataFrame, mark: Mark) -> object:
+        return self.write(events, mark)
+
+
 def lake_sink(lake: Table) -> Sink:
     """Append every event to a table, exactly once."""
-    return lake.append
+    return _KnownSink(lake.append, lake.has)
 
 
 def serving_sink(serving: Table) -> Sink:
     """Append the servable events to the serving table, exactly once."""
-    return lambda events, mark: serving.append(to_serving(events), mark)
+    return _KnownSink(lambda events, mark: serving.append(to_serving(events), mark), serving.has)
 
 
 def quarantine_sink(quarantine: Table) -> Sink:
@@ -71,34 +83,36 @@ def quarantine_sink(quarantine: Table) -> Sink:
         refused = events.where(F.col("refused").isNotNull())
         quarantine.append(refused.select(*_ORIGIN, "refused.*"), mark)
 
-    return write
+    return _KnownSink(write, quarantine.has)
 
 
-def _with_receipts(append: Callable[[DataFrame], None], receipts: str) -> Sink:
+def _with_receipts(append: Callable[[DataFrame], None], receipts: Location) -> Sink:
     """A sink that leaves a receipt in a folder for every batch that it took whole.
 
     A replay for the sake of another sink thus does not append the batch again. Only a stop between
     an append and its receipt does.
     """
 
+    def receipt(mark: Mark) -> Location:
+        return receipts / mark.writer / str(mark.position)
+
     def write(events: DataFrame, mark: Mark) -> None:
-        receipt = Location(events.sparkSession, receipts) / mark.writer / str(mark.position)
-        if not receipt.exists():
+        if not receipt(mark).exists():
             append(events)
-            receipt.publish(b"")
+            receipt(mark).publish(b"")
 
-    return write
+    return _KnownSink(write, lambda mark: receipt(mark).exists())
 
 
 def database_sink(table: DatabaseTable, receipts: str) -> Sink:
     """Append the servable events to a database, at least once."""
-    return _with_receipts(partial(append_serving_events, table), receipts)
+    return _with_receipts(partial(append_serving_events, table), Location(table.spark, receipts))
 
 
 def catalog_sink(lake: CatalogLake, receipts: str) -> Sink:
     """Append every event to a catalog table, which is created if absent, at least once."""
     lake.create()
-    return _with_receipts(lake.append, receipts)
+    return _with_receipts(lake.append, Location(lake.spark, receipts))
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -108,6 +122,15 @@ def _parsed(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).withColumns(why).select(*STORED_FIELDS, *_ORIGIN, refused)
 
 
+def _all_have(sinks: Sequence[_KnownSink], mark: Mark) -> bool:
+    """Whether every sink has a batch. One that cannot say must not keep it from the others."""
+    try:
+        return all(sink.has(mark) for sink in sinks)
+    except Exception as error:
+        log.warning("a sink cannot tell whether it has batch %d: %s", mark.position, error)
+        return False
+
+
 def _deliver(name: str, sink: Sink, events: DataFrame, mark: Mark) -> Delivery:
     started = time.monotonic()
     try:
@@ -131,9 +154,15 @@ def start_ingest(
     is dropped for being late, repeated or unreadable. A batch is computed once and offered to all
     sinks at the same time. If one fails, the others still get it; the stream then stops without
     recording the batch, and a restart delivers it to just the sinks that lack it.
+
+    A replayed batch that every sink has is not even read, unless a `monitor` is to see it. So
+    `messages` must keep no state, which Spark saves only when a batch is computed.
     """
+    known = [sink if isinstance(sink, _KnownSink) else _KnownSink(sink) for sink in sinks.values()]
 
     def ingest(batch: DataFrame, mark: Mark) -> None:
+        if not monitor and _all_have(known, mark):
+            return
         began = datetime.now(UTC)
         with (
             users_for(batch, read_users()) as users,

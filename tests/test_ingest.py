@@ -17,6 +17,7 @@ from footfall.plans.sql import definition
 from footfall.plans.workspace import Workspace
 from footfall.sources import database
 from footfall.sources.stores import lake_table, serving_table
+from footfall.sources.table import Table
 from footfall.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from footfall.streaming.ingest import (
     database_sink,
@@ -104,6 +105,42 @@ def test_a_failing_sink_is_reported_and_caught_up_later(platform, failing, durin
     assert platform.counts() == (1, 1)
 
 
+def test_an_unreachable_table_does_not_keep_a_batch_from_the_other(spark, platform):
+    unreachable = Table(spark, str(platform.folder / "nowhere"))
+    platform.send(payload())
+    with pytest.raises(StreamingQueryException, match="batch 0 was refused by: lake"):
+        platform.ingest(lake=lake_sink(unreachable))
+    assert platform.counts() == (0, 1)
+
+
+def test_a_replayed_batch_that_every_sink_has_is_not_read(spark, platform, database_url):
+    quarantine = quarantine_table(spark, str(platform.folder / "quarantine"))
+    served = database.DatabaseTable(spark, database_url, "served")
+    sinks = {
+        "quarantine": quarantine_sink(quarantine),
+        "database": database_sink(served, str(platform.folder / "receipts")),
+    }
+    platform.send(payload(), payload(), payload(user_id=None), b"", None)
+    with pytest.raises(StreamingQueryException, match="refused by: crash"):
+        platform.ingest(crash=refuse, **sinks)
+    # The damage is made up, so that reading the batch again would fail.
+    (sent,) = (platform.folder / "topic").glob("*.parquet")
+    sent.write_bytes(bytes(sent.stat().st_size))
+    platform.send(payload())
+    platform.ingest(**sinks)
+    assert platform.counts() == (6, 3)
+    assert quarantine.read().count() == served.count() == 3
+
+
+def test_a_monitor_sees_a_replayed_batch_that_every_sink_has(platform):
+    platform.send(payload(), None)
+    with pytest.raises(StreamingQueryException, match="refused by: crash"):
+        platform.ingest(crash=refuse)
+    seen = []
+    platform.ingest(monitor=lambda events, *_: seen.append(events.count()))
+    assert seen == [2] and platform.counts() == (2, 1)
+
+
 def test_every_message_is_either_served_or_quarantined_with_its_bytes(spark, platform):
     quarantine = quarantine_table(spark, str(platform.folder / "quarantine"))
     # The broken payloads are made up.
