@@ -16,6 +16,7 @@ from footfall.plans import ingest as plans
 from footfall.plans.sql import definition
 from footfall.plans.workspace import Workspace
 from footfall.sources import database
+from footfall.sources.scratch import cached
 from footfall.sources.stores import lake_table, serving_table
 from footfall.sources.table import Table
 from footfall.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
@@ -70,6 +71,19 @@ def database_url(spark, tmp_path):
     return database.embedded_database_url(spark, str(tmp_path))
 
 
+@pytest.fixture
+def cached_batches(monkeypatch):
+    """The enriched batches that the ingest has kept for its sinks."""
+    batches = []
+
+    def noting(rows):
+        batches.append(rows)
+        return cached(rows)
+
+    monkeypatch.setattr("footfall.streaming.ingest.cached", noting)
+    return batches
+
+
 def refuse(events, mark):
     raise ConnectionError("refused")
 
@@ -141,6 +155,18 @@ def test_a_monitor_sees_a_replayed_batch_that_every_sink_has(platform):
     assert seen == [2] and platform.counts() == (2, 1)
 
 
+def test_a_batch_carries_its_messages_only_for_sinks_that_may_read_them(platform, cached_batches):
+    for more_sinks in ({}, {"own": lambda events, mark: None}):
+        platform.send(payload(), payload(), payload(user_id=None), b"", None)
+        platform.ingest(**more_sinks)
+    of_message = ["topic_partition", "msg_offset", "msg_time", "refused"]
+    assert [batch.columns for batch in cached_batches] == [
+        schemas.LAKE_EVENT.names,
+        schemas.LAKE_EVENT.names + of_message,
+    ]
+    assert platform.counts() == (10, 4)
+
+
 def test_every_message_is_either_served_or_quarantined_with_its_bytes(spark, platform):
     quarantine = quarantine_table(spark, str(platform.folder / "quarantine"))
     # The broken payloads are made up.
